@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators.cooccurrence import cooccurrence
+from wardlens.operators.reshape import list_flags
 from wardlens.plans import diagnoses
 from wardlens.plans.store import FeatureStore
 from wardlens.sources.tables import ParquetTables, Tables
@@ -10,7 +10,7 @@ from wardlens.sources.tables import ParquetTables, Tables
 
 def diagnosis_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the diagnosis block, and return each row's flags and categories as lists."""
-    return diagnoses.list_flags(FeatureStore.over_parquet(spark, data_dir, out_dir).diagnoses())
+    return list_flags(FeatureStore.over_parquet(spark, data_dir, out_dir).diagnoses(), "hadm_id")
 
 
 def crosswalk_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def category_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two categories share an admission, which shows comorbidities and redundant flags."""
-    return cooccurrence(_categorized(ParquetTables(spark, data_dir)), "hadm_id", "category")
+    tables = ParquetTables(spark, data_dir)
+    return diagnoses.category_pairs(tables["diagnoses_icd"], tables["icd10_to_icd9"], tables["icd9_to_ccs"])
 
 
 def _categorized(tables: Tables) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import aggregates
-from wardlens.operators.reshape import pack_columns
 from wardlens.plans import layout, matrix
 from wardlens.plans.cohort import divide_at
 from wardlens.plans.store import FeatureStore
@@ -17,7 +16,7 @@ def feature_matrix(
 ) -> DataFrame:
     """One model-ready row per cohort admission, its features as a list in ``feature_catalog`` order."""
     cohort, blocks = FeatureStore.over_parquet(spark, data_dir, out_dir, settings).cohort_and_blocks()
-    return pack_columns(matrix.feature_matrix(cohort, **blocks), ["hadm_id", LABEL], "features")
+    return matrix.with_features(matrix.labelled_spine(cohort), blocks)
 
 
 def feature_catalog(
@@ -71,5 +70,4 @@ def matrix_with_stored_columns(
 
     stored = layout.load_layout(spark, path)
     spine = layout.with_unseen_count(new.select("hadm_id"), blocks, stored)
-    rows = pack_columns(matrix.with_features(spine, layout.in_layout(blocks, stored)), spine.columns, "features")
-    return rows.select("hadm_id", "features", "n_unseen")
+    return matrix.with_features(spine, layout.in_layout(blocks, stored)).select("hadm_id", "features", "n_unseen")

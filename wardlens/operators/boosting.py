@@ -24,7 +24,7 @@ def assemble_features(matrix: DataFrame, key: str, label: str, carry: Sequence[s
     """``key``, ``label``, the ``carry`` columns, and all other columns in order as ``features``."""
     require_columns(matrix, [key, label], "The feature matrix")
     packed = pack_columns(matrix, [key, label, *carry], "features").withColumnRenamed(label, "label")
-    return packed.withColumn("features", array_to_vector("features"))
+    return packed.withColumn("features", array_to_vector(F.col("features").cast("array<double>")))
 
 
 def train_gbt_leaf_budget(

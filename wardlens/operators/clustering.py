@@ -1,6 +1,6 @@
 """Exact average-linkage clustering by cosine distance, with no preset number of clusters.
 
-Three facts let the greedy definition run in parallel:
+Four facts let the greedy definition run in parallel:
 
 * The average cosine similarity between two clusters is the dot product of their mean unit vectors.
   A cluster of any size is therefore one row, and so are all copies of a vector from the start.
@@ -8,6 +8,8 @@ Three facts let the greedy definition run in parallel:
   close pairs are independent. Each component that fits a task is finished there.
 * Two clusters that are each other's nearest merge whatever happens elsewhere. A component too large
   for a task merges all such pairs at once, until it falls apart (Sumengen et al., 2021).
+* A component in which all pairs are close ends as one cluster. That settles a crowd of near copies,
+  in which few pairs are mutual, in a single step.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,14 +23,19 @@ from wardlens.functions.vectors import vector_sum
 from wardlens.operators import kernels
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import balanced_join
-from wardlens.operators.similarity import MAX_BLOCK_ROWS, as_points, close_links, nearest_points
+from wardlens.operators.similarity import MAX_BLOCK_ROWS, as_points, neighbourhoods
 from wardlens.runtime.scratch import spill
 
 # A task holds the square of this many similarities.
 MAX_COMPONENT_ROWS = 2048
 
+# If mutual pairs remove less than this share of the clusters, the next step looks for near copies.
+_SLOW_PROGRESS = 0.1
 
-def cluster_by_threshold(table: DataFrame, key: str, embedding: str, threshold: float = 0.25, **limits) -> DataFrame:
+
+def cluster_by_threshold(
+    table: DataFrame, key: str, embedding: str, threshold: float = 0.25, **limits: int
+) -> DataFrame:
     """Each ``key`` with its ``cluster``, the smallest key among the cluster's members.
 
     The result is that of merging, again and again, the two clusters with the smallest average distance
@@ -50,17 +57,38 @@ def cluster_at_thresholds(
     thresholds = sorted(set(map(float, thresholds)))
     if not thresholds or thresholds[0] <= 0:
         raise ValueError("Distance thresholds must be positive")
-    rows = as_points(table, key, embedding)
+    points = as_points(table, key, embedding)
+    fingerprint = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
+    rows = points.withColumn("fingerprint", fingerprint)
     clusters = (
-        rows.dropna(subset="vector").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+        rows.dropna(subset="vector")
+        .groupBy("fingerprint")
+        .agg(F.min("id").alias("id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
     )
-    members = balanced_join(rows.toDF("member", "vector"), clusters.drop("weight"), "vector").select(
-        "member", F.explode(F.lit(thresholds)).alias("threshold"), F.coalesce("id", "member").alias("id")
+
+    placed = clusters.select("fingerprint", F.explode(F.lit(thresholds)).alias("threshold"), "id")
+    steps = _merges(clusters.drop("fingerprint"), points.count(), thresholds, component_rows, block_rows)
+    placed = _moved(placed.join(next(steps), ["threshold", "id"], "left"))
+    for moves in steps:
+        placed = _moved(balanced_join(spill(placed), moves, ["threshold", "id"]))
+
+    members = rows.select("fingerprint", F.col("id").alias("member"), F.explode(F.lit(thresholds)).alias("threshold"))
+    members = balanced_join(members, placed, ["fingerprint", "threshold"])
+    return spill(members.select(F.col("member").alias(key), "threshold", F.coalesce("id", "member").alias("cluster")))
+
+
+def mean_vectors(parts: DataFrame) -> DataFrame:
+    """Per ``id`` the total ``weight`` and the weighted mean ``vector`` of its rows."""
+    (width,) = parts.select(F.size("vector")).first() or (1,)
+    return (
+        parts.groupBy("id")
+        .agg(vector_sum("vector", width, times="weight").alias("vector"), F.sum("weight").alias("weight"))
+        .withColumn("vector", F.transform("vector", lambda element: element / F.col("weight")))
     )
-    for step, moves in enumerate(_merges(clusters, rows.count(), thresholds, component_rows, block_rows)):
-        members = balanced_join(spill(members) if step else members, moves, ["threshold", "id"])
-        members = members.select("member", "threshold", F.coalesce("target", "id").alias("id"))
-    return spill(members).toDF(key, "threshold", "cluster")
+
+
+def _moved(clusters_with_target: DataFrame) -> DataFrame:
+    return clusters_with_target.withColumn("id", F.coalesce("target", "id")).drop("target")
 
 
 def _merges(
@@ -68,22 +96,35 @@ def _merges(
 ) -> Iterator[DataFrame]:
     """Yield, step by step, which cluster ``id`` goes into which ``target`` at which ``threshold``."""
     while True:
-        components = connected_components(close_links(clusters, n_clusters, thresholds[-1], block_rows))
+        may_be_oversized = n_clusters > component_rows
+        neighbours = neighbourhoods(clusters, n_clusters, thresholds[-1], block_rows)
+        neighbours = spill(neighbours) if may_be_oversized else neighbours
+        components = _components(neighbours)
         linked = clusters.join(components, "id")
         oversized = components.groupBy("component").count().where(F.col("count") > component_rows)
-        if n_clusters <= component_rows or oversized.isEmpty():
+        n_crowded = oversized.agg(F.sum("count")).first()[0] if may_be_oversized else None
+        if n_crowded is None:
             yield _finish_components(linked, thresholds)
             return
-        finished = _finish_components(balanced_join(linked, oversized, "component", "left_anti"), thresholds)
+
         crowded = spill(balanced_join(linked, oversized, "component", "left_semi").drop("component"))
-        pairs = spill(_mutual_neighbours(crowded, block_rows))
-        moves = pairs.withColumn("threshold", F.explode(F.lit(thresholds))).where("distance < threshold")
+        nearest = _nearest(neighbours.join(crowded, "id", "left_semi"))
+        merges = spill(_mutual_pairs(nearest))
+        if merges.count() < _SLOW_PROGRESS * n_crowded:
+            cliques = spill(_near_copies(crowded, n_crowded, nearest, thresholds[0], block_rows))
+            merges = max(merges, cliques, key=lambda table: table.count())
+
+        finished = _finish_components(balanced_join(linked, oversized, "component", "left_anti"), thresholds)
+        moves = merges.withColumn("threshold", F.explode(F.lit(thresholds))).where("distance < threshold")
         yield finished.union(moves.select(finished.columns))
-        moved = crowded.join(pairs, "id", "left").withColumn("id", F.coalesce("target", "id"))
-        clusters = spill(mean_vectors(moved))
+        clusters = spill(mean_vectors(_moved(crowded.join(merges, "id", "left"))))
         n_clusters = clusters.count()
 
 
+def _components(neighbours: DataFrame) -> DataFrame:
+    return connected_components(neighbours.where("id != root").selectExpr("root as a", "id as b"))
+
+
 def _finish_components(clusters: DataFrame, thresholds: list[float]) -> DataFrame:
     linkage = partial(kernels.average_linkage, thresholds=thresholds)
 
@@ -94,21 +135,37 @@ def _finish_components(clusters: DataFrame, thresholds: list[float]) -> DataFram
     return placed.where("id != target")
 
 
-def _mutual_neighbours(clusters: DataFrame, block_rows: int) -> DataFrame:
+def _nearest(neighbours: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "nearest")).alias("best")
+    return neighbours.groupBy("id").agg(best).select("id", "best.*")
+
+
+def _mutual_pairs(nearest: DataFrame) -> DataFrame:
     """The larger ``id`` and the smaller ``target`` of each two clusters that are nearest to each other."""
     return (
-        nearest_points(clusters, clusters, skip_same_id=True, block_rows=block_rows)
-        .groupBy(F.greatest("id", "nearest").alias("id"), F.least("id", "nearest").alias("target"))
+        nearest.groupBy(F.greatest("id", "nearest").alias("id"), F.least("id", "nearest").alias("target"))
         .agg(F.min("distance").alias("distance"), F.count("*").alias("directions"))
         .where("directions = 2")
     )
 
 
-def mean_vectors(parts: DataFrame) -> DataFrame:
-    """Per ``id`` the total ``weight`` and the weighted mean ``vector`` of its rows."""
-    (width,) = parts.select(F.size("vector")).first() or (1,)
-    return (
-        parts.groupBy("id")
-        .agg(vector_sum("vector", width, times="weight").alias("vector"), F.sum("weight").alias("weight"))
-        .withColumn("vector", F.transform("vector", lambda element: element / F.col("weight")))
+def _near_copies(
+    clusters: DataFrame, n_clusters: int, nearest: DataFrame, lowest_threshold: float, block_rows: int
+) -> DataFrame:
+    """Merges of the components that are complete at a few times the usual distance to the nearest cluster.
+
+    Any distance up to ``lowest_threshold`` gives right merges; the choice decides only how many.
+    """
+    (usual,) = nearest.approxQuantile("distance", [0.5], 0.01)
+    reach = min(lowest_threshold, 8 * usual + 1e-9)
+    neighbours = spill(neighbourhoods(clusters, n_clusters, reach, block_rows))
+    degrees = neighbours.groupBy("id").agg(F.sum("degree").alias("degree"))
+    components = _components(neighbours)
+    complete = (
+        components.join(degrees, "id")
+        .groupBy("component")
+        .agg(F.min("id").alias("target"), (F.min("degree") == F.count("*") - 1).alias("is_complete"))
+        .where("is_complete")
     )
+    members = balanced_join(components, complete, "component", "inner").where("id != target")
+    return members.select("id", "target", F.lit(0.0).alias("distance"))

@@ -1,44 +1,37 @@
 """How often two categories are held by the same entity."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.names import named
 from wardlens.operators import kernels
-from wardlens.operators.reshape import observed_values, text_array
-from wardlens.operators.rows import drop_nulls
-from wardlens.runtime.scratch import spill
+from wardlens.operators.reshape import bit_sets, observed_values, text_array
 
 
-def cooccurrence(table: DataFrame, entity: str, category: str) -> DataFrame:
+def cooccurrence(
+    table: DataFrame, entity: str, category: str, values: Sequence[str] | None = None
+) -> DataFrame:
     """Per pair of categories held together: the entities with both, those with each, and the ``lift``.
 
     The counts are the product of the flag matrix with its transpose, summed over tasks, so an entity
-    with many categories never turns into rows of pairs.
+    with many categories never turns into rows of pairs. Naming all possible ``values`` saves a pass.
     """
-    memberships = drop_nulls(table, [entity, category])
-    values = observed_values(memberships, category)
-    names = text_array(values)
-    # Categories are numbered from 1. Every entity also holds 0, whose count is the number of entities.
-    numbers = F.transform(F.collect_set(named(category).cast("string")), lambda name: F.array_position(names, name))
-    held = memberships.groupBy(named(entity)).agg(F.array_append(numbers, 0).alias("held")).select("held")
-    partial_counts = held.mapInArrow(partial(kernels.joint_counts, width=len(values) + 1), "a long, b long, n long")
-    counts = spill(partial_counts.groupBy("a", "b").agg(F.sum("n").alias("n_both")))
-
-    alone = counts.where("a = b").select("a", "n_both")
-    n_entities = alone.where("a = 0").agg(F.sum("n_both").cast("double")).scalar()
-    return (
-        counts.where("0 < a and a < b")
-        .join(alone.toDF("a", "n_a"), "a")
-        .join(alone.toDF("b", "n_b"), "b")
-        .select(
-            F.element_at(names, F.col("a").cast("int")).alias(f"{category}_a"),
-            F.element_at(names, F.col("b").cast("int")).alias(f"{category}_b"),
-            "n_both",
-            "n_a",
-            "n_b",
-            (F.col("n_both") * n_entities / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
-        )
+    values = observed_values(table, category) if values is None else sorted(values)
+    multiply = partial(kernels.joint_counts, width=len(values))
+    counts = (
+        bit_sets(table, entity, category, values)
+        .drop("entity")
+        .mapInArrow(multiply, "a bigint, b bigint, n_both bigint, n_rows bigint")
+        .groupBy("a", "b")
+        .agg(F.sum("n_both").alias("n_both"), F.sum("n_rows").alias("n_rows"))
     )
+
+    def on_diagonal(count: str, side: str) -> Column:
+        return F.max(F.when(F.col("a") == F.col("b"), F.col(count))).over(Window.partitionBy(side))
+
+    totals = {"n": on_diagonal("n_rows", "a"), "n_a": on_diagonal("n_both", "a"), "n_b": on_diagonal("n_both", "b")}
+    names = [text_array(values)[F.col(side)].alias(f"{category}_{side}") for side in "ab"]
+    lift = F.expr("double(n_both) * n / (double(n_a) * n_b) as lift")
+    return counts.withColumns(totals).where("a < b").select(*names, "n_both", "n_a", "n_b", lift)

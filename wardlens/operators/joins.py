@@ -12,17 +12,12 @@ from wardlens.runtime.session import shuffle_partitions
 
 ROWS_PER_TASK = 1_000_000
 _SAMPLED_ROWS_PER_TASK = 200
-_NARROW_COLUMNS = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the estimated size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Spark goes by file size. Wide, sparse tables take far more memory than that, so they count for more.
-    """
+    """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * math.ceil(len(table.columns) / _NARROW_COLUMNS) <= limit
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def with_true_size(table: DataFrame) -> DataFrame:
@@ -35,6 +30,7 @@ def balanced_join(
     lookups: DataFrame | Sequence[DataFrame],
     keys: str | Sequence[str],
     how: str = "left",
+    may_broadcast: bool = True,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to one or more tables with few rows per key.
@@ -43,11 +39,13 @@ def balanced_join(
     a key with more than ``rows_per_task`` facts is dealt out over several tasks, each with a copy of its
     lookup rows. Adaptive execution cannot do this where an aggregate feeds or follows the join.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Args:
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        may_broadcast: false for wide, sparse tables, whose files say little about their size in memory.
     """
     lookups = [lookups] if isinstance(lookups, DataFrame) else list(lookups)
     keys = [keys] if isinstance(keys, str) else list(keys)
-    small = [fits_broadcast(lookup) for lookup in lookups]
+    small = [may_broadcast and fits_broadcast(lookup) for lookup in lookups]
     hot = None if all(small) or facts.isStreaming else _hot_keys(facts, keys, rows_per_task)
     if hot is not None:
         # The salt is the source partition: it separates identical rows, and a retried task repeats it.
@@ -59,7 +57,7 @@ def balanced_join(
         if hot is not None:
             every_share = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
             lookup = _with_shares(lookup, hot, keys).withColumn("_salt", every_share)
-        if len(lookup.columns) > _NARROW_COLUMNS:
+        if not may_broadcast:
             lookup = lookup.hint("merge")
         facts = facts.join(lookup, keys if hot is None else [*keys, "_salt"], how)
     return facts.drop("_salt")
@@ -107,26 +105,26 @@ def resolve_clashes(name_lists: Sequence[Sequence[str]]) -> list[str]:
     return names
 
 
+def _without_clashes(tables: Sequence[DataFrame], key: str) -> list[DataFrame]:
+    names = resolve_clashes([[exact_name(name) for name in table.columns if name != key] for table in tables])
+    columns = iter(column_names(names))
+    return [table.toDF(*[key if name == key else next(columns) for name in table.columns]) for table in tables]
+
+
 def join_feature_blocks(spine: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join ``blocks`` in order onto ``spine``, which is shuffled once at most.
+    """Left-join ``blocks`` in order onto ``spine``, shuffling each table once.
 
     The key comes first. Other columns keep their order, renamed only where names clash.
     """
-    tables = [spine, *blocks]
-    names = resolve_clashes([[exact_name(name) for name in table.columns if name != key] for table in tables])
-    columns = iter(column_names(names))
-    spine, *blocks = [
-        table.toDF(*[key if name == key else next(columns) for name in table.columns]) for table in tables
-    ]
-    return balanced_join(spine, blocks, key)
+    spine, *blocks = _without_clashes([spine, *blocks], key)
+    return balanced_join(spine, blocks, key, may_broadcast=False)
 
 
 def enrich_left(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Append the columns of ``dimension`` to ``facts``, as nulls where the key has no match."""
-    joined = join_feature_blocks(facts, [dimension], key)
-    columns = joined.columns[1:]
-    columns.insert(facts.columns.index(key), key)
-    return joined.select(*map(named, columns))
+    facts, dimension = _without_clashes([facts, dimension], key)
+    added = [name for name in dimension.columns if name != key]
+    return balanced_join(facts, dimension, key).select(*map(named, facts.columns + added))
 
 
 def semi_join(table: DataFrame, keys_table: DataFrame, key: str) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STRIP_CELLS = 2**21
+_STRIP_CELLS = 2**22
+_DECIMALS = 12
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -21,8 +23,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _distance(similarity: np.ndarray) -> np.ndarray:
-    """Cosine distance to twelve decimals, so that arithmetic noise decides neither a tie nor a cut."""
-    return np.round(1 - similarity, 12)
+    """Cosine distance to fixed decimals, so that arithmetic noise decides neither a tie nor a cut."""
+    return np.round(1 - similarity, _DECIMALS)
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -30,24 +32,34 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(tile["in_left"]), tile.filter(tile["in_right"])
 
 
-def _strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """The dot products of a tile's two sides a few rows at a time, with the index of the first row."""
+def _strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A tile in pieces of bounded area: the index of the first left row, some left and all right vectors."""
     if len(left) and len(right):
         left_vectors, right_vectors = _matrix(left["vector"]), _matrix(right["vector"])
         height = max(1, _STRIP_CELLS // len(right))
         for start in range(0, len(left), height):
-            yield start, left_vectors[start : start + height] @ right_vectors.T
+            yield start, left_vectors[start : start + height], right_vectors
 
 
 def _close(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Left index, right index and similarity of the close pairs; once each if both sides are one block."""
-    also_right = left["in_right"].to_numpy()
-    for start, similarity in _strips(left, right):
-        rows, columns = np.divmod(np.flatnonzero(similarity > 1 - threshold), len(right))
-        values = similarity[rows, columns]
-        rows += start
-        keep = (_distance(values) < threshold) & (~also_right[rows] | (rows < columns))
-        yield rows[keep], columns[keep], np.minimum(values[keep], 1.0)
+    """Left index, right index and similarity of the close pairs; once each if both sides are one block.
+
+    Single precision, twice as fast, rules out the pairs that miss by more than its error bound. The
+    others are decided in double precision.
+    """
+    one_block = pc.all(left["in_right"]).as_py()
+    coarse = _matrix(right["vector"]).astype(np.float32) if len(right) else None
+    for start, strip, others in _strips(left, right):
+        first = start if one_block else 0
+        floor = 1 - threshold - (strip.shape[1] + 2) * 2.0**-23
+        hits = np.flatnonzero(strip.astype(np.float32) @ coarse[first:].T > floor)
+        rows, columns = np.divmod(hits, len(others) - first)
+        if len(hits) * strip.shape[1] < _STRIP_CELLS:
+            similarity = np.einsum("pd,pd->p", strip[rows], others[first + columns])
+        else:
+            similarity = (strip @ others[first:].T).ravel()[hits]
+        keep = (_distance(similarity) < threshold) & ((rows < columns) | (not one_block))
+        yield start + rows[keep], first + columns[keep], np.minimum(similarity[keep], 1.0)
 
 
 def close_pairs(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -65,31 +77,37 @@ def close_pairs(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends), "similarity": similarity})
 
 
-def close_links(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    """At most one edge per vector, connecting the same vectors as all close pairs of the tile do."""
+def neighbourhoods(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Sum up a tile's close pairs in one row per vector that has any; see ``similarity.neighbourhoods``."""
     left, right = _sides(tile)
     ids = np.sort(tile["id"].to_numpy())
     left_nodes, right_nodes = (np.searchsorted(ids, side["id"].to_numpy()) for side in (left, right))
-    roots = np.arange(len(ids))
-    for rows, columns, _ in _close(left, right, threshold):
-        roots = _connect(roots, left_nodes[rows], right_nodes[columns])
-    linked = ids != ids[roots]
-    yield pa.record_batch({"a": ids[roots][linked], "b": ids[linked]})
-
-
-def nearest_in_tile(tile: pa.Table, skip_same_id: bool) -> Iterator[pa.RecordBatch]:
+    roots, degrees = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
+    # Distance and partner share one integer, so a single minimum finds the nearest and breaks its ties.
+    best = np.full(len(ids), np.iinfo(np.int64).max)
+    for rows, columns, similarity in _close(left, right, threshold):
+        a, b = left_nodes[rows], right_nodes[columns]
+        roots = _connect(roots, a, b)
+        ticks = np.rint((1 - similarity) * 10**_DECIMALS).astype(np.int64) * len(ids)
+        for node, partner in ((a, b), (b, a)):
+            np.minimum.at(best, node, ticks + partner)
+            np.add.at(degrees, node, 1)
+    linked = degrees > 0
+    ticks, partner = np.divmod(best[linked], len(ids))
+    columns = [ids[linked], ids[roots[linked]], degrees[linked], ids[partner], ticks / 10**_DECIMALS]
+    yield pa.record_batch(columns, names=["id", "root", "degree", "nearest", "distance"])
+
+
+def nearest_in_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
     """For each left vector the right one with the largest dot product, ties to the smaller id."""
     left, right = _sides(tile)
     left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
-    for start, similarity in _strips(left, right):
-        ids = left_ids[start : start + len(similarity)]
-        if skip_same_id:
-            similarity[ids[:, None] == right_ids] = -np.inf
+    for start, strip, others in _strips(left, right):
+        similarity = strip @ others.T
         choice = _distance(similarity).argmin(axis=1)
-        best = similarity[np.arange(len(ids)), choice]
-        yield pa.record_batch(
-            {"id": ids, "nearest": right_ids[choice], "distance": _distance(best), "similarity": np.minimum(best, 1)}
-        )
+        best = np.minimum(similarity[np.arange(len(strip)), choice], 1.0)
+        columns = [left_ids[start : start + len(strip)], right_ids[choice], _distance(best), best]
+        yield pa.record_batch(columns, names=["id", "nearest", "distance", "similarity"])
 
 
 def hyperplane_buckets(vectors: pa.Array, bands: int, bits: int, seed: int) -> pa.Array:
@@ -162,13 +180,13 @@ def average_linkage(component: pa.Table, thresholds: Sequence[float]) -> pa.Tabl
     return pa.concat_tables(snapshots)
 
 
-def joint_counts(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """How many rows hold both ``a`` and ``b`` in their index list, for ``a <= b``: a Gram matrix."""
-    counts = np.zeros((width, width), dtype=np.int64)
-    for chunk in _in_chunks(batches, max(1, _STRIP_CELLS // width)):
-        lists = chunk["held"].combine_chunks()
-        flags = np.zeros((len(lists), width), dtype=np.float32)
-        flags[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = 1
+def joint_counts(bit_sets: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """For ``a <= b``, how many rows have both bits set. The diagonal always comes, with ``n_rows``."""
+    counts, n_rows = np.zeros((width, width), dtype=np.int64), 0
+    for chunk in _in_chunks(bit_sets, _STRIP_CELLS // max(1, width)):
+        words = np.stack([column.to_numpy() for column in chunk.columns], axis=1).astype("<i8")
+        flags = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")[:, :width].astype(np.float32)
         counts += (flags.T @ flags).astype(np.int64)
-    a, b = np.nonzero(np.triu(counts))
-    yield pa.record_batch({"a": a, "b": b, "n": counts[a, b]})
+        n_rows += len(chunk)
+    a, b = np.nonzero(np.triu(counts) + np.eye(width, dtype=np.int8))
+    yield pa.record_batch({"a": a, "b": b, "n_both": counts[a, b], "n_rows": (a == b) * n_rows})

@@ -1,17 +1,18 @@
 """Between long tables and wide ones whose columns depend on the data.
 
-Rows are shuffled in sparse form and spread out only afterwards. ``GroupedData.pivot`` would send a
-full-width buffer for every entity from every task that has seen it.
+Rows are shuffled while they are narrow and spread out only afterwards. Names travel as their ``slot``,
+the position in the list of column values, which ``spark.sql.pivotMaxValues`` keeps short.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.names import by_position, column_names, exact_name, named
-from wardlens.functions.scalars import clip_flag
+from wardlens.functions.names import by_position, column_names, exact_name, named, quoted
 from wardlens.operators.rows import drop_nulls
+from wardlens.runtime.session import small_table
 
 
 def observed_values(table: DataFrame, column: str) -> list[str]:
@@ -28,8 +29,15 @@ def observed_values(table: DataFrame, column: str) -> list[str]:
 
 
 def text_array(values: Sequence[str]) -> Column:
-    """A literal array of texts."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant array of texts."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def _in_slots(table: DataFrame, entity: str, name: str, values: Sequence[str], *others: str) -> DataFrame:
+    """``entity``, ``others`` and the ``slot`` of each row's name, null if it is not among ``values``."""
+    slots = small_table(table.sparkSession, list(enumerate(values)), "slot int, name string")
+    rows = table.select(named(entity).alias("entity"), named(name).cast("string").alias("name"), *others)
+    return rows.where("entity is not null").join(F.broadcast(slots), "name", "left").drop("name")
 
 
 def pivot_stats(
@@ -40,22 +48,20 @@ def pivot_stats(
     The statistic ``mean`` is taken from the column ``mean_value`` and goes to ``<name>_mean``, and so
     on. Columns are ordered by statistic, then as in ``values``, which by default are the observed names.
     """
-    values = observed_values(stats, name) if values is None else list(values)
-    label = named(name).cast("string")
-    cell = F.struct(*[F.col(f"{statistic}_value").alias(statistic) for statistic in statistics])
-    sparse = F.map_from_entries(F.collect_list(F.when(label.isin(values), F.struct(label, cell))))
-    dense = (
-        drop_nulls(stats, [entity])
-        .groupBy(named(entity).alias("entity"))
-        .agg(sparse.alias("sparse"))
-        .select("entity", F.transform(text_array(values), lambda value: F.col("sparse")[value]).alias("cells"))
-    )
+    values = observed_values(stats, name) if values is None else values
+    sources = [f"{statistic}_value" for statistic in statistics]
+    # Left to itself, the pivot would shuffle a full-width buffer per entity from every task that saw it.
+    entities = _in_slots(stats, entity, name, values, *sources).repartition("entity")
+    if not values:
+        return entities.select("entity").distinct().toDF(entity)
+    wide = entities.groupBy("entity").pivot("slot", list(range(len(values)))).agg(*map(F.first, sources))
+    by_slot = wide.columns[1:]
     cells = {
-        f"{value}_{statistic}": f"cells[{index}].{statistic}"
-        for statistic in statistics
-        for index, value in enumerate(values)
+        f"{value}_{statistic}": by_slot[slot * len(statistics) + offset]
+        for offset, statistic in enumerate(statistics)
+        for slot, value in enumerate(values)
     }
-    return dense.selectExpr("entity", *cells.values()).toDF(*column_names([entity, *cells]))
+    return wide.selectExpr("entity", *map(quoted, cells.values())).toDF(*column_names([entity, *cells]))
 
 
 def pivoted_cells(wide: DataFrame, entity: str) -> dict[tuple[str, str], str]:
@@ -68,14 +74,30 @@ def unpivot_stats(wide: DataFrame, entity: str, name: str, statistics: Sequence[
     plain, aliases = by_position(wide)
     cells = pivoted_cells(wide, entity)
     values = [value for value, statistic in cells if statistic == statistics[0]]
+    arrays = [
+        f"{_array_sql([aliases[cells[value, statistic]] for value in values], 'double')} as {statistic}"
+        for statistic in statistics
+    ]
+    slot = F.col("slot")
+    return (
+        plain.selectExpr(aliases[entity], *arrays)
+        .select("*", F.posexplode(statistics[0]).alias("slot", "first_statistic"))
+        .where("first_statistic is not null")
+        .select(
+            F.col(aliases[entity]).alias(entity),
+            text_array(values)[slot].alias(name),
+            *[F.col(statistic)[slot].alias(f"{statistic}_value") for statistic in statistics],
+        )
+    )
 
-    def gathered(statistic: str) -> Column:
-        columns = ", ".join(aliases[cells[value, statistic]] for value in values)
-        return F.expr(f"array({columns})").cast("array<double>").alias(f"{statistic}_value")
 
-    zipped = F.arrays_zip(text_array(values).alias(name), *map(gathered, statistics))
-    filled = F.filter(zipped, lambda cell: cell[f"{statistics[0]}_value"].isNotNull())
-    return plain.select(F.col(aliases[entity]).alias(entity), F.inline(filled))
+def bit_sets(table: DataFrame, entity: str, category: str, values: Sequence[str]) -> DataFrame:
+    """Per ``entity`` that has a category: which of ``values`` it has, 64 to a column from ``bits0`` on."""
+    words = [
+        F.expr(f"bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L)) as bits{word}")
+        for word in range(len(values) // 64 + 1)
+    ]
+    return _in_slots(drop_nulls(table, [category]), entity, category, values).groupBy("entity").agg(*words)
 
 
 def multi_hot(table: DataFrame, entity: str, category: str, values: Sequence[str] | None = None) -> DataFrame:
@@ -83,29 +105,43 @@ def multi_hot(table: DataFrame, entity: str, category: str, values: Sequence[str
 
     ``values`` are by default the observed categories.
     """
-    memberships = drop_nulls(table, [entity, category])
-    values = observed_values(memberships, category) if values is None else list(values)
-    label = named(category).cast("string")
-    flags = F.transform(text_array(values), lambda value: clip_flag(F.array_position("held", value)))
-    dense = (
-        memberships.groupBy(named(entity).alias("entity"))
-        .agg(F.collect_set(F.when(label.isin(values), label)).alias("held"))
-        .select("entity", flags.alias("flags"))
-    )
-    cells = [f"flags[{index}]" for index in range(len(values))]
-    return dense.selectExpr("entity", *cells).toDF(*column_names([entity, *values]))
+    values = observed_values(drop_nulls(table, [entity]), category) if values is None else values
+    flags = [f"getbit(bits{slot // 64}, {slot % 64})" for slot in range(len(values))]
+    wide = bit_sets(table, entity, category, values).selectExpr("entity", *flags)
+    return wide.toDF(*column_names([entity, *values]))
 
 
-def pack_columns(table: DataFrame, keep: Sequence[str], packed: str, element_type: str = "double") -> DataFrame:
-    """The columns in ``keep``, followed by all others in order as one array column ``packed``."""
+def list_flags(wide: DataFrame, entity: str) -> DataFrame:
+    """Per row of a ``multi_hot`` result: all its ``flags`` in order, and the ``categories`` flagged 1."""
+    plain, aliases = by_position(wide)
+    key = aliases.pop(entity)
+    names = text_array([exact_name(column) for column in aliases])
+    raised = _array_sql([f"if({alias} = 1, {slot}, -1)" for slot, alias in enumerate(aliases.values())], "int")
+    slots = plain.selectExpr(key, _array_sql(aliases.values(), "tinyint"), f"array_remove({raised}, -1)")
+    named_slots = F.transform("categories", lambda slot: names[slot])
+    return slots.toDF(entity, "flags", "categories").withColumn("categories", named_slots)
+
+
+def pack_columns(table: DataFrame, keep: Sequence[str], packed: str, fill: float | None = None) -> DataFrame:
+    """The columns in ``keep``, then all others in order as one array ``packed``, with ``fill`` for nulls.
+
+    The array has the narrowest type that holds the columns.
+    """
     plain, aliases = by_position(table)
-    elements = [f"cast({alias} as {element_type})" for name, alias in aliases.items() if name not in keep]
-    array = f"cast(array({', '.join(elements)}) as array<{element_type}>)"
+    cells = [alias for name, alias in aliases.items() if name not in keep]
+    types = {data_type for name, data_type in table.dtypes if name not in keep}
+    if fill is not None:
+        cells = [f"coalesce({cell}, {fill})" for cell in cells]
+    array = _array_sql(cells, types.pop() if len(types) == 1 else "double")
     return plain.selectExpr(*[aliases[name] for name in keep], array).toDF(*keep, packed)
 
 
 def align_columns(table: DataFrame, names: Sequence[str], default: str) -> DataFrame:
-    """Exactly the columns with these exact ``names``; one that is absent holds the SQL literal ``default``."""
+    """The columns with exactly these ``names``; one that is absent holds the SQL literal ``default``."""
     plain, aliases = by_position(table)
     present = {exact_name(column): alias for column, alias in aliases.items()}
     return plain.selectExpr(*[present.get(name, default) for name in names]).toDF(*column_names(names))
+
+
+def _array_sql(elements: Iterable[str], element_type: str) -> str:
+    return f"cast(array({', '.join(elements)}) as array<{element_type}>)"

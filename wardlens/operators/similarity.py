@@ -38,7 +38,7 @@ def similar_pairs(
 ) -> DataFrame:
     """All pairs of keys ``a < b`` whose cosine distance is below ``threshold``, with their ``similarity``."""
     points = as_points(table, key, embedding).dropna(subset="vector")
-    tiles = _triangle(points, F.lit(_block_count(points, points.count(), block_rows)))
+    tiles = _all_tiles(points, points.count(), block_rows)
     return _in_each_tile(tiles, partial(kernels.close_pairs, threshold=threshold), _PAIR_SCHEMA)
 
 
@@ -74,15 +74,20 @@ def approx_similar_pairs(
     return _in_each_tile(tiles, partial(kernels.close_pairs, threshold=threshold), _PAIR_SCHEMA, ["band", "bucket"])
 
 
-def close_links(points: DataFrame, n_points: int, threshold: float, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """Edges ``a, b`` that connect the same points as all close pairs do, without listing those pairs."""
-    tiles = _triangle(points.select("id", "vector"), F.lit(_block_count(points, n_points, block_rows)))
-    return _in_each_tile(tiles, partial(kernels.close_links, threshold=threshold), "a bigint, b bigint")
+def neighbourhoods(
+    points: DataFrame, n_points: int, threshold: float, block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
+    """What clustering needs to know of the close pairs, in a size that does not depend on their number.
 
+    Each tile gives one row per ``id`` that has close partners in it: their number as ``degree``, the
+    ``nearest`` with its ``distance``, and a ``root`` shared by all points that the tile's pairs connect.
+    """
+    tiles = _all_tiles(points.select("id", "vector"), n_points, block_rows)
+    schema = "id bigint, root bigint, degree bigint, nearest bigint, distance double"
+    return _in_each_tile(tiles, partial(kernels.neighbourhoods, threshold=threshold), schema)
 
-def nearest_points(
-    points: DataFrame, targets: DataFrame, skip_same_id: bool = False, block_rows: int = MAX_BLOCK_ROWS
-) -> DataFrame:
+
+def nearest_points(points: DataFrame, targets: DataFrame, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Per ``id`` the ``nearest`` target by dot product, with ``distance`` and ``similarity``.
 
     Ties go to the smaller target. For a target that is the mean of unit vectors, the dot product is the
@@ -91,15 +96,16 @@ def nearest_points(
     point_blocks = F.lit(_block_count(points, points.count(), block_rows))
     target_blocks = F.lit(_block_count(targets, targets.count(), block_rows))
 
-    def side(table: DataFrame, row: Column, column: Column, is_left: bool) -> DataFrame:
-        placed = table.select("id", "vector", row, column, F.lit(is_left), F.lit(not is_left))
-        return placed.toDF("id", "vector", "tile_row", "tile_column", "in_left", "in_right")
+    def side(table: DataFrame, other_blocks: Column, row: Column, column: Column, is_left: bool) -> DataFrame:
+        place = {"tile": row * target_blocks + column, "in_left": F.lit(is_left), "in_right": F.lit(not is_left)}
+        return table.select("id", "vector", _every_block(other_blocks)).withColumns(place)
 
-    tiles = side(points, _own_block(point_blocks), _every_block(target_blocks), True).union(
-        side(targets, _every_block(point_blocks), _own_block(target_blocks), False)
+    other = F.col("other_block")
+    tiles = side(points, target_blocks, _own_block(point_blocks), other, True).union(
+        side(targets, point_blocks, other, _own_block(target_blocks), False)
     )
     schema = "id bigint, nearest bigint, distance double, similarity double"
-    candidates = _in_each_tile(tiles, partial(kernels.nearest_in_tile, skip_same_id=skip_same_id), schema)
+    candidates = _in_each_tile(tiles, kernels.nearest_in_tile, schema)
     best = F.min(F.struct("distance", "nearest", "similarity")).alias("best")
     return candidates.groupBy("id").agg(best).select("id", "best.*")
 
@@ -115,19 +121,21 @@ def _own_block(blocks: Column) -> Column:
 
 
 def _every_block(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
+    return F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block")
 
 
 def _triangle(points: DataFrame, blocks: Column) -> DataFrame:
     """Send each point to the tiles that pair its block with each block, its own included."""
     own, other = _own_block(blocks), F.col("other_block")
-    placement = {
-        "tile_row": F.least(own, other),
-        "tile_column": F.greatest(own, other),
-        "in_left": own <= other,
-        "in_right": own >= other,
-    }
-    return points.withColumn("other_block", _every_block(blocks)).withColumns(placement)
+    low, high = F.least(own, other), F.greatest(own, other)
+    place = {"tile": F.shiftright(high * (high + 1), 1) + low, "in_left": own <= other, "in_right": own >= other}
+    return points.select("*", _every_block(blocks)).withColumns(place)
+
+
+def _all_tiles(points: DataFrame, n_points: int, block_rows: int) -> DataFrame:
+    """The tiles of a table against itself, one per task, since hashing would give some tasks several."""
+    blocks = _block_count(points, n_points, block_rows)
+    return _triangle(points, F.lit(blocks)).repartitionById(blocks * (blocks + 1) // 2, "tile")
 
 
 def _in_each_tile(
@@ -136,4 +144,4 @@ def _in_each_tile(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return kernel(pa.Table.from_batches(batches))
 
-    return tiles.groupBy(*within, "tile_row", "tile_column").applyInArrow(run, schema)
+    return tiles.groupBy(*within, "tile").applyInArrow(run, schema)

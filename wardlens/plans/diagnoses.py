@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.names import exact_name
 from wardlens.functions.scalars import prefix_code
+from wardlens.operators.cooccurrence import cooccurrence
 from wardlens.operators.joins import crosswalk_codes
-from wardlens.operators.reshape import multi_hot, pack_columns, text_array
+from wardlens.operators.reshape import multi_hot, observed_values
 from wardlens.operators.rows import drop_nulls
 from wardlens.plans.cohort import outcomes_per_admission
 
@@ -24,19 +24,17 @@ def diagnosis_features(diagnoses: DataFrame, bridge: DataFrame, groups: DataFram
     return multi_hot(categorize(diagnoses, bridge, groups), "hadm_id", "category")
 
 
-def list_flags(block: DataFrame) -> DataFrame:
-    """Per row of the block: all its ``flags`` in column order, and the ``categories`` whose flag is 1."""
-    names = text_array([exact_name(column) for column in block.columns if column != "hadm_id"])
-    packed = pack_columns(block, ["hadm_id"], "flags", "tinyint")
-    raised = F.zip_with("flags", names, lambda flag, name: F.when(flag == 1, name))
-    return packed.withColumn("categories", F.array_compact(raised))
-
-
 def admission_categories(categorized: DataFrame) -> DataFrame:
     """Each ``hadm_id`` with each of its categories, once."""
     return drop_nulls(categorized.select("hadm_id", "category")).dropDuplicates()
 
 
+def category_pairs(diagnoses: DataFrame, bridge: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per pair of categories that share an admission: the admissions with both and with each, and the lift."""
+    possible = [CATEGORY_PREFIX + code for code in observed_values(groups, "ccs")]
+    return cooccurrence(categorize(diagnoses, bridge, groups), "hadm_id", "category", possible)
+
+
 def unmapped_codes(categorized: DataFrame) -> DataFrame:
     """The codes that get no category, with the step at which they are lost and what they weigh."""
     route = F.when(F.col("icd_version") == "9", "9").otherwise("10")

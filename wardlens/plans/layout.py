@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import balanced_join
-from wardlens.operators.reshape import align_columns, observed_values
-from wardlens.plans.diagnoses import list_flags
+from wardlens.operators.reshape import align_columns, list_flags, observed_values
 from wardlens.plans.icu import long_form
 from wardlens.plans.matrix import Blocks, Feature, catalog_table, feature_catalog
 from wardlens.sources.formats import scan_parquet, sink_parquet
@@ -58,7 +57,8 @@ def with_unseen_count(spine: DataFrame, blocks: Blocks, layout: Sequence[Feature
 
 def _own_sources(blocks: Blocks) -> dict[str, DataFrame]:
     """For the two blocks whose columns depend on the data: each ``hadm_id`` with each ``source`` it has."""
+    flags = list_flags(blocks["diagnoses"], "hadm_id")
     return {
-        "diagnoses": list_flags(blocks["diagnoses"]).selectExpr("hadm_id", "explode(categories) as source"),
+        "diagnoses": flags.selectExpr("hadm_id", "explode_outer(categories) as source"),
         "icu": long_form(blocks["icu"]).selectExpr("hadm_id", "feature_name as source"),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import exact_name, require_columns
-from wardlens.operators.joins import join_feature_blocks, resolve_clashes
+from wardlens.operators.joins import balanced_join, join_feature_blocks, resolve_clashes
 from wardlens.operators.metrics import roc_auc
 from wardlens.operators.reshape import pack_columns, pivoted_cells, text_array
 from wardlens.operators.rows import fill_missing, project_columns
@@ -58,17 +58,31 @@ def catalog_table(spark: SparkSession, catalog: Sequence[Feature]) -> DataFrame:
     return small_table(spark, rows, "position int, block string, source string, statistic string, name string")
 
 
-def with_features(spine: DataFrame, blocks: Blocks) -> DataFrame:
-    """Append the features of all blocks to ``spine``, filling gaps with ``MISSING``. Works on a stream."""
-    joined = join_feature_blocks(spine, list(blocks.values()), "hadm_id")
-    return fill_missing(joined, MISSING, exclude=spine.columns)
+def labelled_spine(cohort: DataFrame) -> DataFrame:
+    """``hadm_id`` and the label of every cohort row. No other cohort column may reach a model."""
+    require_columns(cohort, [LABEL], "The cohort")
+    return project_columns(cohort, ["hadm_id", LABEL])
 
 
 def feature_matrix(cohort: DataFrame, labs: DataFrame, diagnoses: DataFrame, icu: DataFrame) -> DataFrame:
-    """One wide row per cohort row: ``hadm_id``, the label as it is, and every feature."""
-    require_columns(cohort, [LABEL], "The cohort")
-    spine = project_columns(cohort, ["hadm_id", LABEL])
-    return with_features(spine, {"labs": labs, "diagnoses": diagnoses, "icu": icu})
+    """One row per cohort row: ``hadm_id``, the label as it is, and a named column for every feature."""
+    joined = join_feature_blocks(labelled_spine(cohort), [labs, diagnoses, icu], "hadm_id")
+    return fill_missing(joined, MISSING, exclude=["hadm_id", LABEL])
+
+
+def with_features(spine: DataFrame, blocks: Blocks, fill: int | None = MISSING) -> DataFrame:
+    """Append the values of ``feature_matrix`` to ``spine`` as one array ``features``. Works on a stream.
+
+    Each block becomes an array before the join, which halves the cost of moving hundreds of columns.
+    """
+    packed = [pack_columns(table, ["hadm_id"], block, fill) for block, table in blocks.items()]
+    gap = F.lit(fill).cast("double")
+    parts = [
+        F.coalesce(F.col(block).cast("array<double>"), F.array_repeat(gap, len(table.columns) - 1))
+        for block, table in blocks.items()
+    ]
+    joined = balanced_join(spine, packed, "hadm_id", may_broadcast=False)
+    return joined.select(*spine.columns, F.concat(*parts).alias("features"))
 
 
 def block_presence(admissions: DataFrame, blocks: Blocks) -> DataFrame:
@@ -117,9 +131,8 @@ def feature_auc_screen(cohort: DataFrame, blocks: Blocks) -> DataFrame:
 
 def _labelled_cells(cohort: DataFrame, blocks: Blocks) -> DataFrame:
     """``label``, feature ``index`` and unfilled ``value`` of every cell; meant to be aggregated at once."""
-    joined = join_feature_blocks(labelled_cases(cohort), list(blocks.values()), "hadm_id")
-    packed = pack_columns(joined, ["hadm_id", "label"], "cells")
-    return packed.select("label", F.posexplode("cells").alias("index", "value"))
+    rows = with_features(labelled_cases(cohort), blocks, fill=None)
+    return rows.select("label", F.posexplode_outer("features").alias("index", "value"))
 
 
 def _name_features(per_feature: DataFrame, blocks: Blocks) -> DataFrame:

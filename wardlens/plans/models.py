@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.boosting import (
-    assemble_features,
     predict_proba,
     split_importance,
     train_gbt_depthwise,
@@ -29,9 +29,8 @@ from wardlens.sources.schemas import LABEL
 
 
 def feature_vectors(cases: DataFrame, blocks: Blocks) -> DataFrame:
-    """``cases``, which have ``hadm_id`` and ``label``, with their ``features``. Works on a stream."""
-    carried = [name for name in cases.columns if name not in ("hadm_id", "label")]
-    return assemble_features(with_features(cases, blocks), "hadm_id", "label", carried)
+    """Append each admission's ``features`` as the vector that MLlib takes. Works on a stream."""
+    return with_features(cases, blocks).withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)

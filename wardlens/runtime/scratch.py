@@ -4,6 +4,8 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,15 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return join_path(out_dir or scratch_path(spark, "outputs"), name)
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``table`` in the executors' caches for the length of a block. Lost parts are computed again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, fixing its rows, their order and its partitions."""
     shared_folder(table.sparkSession)

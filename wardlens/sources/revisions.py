@@ -1,4 +1,8 @@
-"""A stored table whose rows can be replaced by key without rewriting the rest."""
+"""Stored tables that grow by numbered revisions, each a Parquet folder.
+
+Only finished revisions are read, and writing one again replaces it, so a retried load does no harm.
+Revisions count up from 0 without gaps.
+"""
 
 from collections.abc import Sequence
 
@@ -9,51 +13,69 @@ from wardlens.runtime.files import SUCCESS_MARKER, Files, join_path
 from wardlens.sources.formats import sink_parquet
 
 
-class RevisedTable:
-    """Numbered Parquet folders in which the latest row of each key counts.
-
-    A revision holds only the rows that changed, so writing it costs what the change costs. Every
-    ``snapshot_every``-th one holds the whole table, which bounds what readers must merge and makes the
-    folders before it dispensable. Writing a revision again replaces it, so a retried load does no harm.
-    """
+class AppendedTable:
+    """A table that consists of the rows of all its revisions."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = str(path)
-        self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._schema = None
 
     def latest(self) -> int:
         """The number of the last finished revision, -1 if there is none."""
         markers = Files(self._spark).matching(join_path(self._folder("*"), SUCCESS_MARKER))
         return max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=-1)
 
-    def write(self, revision: int, changed: DataFrame) -> None:
-        """Store ``changed``, which has one row per non-null key. Revisions count up from 0 without gaps."""
-        if revision > 0 and revision % self._snapshot_every == 0:
-            changed = self._replace(self.read(revision - 1), changed)
-        sink_parquet(changed, self._folder(revision))
+    def write(self, revision: int, rows: DataFrame) -> None:
+        sink_parquet(rows, self._folder(revision))
 
     def read(self, revision: int | None = None) -> DataFrame:
         """The table as of ``revision``, by default the latest."""
         revision = self.latest() if revision is None else revision
         if revision < 0:
             raise FileNotFoundError(f"Nothing has been stored in {self._path} yet")
+        return self._as_of(revision)
+
+    def _as_of(self, revision: int) -> DataFrame:
+        return self._scan(0, revision).drop("revision")
+
+    def _scan(self, first: int, last: int) -> DataFrame:
+        self._schema = self._schema or self._spark.read.parquet(self._folder(first)).schema
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*map(self._folder, range(first, last + 1)))
+
+    def _folder(self, revision: int | str) -> str:
+        return join_path(self._path, f"revision={revision}")
+
+
+class RevisedTable(AppendedTable):
+    """A table in which the latest row of each key counts.
+
+    A revision holds only the rows that changed, so writing it costs what the change costs. Every
+    ``snapshot_every``-th one holds the whole table, which bounds what readers must merge and makes the
+    folders before it dispensable.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
+        super().__init__(spark, path)
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+
+    def write(self, revision: int, rows: DataFrame) -> None:
+        """Store new and changed ``rows``, of which there is one per non-null key."""
+        if revision > 0 and revision % self._snapshot_every == 0:
+            rows = rows.unionByName(self._untouched(self._as_of(revision - 1), rows))
+        super().write(revision, rows)
+
+    def _as_of(self, revision: int) -> DataFrame:
         start = revision - revision % self._snapshot_every
-        snapshot = self._spark.read.parquet(self._folder(start))
+        snapshot = self._scan(start, start).drop("revision")
         if start == revision:
             return snapshot
-        changes = (
-            self._spark.read.option("basePath", self._path)
-            .parquet(*map(self._folder, range(start + 1, revision + 1)))
-            .withColumn("_age", F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("revision"))))
-            .where("_age = 1")
-            .drop("_age", "revision")
-        )
-        return self._replace(snapshot, changes)
-
-    def _replace(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(rows.join(changed.select(self._keys), self._keys, "left_anti"))
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("revision")))
+        changes = self._scan(start + 1, revision)
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "revision")
+        return newest.unionByName(self._untouched(snapshot, changes))
 
-    def _folder(self, revision: int | str) -> str:
-        return join_path(self._path, f"revision={revision}")
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes.select(self._keys), self._keys, "left_anti")

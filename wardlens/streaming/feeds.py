@@ -11,17 +11,16 @@ from wardlens.operators.aggregates import count_distinct, totals_of, with_covera
 from wardlens.operators.rows import drop_nulls
 from wardlens.plans.charts import daily_stats
 from wardlens.plans.cohort import build_cohort, read_cohort
-from wardlens.plans.diagnoses import admission_categories, categorize
+from wardlens.plans.diagnoses import categorize
 from wardlens.plans.icu import ADMISSION_FEATURE, STAY_FEATURE, refreshed_stats, tagged_readings
 from wardlens.plans.labs import Panel, panel_readings, panel_stats
-from wardlens.plans.matrix import Blocks
-from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
+from wardlens.runtime.scratch import cached
 from wardlens.settings import DEFAULTS, LAB_PANEL
 from wardlens.sources.deliveries import accepted, delivery_summary, parse_lines, rejected
-from wardlens.sources.formats import CSV_WRITE_OPTIONS, scan_parquet, sink_parquet
-from wardlens.sources.revisions import RevisedTable
-from wardlens.streaming.sinks import LiveTable, appended, batch_writer, upserted
+from wardlens.sources.formats import CSV_WRITE_OPTIONS
+from wardlens.sources.revisions import AppendedTable, RevisedTable
+from wardlens.streaming.sinks import LiveTable, appended, batch_writer, first_sightings, upserted
 
 
 def live_cohort(admissions: DataFrame, patients: DataFrame, folder: str) -> LiveTable:
@@ -36,20 +35,16 @@ def live_lab_deliveries(lines: DataFrame, folder: str) -> LiveTable:
 
     All lines of a file must come in one batch. Reading gives a summary per file of both tables.
     """
-    readings, quarantine = join_path(folder, "readings"), join_path(folder, "quarantine")
+    readings = AppendedTable(lines.sparkSession, join_path(folder, "readings"))
+    quarantine = AppendedTable(lines.sparkSession, join_path(folder, "quarantine"))
 
     def store(delivery: DataFrame, batch: int) -> None:
-        parsed = parse_lines(delivery).persist()
-        try:
-            sink_parquet(accepted(parsed), join_path(readings, f"batch={batch}"))
-            sink_parquet(rejected(parsed), join_path(quarantine, f"batch={batch}"))
-        finally:
-            parsed.unpersist()
+        with cached(parse_lines(delivery)) as parsed:
+            readings.write(batch, accepted(parsed))
+            quarantine.write(batch, rejected(parsed))
 
-    def summarize() -> DataFrame:
-        return delivery_summary(*(scan_parquet(lines.sparkSession, path) for path in (readings, quarantine)))
-
-    return LiveTable(folder, lines.writeStream.foreachBatch(store), summarize)
+    writer = lines.writeStream.foreachBatch(store)
+    return LiveTable(folder, writer, lambda: delivery_summary(readings.read(), quarantine.read()))
 
 
 def live_lab_stats(labevents: DataFrame, folder: str, panel: Panel = LAB_PANEL) -> LiveTable:
@@ -59,7 +54,8 @@ def live_lab_stats(labevents: DataFrame, folder: str, panel: Panel = LAB_PANEL)
 
 def live_diagnosis_flags(diagnoses: DataFrame, bridge: DataFrame, groups: DataFrame, folder: str) -> LiveTable:
     """Each admission's categories, appended when first coded."""
-    return appended(admission_categories(categorize(diagnoses, bridge, groups)), folder)
+    flags = drop_nulls(categorize(diagnoses, bridge, groups).select("hadm_id", "category"))
+    return appended(first_sightings(flags), folder)
 
 
 def live_item_coverage(
@@ -67,10 +63,18 @@ def live_item_coverage(
 ) -> LiveTable:
     """The exact number and percentage of stays per item, and whether the item passes ``min_pct``."""
     (total,) = count_distinct(icustays, "stay_id").first()
-    first_sightings = drop_nulls(chartevents.select("itemid", "stay_id")).dropDuplicates()
-    counts = first_sightings.groupBy("itemid").agg(F.count("*").alias("n_entities"))
-    coverage = with_coverage(counts, F.lit(total), min_pct).withColumnRenamed("n_entities", "n_stays")
-    return upserted(coverage.drop("total"), ["itemid"], folder)
+    table = RevisedTable(chartevents.sparkSession, join_path(folder, "table"), ["itemid"], snapshot_every=1)
+
+    def store(new_pairs: DataFrame, batch: int) -> None:
+        counts = new_pairs.select("itemid", F.lit(1).alias("n_stays"))
+        if batch > 0:
+            counts = counts.union(table.read(batch - 1).select(counts.columns))
+        counts = counts.groupBy("itemid").agg(F.sum("n_stays").alias("n_entities"))
+        coverage = with_coverage(counts, F.lit(total), min_pct).drop("total")
+        table.write(batch, coverage.withColumnRenamed("n_entities", "n_stays"))
+
+    pairs = first_sightings(drop_nulls(chartevents.select("itemid", "stay_id")))
+    return LiveTable(folder, batch_writer(pairs, store), table.read)
 
 
 def live_daily_chart_stats(chartevents: DataFrame, folder: str) -> LiveTable:

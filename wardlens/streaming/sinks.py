@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlens.runtime.files import join_path
-from wardlens.sources.revisions import RevisedTable
+from wardlens.runtime.scratch import cached
+from wardlens.sources.revisions import AppendedTable, RevisedTable
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,10 @@ class LiveTable:
 
 
 def appended(stream: DataFrame, folder: str) -> LiveTable:
-    """Append the stream's rows to a Parquet table. Spark's file log hides files of unfinished batches."""
-    path = join_path(folder, "table")
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return LiveTable(folder, writer, lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
+    """Append each batch's rows to a Parquet table."""
+    table = AppendedTable(stream.sparkSession, join_path(folder, "table"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.write(batch, rows))
+    return LiveTable(folder, writer, table.read)
 
 
 def upserted(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
@@ -48,16 +50,25 @@ def upserted(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveTabl
     return LiveTable(folder, batch_writer(aggregate, lambda changed, batch: table.write(batch, changed)), table.read)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the batch in which it first arrives. For the update output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task. As an aggregate they are folded up
+    before the shuffle, and a row is new if all the batches that have seen it are the same one.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 def batch_writer(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call ``store`` with each batch's new or changed rows, which it may read repeatedly, and its number.
 
     After a failure the last batch comes again, so ``store`` must write to a place named by that number.
     """
 
-    def cached(rows: DataFrame, batch: int) -> None:
-        try:
-            store(rows.persist(), batch)
-        finally:
-            rows.unpersist()
+    def store_cached(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            store(rows, batch)
 
-    return stream.writeStream.outputMode("update").foreachBatch(cached)
+    return stream.writeStream.outputMode("update").foreachBatch(store_cached)
