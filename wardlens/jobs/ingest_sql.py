@@ -14,7 +14,7 @@ FROM (
     FROM lab_csv_lines
 )"""
 
-_JUDGED_LINES = rf"""
+_PARSED_LINES = rf"""
 WITH texts AS (
     SELECT *, [CASE WHEN text NOT IN {NULL_SPELLINGS} THEN text END FOR text IN
                [fields[list_position(header, name)] FOR name IN ['hadm_id', 'itemid', 'valuenum']]] AS texts
@@ -34,9 +34,9 @@ SELECT file_name, line, hadm_id, itemid, valuenum,
             WHEN texts[3] IS NOT NULL AND isfinite(valuenum) IS NOT TRUE THEN 'valuenum' END AS reason
 FROM parsed"""
 
-ACCEPTED_LAB_LINES = f"SELECT file_name, hadm_id, itemid, valuenum FROM ({_JUDGED_LINES}) WHERE reason IS NULL"
+ACCEPTED_LAB_LINES = f"SELECT file_name, hadm_id, itemid, valuenum FROM ({_PARSED_LINES}) WHERE reason IS NULL"
 
-REJECTED_LAB_LINES = f"SELECT file_name, line, reason FROM ({_JUDGED_LINES}) WHERE reason IS NOT NULL"
+REJECTED_LAB_LINES = f"SELECT file_name, line, reason FROM ({_PARSED_LINES}) WHERE reason IS NOT NULL"
 
 LAB_FILE_LAYOUTS = f"""
 WITH lines AS ({_SPLIT_LINES}),

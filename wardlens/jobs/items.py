@@ -14,6 +14,7 @@ from wardlens.settings import DEFAULTS, Settings
 from wardlens.sources.tables import ParquetTables
 
 MERGE_DISTANCES = (0.05, 0.15, 0.25, 0.35, 0.45)
+PRETRAINED = Settings(encoder=DEFAULT_MODEL)
 
 
 def item_feature_map(
@@ -31,10 +32,9 @@ def embed_item_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedded.select("itemid", "text", "n_known", "embedding").fillna(0, ["n_known"])
 
 
-def embed_with_pretrained_model(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Each item's description as a unit vector from ``model``, named as in ``Settings.encoder``."""
-    d_items, encoder = _dictionary(spark, data_dir, model)
-    return items.embed_items(d_items, encoder).select("itemid", "text", "embedding")
+def embed_with_pretrained_model(spark: SparkSession, data_dir: str, settings: Settings = PRETRAINED) -> DataFrame:
+    """Each item's description as a unit vector from the encoder that ``settings`` names."""
+    return items.embed_items(*_dictionary(spark, data_dir, settings.encoder)).select("itemid", "text", "embedding")
 
 
 def similar_item_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

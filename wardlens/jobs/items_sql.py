@@ -26,7 +26,7 @@ FROM items AS a JOIN items AS b ON a.itemid < b.itemid
 WHERE similarity > 0.75"""
 
 
-def _average_linkage(points: str, threshold: float) -> str:
+def average_linkage(points: str, threshold: float) -> str:
     """SQL for each ``id``'s ``cluster``: every step merges the closest pair in each connected component."""
     return f"""
 WITH RECURSIVE points(id, vector) AS MATERIALIZED ({points}),
@@ -55,7 +55,7 @@ def _named_clusters(points: str, threshold: float) -> str:
 SELECT d_items.*, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size,
        coalesce(first_value(label) OVER (PARTITION BY cluster ORDER BY length(label) NULLS LAST, line_no, itemid),
                 'item_' || cluster) AS feature_name
-FROM ({_average_linkage(points, threshold)}) JOIN d_items ON itemid = id"""
+FROM ({average_linkage(points, threshold)}) JOIN d_items ON itemid = id"""
 
 
 _ALL_ITEMS = f"SELECT itemid, embedding FROM ({ITEM_EMBEDDINGS})"
@@ -83,7 +83,7 @@ FROM embeddings"""
 
 EMBEDDING_CLUSTERS = f"""
 SELECT id AS vec_id, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size
-FROM ({_average_linkage(_USABLE_EMBEDDINGS, 0.6)})"""
+FROM ({average_linkage(_USABLE_EMBEDDINGS, 0.6)})"""
 
 MERGE_DISTANCE_SWEEP = " UNION ALL ".join(
     f"""

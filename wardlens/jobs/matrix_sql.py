@@ -6,7 +6,7 @@ from wardlens.jobs.icu_sql import icu_features_under
 from wardlens.jobs.items_sql import FEATURE_MAP
 from wardlens.jobs.labs_sql import PANEL, PANEL_STATS, area_under_curve
 
-_WITH_BLOCKS = f"""
+WITH_BLOCKS = f"""
 WITH feature_map AS MATERIALIZED ({FEATURE_MAP}),
 labs AS MATERIALIZED ({PANEL_STATS}),
 held AS MATERIALIZED ({ADMISSION_CATEGORIES}),
@@ -37,20 +37,20 @@ sources(block, source) AS (
     LEFT JOIN (SELECT DISTINCT hadm_id, block, 0 AS zero FROM measured WHERE block <> 'icu') USING (hadm_id, block)
 )"""
 
-FEATURE_CATALOG = f"{_WITH_BLOCKS} SELECT * FROM catalog"
+FEATURE_CATALOG = f"{WITH_BLOCKS} SELECT * FROM catalog"
 
-FEATURE_MATRIX = f"""{_WITH_BLOCKS}
+FEATURE_MATRIX = f"""{WITH_BLOCKS}
 SELECT hadm_id, hospital_expire_flag, features
 FROM ({COHORT})
 JOIN (SELECT hadm_id, list(coalesce(value, -1) ORDER BY position) AS features FROM cells GROUP BY 1) USING (hadm_id)"""
 
-DATASET_SUMMARY = f"""{_WITH_BLOCKS}
+DATASET_SUMMARY = f"""{WITH_BLOCKS}
 SELECT count(*) FILTER (hospital_expire_flag IN (0, 1)) AS n_rows, count(*) - n_rows AS n_set_aside,
        (SELECT count(*) FROM catalog)::INT AS n_features, count(*) FILTER (hospital_expire_flag = 1) AS n_positive,
        n_positive / nullif(n_rows, 0) AS positive_rate
 FROM ({COHORT})"""
 
-BLOCK_PRESENCE = f"""{_WITH_BLOCKS}
+BLOCK_PRESENCE = f"""{WITH_BLOCKS}
 SELECT has_labs, has_diagnoses, has_icu, count(*) AS n_cases, sum(label)::BIGINT AS n_deaths,
        count(*) / sum(count(*)) OVER () AS share, avg(label) AS mortality_rate
 FROM (
@@ -59,7 +59,7 @@ FROM (
     FROM ({LABELLED_CASES})
 ) GROUP BY 1, 2, 3"""
 
-FEATURE_PROFILE = f"""{_WITH_BLOCKS}
+FEATURE_PROFILE = f"""{WITH_BLOCKS}
 SELECT position, name, label, count(value) AS n_present, count(*) - count(value) AS n_missing,
        avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM cells JOIN ({LABELLED_CASES}) USING (hadm_id) GROUP BY ALL"""
@@ -68,11 +68,11 @@ _SCORED_CELLS = f"""
 SELECT position, name, label, round(coalesce(value, -1), 6) AS score
 FROM cells JOIN ({LABELLED_CASES}) USING (hadm_id)"""
 
-FEATURE_AUC = f"""{_WITH_BLOCKS}
+FEATURE_AUC = f"""{WITH_BLOCKS}
 SELECT position, name, auc, greatest(auc, 1 - auc) AS strength
 FROM catalog LEFT JOIN ({area_under_curve(_SCORED_CELLS, "position")}) USING (position)"""
 
-NEW_ROWS_IN_STORED_LAYOUT = f"""{_WITH_BLOCKS},
+NEW_ROWS_IN_STORED_LAYOUT = f"""{WITH_BLOCKS},
 cohort AS (SELECT hadm_id, coalesce(admittime < '2024-01-01', false) AS is_history FROM ({COHORT})),
 layout AS (
     SELECT position FROM catalog WHERE block = 'labs'

@@ -1,4 +1,4 @@
-"""Jobs that train and judge the mortality models. All build the stored blocks first if need be."""
+"""Jobs that train and evaluate the mortality models. All build the stored blocks first if need be."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -67,8 +67,8 @@ def stream_icu_features(
     """Keep each admission's ICU features current, under the stored feature map."""
     tables = ParquetTables(spark, data_dir)
     store = FeatureStore(spark, tables, out_dir, settings)
-    fixed = tables["icustays"], store.feature_map()
-    return feeds.live_icu_features(tables.stream("chartevents"), *fixed, join_path(store.out_dir, "live_icu")).catch_up()
+    chartevents, folder = tables.stream("chartevents"), join_path(store.out_dir, "live_icu")
+    return feeds.live_icu_features(chartevents, tables["icustays"], store.feature_map(), folder).catch_up()
 
 
 def stream_risk_scores(

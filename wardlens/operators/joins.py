@@ -10,7 +10,7 @@ from wardlens.functions.names import column_names, exact_name, named
 from wardlens.runtime.scratch import spill
 from wardlens.runtime.session import shuffle_partitions
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 _SAMPLED_ROWS_PER_TASK = 200
 
 
@@ -138,7 +138,7 @@ def lookup_join(table: DataFrame, mapping: DataFrame, key: str, value: str, how:
 
 
 def rekey(table: DataFrame, bridge: DataFrame, old_key: str, new_key: str) -> DataFrame:
-    """Swap ``old_key`` for ``new_key``, which is null where ``bridge`` has no match."""
+    """Swap ``old_key`` for ``new_key``: once per matching row of ``bridge``, or null if there is none."""
     return lookup_join(table, bridge, old_key, new_key).drop(old_key)
 
 

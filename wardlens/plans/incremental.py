@@ -119,7 +119,8 @@ class IncrementalIcuBlock:
         touched = balanced_join(icu.stay_links(self._icustays), self._changed_in(revision), "stay_id", "inner")
         touched = touched.select(*keys, F.lit(True).alias("touched")).distinct()
         change = F.when(F.col("existed").isNull(), "inserted").when(F.col("touched"), "updated").otherwise("kept")
-        return after.join(existed, keys, "left").join(touched, keys, "left").select(*after.columns, change.alias("change"))
+        marked = after.join(existed, keys, "left").join(touched, keys, "left")
+        return marked.select(*after.columns, change.alias("change"))
 
     def _changed_in(self, revision: int) -> DataFrame:
         return self._stays.read(revision).where(F.col("changed_in") == revision).select(icu.STAY_FEATURE)

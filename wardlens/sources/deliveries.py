@@ -1,7 +1,7 @@
 """Delivered CSV files that cannot be trusted: each has its own layout, and any line may be broken.
 
 A delivery is a table of lines: ``file_name``, ``line`` and a ``line_id`` that orders a file's lines, the
-smallest being its header. Only the headers are shuffled; every other line is judged where it is read.
+smallest being its header. Only the headers are shuffled; every other line is parsed where it is read.
 """
 
 from collections.abc import Callable, Mapping
