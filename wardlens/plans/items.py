@@ -14,7 +14,7 @@ from wardlens.operators.sentence_models import onnx_model, sentence_transformer
 from wardlens.operators.similarity import as_points, nearest_points, similar_pairs
 from wardlens.runtime.scratch import spill
 from wardlens.settings import DEFAULTS
-from wardlens.sources.tables import Tables
+from wardlens.sources.tables import Tables, own_columns
 
 _DICTIONARY_ORDER = ("line_no", "itemid")
 
@@ -64,7 +64,7 @@ def item_feature_map(
     Of ``chartevents`` only ``stay_id`` and ``itemid`` matter, so totals per stay and item serve as well.
     """
     selected = common_items(chartevents, icustays, d_items, min_pct)
-    return group_items(selected, encoder, merge_distance).drop("group_size")
+    return own_columns(group_items(selected, encoder, merge_distance)).drop("group_size")
 
 
 def synonym_candidates(d_items: DataFrame, encoder: Encoder, merge_distance: float) -> DataFrame:

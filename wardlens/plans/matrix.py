@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.names import exact_name, require_columns
 from wardlens.operators.joins import balanced_join, join_feature_blocks, resolve_clashes
 from wardlens.operators.metrics import roc_auc
-from wardlens.operators.reshape import pack_columns, pivoted_cells, text_array
+from wardlens.operators.reshape import pack_columns, pivoted_cells
 from wardlens.operators.rows import fill_missing, project_columns
 from wardlens.plans.cohort import labelled_cases, outcomes_per_admission
 from wardlens.runtime.session import small_table
@@ -114,7 +114,7 @@ def feature_profile(cohort: DataFrame, blocks: Blocks) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return _name_features(profile, blocks)
+    return _name_features(profile, blocks, "inner")
 
 
 def feature_auc_screen(cohort: DataFrame, blocks: Blocks) -> DataFrame:
@@ -126,7 +126,7 @@ def feature_auc_screen(cohort: DataFrame, blocks: Blocks) -> DataFrame:
     score = F.when(value == F.rint(value), value).otherwise(F.round(value, 6))
     areas = roc_auc(_labelled_cells(cohort, blocks).withColumn("score", score), "label", "score", by=["index"])
     strength = F.greatest("auc", 1 - F.col("auc"))
-    return _name_features(areas.select("index", "auc", strength.alias("strength")), blocks)
+    return _name_features(areas.select("index", "auc", strength.alias("strength")), blocks, "left")
 
 
 def _labelled_cells(cohort: DataFrame, blocks: Blocks) -> DataFrame:
@@ -135,7 +135,6 @@ def _labelled_cells(cohort: DataFrame, blocks: Blocks) -> DataFrame:
     return rows.select("label", F.posexplode_outer("features").alias("index", "value"))
 
 
-def _name_features(per_feature: DataFrame, blocks: Blocks) -> DataFrame:
-    names = text_array([feature.name for feature in feature_catalog(blocks)])
-    index = F.col("index")
-    return per_feature.select((index + 1).alias("position"), names[index].alias("name"), "*").drop("index")
+def _name_features(per_feature: DataFrame, blocks: Blocks, how: str) -> DataFrame:
+    names = catalog_table(per_feature.sparkSession, feature_catalog(blocks)).select("position", "name")
+    return names.join(per_feature, F.col("position") == F.col("index") + 1, how).drop("index")

@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            folder = configured or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

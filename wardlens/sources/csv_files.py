@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.csv_text import is_well_quoted
 from wardlens.functions.names import column_names, exact_name
 from wardlens.runtime.files import Files
+from wardlens.runtime.scratch import spill
 
 SPLIT_ABOVE_BYTES = 256 * 2**20
 
@@ -92,10 +93,6 @@ def _describe(files: Files, path: str) -> _CsvFile:
     return _CsvFile(path, tuple(header), files.size_and_time(path)[0], files.is_compressed(path))
 
 
-def _read_file_by_file(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return spark.read.csv(paths, schema, header=True, multiLine=True, **_READ_OPTIONS)
-
-
 def _place_in_files() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("file"),
@@ -104,57 +101,70 @@ def _place_in_files() -> list[Column]:
     ]
 
 
+def _read_file_by_file(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.csv(paths, schema, header=True, multiLine=True, **_READ_OPTIONS)
+
+
 def _read_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    without_quotes = F.replace("value", F.lit('"'))
-    lines = spark.read.text(paths, lineSep="\n").select(
-        *_place_in_files(),
-        ((F.octet_length("value") - F.octet_length(without_quotes)) % 2).alias("toggles"),
-        "value",
-    )
-    if lines.where("toggles = 1").isEmpty():
+    """Read large files in byte ranges, rejoining the lines of records that span several if there are any.
+
+    Quotes in the middle of a field make record boundaries unknowable from inside a file. Only then is it
+    read from its start by one task.
+    """
+    if spark.read.text(paths).where(_toggles() == 1).isEmpty():
         return spark.read.csv(paths, schema, header=True, **_READ_OPTIONS)
-    parsed = _records(lines).withColumn("fields", F.from_csv("record", schema, _READ_OPTIONS))
-    return parsed.select("fields.*", "position.*")
+    lines = spill(_lines_in_records(spark, paths))
+    if not lines.where("has_stray_quote").isEmpty():
+        return _read_file_by_file(spark, paths, schema)
 
+    pieces = F.array_sort(F.collect_list(F.struct("place", "value")))
+    rejoined = (
+        lines.where("long_record is not null")
+        .groupBy("place.file", "long_record")
+        .agg(F.array_join(pieces["value"], "\n"), F.min("place"), F.max("is_header"))
+        .drop("file", "long_record")
+    )
+    records = lines.where("long_record is null").select("value", "place", "is_header").union(rejoined)
+    fields = F.from_csv(_without_line_end(), schema, _READ_OPTIONS)
+    body = records.where(~F.col("is_header") & (_without_line_end() != ""))
+    return body.withColumn("fields", fields).select("fields.*", "place.*")
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of records that span several, and drop the headers.
 
-    A line with an odd number of quotes toggles between outside and inside a quoted field, so the
-    count of toggles from the start of the file tells which record a line belongs to.
+def _lines_in_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with its ``place`` and, if it is only part of a record, that record's number in the file.
+
+    The count of toggles since the start of the file tells whether a line ends inside a quoted field.
     """
+    lines = spark.read.text(paths, lineSep="\n").select(*_place_in_files(), _toggles().alias("toggles"), "value")
     in_file = Window.partitionBy("file").orderBy("split")
     in_split = Window.partitionBy("file", "split").orderBy("line")
-    earlier = (
+    before_split = (
         lines.groupBy("file", "split")
         .agg(F.sum("toggles").alias("own"))
         .select("file", "split", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
     )
-    placed = lines.join(earlier, ["file", "split"]).withColumns(
-        {
-            "position": F.struct("file", "split", "line"),
-            "so_far": F.col("earlier") + F.sum("toggles").over(in_split),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-        }
-    )
-    stands_alone = (F.col("toggles") == 0) & (F.col("so_far") % 2 == 0)
-    single = placed.where(stands_alone).select(
-        _without_line_end(F.col("value")).alias("record"), "position", "is_header"
-    )
-    pieces = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
-    stray_quote = F.raise_error(F.concat(F.lit("A double quote is unclosed or misplaced in "), "file"))
-    rejoined = (
-        placed.where(~stands_alone)
-        .groupBy("file", F.expr("(so_far + 1) div 2"))
-        .agg(
-            _without_line_end(F.array_join(pieces["value"], "\n")).alias("record"),
-            F.min("position").alias("position"),
-            F.max("is_header").alias("is_header"),
+    so_far = F.col("earlier") + F.sum("toggles").over(in_split)
+    starts_inside, ends_inside = F.expr("(so_far - toggles) % 2 = 1"), F.expr("so_far % 2 = 1")
+    closed_off = F.concat_ws("", F.when(starts_inside, '"'), _without_line_end(), F.when(ends_inside, '"'))
+    is_part = starts_inside | ends_inside
+    return (
+        lines.join(before_split, ["file", "split"])
+        .withColumn("so_far", so_far)
+        .select(
+            "value",
+            F.struct("file", "split", "line").alias("place"),
+            ((F.col("split") == 0) & (F.row_number().over(in_split) == 1)).alias("is_header"),
+            F.when(is_part, F.expr("(so_far + 1) div 2")).alias("long_record"),
+            (is_part & ~is_well_quoted(closed_off)).alias("has_stray_quote"),
         )
-        .withColumn("record", F.when(is_well_quoted(F.col("record")), F.col("record")).otherwise(stray_quote))
     )
-    return single.union(rejoined.select(single.columns)).where(~F.col("is_header") & (F.col("record") != ""))
 
 
-def _without_line_end(text: Column) -> Column:
+def _toggles() -> Column:
+    """1 for a line with an odd number of quotes, which leads into a quoted field or out of one."""
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
+def _without_line_end() -> Column:
+    text = F.col("value")
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -70,3 +70,8 @@ class CsvTables:
         """Parse a table once into typed Parquet at ``path``, replacing an older copy, and return it."""
         sink_parquet(self[name], path)
         return scan_parquet(self._spark, path)
+
+
+def own_columns(table: DataFrame) -> DataFrame:
+    """Drop the ``line_no`` that ``CsvTables`` adds to files without one. It orders rows but is no data."""
+    return table.drop(*[name for name, kind in table.dtypes if name == "line_no" and kind.startswith("struct")])
