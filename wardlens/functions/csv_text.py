@@ -38,9 +38,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def null_if_missing(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Null for text that is exactly one of ``tokens``."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+def null_if_missing(text: Column) -> Column:
+    """Null for text that is exactly one of ``NULL_TOKENS``."""
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def parse_id(text: Column) -> Column:
@@ -53,18 +53,18 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
-def parse_as(text: Column, data_type: str, column_name: str) -> Column:
-    """Convert text to ``data_type``. An unreadable value fails the job instead of turning into null.
+def parse_as(text: Column, data_type: str, column_name: str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Convert text to ``data_type``. Only ``tokens`` turn into null; an unreadable value fails the job.
 
     Whole numbers may end in ``.0``, as they do in exports that passed through floating point.
     """
-    if data_type == "string":
-        return text
-    digits = text
+    value = text
     if data_type in ("tinyint", "smallint", "int", "bigint"):
-        digits = F.when(text.contains("."), F.regexp_replace(text, r"\.0+ *\z", "")).otherwise(text)
-    complaint = F.concat(F.lit(f"Column {column_name} holds a value that is no {data_type}: "), text)
-    return F.coalesce(digits.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    if data_type != "string":
+        complaint = F.concat(F.lit(f"Column {column_name} holds a value that is no {data_type}: "), text)
+        value = F.coalesce(value.try_cast(data_type), F.raise_error(complaint))
+    return F.when(~text.isin(*tokens) if tokens else text.isNotNull(), value)
 
 
 def narrowest_type(text: Column) -> Column:

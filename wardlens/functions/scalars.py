@@ -25,10 +25,9 @@ def finite(column: str | Column) -> Column:
 
 def recode(column: str | Column, mapping: Mapping) -> Column:
     """Look a value up in a small literal dictionary; unknown values give null."""
-    recoded = F.when(F.lit(False), None)
-    for key, value in mapping.items():
-        recoded = recoded.when(named(column) == key, value)
-    return recoded
+    if not mapping:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), named(column))
 
 
 def join_text(columns: Sequence[str | Column], sep: str = " ") -> Column:

@@ -2,7 +2,7 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a ``DataFrame``. A job that stores something also
 takes ``out_dir``. Given the same ``out_dir``, jobs reuse one another's finished outputs and streams resume;
-without one, a job works in a new folder on the cluster's shared storage.
+without one, a job works in a scratch folder on shared storage that lasts as long as the application.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, and the tests compare the two.
 """

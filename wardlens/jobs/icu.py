@@ -32,7 +32,7 @@ def stay_feature_stats(
 ) -> DataFrame:
     """Mean, minimum and maximum of each feature per stay, for studies of stays instead of admissions."""
     store = FeatureStore.over_parquet(spark, data_dir, out_dir, settings)
-    stats = sums_to_means(icu.stay_feature_totals(store.item_totals, store.feature_map()))
+    stats = sums_to_means(icu.stay_feature_totals(store.item_totals, store.feature_map(via_totals=True)))
     return stats.select(*icu.STAY_FEATURE, "n_readings", "n_items", "mean_value", "min_value", "max_value")
 
 

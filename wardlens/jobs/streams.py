@@ -15,7 +15,6 @@ from wardlens.runtime.scratch import output_path
 from wardlens.settings import DEFAULTS, Settings
 from wardlens.sources.tables import ParquetTables
 from wardlens.streaming import feeds
-from wardlens.streaming.sinks import appended
 
 
 def stream_lab_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,6 +86,6 @@ def stream_risk_scores(
         RiskModel(fit_leaf_budget(data.train, settings), data.catalog).save(spark, model_path)
 
     model = RiskModel.load(spark, model_path)
-    live = appended(model.score(tables.stream("admissions"), blocks), join_path(store.out_dir, "live_scores"))
+    live = feeds.live_risk_scores(tables.stream("admissions"), model, blocks, join_path(store.out_dir, "live_scores"))
     batch = model.score(identified(tables["admissions"]).dropDuplicates(["hadm_id"]), blocks)
     return lookup_join(live.catch_up(), batch.withColumnRenamed("score", "batch_score"), "hadm_id", "batch_score")

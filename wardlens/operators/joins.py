@@ -128,8 +128,16 @@ def enrich_left(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def semi_join(table: DataFrame, keys_table: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key occurs in ``keys_table``, however often."""
-    return balanced_join(table, keys_table.select(named(key)).distinct(), key, "left_semi")
+    """Keep the rows whose key occurs in ``keys_table``, however often.
+
+    For a large table the keys are worked out first. If they prove few the table is not shuffled, and in
+    any case its scan skips the parts that lie outside their range.
+    """
+    keys = keys_table.select(named(key)).distinct()
+    if not fits_broadcast(table):
+        keys = spill(keys)
+        table = table.where(named(key).between(*keys.agg(F.min(named(key)), F.max(named(key))).first()))
+    return balanced_join(table, keys, key, "left_semi")
 
 
 def lookup_join(table: DataFrame, mapping: DataFrame, key: str, value: str, how: str = "left") -> DataFrame:

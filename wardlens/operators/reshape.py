@@ -41,9 +41,14 @@ def _in_slots(table: DataFrame, entity: str, name: str, values: Sequence[str], *
 
 
 def pivot_stats(
-    stats: DataFrame, entity: str, name: str, statistics: Sequence[str], values: Sequence[str] | None = None
+    stats: DataFrame,
+    entity: str,
+    name: str,
+    statistics: Sequence[str],
+    values: Sequence[str] | None = None,
+    fill: float | None = None,
 ) -> DataFrame:
-    """Spread one row per entity and name into one row per entity.
+    """Spread one row per entity and name into one row per entity, with ``fill`` in the gaps.
 
     The statistic ``mean`` is taken from the column ``mean_value`` and goes to ``<name>_mean``, and so
     on. Columns are ordered by statistic, then as in ``values``, which by default are the observed names.
@@ -61,7 +66,8 @@ def pivot_stats(
         for offset, statistic in enumerate(statistics)
         for slot, value in enumerate(values)
     }
-    return wide.selectExpr("entity", *map(quoted, cells.values())).toDF(*column_names([entity, *cells]))
+    columns = [_filled_sql(quoted(cell), fill) for cell in cells.values()]
+    return wide.selectExpr("entity", *columns).toDF(*column_names([entity, *cells]))
 
 
 def pivoted_cells(wide: DataFrame, entity: str) -> dict[tuple[str, str], str]:
@@ -128,10 +134,8 @@ def pack_columns(table: DataFrame, keep: Sequence[str], packed: str, fill: float
     The array has the narrowest type that holds the columns.
     """
     plain, aliases = by_position(table)
-    cells = [alias for name, alias in aliases.items() if name not in keep]
+    cells = [_filled_sql(alias, fill) for name, alias in aliases.items() if name not in keep]
     types = {data_type for name, data_type in table.dtypes if name not in keep}
-    if fill is not None:
-        cells = [f"coalesce({cell}, {fill})" for cell in cells]
     array = _array_sql(cells, types.pop() if len(types) == 1 else "double")
     return plain.selectExpr(*[aliases[name] for name in keep], array).toDF(*keep, packed)
 
@@ -143,5 +147,9 @@ def align_columns(table: DataFrame, names: Sequence[str], default: str) -> DataF
     return plain.selectExpr(*[present.get(name, default) for name in names]).toDF(*column_names(names))
 
 
+def _filled_sql(cell: str, fill: float | None) -> str:
+    return cell if fill is None else f"coalesce({cell}, {fill})"
+
+
 def _array_sql(elements: Iterable[str], element_type: str) -> str:
     return f"cast(array({', '.join(elements)}) as array<{element_type}>)"

@@ -14,7 +14,7 @@ from wardlens.sources.schemas import COHORT_TYPES, LABEL
 
 
 def build_cohort(admissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """Join each admission to its patient's first line. ``admissions`` may be a stream."""
+    """Join each admission to its patient's first line."""
     first_lines = dedup_first(patients, ["subject_id"], "line_no").drop("line_no")
     return enrich_left(identified(admissions), first_lines, "subject_id")
 

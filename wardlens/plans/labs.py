@@ -9,7 +9,7 @@ from wardlens.functions.scalars import recode
 from wardlens.operators.aggregates import group_mean_std, usable_readings
 from wardlens.operators.joins import balanced_join
 from wardlens.operators.reshape import pivot_stats
-from wardlens.operators.rows import fill_missing, filter_in_list, top_k
+from wardlens.operators.rows import filter_in_list, top_k
 from wardlens.plans.cohort import labelled_cases
 from wardlens.settings import LAB_PANEL
 
@@ -31,8 +31,7 @@ def panel_stats(readings: DataFrame) -> DataFrame:
 
 def lab_block(stats: DataFrame, panel: Panel = LAB_PANEL, statistics: Sequence[str] = LAB_STATISTICS) -> DataFrame:
     """Spread ``panel_stats`` into columns for all panel tests; a test that was not taken gives zeros."""
-    tests = sorted(set(panel.values()))
-    return fill_missing(pivot_stats(stats, "hadm_id", "test_name", statistics, tests), 0, exclude=["hadm_id"])
+    return pivot_stats(stats, "hadm_id", "test_name", statistics, sorted(set(panel.values())), fill=0)
 
 
 def lab_features(labevents: DataFrame, panel: Panel = LAB_PANEL) -> DataFrame:

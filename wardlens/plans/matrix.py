@@ -71,7 +71,7 @@ def feature_matrix(cohort: DataFrame, labs: DataFrame, diagnoses: DataFrame, icu
 
 
 def with_features(spine: DataFrame, blocks: Blocks, fill: int | None = MISSING) -> DataFrame:
-    """Append the values of ``feature_matrix`` to ``spine`` as one array ``features``. Works on a stream.
+    """Append the values of ``feature_matrix`` to ``spine`` as one array ``features``.
 
     Each block becomes an array before the join, which halves the cost of moving hundreds of columns.
     """

@@ -29,7 +29,7 @@ from wardlens.sources.schemas import LABEL
 
 
 def feature_vectors(cases: DataFrame, blocks: Blocks) -> DataFrame:
-    """Append each admission's ``features`` as the vector that MLlib takes. Works on a stream."""
+    """Append each admission's ``features`` as the vector that MLlib takes."""
     return with_features(cases, blocks).withColumn("features", array_to_vector("features"))
 
 
@@ -109,6 +109,10 @@ class RiskModel:
     trees: GBTClassificationModel
     layout: Sequence[Feature]
 
+    def __post_init__(self):
+        if self.trees.numFeatures != len(self.layout):
+            raise ValueError(f"The trees take {self.trees.numFeatures} features, the layout has {len(self.layout)}")
+
     @classmethod
     def fit(cls, history: DataFrame, blocks: Blocks, settings: Settings = DEFAULTS) -> "RiskModel":
         """Train on all labelled admissions of ``history``, with only the columns that it has shown."""
@@ -131,6 +135,6 @@ class RiskModel:
         return cls(trees, load_layout(spark, join_path(path, "layout")))
 
     def score(self, admissions: DataFrame, blocks: Blocks) -> DataFrame:
-        """``hadm_id``, the ``label`` as it is and the probability of death as ``score``. Works on a stream."""
+        """``hadm_id``, the ``label`` as it is and the probability of death as ``score``."""
         cases = identified(admissions).select("hadm_id", F.col(LABEL).alias("label"))
         return predict_proba(self.trees, feature_vectors(cases, in_layout(blocks, self.layout)))

@@ -39,7 +39,7 @@ class FeatureStore:
     also if the feature map has changed since. An input table is opened only if something needs it.
 
     Args:
-        out_dir: where the outputs lie. By default a new folder on the cluster's shared storage.
+        out_dir: where the outputs lie. By default a scratch folder on the cluster's shared storage.
         force: rebuild every output that is asked for, as is needed after the inputs have changed.
     """
 
@@ -91,19 +91,22 @@ class FeatureStore:
 
         return self._stored("diagnoses", build)
 
-    def feature_map(self) -> DataFrame:
-        """The map of chart items to features. To edit it, put a CSV file in place of its folder."""
+    def feature_map(self, via_totals: bool = False) -> DataFrame:
+        """The map of chart items to features. To edit it, put a CSV file in place of its folder.
+
+        A caller that will need ``item_totals`` anyway saves a pass over the chart table with ``via_totals``.
+        """
         cuts = {"min_pct": float(self.settings.min_coverage_pct), "merge_distance": self.settings.merge_distance}
 
         def build() -> DataFrame:
-            icustays, d_items = self.tables["icustays"], self.tables["d_items"]
-            return item_feature_map(self.item_totals, icustays, d_items, self.encoder, **cuts)
+            charted = self.item_totals if via_totals else self.tables["chartevents"]
+            return item_feature_map(charted, self.tables["icustays"], self.tables["d_items"], self.encoder, **cuts)
 
         made_with = {**cuts, "encoder": self.settings.encoder}
         return self._stored("feature_map", build, csv_types=FEATURE_MAP_TYPES, settings=made_with, check=_check_map)
 
     def icu(self) -> DataFrame:
-        feature_map = self.feature_map()
+        feature_map = self.feature_map(via_totals=True)
 
         def build() -> DataFrame:
             return icu_block(self.item_totals, self.tables["icustays"], feature_map)
@@ -116,7 +119,7 @@ class FeatureStore:
 
     def run_icu_stage(self) -> list[DataFrame]:
         """The feature map and the ICU block."""
-        return [self.feature_map(), self.icu()]
+        return [self.feature_map(via_totals=True), self.icu()]
 
     def blocks(self) -> Blocks:
         """The three feature blocks, built at the same time."""

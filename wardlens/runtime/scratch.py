@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,19 @@ def _single_machine_folder(master: str) -> str:
     return folder.name
 
 
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder inside ``shared`` that this application makes for itself and drops when it ends."""
+    own_folder = join_path(shared, f"wardlens-{uuid.uuid4().hex}")
+    system, location = Files(spark).locate(own_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return own_folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return join_path(shared_folder(spark), f"wardlens-{purpose}-{uuid.uuid4().hex}")
+    """A path on shared storage that nothing else uses, valid until the application ends."""
+    return join_path(_application_folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -62,13 +73,7 @@ def pin(table: DataFrame) -> DataFrame:
 
 
 def spill(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once into Parquet. Unlike with ``pin``, readers can prune it and know its size.
-
-    The new folder made here is dropped again when the application ends.
-    """
-    spark = table.sparkSession
-    new_folder = scratch_path(spark, "table")
-    table.write.parquet(new_folder, mode="errorifexists")
-    system, location = Files(spark).locate(new_folder)
-    system.deleteOnExit(location)
-    return spark.read.schema(table.schema).parquet(new_folder)
+    """Compute ``table`` once into Parquet. Unlike with ``pin``, readers can prune it and know its size."""
+    path = scratch_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

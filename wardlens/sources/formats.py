@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardlens.functions.csv_text import NULL_TOKENS, narrowest_type, null_if_missing, parse_as
+from wardlens.functions.csv_text import NULL_TOKENS, narrowest_type, parse_as
 from wardlens.functions.names import named, require_columns
 from wardlens.sources.csv_files import read_text_columns
 
 # With these options any text, and any time down to the microsecond, reads back as it was written.
-CSV_WRITE_OPTIONS = {
+_CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -54,8 +54,7 @@ def scan_csv_columns(
 
 def _convert(texts: DataFrame, types: Mapping[str, str], null_tokens: Sequence[str]) -> DataFrame:
     def converted(column: str) -> Column:
-        text = null_if_missing(named(column), null_tokens)
-        return parse_as(text, types.get(column, "string"), column).alias(column)
+        return parse_as(named(column), types.get(column, "string"), column, null_tokens).alias(column)
 
     return texts.select(*[converted(name) if kind == "string" else named(name) for name, kind in texts.dtypes])
 
@@ -67,7 +66,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def sink_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files, each with a header. ``mode`` is ``overwrite`` or ``append``."""
-    table.write.options(**CSV_WRITE_OPTIONS, **_MARK_SUCCESS).csv(str(path), mode=mode)
+    table.write.options(**_CSV_WRITE_OPTIONS, **_MARK_SUCCESS).csv(str(path), mode=mode)
 
 
 def sink_parquet(table: DataFrame, path: str) -> None:

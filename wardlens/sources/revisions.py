@@ -53,7 +53,7 @@ class RevisedTable(AppendedTable):
 
     A revision holds only the rows that changed, so writing it costs what the change costs. Every
     ``snapshot_every``-th one holds the whole table, which bounds what readers must merge and makes the
-    folders before it dispensable.
+    folders before it dispensable. Files are sorted by key, so a reader can skip to the keys it needs.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
@@ -65,7 +65,7 @@ class RevisedTable(AppendedTable):
         """Store new and changed ``rows``, of which there is one per non-null key."""
         if revision > 0 and revision % self._snapshot_every == 0:
             rows = rows.unionByName(self._untouched(self._as_of(revision - 1), rows))
-        super().write(revision, rows)
+        super().write(revision, rows.sortWithinPartitions(self._keys))
 
     def _as_of(self, revision: int) -> DataFrame:
         start = revision - revision % self._snapshot_every

@@ -4,21 +4,26 @@ Hospital entries come up to weeks late and must still count, so there are no wat
 numbers per key, never the readings themselves.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.aggregates import count_distinct, totals_of, with_coverage
+from wardlens.operators.joins import semi_join
 from wardlens.operators.rows import drop_nulls
 from wardlens.plans.charts import daily_stats
 from wardlens.plans.cohort import build_cohort, read_cohort
 from wardlens.plans.diagnoses import categorize
 from wardlens.plans.icu import ADMISSION_FEATURE, STAY_FEATURE, refreshed_stats, tagged_readings
 from wardlens.plans.labs import Panel, panel_readings, panel_stats
+from wardlens.plans.matrix import Blocks
+from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import cached
 from wardlens.settings import DEFAULTS, LAB_PANEL
 from wardlens.sources.deliveries import accepted, delivery_summary, parse_lines, rejected
-from wardlens.sources.formats import CSV_WRITE_OPTIONS
+from wardlens.sources.formats import sink_csv
 from wardlens.sources.revisions import AppendedTable, RevisedTable
 from wardlens.streaming.sinks import LiveTable, appended, batch_writer, first_sightings, upserted
 
@@ -26,8 +31,23 @@ from wardlens.streaming.sinks import LiveTable, appended, batch_writer, first_si
 def live_cohort(admissions: DataFrame, patients: DataFrame, folder: str) -> LiveTable:
     """Append arriving admissions, with their demographics, to a cohort stored as CSV."""
     path = join_path(folder, "table")
-    writer = build_cohort(admissions, patients).writeStream.format("csv").options(path=path, **CSV_WRITE_OPTIONS)
-    return LiveTable(folder, writer, lambda: read_cohort(admissions.sparkSession, path))
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        sink_csv(build_cohort(arrived, semi_join(patients, arrived, "subject_id")), join_path(path, f"batch-{batch}"))
+
+    read = partial(read_cohort, admissions.sparkSession, join_path(path, "batch-*"))
+    return LiveTable(folder, batch_writer(admissions, store), read)
+
+
+def live_risk_scores(admissions: DataFrame, model: RiskModel, blocks: Blocks, folder: str) -> LiveTable:
+    """Append a score for each arriving admission. A batch takes only its own rows from the blocks."""
+    table = AppendedTable(admissions.sparkSession, join_path(folder, "table"))
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        own_rows = {name: semi_join(block, arrived, "hadm_id") for name, block in blocks.items()}
+        table.write(batch, model.score(arrived, own_rows))
+
+    return LiveTable(folder, batch_writer(admissions, store), table.read)
 
 
 def live_lab_deliveries(lines: DataFrame, folder: str) -> LiveTable:
