@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import numpy as np
 import pytest
@@ -81,6 +82,26 @@ def test_last_log_loss_is_that_of_the_scores(data, model):
     assert log_loss_by_tree(model, data.test)[-1] == pytest.approx(expected)
 
 
+def test_test_rows_and_partitioning_leave_the_model_unchanged(study, data, model):
+    cohort, blocks = study
+    only_tested = {row.hadm_id for row in data.test.collect()} - {row.hadm_id for row in data.train.collect()}
+    altered = F.when(F.col("hadm_id").isin(only_tested), 99.0).otherwise(F.col("BUN_mean"))
+    other = Dataset.of(cohort.repartition(3), {**blocks, "labs": blocks["labs"].withColumn("BUN_mean", altered)})
+    assert_rows(predict_proba(fit_leaf_budget(other.train, SETTINGS), data.rows), predict_proba(model, data.rows))
+
+
+def test_training_survives_the_loss_of_cached_partitions(spark, data):
+    """Dropping every cache, again and again, is what lost executors look like to a fit."""
+    settings, context = Settings(trees=13), spark.sparkContext._jsc
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        disturbed = pool.submit(fit_leaf_budget, data.train, settings)
+        while wait([disturbed], timeout=0.2).not_done:
+            for cached in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(cached, True)
+    calm = fit_leaf_budget(data.train, settings)
+    assert_rows(predict_proba(disturbed.result(), data.test), predict_proba(calm, data.test))
+
+
 def test_training_needs_rows(data):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_leaf_budget(data.train.limit(0), SETTINGS)

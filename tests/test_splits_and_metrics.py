@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from wardlens.operators.metrics import approx_roc_auc, calibration, roc_auc, roc_curve
-from wardlens.operators.ordering import number_rows
+from wardlens.operators.ordering import number_copies, number_rows
 from wardlens.operators.splits import stratified_folds, stratified_split, training_quotas
 
 
@@ -51,6 +51,7 @@ def test_split_is_exact_and_depends_only_on_rows_and_seed(as_if_large, cases):
     split = rows_of(stratified_split(cases, "id", "label"))
     assert_rows([row[:2] for row in split], cases)
     assert Counter(row[1:] for row in split) == {(0, "train"): 725, (0, "test"): 182, (1, "train"): 77, (1, "test"): 19}
+    assert 45 < split.count((5, 0, "test")) < 90
     assert rows_of(stratified_split(cases.orderBy(F.desc("id")).repartition(5), "id", "label")) == split
     assert rows_of(stratified_split(cases, "id", "label", seed=7)) != split
 
@@ -67,13 +68,17 @@ def test_folds_are_even_within_each_class(cases):
 
 
 def test_copies_are_numbered_by_several_tasks(as_if_large, cases):
-    numbered = number_rows(cases, [], ["id"], copies_per_run=10).withColumn("task", F.spark_partition_id()).collect()
-    in_order = sorted(numbered, key=lambda row: row.row_index)
-    assert [row.row_index for row in in_order] == list(range(1003))
-    assert [row.id for row in in_order] == sorted(row.id for row in numbered)
+    numbered = number_copies(cases, copies_per_run=10).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.copy for row in numbered if row.id == 5) == list(range(334))
     assert len({row.task for row in numbered if row.id == 5}) > 4
 
 
+def test_rows_are_numbered_in_order_without_gaps(as_if_large, cases):
+    in_order = sorted(number_rows(cases, [], ["id"]).collect(), key=lambda row: row.row_index)
+    assert [row.row_index for row in in_order] == list(range(1003))
+    assert [row.id for row in in_order] == sorted(row.id for row in cases.collect())
+
+
 def test_auc_counts_ties_half_and_needs_both_classes(table):
     scored = table("label int, score double", (0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8), (None, 0.5), (1, None))
     assert_rows(roc_auc(scored, "label", "score"), [(2, 2, 0.875)])

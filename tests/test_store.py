@@ -114,9 +114,9 @@ def test_a_changed_setting_rebuilds_what_depends_on_it(spark, tables, out_dir):
 
 def test_an_edited_map_is_kept_and_followed(spark, tables, tmp_path):
     edited = tmp_path / "feature_map.csv"
-    for name in ("Cells", "Leukocytes"):
+    for name, force in [("Cells", True), ("Leukocytes", False)]:
         edited.write_text(f"feature_name,itemid\n{name},3\n,1\n")
-        store = FeatureStore(spark, tables, tmp_path)
+        store = FeatureStore(spark, tables, tmp_path, force=force)
         assert_rows(long_form(store.icu()), [(100, name, 7.0, 7.0, 7.0)])
         assert not store.outputs["feature_map"].built
     edited.write_text("itemid,feature_name\n3,a\n3,b\n")

@@ -50,28 +50,29 @@ def running_totals(
     return ranged.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
 
 
-def number_rows(
-    table: DataFrame, groups: Sequence[str], order: Sequence[str | Column], copies_per_run: int = COPIES_PER_RUN
-) -> DataFrame:
-    """Add each row's ``row_index`` in its group, from 0, and the ``group_size``.
+def number_copies(table: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+    """Add ``copy``, which counts from 0 among identical rows and so tells all rows apart.
 
-    Ties in ``order`` go by the remaining columns, so the result depends on nothing but the rows.
     Identical rows travel as a count and are written out again in runs, spread over all tasks.
     """
-    columns = [named(name) for name in table.columns]
-    runs = (
-        table.groupBy(columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(copies_per_run))))
-        .withColumn("_copies", F.least(F.col("_copies") - F.col("_start"), F.lit(copies_per_run)))
-    )
-    end = F.col("_copies_running")
+    start, copies = F.col("_start"), F.col("_copies")
     return (
-        running_totals(runs, groups, [*order, *columns, "_start"], ["_copies"])
-        .repartition(shuffle_partitions(table.sparkSession), end)
-        .select(
-            *columns,
-            F.explode(F.sequence(end - F.col("_copies"), end - 1)).alias("row_index"),
-            F.col("_copies_total").alias("group_size"),
-        )
+        table.groupBy(*map(named, table.columns))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_run))))
+        .repartition(shuffle_partitions(table.sparkSession), *map(named, table.columns), start)
+        .withColumn("copy", F.explode(F.sequence(start, F.least(start + copies_per_run, copies) - 1)))
+        .drop("_start", "_copies")
     )
+
+
+def number_rows(table: DataFrame, groups: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's ``row_index`` in its group, from 0, and the ``group_size``.
+
+    ``order`` may use the ``copy`` of ``number_copies``. Ties go by all columns and then by that number, so
+    the result depends on nothing but the rows, and even a run of identical rows can be cut into ranges.
+    """
+    rows = number_copies(table)
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), groups, [*order, *rows.columns], ["_rows"])
+    index, size = F.expr("_rows_running - 1 as row_index"), F.expr("_rows_total as group_size")
+    return counted.select(*map(named, table.columns), index, size)

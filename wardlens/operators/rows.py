@@ -52,5 +52,6 @@ def dedup_first(table: DataFrame, keys: Sequence[str], order_by: str, *also: Col
 def top_k(table: DataFrame, score: str, k: int, tie_break: str) -> DataFrame:
     """The ``k`` rows with the highest ``score``, ties to the smaller ``tie_break``, with their ``rank``."""
     order = [named(score).desc(), named(tie_break)]
+    # Each task keeps only its own best rows, so the window below sees k rows at most.
     best = table.orderBy(order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(order)).alias("rank"), "*")

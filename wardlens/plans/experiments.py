@@ -14,7 +14,7 @@ from wardlens.operators.metrics import roc_auc
 from wardlens.operators.splits import stratified_folds, stratified_split
 from wardlens.plans.cohort import labelled_cases
 from wardlens.plans.matrix import Blocks
-from wardlens.plans.models import Dataset, auc_of, feature_vectors, fit_depth_limit, fit_leaf_budget
+from wardlens.plans.models import Dataset, auc_of, fit_depth_limit, fit_leaf_budget, training_rows
 from wardlens.runtime.scratch import pin
 from wardlens.runtime.session import side_by_side, small_table
 from wardlens.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ from wardlens.settings import DEFAULTS, Settings
 def cross_validate(cohort: DataFrame, blocks: Blocks, settings: Settings = DEFAULTS, folds: int = 5) -> DataFrame:
     """Each labelled admission's ``fold``, its ``score`` by a model that never saw that fold, and ``fold_auc``."""
     cases = stratified_folds(labelled_cases(cohort), "hadm_id", "label", folds, settings.seed)
-    rows = pin(feature_vectors(pin(cases), blocks))
+    rows = training_rows(cases, blocks)
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
@@ -66,7 +66,7 @@ def tune(
     split = partial(stratified_split, key="hadm_id", label="label", test_size=settings.test_size, seed=settings.seed)
     outer = pin(split(labelled_cases(cohort)))
     inner = split(outer.where("split = 'train'").drop("split")).replace({"train": "fit", "test": "validation"})
-    rows = pin(feature_vectors(pin(inner.union(outer.where("split = 'test'"))), blocks))
+    rows = training_rows(inner.union(outer.where("split = 'test'")), blocks)
     fit, validation, test = (rows.where(F.col("split") == part) for part in ("fit", "validation", "test"))
 
     def try_out(depth: int, rate: float) -> tuple:

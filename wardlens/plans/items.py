@@ -9,7 +9,7 @@ from wardlens.functions.scalars import holds, join_text
 from wardlens.operators.aggregates import frequent_items, shortest_label, shortest_label_of
 from wardlens.operators.clustering import cluster_at_thresholds, cluster_by_threshold, mean_vectors
 from wardlens.operators.embedding import Encoder, embed_text, model_encoder, trigram_encoder, word_vector_encoder
-from wardlens.operators.joins import balanced_join, lookup_join, semi_join
+from wardlens.operators.joins import balanced_join, lookup_join, semi_join, with_true_size
 from wardlens.operators.sentence_models import onnx_model, sentence_transformer
 from wardlens.operators.similarity import as_points, nearest_points, similar_pairs
 from wardlens.runtime.scratch import spill
@@ -69,7 +69,7 @@ def item_feature_map(
 
 def synonym_candidates(d_items: DataFrame, encoder: Encoder, merge_distance: float) -> DataFrame:
     """All pairs of items closer than ``merge_distance``, with their labels and whether units agree."""
-    pairs = spill(similar_pairs(embed_items(d_items, encoder), "itemid", "embedding", merge_distance))
+    pairs = with_true_size(similar_pairs(embed_items(d_items, encoder), "itemid", "embedding", merge_distance))
     for side in "ab":
         details = d_items.select("itemid", "label", "unitname").toDF(side, f"label_{side}", f"unit_{side}")
         pairs = balanced_join(pairs, details, side)

@@ -132,6 +132,7 @@ def feature_auc_screen(cohort: DataFrame, blocks: Blocks) -> DataFrame:
 def _labelled_cells(cohort: DataFrame, blocks: Blocks) -> DataFrame:
     """``label``, feature ``index`` and unfilled ``value`` of every cell; meant to be aggregated at once."""
     rows = with_features(labelled_cases(cohort), blocks, fill=None)
+    # A plain explode would make Spark build each array a second time, to test that it is not empty.
     return rows.select("label", F.posexplode_outer("features").alias("index", "value"))
 
 

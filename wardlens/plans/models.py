@@ -16,6 +16,7 @@ from wardlens.operators.boosting import (
     train_gbt_leaf_budget,
 )
 from wardlens.operators.metrics import roc_auc
+from wardlens.operators.ordering import number_copies
 from wardlens.operators.rows import top_k
 from wardlens.operators.splits import stratified_split
 from wardlens.plans.cohort import identified, labelled_cases
@@ -23,7 +24,7 @@ from wardlens.plans.layout import in_layout, layout_seen_in, load_layout, store_
 from wardlens.plans.matrix import Blocks, Feature, feature_catalog, with_features
 from wardlens.runtime.files import SUCCESS_MARKER, Files, join_path
 from wardlens.runtime.scratch import pin
-from wardlens.runtime.session import side_by_side
+from wardlens.runtime.session import shuffle_partitions, side_by_side
 from wardlens.settings import DEFAULTS, Settings
 from wardlens.sources.schemas import LABEL
 
@@ -33,6 +34,12 @@ def feature_vectors(cases: DataFrame, blocks: Blocks) -> DataFrame:
     return with_features(cases, blocks).withColumn("features", array_to_vector("features"))
 
 
+def training_rows(cases: DataFrame, blocks: Blocks) -> DataFrame:
+    """``feature_vectors``, computed once and partitioned by content, so the same cases give the same model."""
+    rows = feature_vectors(pin(number_copies(cases)), blocks)
+    return pin(rows.repartition(shuffle_partitions(cases.sparkSession), "hadm_id", "copy").drop("copy"))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The labelled admissions as ``hadm_id``, ``label``, ``split`` and ``features``, and what the features are."""
@@ -44,7 +51,7 @@ class Dataset:
     def of(cls, cohort: DataFrame, blocks: Blocks, settings: Settings = DEFAULTS) -> "Dataset":
         """Split the cases while they are two columns wide, and attach the features only then."""
         cases = stratified_split(labelled_cases(cohort), "hadm_id", "label", settings.test_size, settings.seed)
-        return cls(pin(feature_vectors(pin(cases), blocks)), feature_catalog(blocks))
+        return cls(training_rows(cases, blocks), feature_catalog(blocks))
 
     @property
     def train(self) -> DataFrame:
@@ -117,7 +124,7 @@ class RiskModel:
     def fit(cls, history: DataFrame, blocks: Blocks, settings: Settings = DEFAULTS) -> "RiskModel":
         """Train on all labelled admissions of ``history``, with only the columns that it has shown."""
         layout = layout_seen_in(history, blocks)
-        train = pin(feature_vectors(labelled_cases(history), in_layout(blocks, layout)))
+        train = training_rows(labelled_cases(history), in_layout(blocks, layout))
         return cls(fit_leaf_budget(train, settings), layout)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -46,14 +46,14 @@ def read_text_columns(
 
     Args:
         position: if no file has a column of this name, add one that sorts the records into file order.
-        split_above: a file is split over tasks if it has more bytes than this, and more than one core's
-            fair share of the input.
+        split_above: a file is split over tasks if it has more bytes than this, and more than twice a
+            core's fair share of the input.
     """
     csv_files = _list_csv_files(spark, path)
     fair_share = sum(file.size for file in csv_files) / spark.sparkContext.defaultParallelism
     alike = defaultdict(list)
     for file in csv_files:
-        split = file.size > max(split_above, fair_share) and not file.compressed
+        split = file.size > max(split_above, 2 * fair_share) and not file.compressed
         alike[file.header, split].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
 
     adds_position = position is not None and not any(position in header for header, _ in alike)

@@ -31,17 +31,17 @@ def materialize_once(
 ) -> Output:
     """Return the table stored at ``path``, calling ``build`` and storing its result only if need be.
 
-    A folder is reused if its write finished and it was not made with other ``settings``. A plain file,
-    or a finished folder with no record of settings, was put there by hand and is reused as it is.
+    A folder is reused if its write finished and it has no record of other ``settings``. A plain file was
+    put there by hand and is never replaced.
 
     Args:
         csv_types: store as CSV and read back with these column types. By default store as Parquet.
         settings: whatever, other than the input tables, determines the result; anything JSON can hold.
-        force: build in any case, as is needed after the input tables have changed.
+        force: rebuild a finished folder too, as is needed after the input tables have changed.
     """
     files = Files(spark)
     note = json.dumps(settings, sort_keys=True)
-    built = force or not _is_reusable(files, path, note)
+    built = not files.is_file(path) and (force or not _is_reusable(files, path, note))
     if built:
         sink = sink_parquet if csv_types is None else sink_csv
         sink(build(), path)
@@ -52,8 +52,6 @@ def materialize_once(
 
 
 def _is_reusable(files: Files, path: str, note: str) -> bool:
-    if files.is_file(path):
-        return True
     finished = files.exists(join_path(path, SUCCESS_MARKER))
     return finished and files.read_note(join_path(path, _SETTINGS_NOTE)) in (None, note)
 
