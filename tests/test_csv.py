@@ -36,7 +36,7 @@ def test_append_adds_rows_and_overwrite_replaces_them(spark, table, tmp_path):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a [1] 50%.csv").write_text("id,code,note\n1.0,0389,x\n")
-    (tmp_path / "b.csv").write_bytes('﻿"code",id\r\n 9,2\r\nNA,None\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes('\ufeff"code",id\r\n 9,2\r\nNA,None\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"note,id\ny,3\n"))
     (tmp_path / "d.csv").write_text("")
     read = scan_csv_columns(spark, tmp_path, {"id": "bigint", "code": "string"})
@@ -66,24 +66,28 @@ def test_errors_name_what_is_wrong(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("alphabet", "line_end"), [('ab ,"é', "\n"), ('ab,"\n', "\n"), ('a,"\r\n', "\r\n"), ("ab\r", "\n")]
+    ("alphabet", "line_end"), [('ab ,"é', "\n"), ('ab,"\n', "\n"), ('a,"\r\n', "\r\n"), ('a,"\r\n', "\n")]
 )
-def test_one_large_file_is_read_by_many_tasks_in_file_order(spark, configure, tmp_path, alphabet, line_end):
+def test_one_large_file_is_read_by_many_tasks_as_by_one(spark, configure, tmp_path, alphabet, line_end):
     texts = [*random_texts(600, alphabet), alphabet * 1500, *random_texts(50, alphabet)]
     rows = [(str(number), "x" + text) for number, text in enumerate(texts)]
     with open(tmp_path / "large.csv", "w", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *rows])
+    assert_rows(read_text_columns(spark, tmp_path), rows)
+
     configure("spark.sql.files.maxPartitionBytes", 1500)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    read = read_text_columns(spark, tmp_path, "place", split_above=0)
-    assert read.rdd.getNumPartitions() > 4
-    assert [(row.id, row.text) for row in sorted(read.collect(), key=lambda row: row.place)] == rows
+    in_parts = read_text_columns(spark, tmp_path, part_bytes=1500)
+    assert in_parts.rdd.getNumPartitions() > 4
+    assert_rows(in_parts, rows)
+
+    placed = read_text_columns(spark, tmp_path, "place", part_bytes=1500).collect()
+    assert [(row.id, row.text) for row in sorted(placed, key=lambda row: row.place)] == rows
 
 
 def test_stray_quotes_do_not_glue_the_records_of_a_large_file_together(spark, tmp_path):
     (tmp_path / "large.csv").write_text('id,text\n1,5" needle\n2,fine\n3,6" needle\n')
     rows = [("1", '5" needle'), ("2", "fine"), ("3", '6" needle')]
-    assert_rows(read_text_columns(spark, tmp_path, split_above=0), rows)
+    assert_rows(read_text_columns(spark, tmp_path, part_bytes=10), rows)
 
 
 def test_delivered_lines_get_the_first_reason_that_applies(spark, tmp_path):

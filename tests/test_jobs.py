@@ -28,6 +28,7 @@ from wardlens.jobs import (
     streams,
     streams_sql,
 )
+from wardlens.operators import joins
 
 JOBS_AND_SQL = {
     ingest.read_lab_csv: ingest_sql.ACCEPTED_LAB_LINES,
@@ -128,6 +129,24 @@ def test_job_equals_its_sql(spark, job, folder, out_dir):
     assert_equals_sql(job(spark, folder, **options), JOBS_AND_SQL[job], folder)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.read_lab_csv,
+        cohort.cohort_demographics,
+        labs.lab_test_auc,
+        diagnoses.crosswalk_codes,
+        items.cluster_all_items,
+        icu.first_day_icu_features,
+        matrix.feature_matrix,
+    ],
+)
+def test_job_is_unchanged_if_every_repeated_key_counts_as_hot(spark, job, awkward_folder, as_if_large, monkeypatch):
+    hot_keys = joins._hot_keys
+    monkeypatch.setattr(joins, "_hot_keys", lambda facts, keys, _: hot_keys(facts, keys, rows_per_task=1))
+    assert_equals_sql(job(spark, awkward_folder), JOBS_AND_SQL[job], awkward_folder)
+
+
 def test_stricter_coverage_replaces_map_and_block(spark):
     folder = data_folder("sf0.01")
     assert_equals_sql(icu.rebuild_after_setting_change(spark, folder), icu_sql.MAP_CHANGES, folder)

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.names import column_names, exact_name, named
 from wardlens.runtime.scratch import spill
-from wardlens.runtime.session import shuffle_partitions
+from wardlens.runtime.session import shuffle_partitions, small_table
 
 ROWS_PER_TASK = 200_000
+WIDE_ROWS_PER_TASK = 20_000
 _SAMPLED_ROWS_PER_TASK = 200
+_BYTES_PER_KEY = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_true_size(table: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def _hot_keys(facts: DataFrame, keys: list[str], rows_per_task: int) -> DataFram
     The sample decides only how work is spread, never which rows are joined.
     """
     key_rows = facts.select([named(key).alias(f"_hot{index}") for index, key in enumerate(keys)])
-    if fits_broadcast(key_rows):
+    if _estimated_bytes(key_rows) <= rows_per_task * _BYTES_PER_KEY:
         return None
     partitions = shuffle_partitions(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
@@ -84,7 +90,7 @@ def _hot_keys(facts: DataFrame, keys: list[str], rows_per_task: int) -> DataFram
     if not frequent:
         return None
     shares = [(*key, min(math.ceil(tasks), partitions)) for *key, tasks in frequent]
-    return facts.sparkSession.createDataFrame(shares, key_rows.withColumn("_salt", F.lit(1)).schema)
+    return small_table(facts.sparkSession, shares, key_rows.withColumn("_salt", F.lit(1)).schema)
 
 
 def _with_shares(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,7 +123,7 @@ def join_feature_blocks(spine: DataFrame, blocks: Sequence[DataFrame], key: str)
     The key comes first. Other columns keep their order, renamed only where names clash.
     """
     spine, *blocks = _without_clashes([spine, *blocks], key)
-    return balanced_join(spine, blocks, key, may_broadcast=False)
+    return balanced_join(spine, blocks, key, may_broadcast=False, rows_per_task=WIDE_ROWS_PER_TASK)
 
 
 def enrich_left(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import exact_name, require_columns
-from wardlens.operators.joins import balanced_join, join_feature_blocks, resolve_clashes
+from wardlens.operators.joins import join_feature_blocks, resolve_clashes
 from wardlens.operators.metrics import roc_auc
 from wardlens.operators.reshape import pack_columns, pivoted_cells
 from wardlens.operators.rows import fill_missing, project_columns
@@ -81,7 +81,7 @@ def with_features(spine: DataFrame, blocks: Blocks, fill: int | None = MISSING)
         F.coalesce(F.col(block).cast("array<double>"), F.array_repeat(gap, len(table.columns) - 1))
         for block, table in blocks.items()
     ]
-    joined = balanced_join(spine, packed, "hadm_id", may_broadcast=False)
+    joined = join_feature_blocks(spine, packed, "hadm_id")
     return joined.select(*spine.columns, F.concat(*parts).alias("features"))
 
 

@@ -1,6 +1,7 @@
 """File metadata through Hadoop's file system, so that every path Spark can read works here too."""
 
 from collections.abc import Iterator
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -19,9 +20,11 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        hadoop = spark._jvm.org.apache.hadoop
-        self._path = hadoop.fs.Path
-        self._codecs = hadoop.io.compress.CompressionCodecFactory(self._conf)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _codecs(self):
+        return self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
 
     def locate(self, path: str):
         """The Hadoop file system and path objects for ``path``."""

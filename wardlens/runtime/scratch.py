@@ -6,13 +6,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime.files import Files, join_path
 
 _SETUP = threading.Lock()
+_OWN_FOLDER_NAME = f"wardlens-{uuid.uuid4().hex}"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,19 +39,35 @@ def _single_machine_folder(master: str) -> str:
     return folder.name
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    """A new folder inside ``shared`` that this application makes for itself and drops when it ends."""
-    own_folder = join_path(shared, f"wardlens-{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path on shared storage that nothing else uses.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    return join_path(_SCOPE.get() or _application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """The folder that this process makes for itself inside the shared one, and drops when it ends."""
+    own_folder = join_path(shared_folder(spark), _OWN_FOLDER_NAME)
     system, location = Files(spark).locate(own_folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
     return own_folder
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path on shared storage that nothing else uses, valid until the application ends."""
-    return join_path(_application_folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables that a block makes when it ends, so a long-running stream piles up none."""
+    own_folder = scratch_path(spark, "scope")
+    token = _SCOPE.set(own_folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        system, location = Files(spark).locate(own_folder)
+        system.delete(location, True)
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

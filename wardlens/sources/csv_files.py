@@ -11,160 +11,108 @@ import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.csv_text import is_well_quoted
 from wardlens.functions.names import column_names, exact_name
 from wardlens.runtime.files import Files
-from wardlens.runtime.scratch import spill
+from wardlens.sources.csv_parts import has_long_records, write_parts
 
-SPLIT_ABOVE_BYTES = 256 * 2**20
+PART_BYTES = 128 * 2**20
+_MAX_HEADER_BYTES = 2**20
 
 # Spark reads an unquoted empty field as its null value. With a null value that no file holds,
 # a quoted empty field stays an empty text.
 _READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0null\ufdd0"}
 
+_FIRST_RECORD = re.compile(rb'[\r\n]*+((?:[^"\r\n]|"[^"]*+")*+)(\r\n|\n|\r(?=[^\n]))')
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-@dataclass(frozen=True)
-class _CsvFile:
-    path: str
+class _Layout(NamedTuple):
     header: tuple[str, ...]
+    line_end: str
+    header_lines: int
+
+
+class _CsvFile(NamedTuple):
+    path: str
+    layout: _Layout
     size: int
     compressed: bool
 
 
 def read_text_columns(
-    spark: SparkSession, path: str, position: str | None = None, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, position: str | None = None, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """All records under ``path`` with every column as text; a column that a file lacks is null there.
 
     Args:
         position: if no file has a column of this name, add one that sorts the records into file order.
-        split_above: a file is split over tasks if it has more bytes than this, and more than twice a
-            core's fair share of the input.
+        part_bytes: a file is split over tasks if it has over twice as many bytes as this, and over twice
+            a core's fair share of the input.
     """
     csv_files = _list_csv_files(spark, path)
     fair_share = sum(file.size for file in csv_files) / spark.sparkContext.defaultParallelism
     alike = defaultdict(list)
     for file in csv_files:
-        split = file.size > max(split_above, 2 * fair_share) and not file.compressed
-        alike[file.header, split].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
+        is_large = file.size > 2 * max(part_bytes, fair_share) and not file.compressed
+        alike[file.layout, is_large].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
+
+    added = []
+    if position and not any(position in file.layout.header for file in csv_files):
+        row = F.monotonically_increasing_id().alias("row")
+        added = [F.struct("_metadata.file_path", "_metadata.file_block_start", row).alias(position)]
 
-    adds_position = position is not None and not any(position in header for header, _ in alike)
-    added = [F.struct("file", "split", "line").alias(position)] if adds_position else []
     parts = []
-    for (header, split), paths in alike.items():
-        fields = {f"_{index}": name for index, name in enumerate(column_names(map(exact_name, header)))}
-        schema = ", ".join(f"{field} string" for field in fields)
-        read = _read_in_splits if split else _read_file_by_file
-        records = read(spark, paths if len(paths) < len(csv_files) else [str(path)], schema)
-        if adds_position and "line" not in records.columns:
-            records = records.select("*", *_place_in_files())
-        parts.append(records.select(*[F.col(field).alias(name) for field, name in fields.items()], *added))
+    for (layout, is_large), paths in alike.items():
+        names = {f"_{index}": name for index, name in enumerate(column_names(map(exact_name, layout.header)))}
+        reader = spark.read.schema(", ".join(f"{field} string" for field in names)).options(**_READ_OPTIONS)
+        paths = paths if len(alike) > 1 else [str(path)]
+        records = _read_large(spark, reader, paths, layout, part_bytes, bool(added)) if is_large else None
+        if records is None:
+            records = reader.csv(paths, header=True, multiLine=True, lineSep=layout.line_end)
+        parts.append(records.select(*[F.col(field).alias(name) for field, name in names.items()], *added))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _read_large(
+    spark: SparkSession, reader: DataFrameReader, paths: list[str], layout: _Layout, part_bytes: int, in_order: bool
+) -> DataFrame | None:
+    """Read large files with many tasks; None in the rare cases where they must be read from their start."""
+    if not has_long_records(spark, paths):
+        return reader.csv(paths, header=True)
+    if in_order or layout.header_lines != 1:
+        return None
+    folder = write_parts(spark, paths, part_bytes)
+    return reader.csv(folder, multiLine=True, lineSep=layout.line_end) if folder else None
+
+
 def _list_csv_files(spark: SparkSession, path: str) -> list[_CsvFile]:
     files = Files(spark)
     if not files.matching(path):
         raise FileNotFoundError(f"No CSV input at {path}")
     with ThreadPoolExecutor(max_workers=16) as pool:
-        found = [file for file in pool.map(partial(_describe, files), files.data_files(path)) if file.header]
+        found = [file for file in pool.map(partial(_describe, files), files.data_files(path)) if file.layout.header]
     if not found:
         raise ValueError(f"No CSV file with a header at {path}")
     return found
 
 
 def _describe(files: Files, path: str) -> _CsvFile:
+    """Look at a file no further than the end of its header."""
+    start, match = b"", None
     with closing(files.chunks(path)) as chunks:
-        start = b""
-        for chunk in chunks:
+        while not match and (chunk := next(chunks, None)):
             start += chunk
-            if any(b"\n" in unquoted or b"\r" in unquoted for unquoted in start.lstrip().split(b'"')[::2]):
-                break
-    records = csv.reader(io.StringIO(start.decode("utf-8-sig", errors="replace"), newline=""))
-    header = next(filter(None, records), [])
-    return _CsvFile(path, tuple(header), files.size_and_time(path)[0], files.is_compressed(path))
-
-
-def _place_in_files() -> list[Column]:
-    return [
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-    ]
-
-
-def _read_file_by_file(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return spark.read.csv(paths, schema, header=True, multiLine=True, **_READ_OPTIONS)
-
-
-def _read_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Read large files in byte ranges, rejoining the lines of records that span several if there are any.
-
-    Quotes in the middle of a field make record boundaries unknowable from inside a file. Only then is it
-    read from its start by one task.
-    """
-    if spark.read.text(paths).where(_toggles() == 1).isEmpty():
-        return spark.read.csv(paths, schema, header=True, **_READ_OPTIONS)
-    lines = spill(_lines_in_records(spark, paths))
-    if not lines.where("has_stray_quote").isEmpty():
-        return _read_file_by_file(spark, paths, schema)
-
-    pieces = F.array_sort(F.collect_list(F.struct("place", "value")))
-    rejoined = (
-        lines.where("long_record is not null")
-        .groupBy("place.file", "long_record")
-        .agg(F.array_join(pieces["value"], "\n"), F.min("place"), F.max("is_header"))
-        .drop("file", "long_record")
-    )
-    records = lines.where("long_record is null").select("value", "place", "is_header").union(rejoined)
-    fields = F.from_csv(_without_line_end(), schema, _READ_OPTIONS)
-    body = records.where(~F.col("is_header") & (_without_line_end() != ""))
-    return body.withColumn("fields", fields).select("fields.*", "place.*")
-
-
-def _lines_in_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its ``place`` and, if it is only part of a record, that record's number in the file.
-
-    The count of toggles since the start of the file tells whether a line ends inside a quoted field.
-    """
-    lines = spark.read.text(paths, lineSep="\n").select(*_place_in_files(), _toggles().alias("toggles"), "value")
-    in_file = Window.partitionBy("file").orderBy("split")
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    before_split = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("toggles").alias("own"))
-        .select("file", "split", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
-    )
-    so_far = F.col("earlier") + F.sum("toggles").over(in_split)
-    starts_inside, ends_inside = F.expr("(so_far - toggles) % 2 = 1"), F.expr("so_far % 2 = 1")
-    closed_off = F.concat_ws("", F.when(starts_inside, '"'), _without_line_end(), F.when(ends_inside, '"'))
-    is_part = starts_inside | ends_inside
-    return (
-        lines.join(before_split, ["file", "split"])
-        .withColumn("so_far", so_far)
-        .select(
-            "value",
-            F.struct("file", "split", "line").alias("place"),
-            ((F.col("split") == 0) & (F.row_number().over(in_split) == 1)).alias("is_header"),
-            F.when(is_part, F.expr("(so_far + 1) div 2")).alias("long_record"),
-            (is_part & ~is_well_quoted(closed_off)).alias("has_stray_quote"),
-        )
-    )
-
-
-def _toggles() -> Column:
-    """1 for a line with an odd number of quotes, which leads into a quoted field or out of one."""
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
-
-
-def _without_line_end() -> Column:
-    text = F.col("value")
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+            match = _FIRST_RECORD.match(start)
+            if len(start) > _MAX_HEADER_BYTES:
+                raise ValueError(f"The header of {path} does not end")
+    text, line_end = match.groups() if match else (start, b"\n")
+    header = next(csv.reader(io.StringIO(text.decode("utf-8-sig", errors="replace"), newline="")), [])
+    size, _ = files.size_and_time(path)
+    layout = _Layout(tuple(header), line_end.decode(), match[0].count(b"\n") if match else 1)
+    return _CsvFile(path, layout, size, files.is_compressed(path))

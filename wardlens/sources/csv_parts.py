@@ -1,0 +1,88 @@
+"""Cut large CSV files whose records span lines into parts that hold whole records.
+
+A line with an odd number of quotes leads into a quoted field or out of one. Numbering these few lines
+through the file shows which records cross from one byte range into the next. Only those records move;
+all other lines are written out by the task that read them, unparsed and in order.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.functions.csv_text import is_well_quoted
+from wardlens.operators.ordering import running_totals
+from wardlens.runtime.scratch import scratch_path, spill
+
+# The low bits of Spark's increasing row id count the rows of a task.
+_ROW_BITS = 33
+
+
+def has_long_records(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether any quoted field may hold a line break. The scan stops at the first sign of one."""
+    return not spark.read.text(paths).where(_has_odd_quotes()).isEmpty()
+
+
+def write_parts(spark: SparkSession, paths: list[str], part_bytes: int) -> str | None:
+    """Copy the records of ``paths``, without the headers, into a scratch folder of smaller files.
+
+    Returns that folder, or None if a quote in the middle of a field hides where records end.
+    """
+    lines = _placed_lines(spark, paths, part_bytes)
+    notable = spill(_long_records(lines).where((_range_of("first") != _range_of("last")) | ~F.col("is_sound")))
+    if not notable.where("not is_sound").isEmpty():
+        return None
+
+    # At most one record crosses each boundary, so this is no larger than Spark's own list of ranges.
+    crossing = F.broadcast(notable.withColumn("range", F.explode(F.sequence(_range_of("first"), _range_of("last")))))
+    in_record = [
+        lines["file"] == crossing["file"],
+        _range_of("place") == F.col("range"),
+        F.col("place").between(F.col("first"), F.col("last")),
+    ]
+    moved = lines.join(crossing, in_record).drop(crossing["file"])
+    moved = moved.repartition("file", "first").sortWithinPartitions("file", "place")
+    folder = scratch_path(spark, "csv-parts")
+    for records in (lines.join(crossing, in_record, "left_anti"), moved):
+        records.select("value").write.mode("append").text(folder, lineSep="\n")
+    return folder
+
+
+def _placed_lines(spark: SparkSession, paths: list[str], range_bytes: int) -> DataFrame:
+    """Each line but the headers, with its ``file`` and a ``place`` that is the same in every scan.
+
+    A copy of the session gives each range a task of its own, however many cores the cluster has just then.
+    """
+    steady = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    steady.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+    steady.conf.set("spark.sql.files.openCostInBytes", range_bytes)
+    steady.conf.unset("spark.sql.files.maxPartitionNum")
+    range_number = F.expr(f"_metadata.file_block_start div {range_bytes}")
+    place = F.shiftleft(range_number, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS
+    texts = steady.read.text(paths, lineSep="\n")
+    return texts.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), "value").where("place > 0")
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """Per record that spans lines: the places of its ``first`` and ``last``, and whether it ``is_sound``."""
+    text, quote = F.rtrim("value", F.lit("\r")), F.lit('"')
+    turns = lines.where(_has_odd_quotes()).select(
+        "file",
+        "place",
+        F.lit(1).alias("turns"),
+        is_well_quoted(F.concat(text, quote)).alias("can_open"),
+        is_well_quoted(F.concat(quote, text)).alias("can_close"),
+    )
+    fits = F.bool_and(F.expr("if(turns_running % 2 = 1, can_open, can_close)")) & (F.count("*") == 2)
+    return (
+        running_totals(spill(turns), ["file"], ["place"], ["turns"])
+        .groupBy("file", F.expr("(turns_running + 1) div 2").alias("record"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"), fits.alias("is_sound"))
+    )
+
+
+def _has_odd_quotes() -> Column:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return F.col("value").contains('"') & (quotes % 2 == 1)
+
+
+def _range_of(place: str) -> Column:
+    return F.shiftright(place, _ROW_BITS)

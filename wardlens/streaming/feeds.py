@@ -20,7 +20,7 @@ from wardlens.plans.labs import Panel, panel_readings, panel_stats
 from wardlens.plans.matrix import Blocks
 from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
-from wardlens.runtime.scratch import cached
+from wardlens.runtime.scratch import cached, scratch_scope
 from wardlens.settings import DEFAULTS, LAB_PANEL
 from wardlens.sources.deliveries import accepted, delivery_summary, parse_lines, rejected
 from wardlens.sources.formats import sink_csv
@@ -59,7 +59,7 @@ def live_lab_deliveries(lines: DataFrame, folder: str) -> LiveTable:
     quarantine = AppendedTable(lines.sparkSession, join_path(folder, "quarantine"))
 
     def store(delivery: DataFrame, batch: int) -> None:
-        with cached(parse_lines(delivery)) as parsed:
+        with scratch_scope(delivery.sparkSession), cached(parse_lines(delivery)) as parsed:
             readings.write(batch, accepted(parsed))
             quarantine.write(batch, rejected(parsed))
 

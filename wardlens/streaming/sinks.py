@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlens.runtime.files import join_path
-from wardlens.runtime.scratch import cached
+from wardlens.runtime.scratch import cached, scratch_scope
 from wardlens.sources.revisions import AppendedTable, RevisedTable
 
 
@@ -68,7 +68,7 @@ def batch_writer(stream: DataFrame, store: Callable[[DataFrame, int], None]) ->
     """
 
     def store_cached(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
+        with scratch_scope(rows.sparkSession), cached(rows):
             store(rows, batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(store_cached)
