@@ -43,9 +43,16 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_rows(read, [(1, "0389"), (2, " 9"), (None, None), (3, None)])
 
 
+def test_any_header_name_is_usable(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(',a.b,`,pH,PH,pH,"x\ny"\n0,1,2,3,4,5,6\n')
+    read = scan_csv(spark, tmp_path)
+    assert read.columns == ["", "a.b", "`", "pH", "PH#2", "pH#3", "x\ny"]
+    assert_rows(read, [tuple(range(7))])
+
+
 def test_unwanted_columns_are_not_parsed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b,c\n1,2,3\n")
-    assert "ReadSchema: struct<_1:string>" in plan_of(scan_csv_columns(spark, tmp_path, {"b": "int"}))
+    assert "ReadSchema: struct<b:string>" in plan_of(scan_csv_columns(spark, tmp_path, {"b": "int"}))
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):

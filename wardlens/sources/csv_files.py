@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions.names import column_names, exact_name
 from wardlens.runtime.files import Files
@@ -69,13 +70,13 @@ def read_text_columns(
 
     parts = []
     for (layout, is_large), paths in alike.items():
-        names = {f"_{index}": name for index, name in enumerate(column_names(map(exact_name, layout.header)))}
-        reader = spark.read.schema(", ".join(f"{field} string" for field in names)).options(**_READ_OPTIONS)
+        fields = [StructField(name, StringType()) for name in column_names(map(exact_name, layout.header))]
+        reader = spark.read.schema(StructType(fields)).options(**_READ_OPTIONS)
         paths = paths if len(alike) > 1 else [str(path)]
         records = _read_large(spark, reader, paths, layout, part_bytes, bool(added)) if is_large else None
         if records is None:
             records = reader.csv(paths, header=True, multiLine=True, lineSep=layout.line_end)
-        parts.append(records.select(*[F.col(field).alias(name) for field, name in names.items()], *added))
+        parts.append(records.select("*", *added))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 

@@ -63,7 +63,7 @@ def _placed_lines(spark: SparkSession, paths: list[str], range_bytes: int) -> Da
 
 def _long_records(lines: DataFrame) -> DataFrame:
     """Per record that spans lines: the places of its ``first`` and ``last``, and whether it ``is_sound``."""
-    text, quote = F.rtrim("value", F.lit("\r")), F.lit('"')
+    text, quote = F.expr(r"trim(trailing '\r' from value)"), F.lit('"')
     turns = lines.where(_has_odd_quotes()).select(
         "file",
         "place",
