@@ -1,10 +1,14 @@
+import re
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from tests.support import assert_rows, data_folder
 from wardlens.jobs import recipes
 from wardlens.operators.embedding import embed_text, model_encoder, trigram_encoder, word_vector_encoder
-from wardlens.operators.sentence_models import onnx_model
+from wardlens.operators.sentence_models import onnx_model, sentence_transformer
 from wardlens.plans.items import named_encoder
 
 
@@ -73,6 +77,28 @@ def test_an_onnx_model_sees_every_token_of_a_long_text(spark, table, tmp_path):
     assert_rows([embeddings(table, texts, encoder)], [[[1.0, 0.0], pytest.approx([0.6, 0.8]), None, None]])
 
 
+def test_a_transformer_gets_a_long_text_in_pieces(monkeypatch):
+    """The package is replaced by a made-up model that counts two letters in at most three words."""
+
+    class Words:
+        def __call__(self, text, **_):
+            return {"offset_mapping": [word.span() for word in re.finditer(r"\S+", text)]}
+
+        def num_special_tokens_to_add(self):
+            return 2
+
+    def encode(texts, **_):
+        return np.array([[text.split()[:3].count(letter) for letter in "ab"] for text in texts])
+
+    network = SimpleNamespace(tokenizer=Words(), max_seq_length=5, encode=encode)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=lambda _: network))
+    assert sentence_transformer()()(np.array(["a a a b b b ", "b", ""])).tolist() == [[18, 18], [0, 1], [0, 0]]
+
+    monkeypatch.setitem(sys.modules, "sentence_transformers", None)
+    with pytest.raises(ImportError, match="needs the sentence-transformers package"):
+        sentence_transformer()()
+
+
 def test_a_folder_without_a_model_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="model.onnx"):
         onnx_model(spark, tmp_path)

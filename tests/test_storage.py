@@ -3,7 +3,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_rows
-from wardlens.runtime.scratch import shared_folder, spill
+from wardlens.runtime.files import Files
+from wardlens.runtime.scratch import scratch_scope, shared_folder, spill
 from wardlens.runtime.session import side_by_side
 from wardlens.sources.outputs import materialize_once
 from wardlens.sources.revisions import AppendedTable, RevisedTable
@@ -27,14 +28,14 @@ def test_an_output_is_built_only_when_it_has_to_be(spark, table, tmp_path, csv_t
 
 
 def test_the_latest_row_of_each_key_counts(spark, table, tmp_path):
-    revised = RevisedTable(spark, tmp_path, ["key"], snapshot_every=3)
+    revised = RevisedTable(spark, tmp_path, ["key"], merge_every=2)
     states = []
-    for revision, change in enumerate([{1: "a", 2: "b"}, {2: "c", 3: None}, {2: "d"}, {}, {1: None}]):
+    for revision, change in enumerate([{1: "a", 2: "b"}, {2: "c", 3: None}, {2: "d"}, {4: "e"}, {}, {1: None, 2: "f"}]):
         revised.write(revision, table("key int, value string", *change.items()))
         states.append((states[-1] if states else {}) | change)
     for revision, state in enumerate(states):
         assert_rows(revised.read(revision), list(state.items()))
-    assert {file.split("/")[-2] for file in revised.read().inputFiles()} == {"revision=3", "revision=4"}
+    assert {file.split("/")[-2] for file in revised.read().inputFiles()} == {"revision=0", "revision=4", "revision=5"}
 
 
 def test_an_unfinished_revision_is_ignored_and_can_be_written_again(spark, table, tmp_path):
@@ -53,6 +54,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in spill(spark.range(3)).inputFiles())
 
 
+def test_a_scope_drops_only_its_own_scratch_tables(spark):
+    outside = spill(spark.range(3))
+    with scratch_scope(spark):
+        inside = spill(spark.range(3)).inputFiles()
+    assert outside.count() == 3 and not any(map(Files(spark).exists, inside))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,8 +10,9 @@ from tests.support import assert_equals_sql, assert_rows, data_folder
 from wardlens.jobs import cohort_sql, diagnoses_sql, icu_sql, labs_sql, streams, streams_sql
 from wardlens.plans.store import FeatureStore
 from wardlens.settings import Settings
+from wardlens.sources.deliveries import arriving_files
 from wardlens.sources.tables import ParquetTables
-from wardlens.streaming.feeds import live_lab_stats
+from wardlens.streaming.feeds import live_lab_deliveries, live_lab_stats
 
 STREAMS = {
     streams.stream_cohort: ("admissions", cohort_sql.COHORT),
@@ -71,6 +72,16 @@ def test_every_admission_is_scored_once_and_as_in_batch(spark, folder, out_dir,
     assert_rows(scores.select(["hadm_id", "score"]), scores.select(["hadm_id", "batch_score"]))
 
 
+def test_lab_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
+    """The files are made up for the test; the second has a broken line."""
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, content in [("a[1].csv", "hadm_id,itemid,valuenum\n1,2,3.5"), ("b.csv", "valuenum,itemid,hadm_id\n4,2")]:
+        (landing / name).write_text(content)
+        summary = live_lab_deliveries(arriving_files(spark, landing), tmp_path / "stored").catch_up()
+    assert_rows(summary, [("a[1].csv", 1, 0, 1, 3.5), ("b.csv", 0, 1, 0, None)])
+
+
 def test_a_feed_can_keep_running(spark, folder, tmp_path):
     live = live_lab_stats(ParquetTables(spark, folder).stream("labevents"), tmp_path)
     query = live.follow(every="100 milliseconds")

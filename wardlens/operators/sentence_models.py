@@ -1,27 +1,37 @@
 """Loaders of pretrained sentence encoders, for ``model_encoder``. They run in the Python workers."""
 
+import sys
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import SparkSession
 
 from wardlens.operators.embedding import ModelLoader
 from wardlens.runtime.files import Files, join_path
 
+# Tasks carry the loaders with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MODEL = "all-MiniLM-L6-v2"
 
+# The inputs that a transformer may ask for, and the tokenizer's name for each.
+_TOKEN_FIELDS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+
 
 def sentence_transformer(name: str = DEFAULT_MODEL) -> ModelLoader:
-    """A model of the ``sentence-transformers`` package, which must be installed on the executors."""
+    """A model of the ``sentence-transformers`` package, which must be installed on the executors.
+
+    A text longer than the model can take is encoded in pieces, whose vectors are averaged by length.
+    """
 
     def load():
         try:
             from sentence_transformers import SentenceTransformer
         except ImportError as error:
             raise ImportError(f"The encoder {name!r} needs the sentence-transformers package") from error
-        network = SentenceTransformer(name)
-        return lambda texts: network.encode(list(texts), show_progress_bar=False)
+        return _TransformerModel(SentenceTransformer(name))
 
     return load
 
@@ -29,7 +39,7 @@ def sentence_transformer(name: str = DEFAULT_MODEL) -> ModelLoader:
 def onnx_model(spark: SparkSession, folder: str, window: int = 256) -> ModelLoader:
     """A model exported to ``model.onnx`` and ``tokenizer.json`` in ``folder``, which Spark ships.
 
-    The network's first output must hold one vector per token; a text's vector is their mean. A text of
+    The network's first output must hold one vector per token; a text's vector is their sum. A text of
     more than ``window`` tokens goes through the network in several pieces, so none of it is cut off.
     """
     for required in ("model.onnx", "tokenizer.json"):
@@ -37,44 +47,61 @@ def onnx_model(spark: SparkSession, folder: str, window: int = 256) -> ModelLoad
             raise FileNotFoundError(f"The encoder folder {folder} has no {required}")
     spark.sparkContext.addFile(join_path(folder), recursive=True)
     shipped_name = join_path(folder).rpartition("/")[2]
+    return lambda: _OnnxModel(Path(SparkFiles.get(shipped_name)), window)
 
-    def load():
+
+class _TransformerModel:
+    def __init__(self, network):
+        self._network = network
+
+    def __call__(self, texts: np.ndarray) -> np.ndarray:
+        by_text = [self._pieces(text) for text in texts]
+        pieces = [piece for own in by_text for piece in own]
+        lengths = np.array([[max(1, len(piece))] for piece in pieces])
+        return _sum_per_text(self._network.encode(pieces, show_progress_bar=False) * lengths, by_text)
+
+    def _pieces(self, text: str) -> list[str]:
+        tokens = self._network.tokenizer(text, add_special_tokens=False, return_offsets_mapping=True)
+        step = self._network.max_seq_length - self._network.tokenizer.num_special_tokens_to_add()
+        cuts = [start for start, _ in tokens["offset_mapping"][step::step]]
+        return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
+
+
+class _OnnxModel:
+    def __init__(self, folder: Path, window: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        local = Path(SparkFiles.get(shipped_name))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        network = onnxruntime.InferenceSession(str(local / "model.onnx"), options)
-        tokenizer = Tokenizer.from_file(str(local / "tokenizer.json"))
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
-
-        def pieces_of(text: str) -> list:
-            tokens = tokenizer.encode(text, add_special_tokens=False)
-            tokens.truncate(window - tokenizer.num_special_tokens_to_add(False))
-            first = tokenizer.post_process(tokens)
-            return [first, *first.overflowing]
-
-        def padded(pieces: list, field: str) -> np.ndarray:
-            matrix = np.zeros((len(pieces), max(1, *map(len, pieces))), dtype=np.int64)
-            for row, piece in zip(matrix, pieces):
-                row[: len(piece)] = getattr(piece, field)
-            return matrix
-
-        def token_sums(pieces: list) -> np.ndarray:
-            feed = {port.name: padded(pieces, fields[port.name]) for port in network.get_inputs()}
-            return np.einsum("ptd,pt->pd", network.run(None, feed)[0], padded(pieces, "attention_mask"))
-
-        def encode(texts: np.ndarray) -> np.ndarray:
-            by_text = [pieces_of(text) for text in texts]
-            pieces = [piece for own in by_text for piece in own]
-            sums = [token_sums(pieces[at : at + len(texts)]) for at in range(0, len(pieces), len(texts))]
-            starts = np.cumsum([0, *map(len, by_text[:-1])])
-            tokens = np.add.reduceat([len(piece) for piece in pieces], starts).clip(min=1)
-            return (np.add.reduceat(np.concatenate(sums), starts) / tokens[:, None]).astype(np.float32)
-
-        return encode
+        self._network = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
+        self._tokenizer = Tokenizer.from_file(str(folder / "tokenizer.json"))
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._step = window - self._tokenizer.num_special_tokens_to_add(False)
 
-    return load
+    def __call__(self, texts: np.ndarray) -> np.ndarray:
+        by_text = [self._pieces(text) for text in texts]
+        pieces = [piece for own in by_text for piece in own]
+        return _sum_per_text(np.concatenate([self._token_sums(some) for some in batched(pieces, len(texts))]), by_text)
+
+    def _pieces(self, text: str) -> list:
+        tokens = self._tokenizer.encode(text, add_special_tokens=False)
+        tokens.truncate(self._step)
+        first = self._tokenizer.post_process(tokens)
+        return [first, *first.overflowing]
+
+    def _token_sums(self, pieces: tuple) -> np.ndarray:
+        feed = {port.name: _padded(pieces, _TOKEN_FIELDS[port.name]) for port in self._network.get_inputs()}
+        return np.einsum("ptd,pt->pd", self._network.run(None, feed)[0], _padded(pieces, "attention_mask"))
+
+
+def _padded(pieces: tuple, field: str) -> np.ndarray:
+    matrix = np.zeros((len(pieces), max(1, *map(len, pieces))), dtype=np.int64)
+    for row, piece in zip(matrix, pieces):
+        row[: len(piece)] = getattr(piece, field)
+    return matrix
+
+
+def _sum_per_text(piece_vectors: np.ndarray, by_text: list[list]) -> np.ndarray:
+    return np.add.reduceat(piece_vectors, np.cumsum([0, *map(len, by_text[:-1])])).astype(np.float32)

@@ -64,8 +64,8 @@ def admission_stats(stay_totals: DataFrame, icustays: DataFrame) -> DataFrame:
 
 def refreshed_stats(stay_totals: DataFrame, changed_stays: DataFrame, icustays: DataFrame) -> DataFrame:
     """``admission_stats`` of only those admissions that have one of ``changed_stays``."""
-    touched = semi_join(icustays, changed_stays, "stay_id")
-    return admission_stats(stay_totals, semi_join(icustays, touched, "hadm_id"))
+    their_stays = semi_join(icustays, semi_join(icustays, changed_stays, "stay_id"), "hadm_id")
+    return admission_stats(semi_join(stay_totals, their_stays, "stay_id"), their_stays)
 
 
 def icu_block(item_totals: DataFrame, icustays: DataFrame, feature_map: DataFrame) -> DataFrame:

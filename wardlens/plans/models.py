@@ -9,12 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.boosting import (
-    predict_proba,
-    split_importance,
-    train_gbt_depthwise,
-    train_gbt_leaf_budget,
-)
+from wardlens.operators.boosting import predict_proba, split_importance, train_gbt_depthwise, train_gbt_leaf_budget
 from wardlens.operators.metrics import roc_auc
 from wardlens.operators.ordering import number_copies
 from wardlens.operators.rows import top_k
@@ -55,10 +50,12 @@ class Dataset:
 
     @property
     def train(self) -> DataFrame:
+        """The rows that models learn from."""
         return self.rows.where("split = 'train'")
 
     @property
     def test(self) -> DataFrame:
+        """The held-out rows."""
         return self.rows.where("split = 'test'")
 
 
@@ -128,6 +125,7 @@ class RiskModel:
         return cls(fit_leaf_budget(train, settings), layout)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store trees and layout under ``path``, in place of an older model."""
         self.trees.write().overwrite().save(join_path(path, "trees"))
         store_layout(spark, self.layout, join_path(path, "layout"))
 
@@ -138,6 +136,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
+        """The model that ``save`` stored."""
         trees = GBTClassificationModel.load(join_path(path, "trees"))
         return cls(trees, load_layout(spark, join_path(path, "layout")))
 

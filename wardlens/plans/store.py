@@ -72,19 +72,25 @@ class FeatureStore:
         return further
 
     def path(self, output: str) -> str:
+        """Where one of ``OUTPUT_FOLDERS`` lies."""
         return join_path(self.out_dir, OUTPUT_FOLDERS[output])
 
     def cohort(self) -> DataFrame:
+        """The admissions with their patients' demographics."""
+
         def build() -> DataFrame:
             return build_cohort(self.tables["admissions"], self.tables["patients"])
 
         return self._stored("cohort", build, csv_types=COHORT_TYPES)
 
     def labs(self) -> DataFrame:
+        """The wide lab block."""
         panel = dict(self.settings.lab_panel)
         return self._stored("labs", lambda: lab_features(self.tables["labevents"], panel), settings=panel)
 
     def diagnoses(self) -> DataFrame:
+        """The wide diagnosis block."""
+
         def build() -> DataFrame:
             tables = self.tables
             return diagnosis_features(tables["diagnoses_icd"], tables["icd10_to_icd9"], tables["icd9_to_ccs"])
@@ -106,6 +112,7 @@ class FeatureStore:
         return self._stored("feature_map", build, csv_types=FEATURE_MAP_TYPES, settings=made_with, check=_check_map)
 
     def icu(self) -> DataFrame:
+        """The wide ICU block under the stored feature map."""
         feature_map = self.feature_map(via_totals=True)
 
         def build() -> DataFrame:
@@ -133,6 +140,7 @@ class FeatureStore:
 
     @property
     def encoder(self) -> Encoder:
+        """The encoder of item descriptions that the settings name."""
         return named_encoder(self.spark, self.settings.encoder, self.tables)
 
     @cached_property

@@ -1,5 +1,6 @@
 """File metadata through Hadoop's file system, so that every path Spark can read works here too."""
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import unquote
@@ -14,6 +15,11 @@ def join_path(folder: str, *parts: str) -> str:
     return "/".join([str(folder).rstrip("/"), *parts])
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that a Spark reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file systems that a session can reach."""
 
@@ -32,14 +38,17 @@ class Files:
         return location.getFileSystem(self._conf), location
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         system, location = self.locate(path)
         return system.exists(location)
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a plain file at ``path``."""
         system, location = self.locate(path)
         return system.isFile(location)
 
     def is_compressed(self, path: str) -> bool:
+        """Whether the file's name ends as that of a compressed one does."""
         return self._codecs.getCodec(self._path(path)) is not None
 
     def size_and_time(self, path: str) -> tuple[int, int]:
@@ -73,6 +82,7 @@ class Files:
         return b"".join(self.chunks(path)).decode() if self.exists(path) else None
 
     def write_note(self, path: str, text: str) -> None:
+        """Write a small text file."""
         system, location = self.locate(path)
         stream = system.create(location)
         try:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions.names import column_names, exact_name
-from wardlens.runtime.files import Files
+from wardlens.runtime.files import Files, literal_path
 from wardlens.sources.csv_parts import has_long_records, write_parts
 
 PART_BYTES = 128 * 2**20
@@ -30,7 +30,6 @@ _MAX_HEADER_BYTES = 2**20
 _READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0null\ufdd0"}
 
 _FIRST_RECORD = re.compile(rb'[\r\n]*+((?:[^"\r\n]|"[^"]*+")*+)(\r\n|\n|\r(?=[^\n]))')
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 class _Layout(NamedTuple):
@@ -61,7 +60,7 @@ def read_text_columns(
     alike = defaultdict(list)
     for file in csv_files:
         is_large = file.size > 2 * max(part_bytes, fair_share) and not file.compressed
-        alike[file.layout, is_large].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
+        alike[file.layout, is_large].append(literal_path(file.path))
 
     added = []
     if position and not any(position in file.layout.header for file in csv_files):

@@ -18,18 +18,32 @@ from wardlens.functions.csv_text import (
     unquote,
 )
 from wardlens.operators.joins import balanced_join, with_true_size
+from wardlens.runtime.files import literal_path
 from wardlens.runtime.scratch import spill
 
 LAB_FIELDS = {"hadm_id": parse_id, "itemid": parse_id, "valuenum": parse_number}
 
 
-def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The delivery that the text files under ``path`` make up, stored so that its line ids are fixed."""
+def lines_of_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The delivery that the text files under ``paths`` make up, stored so that its line ids are fixed."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block"))
-    texts = spark.read.text(str(path))
+    texts = spark.read.text(list(map(str, paths)))
     return spill(texts.select(place.alias("line_id"), "_metadata.file_name", F.col("value").alias("line")))
 
 
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the ``path`` of each file that appears in ``folder``. It reads none of their content."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(str(folder), "binaryFile", schema, maxFilesPerTrigger=files_per_batch).select("path")
+
+
+def as_lines(arrived: DataFrame) -> DataFrame:
+    """The delivery for one batch of ``arriving_files``, which is short; a table of lines passes through."""
+    if "path" not in arrived.columns:
+        return arrived
+    return lines_of_files(arrived.sparkSession, *[literal_path(row.path) for row in arrived.collect()])
+
+
 def parse_lines(lines: DataFrame, parsers: Mapping[str, Callable[[Column], Column]] = LAB_FIELDS) -> DataFrame:
     """Per line but the headers: ``file_name``, ``line``, the wanted values and a ``reason`` for rejection.
 

@@ -1,7 +1,7 @@
 """Stored tables that grow by numbered revisions, each a Parquet folder.
 
 Only finished revisions are read, and writing one again replaces it, so a retried load does no harm.
-Revisions count up from 0 without gaps.
+Revisions count up from 0 without gaps, and a table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -27,6 +27,7 @@ class AppendedTable:
         return max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=-1)
 
     def write(self, revision: int, rows: DataFrame) -> None:
+        """Store ``rows`` as this revision."""
         sink_parquet(rows, self._folder(revision))
 
     def read(self, revision: int | None = None) -> DataFrame:
@@ -37,12 +38,12 @@ class AppendedTable:
         return self._as_of(revision)
 
     def _as_of(self, revision: int) -> DataFrame:
-        return self._scan(0, revision).drop("revision")
+        return self._scan(range(revision + 1)).drop("revision")
 
-    def _scan(self, first: int, last: int) -> DataFrame:
-        self._schema = self._schema or self._spark.read.parquet(self._folder(first)).schema
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, range(first, last + 1)))
+    def _scan(self, revisions: Sequence[int]) -> DataFrame:
+        folders = [self._folder(revision) for revision in revisions]
+        self._schema = self._schema or self._spark.read.parquet(folders[0]).schema
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*folders)
 
     def _folder(self, revision: int | str) -> str:
         return join_path(self._path, f"revision={revision}")
@@ -51,31 +52,43 @@ class AppendedTable:
 class RevisedTable(AppendedTable):
     """A table in which the latest row of each key counts.
 
-    A revision holds only the rows that changed, so writing it costs what the change costs. Every
-    ``snapshot_every``-th one holds the whole table, which bounds what readers must merge and makes the
-    folders before it dispensable. Files are sorted by key, so a reader can skip to the keys it needs.
+    Revision 0 is never written again, and a later one holds only changed rows. To keep the folders that
+    readers must merge few, every eighth revision also takes in the seven before it, every 64th the 63
+    before it, and so on. Files are sorted by key, so a reader can skip to the keys it needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 8):
         super().__init__(spark, path)
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
 
     def write(self, revision: int, rows: DataFrame) -> None:
         """Store new and changed ``rows``, of which there is one per non-null key."""
-        if revision > 0 and revision % self._snapshot_every == 0:
-            rows = rows.unionByName(self._untouched(self._as_of(revision - 1), rows))
+        if taken_in := self._covering(revision - self._span(revision), revision - 1):
+            rows = rows.unionByName(self._untouched(self._newest(taken_in), rows))
         super().write(revision, rows.sortWithinPartitions(self._keys))
 
     def _as_of(self, revision: int) -> DataFrame:
-        start = revision - revision % self._snapshot_every
-        snapshot = self._scan(start, start).drop("revision")
-        if start == revision:
-            return snapshot
-        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("revision")))
-        changes = self._scan(start + 1, revision)
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "revision")
-        return newest.unionByName(self._untouched(snapshot, changes))
+        first, later = self._scan([0]).drop("revision"), self._covering(0, revision)
+        return self._newest(later).unionByName(self._untouched(first, self._scan(later))) if later else first
+
+    def _span(self, revision: int) -> int:
+        """The number of revisions whose changes this one holds."""
+        span = 1
+        while revision > 0 and revision % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return span
+
+    def _covering(self, after: int, last: int) -> list[int]:
+        """The fewest revisions that hold all changes since ``after``, up to ``last``."""
+        return [last, *self._covering(after, last - self._span(last))] if last > after else []
+
+    def _newest(self, revisions: Sequence[int]) -> DataFrame:
+        rows = self._scan(revisions)
+        if len(revisions) > 1:
+            age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("revision")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.drop("_age", "revision")
 
     def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes.select(self._keys), self._keys, "left_anti")

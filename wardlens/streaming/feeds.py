@@ -22,7 +22,7 @@ from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import cached, scratch_scope
 from wardlens.settings import DEFAULTS, LAB_PANEL
-from wardlens.sources.deliveries import accepted, delivery_summary, parse_lines, rejected
+from wardlens.sources.deliveries import accepted, as_lines, delivery_summary, parse_lines, rejected
 from wardlens.sources.formats import sink_csv
 from wardlens.sources.revisions import AppendedTable, RevisedTable
 from wardlens.streaming.sinks import LiveTable, appended, batch_writer, first_sightings, upserted
@@ -50,20 +50,21 @@ def live_risk_scores(admissions: DataFrame, model: RiskModel, blocks: Blocks, fo
     return LiveTable(folder, batch_writer(admissions, store), table.read)
 
 
-def live_lab_deliveries(lines: DataFrame, folder: str) -> LiveTable:
+def live_lab_deliveries(arrivals: DataFrame, folder: str) -> LiveTable:
     """Sort the lines of arriving lab files into the tables ``readings`` and ``quarantine`` in ``folder``.
 
-    All lines of a file must come in one batch. Reading gives a summary per file of both tables.
+    ``arrivals`` is a stream from ``deliveries.arriving_files``, or one of lines in which each file comes
+    within a single batch. Reading gives a summary per file of both tables.
     """
-    readings = AppendedTable(lines.sparkSession, join_path(folder, "readings"))
-    quarantine = AppendedTable(lines.sparkSession, join_path(folder, "quarantine"))
+    readings = AppendedTable(arrivals.sparkSession, join_path(folder, "readings"))
+    quarantine = AppendedTable(arrivals.sparkSession, join_path(folder, "quarantine"))
 
-    def store(delivery: DataFrame, batch: int) -> None:
-        with scratch_scope(delivery.sparkSession), cached(parse_lines(delivery)) as parsed:
+    def store(arrived: DataFrame, batch: int) -> None:
+        with scratch_scope(arrived.sparkSession), cached(parse_lines(as_lines(arrived))) as parsed:
             readings.write(batch, accepted(parsed))
             quarantine.write(batch, rejected(parsed))
 
-    writer = lines.writeStream.foreachBatch(store)
+    writer = arrivals.writeStream.foreachBatch(store)
     return LiveTable(folder, writer, lambda: delivery_summary(readings.read(), quarantine.read()))
 
 
@@ -83,7 +84,7 @@ def live_item_coverage(
 ) -> LiveTable:
     """The exact number and percentage of stays per item, and whether the item passes ``min_pct``."""
     (total,) = count_distinct(icustays, "stay_id").first()
-    table = RevisedTable(chartevents.sparkSession, join_path(folder, "table"), ["itemid"], snapshot_every=1)
+    table = RevisedTable(chartevents.sparkSession, join_path(folder, "table"), ["itemid"])
 
     def store(new_pairs: DataFrame, batch: int) -> None:
         counts = new_pairs.select("itemid", F.lit(1).alias("n_stays"))
