@@ -108,12 +108,7 @@ def _merges(
             return
 
         crowded = spill(balanced_join(linked, oversized, "component", "left_semi").drop("component"))
-        nearest = _nearest(neighbours.join(crowded, "id", "left_semi"))
-        merges = spill(_mutual_pairs(nearest))
-        if merges.count() < _SLOW_PROGRESS * n_crowded:
-            cliques = spill(_near_copies(crowded, n_crowded, nearest, thresholds[0], block_rows))
-            merges = max(merges, cliques, key=lambda table: table.count())
-
+        merges = _safe_merges(crowded, n_crowded, neighbours.join(crowded, "id", "left_semi"), thresholds, block_rows)
         finished = _finish_components(balanced_join(linked, oversized, "component", "left_anti"), thresholds)
         moves = merges.withColumn("threshold", F.explode(F.lit(thresholds))).where("distance < threshold")
         yield finished.union(moves.select(finished.columns))
@@ -135,9 +130,24 @@ def _finish_components(clusters: DataFrame, thresholds: list[float]) -> DataFram
     return placed.where("id != target")
 
 
-def _nearest(neighbours: DataFrame) -> DataFrame:
+def _safe_merges(
+    clusters: DataFrame, n_clusters: int, neighbours: DataFrame, thresholds: list[float], block_rows: int
+) -> DataFrame:
+    """Merges of an ``id`` into a ``target`` at a ``distance`` that the greedy order is sure to make too."""
     best = F.min(F.struct("distance", "nearest")).alias("best")
-    return neighbours.groupBy("id").agg(best).select("id", "best.*")
+    nearest = neighbours.groupBy("id").agg(best).select("id", "best.*")
+    pairs = spill(_mutual_pairs(nearest))
+    n_pairs = pairs.count()
+    if n_pairs >= _SLOW_PROGRESS * n_clusters:
+        return pairs
+
+    # Any reach up to the lowest threshold gives right merges; the choice decides only how many.
+    (usual,) = nearest.approxQuantile("distance", [0.5], 0.01)
+    reach = min(thresholds[0], 8 * usual + 1e-9)
+    if reach < thresholds[-1]:
+        neighbours = spill(neighbourhoods(clusters, n_clusters, reach, block_rows))
+    near_copies = spill(_complete_components(neighbours))
+    return near_copies if near_copies.count() > n_pairs else pairs
 
 
 def _mutual_pairs(nearest: DataFrame) -> DataFrame:
@@ -149,16 +159,8 @@ def _mutual_pairs(nearest: DataFrame) -> DataFrame:
     )
 
 
-def _near_copies(
-    clusters: DataFrame, n_clusters: int, nearest: DataFrame, lowest_threshold: float, block_rows: int
-) -> DataFrame:
-    """Merges of the components that are complete at a few times the usual distance to the nearest cluster.
-
-    Any distance up to ``lowest_threshold`` gives right merges; the choice decides only how many.
-    """
-    (usual,) = nearest.approxQuantile("distance", [0.5], 0.01)
-    reach = min(lowest_threshold, 8 * usual + 1e-9)
-    neighbours = spill(neighbourhoods(clusters, n_clusters, reach, block_rows))
+def _complete_components(neighbours: DataFrame) -> DataFrame:
+    """Merges into its smallest member of each component in which all pairs are close."""
     degrees = neighbours.groupBy("id").agg(F.sum("degree").alias("degree"))
     components = _components(neighbours)
     complete = (

@@ -27,8 +27,9 @@ LAB_FIELDS = {"hadm_id": parse_id, "itemid": parse_id, "valuenum": parse_number}
 def lines_of_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The delivery that the text files under ``paths`` make up, stored so that its line ids are fixed."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("in_block"))
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name")
     texts = spark.read.text(list(map(str, paths)))
-    return spill(texts.select(place.alias("line_id"), "_metadata.file_name", F.col("value").alias("line")))
+    return spill(texts.select(place.alias("line_id"), file_name, F.col("value").alias("line")))
 
 
 def arriving_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
