@@ -26,7 +26,7 @@ def embed_text(table: DataFrame, text: str, encoder: Encoder) -> DataFrame:
     """Add the encoder's columns to ``table``. Each different text is encoded once."""
     keyed = table.withColumn("text_id", F.unhex(F.sha2(named(text), 256)))
     texts = keyed.select("text_id", named(text).alias("text")).dropna(subset="text").dropDuplicates(["text_id"])
-    return balanced_join(keyed, encoder(texts), "text_id").drop("text_id")
+    return balanced_join(keyed, encoder(texts), "text_id", may_broadcast=False).drop("text_id")
 
 
 def word_vector_encoder(word_vectors: DataFrame) -> Encoder:

@@ -47,7 +47,7 @@ def balanced_join(
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        may_broadcast: false for wide, sparse tables, whose files say little about their size in memory.
+        may_broadcast: false for tables that Spark underestimates: wide sparse ones, and those with vectors.
     """
     lookups = [lookups] if isinstance(lookups, DataFrame) else list(lookups)
     keys = [keys] if isinstance(keys, str) else list(keys)
