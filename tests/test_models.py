@@ -169,6 +169,19 @@ def test_calibration_job_covers_the_test_rows(spark, run_job):
     assert all(lower.max_score <= upper.min_score for lower, upper in zip(tenths, tenths[1:]))
 
 
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (model_jobs.train_and_evaluate, 5),
+        (model_jobs.block_ablation_auc, 4),
+        (model_jobs.tune_boosting, 4),
+        (model_jobs.log_loss_by_round, SETTINGS.trees),
+    ],
+)
+def test_report_jobs_run_on_the_stored_blocks(run_job, job, n_rows):
+    assert len(run_job(job).collect()) == n_rows
+
+
 def test_all_later_admissions_are_scored(spark, run_job):
     cohort = cohort_jobs.build_cohort(spark, data_folder("sf0.01"))
     later = cohort.where("admittime is null or year(admittime) >= 2024").select("hadm_id", "hospital_expire_flag")
