@@ -12,7 +12,7 @@ from wardlens.plans.store import FeatureStore
 from wardlens.settings import Settings
 from wardlens.sources.deliveries import arriving_files
 from wardlens.sources.tables import ParquetTables
-from wardlens.streaming.feeds import live_lab_deliveries, live_lab_stats
+from wardlens.streaming.feeds import live_item_coverage, live_lab_deliveries, live_lab_stats
 
 STREAMS = {
     streams.stream_cohort: ("admissions", cohort_sql.COHORT),
@@ -82,6 +82,15 @@ def test_lab_files_are_picked_up_from_a_landing_folder(spark, tmp_path):
     assert_rows(summary, [("a[1].csv", 1, 0, 1, 3.5), ("b.csv", 0, 1, 0, None)])
 
 
+def test_a_backlog_is_taken_in_by_many_bounded_batches(spark, folder, tmp_path):
+    backlog = ParquetTables(spark, folder)["chartevents"].repartition(10)
+    backlog.write.parquet(str(tmp_path / "chartevents.parquet"))
+    chartevents = ParquetTables(spark, tmp_path).stream("chartevents", max_batch_bytes=1)
+    coverage = live_item_coverage(chartevents, ParquetTables(spark, folder)["icustays"], tmp_path / "live").catch_up()
+    assert len(list(tmp_path.glob("live/table/revision=*"))) == 10
+    assert_equals_sql(coverage, streams_sql.COVERAGE_OF_SEEN_ITEMS, folder)
+
+
 def test_a_feed_can_keep_running(spark, folder, tmp_path):
     live = live_lab_stats(ParquetTables(spark, folder).stream("labevents"), tmp_path)
     query = live.follow(every="100 milliseconds")
