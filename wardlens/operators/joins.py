@@ -19,10 +19,11 @@ _BYTES_PER_KEY = 16
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size. It is good for stored tables and far too high after a join."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -75,7 +76,7 @@ def _hot_keys(facts: DataFrame, keys: list[str], rows_per_task: int) -> DataFram
     The sample decides only how work is spread, never which rows are joined.
     """
     key_rows = facts.select([named(key).alias(f"_hot{index}") for index, key in enumerate(keys)])
-    if _estimated_bytes(key_rows) <= rows_per_task * _BYTES_PER_KEY:
+    if estimated_bytes(key_rows) <= rows_per_task * _BYTES_PER_KEY:
         return None
     partitions = shuffle_partitions(facts.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)

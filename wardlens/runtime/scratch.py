@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime.files import Files, join_path
+from wardlens.runtime.session import with_options
 
 _SETUP = threading.Lock()
 _OWN_FOLDER_NAME = f"wardlens-{uuid.uuid4().hex}"
@@ -95,3 +96,9 @@ def spill(table: DataFrame) -> DataFrame:
     path = scratch_path(table.sparkSession, "table")
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def spill_and_release(table: DataFrame) -> DataFrame:
+    """``spill``, after which Spark frees the shuffle files at once and not when it next collects garbage."""
+    with with_options(table.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return spill(table)

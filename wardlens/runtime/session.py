@@ -1,7 +1,8 @@
 """Session defaults, and running independent Spark jobs at the same time."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -37,6 +38,22 @@ def open_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlens").config(map=options).getOrCreate()
 
 
+@contextmanager
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set session options for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
