@@ -1,8 +1,11 @@
 """CSV scans and sinks. The damaged files are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import random
+import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -13,7 +16,7 @@ from wardlens.sources.csv_files import read_text_columns
 from wardlens.sources.formats import scan_csv, scan_csv_columns, scan_csv_typed, sink_csv
 
 
-def random_texts(count: int, alphabet: str = 'ab ,"\\\n\r#é𝛥\t') -> list[str]:
+def random_texts(count: int, alphabet: str = 'ab ,"\\\n\r#é𝛥\t\0') -> list[str]:
     dice = random.Random(0)
     return ["".join(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(count)]
 
@@ -51,8 +54,12 @@ def test_any_header_name_is_usable(spark, tmp_path):
 
 
 def test_unwanted_columns_are_not_parsed(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a,b,c\n1,2,3\n")
-    assert "ReadSchema: struct<b:string>" in plan_of(scan_csv_columns(spark, tmp_path, {"b": "int"}))
+    (tmp_path / "a.csv").write_text("a,b,c\nx,2,3\n")
+    read = scan_csv_typed(spark, tmp_path, dict.fromkeys("abc", "int")).select("b").where("b > 0")
+    plan = plan_of(read)
+    assert "Column b holds" in plan and not re.search("Column [ac] holds|Arrow|Exchange", plan)
+    assert plan.count("split(") == 1
+    assert_rows(read, [(2,)])
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
@@ -97,6 +104,56 @@ def test_stray_quotes_do_not_glue_the_records_of_a_large_file_together(spark, tm
     assert_rows(read_text_columns(spark, tmp_path, part_bytes=10), rows)
 
 
+@pytest.mark.parametrize("part_bytes", [None, 9])
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        (b"a,b\r\n1,2\n3,4\n5,6", [("1", "2"), ("3", "4"), ("5", "6")]),
+        (b'a,b\n1,2\r\n3,"4"\r\n5,\r\n', [("1", "2"), ("3", "4"), ("5", None)]),
+        (b'a,b\r1,2\r3,"x\ry\n"\r', [("1", "2"), ("3", "x\ry\n")]),
+        (b"a,b\n1,x\ry\n3,4\n", [("1", "x\ry"), ("3", "4")]),
+        (b"\n\r\n" * 5 + b"a,b\n1,2\n   \n\n3\n", [("1", "2"), ("3", None)]),
+        (b'a,b\n"\0""",\0"\n"",\\\n', [('\0"', '\0"'), ("", "\\")]),
+        (b'a\n \na\n"\n"\n"\n"\n"\n"\na\n', [(" ",), ("a",), ("\n",), ("\n",), ("\n",), ("a",)]),
+        (b'"a\n\n\n\n\n\n\n\n\n\n",b\n5",1\n2,"x\n3,4\n5"\n', [('5"', "1"), ("2", "x\n3,4\n5")]),
+    ],
+)
+def test_the_same_bytes_give_the_same_rows_however_they_are_cut(spark, tmp_path, content, rows, part_bytes):
+    (tmp_path / "a.csv").write_bytes(content)
+    assert_rows(read_text_columns(spark, tmp_path, part_bytes=part_bytes), rows)
+
+
+@pytest.mark.parametrize("part_bytes", [None, 30])
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ('1,"open', "is not closed"),
+        ('"open,1\n2,"fine"', "is not closed"),
+        ('1,"closed" early', "has a quote that is not closed"),
+        ("1,5,7.5", "has more fields than the header"),
+    ],
+)
+def test_damage_is_an_error_that_names_the_file(spark, tmp_path, record, fault, part_bytes):
+    (tmp_path / "bad one.csv").write_text("\n".join(["a,b", *["1,2"] * 9, record, *["3,4"] * 9]))
+    with pytest.raises(Exception, match=f"bad one.csv {fault}"):
+        read_text_columns(spark, tmp_path, part_bytes=part_bytes).count()
+
+
+@pytest.mark.parametrize(("name", "pack"), [("large.csv", bytes), ("large.csv.bz2", lambda raw: bz2.compress(raw, 1))])
+def test_stray_quotes_among_quoted_line_breaks_are_read_by_many_tasks(spark, tmp_path, name, pack):
+    def field(text: str) -> str:
+        return '"' + text.replace('"', '""') + '"' if re.search(r'\A"|[,\r\n]', text) else text
+
+    texts = random_texts(60_000, 'aaab ""\n,\r\\')
+    rows = [(str(n), first or None, second or None) for n, (first, second) in enumerate(zip(texts, texts[1:]))]
+    records = [",".join(field(text or "") for text in row) + "\r\n"[int(row[0]) % 2 :] for row in rows]
+    size = (tmp_path / name).write_bytes(pack("".join(["id,a,b\n", *records]).encode()))
+    read = read_text_columns(spark, tmp_path, "place", part_bytes=size // 10).selectExpr("*", "spark_partition_id()")
+    found = sorted(read.collect(), key=lambda row: row.place)
+    assert [row[:3] for row in found] == rows
+    assert max(Counter(row[-1] for row in found).values()) < len(rows) / 4
+
+
 def test_delivered_lines_get_the_first_reason_that_applies(spark, tmp_path):
     verdicts = {
         '7.5, 1.0 ,"a ""b"", c",2': None,

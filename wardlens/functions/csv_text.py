@@ -6,16 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlens.functions.scalars import finite
-
-# The spellings of a missing value in hospital exports.
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
+from wardlens.settings import NULL_TOKENS
 
 # The types that a column can be inferred to have, each able to hold the values of those before it.
 INFERRED_TYPES = ("bigint", "double", "string")
 
 # All repetitions are possessive, so a long field costs neither backtracking nor stack depth.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# In exports, a field that does not start with a quote may hold some.
+_EXPORT_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
 _ID = r"\A *+[0-9]++(?:\.0)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -38,6 +39,23 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def opens_field(line: Column) -> Column:
+    """Whether a line of an export that begins a record ends inside a quoted field."""
+    return line.rlike(rf'\A(?:{_EXPORT_FIELD},)*+"{_IN_QUOTES}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line of an export that begins inside a quoted field ends its record."""
+    return line.rlike(rf'\A{_IN_QUOTES}"(?:,{_EXPORT_FIELD})*+\r*+\z')
+
+
+def quoted_record_values(record: Column) -> Column:
+    """The values in a record of an export, null where unquoted and empty; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_EXPORT_FIELD})"))
+    values = F.transform(fields, lambda field: F.when(field != "", unquote(field)))
+    return F.when(record.rlike(rf"\A{_EXPORT_FIELD}(?:,{_EXPORT_FIELD})*+\z"), values)
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for text that is exactly one of ``NULL_TOKENS``."""
     return F.when(~text.isin(*NULL_TOKENS), text)

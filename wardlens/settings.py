@@ -1,6 +1,6 @@
 """The choices that shape features and models, with their defaults."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 # The twenty routine lab tests, as item id and test name.
@@ -38,13 +38,18 @@ INPUT_FILES = {
     "icustays": "icu/icustays.csv",
 }
 
+# The spellings of a missing value in hospital exports.
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
+
 
 @dataclass(frozen=True)
 class Settings:
     """Settings of a run.
 
     Attributes:
-        input_files: path of each CSV table, relative to the raw folder.
+        input_files: path of each CSV table, absolute or relative to the raw folder. The crosswalks
+            ``icd10_to_icd9`` and ``icd9_to_ccs`` may be among them.
+        null_tokens: the texts that stand for a missing value in every column of those files.
         lab_panel: the lab tests that become features; several ids may share a name.
         min_coverage_pct: percentage of ICU stays in which a chart item must occur to be kept.
         encoder: ``"word_vectors"``, ``"trigrams"``, the folder of an ONNX sentence encoder after
@@ -59,6 +64,7 @@ class Settings:
     """
 
     input_files: Mapping[str, str] = field(default_factory=INPUT_FILES.copy)
+    null_tokens: Sequence[str] = NULL_TOKENS
     lab_panel: Mapping[int, str] = field(default_factory=LAB_PANEL.copy)
     min_coverage_pct: float = 1.0
     encoder: str = "word_vectors"

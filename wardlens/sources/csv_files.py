@@ -1,118 +1,91 @@
-"""Read CSV files as text columns, bound by each file's own header and split over tasks.
-
-Spark's reader alone falls short twice. It binds all files of a folder by position, so a file with
-another column order is silently misread. And once fields may hold line breaks it gives each file to
-a single task, however large the file is.
+"""Read CSV files as text columns, by one grammar whatever their size.
+
+Spark's own reader binds all files of a folder by position, gives a file with quoted line breaks to a single
+task, and passes over damage in silence. Here:
+
+- Each file is bound by its own header.
+- A record ends at LF or CRLF, in any mixture. A bare CR is text, unless it is what ends the header.
+- A field that starts with a double quote runs to the closing one, and doubles those within. Quotes in any
+  other field are text.
+- Empty lines are skipped, as are lines of blanks in a file with several columns.
+- An empty field is null unless it is quoted, and so are the fields that a short record lacks.
+- An unclosed quote, text after a closing quote and surplus fields are errors that name the file.
 """
 
 import csv
-import io
 import re
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from wardlens.functions.csv_text import quoted_record_values
 from wardlens.functions.names import column_names, exact_name
-from wardlens.runtime.files import Files, literal_path
-from wardlens.sources.csv_parts import has_long_records, write_parts
-
-PART_BYTES = 128 * 2**20
-_MAX_HEADER_BYTES = 2**20
-
-# Spark reads an unquoted empty field as its null value. With a null value that no file holds,
-# a quoted empty field stays an empty text.
-_READ_OPTIONS = {"escape": '"', "nullValue": "\ufdd0null\ufdd0"}
-
-_FIRST_RECORD = re.compile(rb'[\r\n]*+((?:[^"\r\n]|"[^"]*+")*+)(\r\n|\n|\r(?=[^\n]))')
+from wardlens.runtime.files import Files
+from wardlens.sources.csv_records import MAX_HEADER_BYTES, MAX_RECORD_BYTES, find_records
 
-
-class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    line_end: str
-    header_lines: int
-
-
-class _CsvFile(NamedTuple):
-    path: str
-    layout: _Layout
-    size: int
-    compressed: bool
+_ENDS_AT_BARE_CR = re.compile(rb'(?:[^"\r]|"[^"]*+")*+\r++[^\r]')
 
 
 def read_text_columns(
-    spark: SparkSession, path: str, position: str | None = None, part_bytes: int = PART_BYTES
+    spark: SparkSession, path: str, position: str | None = None, part_bytes: int | None = None
 ) -> DataFrame:
     """All records under ``path`` with every column as text; a column that a file lacks is null there.
 
     Args:
         position: if no file has a column of this name, add one that sorts the records into file order.
-        part_bytes: a file is split over tasks if it has over twice as many bytes as this, and over twice
-            a core's fair share of the input.
+        part_bytes: the most bytes of a file that one task reads; by default as the session is set.
     """
-    csv_files = _list_csv_files(spark, path)
-    fair_share = sum(file.size for file in csv_files) / spark.sparkContext.defaultParallelism
-    alike = defaultdict(list)
-    for file in csv_files:
-        is_large = file.size > 2 * max(part_bytes, fair_share) and not file.compressed
-        alike[file.layout, is_large].append(literal_path(file.path))
-
-    added = []
-    if position and not any(position in file.layout.header for file in csv_files):
-        row = F.monotonically_increasing_id().alias("row")
-        added = [F.struct("_metadata.file_path", "_metadata.file_block_start", row).alias(position)]
-
-    parts = []
-    for (layout, is_large), paths in alike.items():
-        fields = [StructField(name, StringType()) for name in column_names(map(exact_name, layout.header))]
-        reader = spark.read.schema(StructType(fields)).options(**_READ_OPTIONS)
-        paths = paths if len(alike) > 1 else [str(path)]
-        records = _read_large(spark, reader, paths, layout, part_bytes, bool(added)) if is_large else None
-        if records is None:
-            records = reader.csv(paths, header=True, multiLine=True, lineSep=layout.line_end)
-        parts.append(records.select("*", *added))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _read_large(
-    spark: SparkSession, reader: DataFrameReader, paths: list[str], layout: _Layout, part_bytes: int, in_order: bool
-) -> DataFrame | None:
-    """Read large files with many tasks; None in the rare cases where they must be read from their start."""
-    if not has_long_records(spark, paths):
-        return reader.csv(paths, header=True)
-    if in_order or layout.header_lines != 1:
-        return None
-    folder = write_parts(spark, paths, part_bytes)
-    return reader.csv(folder, multiLine=True, lineSep=layout.line_end) if folder else None
-
-
-def _list_csv_files(spark: SparkSession, path: str) -> list[_CsvFile]:
-    files = Files(spark)
-    if not files.matching(path):
+    if not Files(spark).matches(path):
         raise FileNotFoundError(f"No CSV input at {path}")
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        found = [file for file in pool.map(partial(_describe, files), files.data_files(path)) if file.layout.header]
-    if not found:
+    headers, records = find_records(spark, str(path), b"\n", part_bytes)
+    if any(map(_ENDS_AT_BARE_CR.match, headers)):
+        headers, records = find_records(spark, str(path), b"\r", part_bytes)
+    if not headers:
         raise ValueError(f"No CSV file with a header at {path}")
-    return found
-
-
-def _describe(files: Files, path: str) -> _CsvFile:
-    """Look at a file no further than the end of its header."""
-    start, match = b"", None
-    with closing(files.chunks(path)) as chunks:
-        while not match and (chunk := next(chunks, None)):
-            start += chunk
-            match = _FIRST_RECORD.match(start)
-            if len(start) > _MAX_HEADER_BYTES:
-                raise ValueError(f"The header of {path} does not end")
-    text, line_end = match.groups() if match else (start, b"\n")
-    header = next(csv.reader(io.StringIO(text.decode("utf-8-sig", errors="replace"), newline="")), [])
-    size, _ = files.size_and_time(path)
-    layout = _Layout(tuple(header), line_end.decode(), match[0].count(b"\n") if match else 1)
-    return _CsvFile(path, layout, size, files.is_compressed(path))
+
+    layouts = [_header_names(header, path) for header in headers]
+    names = {}
+    for name in (name for layout in layouts for name in layout):
+        names.setdefault(name.lower(), name)
+    places = [{name.lower(): place for place, name in enumerate(layout)} for layout in layouts]
+    columns = [_value([place.get(key, -1) for place in places]).alias(name) for key, name in names.items()]
+    if position and position.lower() not in names:
+        columns.append(F.struct("file", "start", "row").alias(position))
+    return _split(records, _by_header([len(layout) for layout in layouts])).select(columns)
+
+
+def _header_names(header: bytes, path: str) -> list[str]:
+    if len(header) > MAX_HEADER_BYTES:
+        raise ValueError(f"A header in {path} does not end")
+    try:
+        [names] = csv.reader([header.decode(errors="replace").rstrip("\r")], strict=True)
+    except csv.Error as error:
+        raise ValueError(f"A header in {path} is malformed: {error}") from error
+    return column_names(map(exact_name, names))
+
+
+def _by_header(numbers: list[int]) -> Column:
+    return F.lit(numbers[0]) if len(set(numbers)) == 1 else F.get(F.lit(numbers), F.col("header").cast("int"))
+
+
+def _split(records: DataFrame, width: Column) -> DataFrame:
+    """Add the checked ``fields`` of each record that is not blank, and whether it has ``quotes``."""
+    record = F.col("record")
+    filled = (F.ascii(record) > 32) | (F.btrim(record, F.when(width > 1, " \t\r").otherwise("\r")) != "")
+    records = records.where(filled).withColumn("record", F.rtrim(record, F.lit("\r")))
+    quotes = record.contains('"')
+    fields = F.when(quotes, quoted_record_values(record)).otherwise(F.split(record, ","))
+    fault = (
+        F.when(F.col("found").isNull() | (F.octet_length(record) > MAX_RECORD_BYTES), "has a quote that is not closed")
+        .when(F.size("found") > width, "has more fields than the header")
+    )
+    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    complaint = F.format_string("A record in %s %s: %s", file, fault, F.left(record, F.lit(200)))
+    checked = F.when(fault.isNull(), F.col("found")).otherwise(F.raise_error(complaint))
+    # Passing through a generator, a record is split and checked exactly once, whichever columns are used.
+    return records.withColumns({"quotes": quotes, "found": fields}).withColumn("fields", F.explode(F.array(checked)))
+
+
+def _value(places: list[int]) -> Column:
+    field = F.get("fields", _by_header(places))
+    return F.when(F.col("quotes") | (field != ""), field)
