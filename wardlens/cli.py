@@ -3,11 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs import charts, cohort, diagnoses, icu, ingest, items, labs, matrix, models, recipes, streams
-from wardlens.plans.runs import describe_outputs, run_pipeline
+from wardlens.plans.runs import describe_outputs, export_to_matrix, run_pipeline
 from wardlens.plans.store import FeatureStore
 from wardlens.runtime.session import open_session
 from wardlens.settings import DEFAULTS, Settings
@@ -30,7 +31,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
-    settings = Settings(**{name: getattr(options, name) for name in _SCALAR_SETTINGS})
+    settings = Settings(
+        input_files={**DEFAULTS.input_files, **dict(options.input)},
+        null_tokens=(*DEFAULTS.null_tokens, *options.null),
+        lab_panel={int(item): name for item, name in options.lab} or DEFAULTS.lab_panel,
+        **{name: getattr(options, name) for name in _SCALAR_SETTINGS},
+    )
     command = _run_stages if options.command == "run" else _run_job
     result = command(open_session(), options, settings)
     if options.save:
@@ -40,10 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_stages(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
-    lookups = ParquetTables(spark, options.lookups)
-    if options.stage == "all":
-        return run_pipeline(spark, options.raw_dir, options.out_dir, lookups, settings, options.force)
-    store = FeatureStore(spark, CsvTables(spark, options.raw_dir, lookups), options.out_dir, settings, options.force)
+    lookups = ParquetTables(spark, options.lookups or options.raw_dir)
+    if options.stage in ("all", "matrix"):
+        run = run_pipeline if options.stage == "all" else export_to_matrix
+        return run(spark, options.raw_dir, options.out_dir, lookups, settings, options.force)
+    tables = CsvTables(spark, options.raw_dir, lookups, settings)
+    store = FeatureStore(spark, tables, options.out_dir, settings, options.force)
     run_stage = store.run_hospital_stage if options.stage == "hospital" else store.run_icu_stage
     run_stage()
     return describe_outputs(store)
@@ -56,12 +64,23 @@ def _run_job(spark: SparkSession, options: argparse.Namespace, settings: Setting
     return job(spark, options.data_dir, **taken)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"{text!r} needs something on both sides of an equals sign")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
     for name, default in _SCALAR_SETTINGS.items():
         flag = "--" + name.replace("_", "-")
         common.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+    repeatable = partial(common.add_argument, action="append", default=[])
+    repeatable("--input", type=_assignment, metavar="TABLE=PATH", help="where a table or crosswalk lies as CSV")
+    repeatable("--null", metavar="TEXT", help="a further spelling of a missing value in the CSV inputs")
+    repeatable("--lab", type=_assignment, metavar="ITEMID=NAME", help="a lab test; together these replace the panel")
 
     parser = argparse.ArgumentParser(prog="wardlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -70,8 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="from raw CSV exports to features, models and report")
     run.add_argument("raw_dir", help="folder that holds hosp/ and icu/")
     run.add_argument("out_dir", help="folder for the stored outputs; finished ones are reused")
-    run.add_argument("--lookups", required=True, help="folder with the crosswalks and word vectors as Parquet")
-    run.add_argument("--stage", choices=["hospital", "icu", "all"], default="all")
+    run.add_argument("--lookups", help="folder with word vectors and crosswalks as Parquet; default: raw_dir")
+    run.add_argument("--stage", choices=["hospital", "icu", "matrix", "all"], default="all")
     run.add_argument("--force", action="store_true", help="rebuild finished outputs too")
 
     job = commands.add_parser("job", parents=[common], help="run one job on a folder of Parquet tables")

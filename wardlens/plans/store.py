@@ -1,6 +1,6 @@
 """The five stored outputs of feature engineering, each built when first asked for and then reused."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from copy import copy
 from functools import cached_property
 
@@ -30,6 +30,13 @@ OUTPUT_FOLDERS = {
     "feature_map": "feature_map.csv",
     "icu": "icu.parquet",
 }
+_INPUTS_OF = {
+    "cohort": ("admissions", "patients"),
+    "labs": ("labevents",),
+    "diagnoses": ("diagnoses_icd", "icd10_to_icd9", "icd9_to_ccs"),
+    "feature_map": ("chartevents", "icustays", "d_items"),
+    "icu": ("chartevents", "icustays"),
+}
 
 
 class FeatureStore:
@@ -86,7 +93,7 @@ class FeatureStore:
     def labs(self) -> DataFrame:
         """The wide lab block."""
         panel = dict(self.settings.lab_panel)
-        return self._stored("labs", lambda: lab_features(self.tables["labevents"], panel), settings=panel)
+        return self._stored("labs", lambda: lab_features(self.tables["labevents"], panel), {"panel": panel})
 
     def diagnoses(self) -> DataFrame:
         """The wide diagnosis block."""
@@ -109,7 +116,11 @@ class FeatureStore:
             return item_feature_map(charted, self.tables["icustays"], self.tables["d_items"], self.encoder, **cuts)
 
         made_with = {**cuts, "encoder": self.settings.encoder}
-        return self._stored("feature_map", build, csv_types=FEATURE_MAP_TYPES, settings=made_with, check=_check_map)
+        return self._stored("feature_map", build, made_with, _check_map, csv_types=FEATURE_MAP_TYPES, editable=True)
+
+    def map_version(self) -> str:
+        """A text that changes whenever the stored feature map does."""
+        return version_of(self.spark, self.path("feature_map"))
 
     def icu(self) -> DataFrame:
         """The wide ICU block under the stored feature map."""
@@ -118,7 +129,7 @@ class FeatureStore:
         def build() -> DataFrame:
             return icu_block(self.item_totals, self.tables["icustays"], feature_map)
 
-        return self._stored("icu", build, settings={"map": version_of(self.spark, self.path("feature_map"))})
+        return self._stored("icu", build, {"map": self.map_version()})
 
     def run_hospital_stage(self) -> list[DataFrame]:
         """The cohort, the lab block and the diagnosis block, built at the same time."""
@@ -138,6 +149,10 @@ class FeatureStore:
         cohort, blocks = side_by_side(self.spark, [self.cohort, self.blocks])
         return cohort, blocks
 
+    def model_settings(self) -> dict:
+        """All that determines a model trained on this store's blocks, other than the rows of its inputs."""
+        return {**vars(self.settings), "feature_map": self.map_version()}
+
     @property
     def encoder(self) -> Encoder:
         """The encoder of item descriptions that the settings name."""
@@ -149,10 +164,17 @@ class FeatureStore:
         return spill(stay_item_totals(self.tables["chartevents"]))
 
     def _stored(
-        self, output: str, build: Callable[[], DataFrame], check: Callable[[DataFrame], None] | None = None, **options
+        self,
+        output: str,
+        build: Callable[[], DataFrame],
+        made_with: Mapping | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        **options,
     ) -> DataFrame:
         if output not in self.outputs:
-            result = materialize_once(self.spark, self.path(output), build, force=self._force, **options)
+            inputs = {name: self.settings.input_files.get(name) for name in _INPUTS_OF[output]}
+            note = {**(made_with or {}), "inputs": inputs, "null_tokens": sorted(set(self.settings.null_tokens))}
+            result = materialize_once(self.spark, self.path(output), build, settings=note, force=self._force, **options)
             if check and not result.built:
                 check(result.table)
             self.outputs[output] = result

@@ -2,8 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +22,9 @@ class Files:
     """The file systems that a session can reach."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
-    @cached_property
-    def _codecs(self):
-        return self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
-
     def locate(self, path: str):
         """The Hadoop file system and path objects for ``path``."""
         location = self._path(str(path))
@@ -47,30 +40,20 @@ class Files:
         system, location = self.locate(path)
         return system.isFile(location)
 
-    def is_compressed(self, path: str) -> bool:
-        """Whether the file's name ends as that of a compressed one does."""
-        return self._codecs.getCodec(self._path(path)) is not None
-
-    def size_and_time(self, path: str) -> tuple[int, int]:
-        """A file's length in bytes and the time of its last change."""
-        system, location = self.locate(path)
-        status = system.getFileStatus(location)
-        return status.getLen(), status.getModificationTime()
+    def matches(self, pattern: str) -> bool:
+        """Whether any path matches a glob pattern."""
+        system, location = self.locate(pattern)
+        return len(system.globStatus(location) or []) > 0
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         system, location = self.locate(pattern)
         return [status.getPath().toString() for status in system.globStatus(location) or []]
 
-    def data_files(self, path: str) -> list[str]:
-        """The files that a Spark scan of ``path`` would read, in name order."""
-        return sorted(unquote(uri) for uri in self._spark.read.text(str(path)).inputFiles())
-
     def chunks(self, path: str, size: int = 4096) -> Iterator[bytes]:
-        """A file's decompressed bytes, fetched only as far as they are consumed."""
+        """A file's bytes, fetched only as far as they are consumed."""
         system, location = self.locate(path)
-        codec = self._codecs.getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+        stream = system.open(location)
         try:
             while chunk := stream.readNBytes(size):
                 yield bytes(chunk)

@@ -1,16 +1,17 @@
 """Stored outputs that a later run can pick up."""
 
-import hashlib
 import json
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.runtime.files import SUCCESS_MARKER, Files, join_path
 from wardlens.sources.formats import scan_csv_typed, scan_parquet, sink_csv, sink_parquet
 
 _SETTINGS_NOTE = "_settings.json"
+_BEGUN, _DONE = "begun", "done"
 
 
 class Output(NamedTuple):
@@ -28,36 +29,45 @@ def materialize_once(
     csv_types: Mapping[str, str] | None = None,
     settings: Mapping | None = None,
     force: bool = False,
+    editable: bool = False,
 ) -> Output:
     """Return the table stored at ``path``, calling ``build`` and storing its result only if need be.
 
-    A folder is reused if its write finished and it has no record of other ``settings``. A plain file was
-    put there by hand and is never replaced.
+    A stored table is reused if its last build ran to the end with the same ``settings``. A note beside it
+    records the start of a build before anything is written, so a stop at any moment leads to a new build.
 
     Args:
         csv_types: store as CSV and read back with these column types. By default store as Parquet.
         settings: whatever, other than the input tables, determines the result; anything JSON can hold.
         force: rebuild a finished folder too, as is needed after the input tables have changed.
+        editable: also reuse a table that was put there by hand. If that is a plain file, never replace it.
     """
-    files = Files(spark)
-    note = json.dumps(settings, sort_keys=True)
-    built = not files.is_file(path) and (force or not _is_reusable(files, path, note))
+    files, note = Files(spark), json.dumps(settings, sort_keys=True)
+    if files.is_file(path):
+        built = not editable
+    else:
+        finished = files.exists(join_path(path, SUCCESS_MARKER)) and files.read_note(_state_note(path)) in (None, _DONE)
+        made_with = files.read_note(join_path(path, _SETTINGS_NOTE))
+        built = force or not (finished and (made_with == note or (editable and made_with is None)))
     if built:
-        sink = sink_parquet if csv_types is None else sink_csv
-        sink(build(), path)
+        table, sink = build(), sink_parquet if csv_types is None else sink_csv
+        files.write_note(_state_note(path), _BEGUN)
+        sink(table, path)
         files.write_note(join_path(path, _SETTINGS_NOTE), note)
+        files.write_note(_state_note(path), _DONE)
     if csv_types is None:
         return Output(scan_parquet(spark, path), built)
     return Output(scan_csv_typed(spark, path, csv_types, null_tokens=()), built)
 
 
-def _is_reusable(files: Files, path: str, note: str) -> bool:
-    finished = files.exists(join_path(path, SUCCESS_MARKER))
-    return finished and files.read_note(join_path(path, _SETTINGS_NOTE)) in (None, note)
+def _state_note(path: str) -> str:
+    """It lies outside the table's folder, which a new build first empties."""
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}.state"
 
 
 def version_of(spark: SparkSession, path: str) -> str:
-    """A short text that changes whenever the table at ``path`` is rewritten or edited."""
-    files = Files(spark)
-    listing = [(file.rpartition("/")[2], files.size_and_time(file)) for file in files.data_files(path)]
-    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()[:16]
+    """A short text that changes whenever the table at ``path`` is rewritten or edited. No file is opened."""
+    name = F.substring_index("path", "/", -1)
+    listing = spark.read.format("binaryFile").load(str(path))
+    return str(listing.agg(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))).first()[0])

@@ -1,12 +1,11 @@
 """The hospital tables by name, from a Parquet folder or from raw CSV exports."""
 
-from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.runtime.files import Files, join_path
-from wardlens.settings import INPUT_FILES
+from wardlens.settings import DEFAULTS, Settings
 from wardlens.sources.formats import scan_csv_typed, scan_parquet, sink_parquet
 from wardlens.sources.schemas import COLUMN_TYPES, ddl
 
@@ -47,24 +46,28 @@ class ParquetTables:
 
 
 class CsvTables:
-    """A folder of raw CSV exports. Tables that it has no file for, such as crosswalks, come from ``lookups``."""
+    """Raw CSV exports, where and as ``settings`` say. Tables that have no file there come from ``lookups``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lookups: Tables, input_files: Mapping[str, str] = INPUT_FILES
-    ):
+    def __init__(self, spark: SparkSession, folder: str, lookups: Tables, settings: Settings = DEFAULTS):
         if not Files(spark).exists(folder):
             raise FileNotFoundError(f"Input folder {folder} does not exist")
+        if unknown := set(settings.input_files) - set(COLUMN_TYPES):
+            raise ValueError(f"There is no input table named {', '.join(sorted(unknown))}")
         self._spark = spark
         self._folder = folder
         self._lookups = lookups
-        self._input_files = input_files
+        self._settings = settings
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._input_files:
+        if name not in self._settings.input_files:
             return self._lookups[name]
-        path = join_path(self._folder, self._input_files[name])
-        types = COLUMN_TYPES[name]
-        return scan_csv_typed(self._spark, path, types, position="line_no" if "line_no" in types else None)
+        if name not in self._opened:
+            path, types = self._settings.input_files[name], COLUMN_TYPES[name]
+            path = path if path.startswith("/") or ":/" in path else join_path(self._folder, path)
+            position = "line_no" if "line_no" in types else None
+            self._opened[name] = scan_csv_typed(self._spark, path, types, self._settings.null_tokens, position)
+        return self._opened[name]
 
     def convert_to_parquet(self, name: str, path: str) -> DataFrame:
         """Parse a table once into typed Parquet at ``path``, replacing an older copy, and return it."""
