@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
 from wardlens.operators import joins
+from wardlens.runtime.scratch import pin
 
 
 @pytest.fixture
@@ -26,6 +27,16 @@ def test_hot_keys_are_spread_over_tasks(spark, as_if_large, skewed_facts):
     assert pieces.agg(F.max("count")).first()[0] < 1500
 
 
+def test_a_hot_key_that_starts_in_one_partition_is_spread_too(spark, as_if_large, skewed_facts):
+    joined = joins.balanced_join(skewed_facts.repartition("key"), spark.range(300).toDF("key"), "key", rows_per_task=100)
+    assert joined.groupBy("key", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
+    facts = spark.range(0, 200, numPartitions=2).selectExpr("id", "map(id, 1) as extra", "7 as _salt")
+    assert_rows(joins._dealt_out(pin(facts.sortWithinPartitions(F.desc("id")))), joins._dealt_out(facts))
+
+
 def test_only_small_lookups_are_broadcast(spark, configure, skewed_facts):
     configure("spark.sql.autoBroadcastJoinThreshold", 1000)
     assert "BroadcastHashJoin" in plan_of(joins.balanced_join(skewed_facts, spark.range(10).toDF("key"), "key"))

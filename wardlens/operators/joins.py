@@ -55,8 +55,7 @@ def balanced_join(
     small = [may_broadcast and fits_broadcast(lookup) for lookup in lookups]
     hot = None if all(small) or facts.isStreaming else _hot_keys(facts, keys, rows_per_task)
     if hot is not None:
-        # The salt is the source partition: it separates identical rows, and a retried task repeats it.
-        facts = _with_shares(facts, hot, keys).withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
+        facts = _dealt_out(_with_shares(facts, hot, keys))
     for lookup, is_small in zip(lookups, small):
         if is_small:
             facts = facts.join(F.broadcast(lookup), keys, how)
@@ -102,6 +101,18 @@ def _with_shares(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame
     return tagged.withColumn("_salt", F.coalesce("_salt", F.lit(1)))
 
 
+def _dealt_out(facts: DataFrame) -> DataFrame:
+    """Turn each row's number of shares in ``_salt`` into one of them, by counting off a partition's rows.
+
+    They are first sorted by content, so a retried task gives the same rows the same salts in whatever order
+    they reach it. Counting also parts identical rows, which a hash would keep together.
+    """
+    content = [F.to_json(named(name)) if "map<" in kind else named(name) for name, kind in facts.dtypes]
+    ordered = facts.sortWithinPartitions(F.when(F.col("_salt") > 1, F.xxhash64(*content)))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return ordered.withColumn("_salt", (turn % F.col("_salt")).cast("int"))
+
+
 def resolve_clashes(name_lists: Sequence[Sequence[str]]) -> list[str]:
     """Chain lists of names. Where a list repeats an earlier name, that gets ``_x`` and the new one ``_y``."""
     names = []
@@ -168,8 +179,9 @@ def crosswalk_codes(table: DataFrame, code: str, version: str, bridge: DataFrame
     """Add each row's ``icd9`` code and its ``ccs`` group, null where a step has no answer.
 
     A code of version exactly ``"9"`` is looked up in ``groups`` (icd9, ccs) as it is. Any other goes
-    through ``bridge`` (icd10, icd9) first.
+    through ``bridge`` (icd10, icd9) first. Their rows with a null are ignored, and a repeated key is an error.
     """
+    bridge, groups = bridge.select("icd10", "icd9").dropna(), groups.select("icd9", "ccs").dropna()
     require_unique(bridge, "icd10", "The code bridge")
     require_unique(groups, "icd9", "The code grouping")
     translations = bridge.select(F.col("icd10").alias(code), "icd9")

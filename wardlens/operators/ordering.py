@@ -4,50 +4,69 @@ A window partitioned by the group would put all of a group's rows into one task.
 into ranges, and only one subtotal per range is ever seen together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import named
-from wardlens.runtime.scratch import pin
+from wardlens.operators.joins import with_true_size
+from wardlens.runtime.scratch import spill
 from wardlens.runtime.session import shuffle_partitions
 
 COPIES_PER_RUN = 100_000
 
+# The low bits of Spark's increasing row id count the rows of a partition.
+_ROW_BITS = 33
+
 
 def running_totals(
     table: DataFrame, groups: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:
     """Add, for each amount, ``<amount>_running`` up to and including the row, and ``<amount>_total``.
 
-    Both are taken within the row's group. ``order`` must tell a group's rows apart.
+    Both are taken within the row's group. Amounts are counts, and ``order`` must tell a group's rows apart.
     """
-    order = [named(column) for column in order]
-    # Range bounds come from a sample, so they are pinned before two branches rely on them.
-    ranged = pin(
-        table.repartitionByRange(*map(named, groups), *order).withColumns(
-            {"_group": F.struct(F.lit(0), *map(named, groups)), "_range": F.spark_partition_id()}
-        )
-    )
+
+    @F.arrow_udf("bigint")
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            yield (sums := pc.cumulative_sum(batch.cast(pa.int64()), start=carried))
+            carried = sums[-1] if len(sums) else carried
+
+    return _in_ranges(table, groups, order, {amount: accumulate.asNondeterministic()(amount) for amount in amounts})
+
+
+def _in_ranges(
+    table: DataFrame, groups: Sequence[str], order: Sequence[str | Column], sums: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals``, given expressions for the ``sums`` of the amounts from the start of a partition.
+
+    The rows are shuffled once. Each group's part of a range then needs only a constant added.
+    """
+    keys = [*map(named, groups), *map(named, order)]
+    tags = {"_group": F.struct(F.lit(0), *map(named, groups)), "_range": F.spark_partition_id()}
+    local = {f"{amount}_running": running for amount, running in sums.items()}
+    # Range bounds come from a sample, so the rows are stored before two branches rely on them.
+    ranged = spill(table.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(tags | local))
     whole_group = Window.partitionBy("_group")
-    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = whole_group.orderBy("_range")
     offsets = (
         ranged.groupBy("_group", "_range")
-        .agg(*[F.sum(amount).alias(amount) for amount in amounts])
+        .agg(*[F.sum(amount).alias(amount) for amount in sums], *[F.max(name).alias(name) for name in local])
         .select(
             "_group",
             "_range",
-            *[F.sum(amount).over(earlier_ranges).alias(f"{amount}_running") for amount in amounts],
-            *[F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in amounts],
+            *[(F.sum(amount).over(so_far) - F.col(f"{amount}_running")).alias(f"{amount}_offset") for amount in sums],
+            *[F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in sums],
         )
     )
-    so_far = Window.partitionBy("_group", "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"{amount}_running": F.coalesce(f"{amount}_running", F.lit(0)) + F.sum(amount).over(so_far)
-        for amount in amounts
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(running).drop("_group", "_range")
+    running = {f"{amount}_running": F.col(f"{amount}_running") + F.col(f"{amount}_offset") for amount in sums}
+    placed = ranged.join(with_true_size(offsets), ["_group", "_range"]).withColumns(running)
+    return placed.drop("_group", "_range", *[f"{amount}_offset" for amount in sums])
 
 
 def number_copies(table: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
@@ -73,6 +92,7 @@ def number_rows(table: DataFrame, groups: Sequence[str], order: Sequence[str | C
     the result depends on nothing but the rows, and even a run of identical rows can be cut into ranges.
     """
     rows = number_copies(table)
-    counted = running_totals(rows.withColumn("_rows", F.lit(1)), groups, [*order, *rows.columns], ["_rows"])
+    so_far = {"_rows": F.monotonically_increasing_id() % 2**_ROW_BITS + 1}
+    counted = _in_ranges(rows.withColumn("_rows", F.lit(1)), groups, [*order, *rows.columns], so_far)
     index, size = F.expr("_rows_running - 1 as row_index"), F.expr("_rows_total as group_size")
     return counted.select(*map(named, table.columns), index, size)
