@@ -11,22 +11,32 @@ from wardlens.runtime.scratch import spill
 
 EDGES_AT_ONCE = 4_000_000
 
+_LAST_STEP_SHARE = 8
+_ROOTS = "id bigint, root bigint"
 
-def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
-    """The ``id`` of each node in the edges ``a, b``, with one member of its component as ``component``."""
-    return _contract(edges, edges_at_once, level=0)
 
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE, is_stored: bool = False) -> DataFrame:
+    """The ``id`` of each node in the edges ``a, b``, with one member of its component as ``component``.
 
-def _contract(edges: DataFrame, edges_at_once: int, level: int) -> DataFrame:
+    Args:
+        is_stored: the edges are cheap to count, which lets a small graph skip all shuffles.
+    """
+    return _contract(edges, edges_at_once, level=0, is_stored=is_stored)
+
+
+def _contract(edges: DataFrame, edges_at_once: int, level: int, is_stored: bool = True) -> DataFrame:
     """Let each task connect the edges it holds, then connect the results in the same way.
 
     Where tasks gave a node different roots, those roots form the edges of a much smaller graph. A node
     has at most one row per task here, so neither a hub nor a giant component loads any single task.
+    A graph that has shrunk to a small fraction of one task's share is finished without a shuffle.
     """
     find_roots = partial(kernels.local_roots, edges_at_once=edges_at_once, seed=level)
+    if is_stored and edges.count() <= edges_at_once // _LAST_STEP_SHARE:
+        return spill(edges.select("a", "b").coalesce(1).mapInArrow(find_roots, _ROOTS).toDF("id", "component"))
     # Sorting makes a retried task cut the same chunks and so give the same roots.
     ordered = edges.select("a", "b").distinct().sortWithinPartitions("a", "b")
-    roots = ordered.mapInArrow(find_roots, "id bigint, root bigint")
+    roots = ordered.mapInArrow(find_roots, _ROOTS)
     roots = spill(roots.withColumn("component", F.min("root").over(Window.partitionBy("id"))))
 
     components = roots.select("id", "component").distinct()
