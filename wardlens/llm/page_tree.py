@@ -98,7 +98,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     classes = [name for name in values.get("class", "").split() if not name.startswith(_QUALIFIERS)]
     # The id of a heading or section usually repeats its title.
     identifier = values.get("id", "") if tag == "div" or values.get("id", "").isalpha() and tag in _CONTAINERS else ""
-    words = map(str.lower, _NAME_WORD.findall(" ".join([*classes, identifier, values.get("role", "")])))
+    names = " ".join([*classes, identifier, values.get("role", "")])
+    words = map(str.lower, _NAME_WORD.findall(f"{names} {names.lower()}"))
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     general = sorted({re.sub(r"[^-_]*[0-9][^-_]*|/", "#", name.lower()) for name in classes})
     return ".".join([tag, *general]), hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)

@@ -52,7 +52,7 @@ class _Mixture:
     """Order-0 id frequencies mixed with the guesses of orders 1 and 2, in integers that sum to ``2 ** bits``.
 
     The three weights follow how often each order was right when the guesses were as confident and as
-    much in agreement as they are now.
+    much in agreement as they are now. Older outcomes fade.
     """
 
     def __init__(self, vocabulary: int, lanes: int):
@@ -114,6 +114,7 @@ class _Mixture:
                 counts += np.bincount(np.concatenate(recent), minlength=counts.size).reshape(counts.shape)
                 recent.clear()
             self._refresh()
+            self._outcomes -= self._outcomes >> 1
         return starts, sizes
 
 
