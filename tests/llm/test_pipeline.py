@@ -43,4 +43,5 @@ def test_every_stage_takes_odd_rows_directly(spark, odd_corpus):
     docs = jobs.read_table(spark, odd_corpus, "documents").where("length(text) < 9999 or text is null")
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         kept = stage(spark, docs, odd_corpus)
-        assert kept.dtypes == docs.dtypes[:5] and 0 < kept.count() < docs.count()
+        before, after = (table.agg(F.sum(F.length("text"))).first()[0] for table in (docs, kept))
+        assert kept.dtypes == docs.dtypes[:5] and 0 < after < before

@@ -30,6 +30,7 @@ def test_templates_generalise_labels_to_new_pages(table, as_if_large):
     labelled += [(f"http://a.test/tag/{'xyz'[n % 3] * (n + 1)}", n % 10 == 0) for n in range(40)]
     labelled += [("http://a.test/rare/1", False), ("http://once.test/tag/x", False), ("http://a.test/news/1", None)]
     labelled += [(f"http://farm.test/p/{n * 0x9E3779B1:08x}af0", False) for n in range(25)]
+    labelled += [("http://good.test/", True)] * 100
     expected = [
         ("http://a.test/news/999/", "/*/{n}", "allow"),
         ("http://a.test/rare/2", "/*/{n}", "allow"),
@@ -43,7 +44,7 @@ def test_templates_generalise_labels_to_new_pages(table, as_if_large):
     judged = judge_urls(pages, table("url string, good boolean", *labelled), [Rule("allow", "a.test", "/tag/vet")])
     rows = judged.collect()
     assert_rows([(row.url, row.template, row.verdict) for row in rows], expected)
-    host = (76 + 10 * (76 + 10) / (147 + 10)) / (121 + 10)
+    host = (76 + 10 * (176 + 10) / (247 + 10)) / (121 + 10)
     assert [row.purity for row in rows if row.template == "/tag/*"] == pytest.approx([(4 + 10 * host) / 50] * 2)
 
 

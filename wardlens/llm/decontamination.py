@@ -46,7 +46,7 @@ def find_contamination(
     work = set_aside(docs, text=F.col("text"), hit_spans=F.lit(None).cast(SPANS), item_ids=F.array())
     for number, items in enumerate(_benchmark_parts(benchmark, bytes_per_pass)):
         scan = partial(_scan, context.broadcast(_window_index(items, window)))
-        work = (spill(work) if number else work).withColumnRenamed("item_ids", "earlier_ids")
+        work = (spill(work) if number else work).withColumn("earlier_ids", F.col("item_ids"))
         work = annotate(work, scan, [text_of(), F.col("hit_spans")], _FINDINGS)
         work = work.withColumn("item_ids", F.sort_array(F.array_compact(F.array_union("earlier_ids", "item_ids"))))
     return restore(work, docs, "n_words", "n_hit", "hit_spans", "item_ids")

@@ -21,7 +21,8 @@ _HEADER, _MARK = "<4sIII", b"CMR1"
 _LANE_IDS = 512
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 18
-_STEPS_PER_REFRESH = 128
+_ODD_FACTOR = 0x9E3779B97F4A7C15
+_STEPS_PER_WEIGHTS = 8
 _WORD_BITS, _WORD_MASK = 32, 2**32 - 1
 _LEAST_RANGE = 2**30
 
@@ -64,14 +65,20 @@ class _Mixture:
         # Per state, how often neither guess was right, that of order 2, that of order 1, and both.
         self._outcomes = np.tile([8, 1, 1, 0], (32, 1))
         self._recent_ids, self._recent_outcomes, self._steps = [], [], 0
-        self._refresh()
+        self._refresh_frequencies()
+        self._refresh_weights()
 
-    def _refresh(self) -> None:
+    def _refresh_frequencies(self) -> None:
+        _tally(self._counts, self._recent_ids)
         spare = (1 << self._frequency_bits) - len(self._counts)
         counts = 16 * self._counts + 1
         self._sizes = (1 + counts * spare // counts.sum()).astype(np.int32)
         self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
         self._owners = None
+
+    def _refresh_weights(self) -> None:
+        self._outcomes -= self._outcomes >> 2
+        _tally(self._outcomes, self._recent_outcomes)
         _, order2, order1, both = self._outcomes.T * (2**_WEIGHT_BITS - 1) // self._outcomes.sum(axis=1)
         masses = [order1 << self._frequency_bits, (order2 + both) << self._frequency_bits]
         self._weights = np.array([2**_WEIGHT_BITS - order1 - order2 - both, *masses], np.int32)
@@ -80,7 +87,8 @@ class _Mixture:
         """Form every lane's distribution of the next id."""
         first, second = self._order1, self._order2
         first.predict(self._last)
-        second.predict((self._before_last * 0x9E3779B1 >> 12 ^ self._last) & (2**_PAIR_SLOT_BITS - 1))
+        pairs = (self._before_last << 32 | self._last).view(np.uint64)
+        second.predict((pairs * _ODD_FACTOR >> 64 - _PAIR_SLOT_BITS).view(np.int64))
         self._state = first.confidence << 3 | second.confidence << 1 | (first.ids == second.ids)
         state = self._state.astype(np.intp)
         self._scale, self._mass1, self._mass2 = (weights.take(state) for weights in self._weights)
@@ -109,15 +117,21 @@ class _Mixture:
         self._recent_ids.append(places)
         self._recent_outcomes.append((self._state << 1 | hit1) << 1 | hit2)
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_REFRESH == 0:
-            for counts, recent in ((self._counts, self._recent_ids), (self._outcomes, self._recent_outcomes)):
-                counts += np.bincount(np.concatenate(recent), minlength=counts.size).reshape(counts.shape)
-                recent.clear()
-            self._refresh()
-            self._outcomes -= self._outcomes >> 1
+        has_doubled = self._steps.bit_count() == 1
+        if has_doubled:
+            self._refresh_frequencies()
+        if has_doubled or self._steps % _STEPS_PER_WEIGHTS == 0:
+            self._refresh_weights()
         return starts, sizes
 
 
+def _tally(counts: np.ndarray, recent: list[np.ndarray]) -> None:
+    """Move the ``recent`` observations into their ``counts``."""
+    if recent:
+        counts += np.bincount(np.concatenate(recent), minlength=counts.size).reshape(counts.shape)
+        recent.clear()
+
+
 def _layout(count: int) -> tuple[int, int]:
     """The number of lanes and their length."""
     return -(-count // _LANE_IDS), min(count, _LANE_IDS)

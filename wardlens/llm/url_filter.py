@@ -108,13 +108,18 @@ def _descend(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     node = ["host", "template"]
     branches = spill(_totals(leaves.where("segment is not null"), *node, "purity", "segment"))
     forks = branches.groupBy(node).agg(
-        F.sum("n_good").alias("all_good"), F.sum("n_labelled").alias("all_labelled"), F.count("*").alias("width")
+        F.count("*").alias("width"),
+        F.sum("n_labelled").alias("all_labelled"),
+        F.try_divide(F.sum("n_good"), F.sum("n_labelled")).alias("pooled"),
+        # To two decimals, the weighted median needs only a hundred counters however wide the fork is.
+        F.percentile(F.round(F.try_divide(*_TOTALS), 2), 0.5, F.col("n_labelled")).alias("typical"),
     )
     stays = (F.col("width") == 1) | _stands_out(settings)
     branches = balanced_join(branches, spill(forks), node)
     branches = spill(branches.withColumn("step", F.when(stays, F.col("segment")).otherwise("*")))
     # A branch that holds all its parent's labels must not count them a second time.
-    purity = F.when(F.expr("n_labelled = all_labelled"), F.col("purity")).otherwise(_smoothed(F.col("purity"), settings))
+    inherited = F.col("purity")
+    purity = F.when(F.expr("n_labelled = all_labelled"), inherited).otherwise(_smoothed(inherited, settings))
     merged = _totals(branches, *node, "step", "purity", "all_labelled").select(*node, "step", purity.alias("refined"))
     steps = balanced_join(branches, spill(merged), [*node, "step"]).select(*node, "segment", "step", "refined")
     return (
@@ -125,11 +130,10 @@ def _descend(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _stands_out(settings: TreeSettings) -> Column:
-    """A two-proportion test of a branch against all its siblings together; null where it says nothing."""
-    labelled, all_labelled = F.col("n_labelled"), F.col("all_labelled")
-    pooled = F.try_divide("all_good", all_labelled)
-    variance = labelled * pooled * (1 - pooled) * (1 - F.try_divide(labelled, all_labelled))
-    deviation = F.try_divide(F.abs(F.col("n_good") - labelled * pooled), F.sqrt(variance))
+    """A z-test of a branch's share of good pages against its siblings' median; null where it says nothing."""
+    labelled, pooled = F.col("n_labelled"), F.col("pooled")
+    error = F.sqrt(labelled * pooled * (1 - pooled))
+    deviation = F.try_divide(F.abs(F.col("n_good") - labelled * F.col("typical")), error)
     return (labelled >= settings.min_labelled) & (deviation >= settings.min_deviation)
 
 
