@@ -75,6 +75,27 @@ def test_components_too_large_for_a_task_give_the_same_clusters(table):
     assert_rows(clusters, expected)
 
 
+def test_later_steps_in_a_loose_crowd_search_only_for_changed_clusters(table, monkeypatch):
+    vectors = np.eye(24)[0] + 0.1 * random_vectors(60, 24)
+    full_passes, searches, neighbourhoods = [], [], clustering.neighbourhoods
+
+    def among_all(points, n_points, *options):
+        full_passes.append(n_points)
+        return neighbourhoods(points, n_points, *options)
+
+    def for_some(points, targets, *options, **flags):
+        searches.append((points.count(), targets.count()))
+        return nearest_points(points, targets, *options, **flags)
+
+    monkeypatch.setattr(clustering, "neighbourhoods", among_all)
+    monkeypatch.setattr(clustering, "nearest_points", for_some)
+    rows = table(VECTORS, *enumerate(vectors.tolist()))
+    clusters = clustering.cluster_by_threshold(rows, "key", "embedding", 0.17, component_rows=25, block_rows=40)
+    assert_rows(clusters, greedy_clusters(vectors, 0.17))
+    assert all(later <= earlier / 2 for earlier, later in zip(full_passes, full_passes[1:]))
+    assert len(searches) >= len(full_passes) and all(searching < left for searching, left in searches)
+
+
 def test_a_crowd_of_near_copies_is_settled_in_a_few_steps(table, monkeypatch):
     """Each near copy is nearest to the original, so mutual pairs alone would take one step per copy."""
     axes = np.eye(48)

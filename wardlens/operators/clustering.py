@@ -7,7 +7,8 @@ Four facts let the greedy definition run in parallel:
 * Clusters merge only if some pair of their members is close, so the connected components of the
   close pairs are independent. Each component that fits a task is finished there.
 * Two clusters that are each other's nearest merge whatever happens elsewhere. A component too large
-  for a task merges all such pairs at once, until it falls apart (Sumengen et al., 2021).
+  for a task merges all such pairs at once, until it falls apart (Sumengen et al., 2021). Between
+  steps only the clusters that a merge concerns look for their nearest again.
 * A component in which all pairs are close ends as one cluster. That settles a crowd of near copies,
   in which few pairs are mutual, in a single step.
 """
@@ -108,12 +109,49 @@ def _merges(
             return
 
         crowded = spill(balanced_join(linked, oversized, "component", "left_semi").drop("component"))
-        merges = _safe_merges(crowded, n_crowded, neighbours.join(crowded, "id", "left_semi"), thresholds, block_rows)
+        neighbours = neighbours.join(crowded, "id", "left_semi")
+        nearest = spill(_nearest(neighbours))
+        merges, are_pairs = _safe_merges(crowded, n_crowded, neighbours, nearest, thresholds, block_rows)
         finished = _finish_components(balanced_join(linked, oversized, "component", "left_anti"), thresholds)
-        moves = merges.withColumn("threshold", F.explode(F.lit(thresholds))).where("distance < threshold")
-        yield finished.union(moves.select(finished.columns))
-        clusters = spill(mean_vectors(_moved(crowded.join(merges, "id", "left"))))
-        n_clusters = clusters.count()
+        yield finished.union(_moves(merges, thresholds))
+        clusters = _merged(crowded, merges)
+        # Components are looked for again only once the clusters have halved.
+        while (n_clusters := clusters.count()) > max(component_rows, n_crowded // 2) and are_pairs:
+            nearest = _updated_nearest(clusters, nearest, merges, thresholds[-1], block_rows)
+            merges = spill(_mutual_pairs(nearest))
+            if merges.isEmpty():
+                break
+            yield _moves(merges, thresholds)
+            clusters = _merged(clusters.join(nearest, "id", "left_semi"), merges)
+
+
+def _moves(merges: DataFrame, thresholds: list[float]) -> DataFrame:
+    moves = merges.withColumn("threshold", F.explode(F.lit(thresholds))).where("distance < threshold")
+    return moves.select("threshold", "id", "target")
+
+
+def _merged(clusters: DataFrame, merges: DataFrame) -> DataFrame:
+    return spill(mean_vectors(_moved(clusters.join(merges, "id", "left"))))
+
+
+def _nearest(neighbours: DataFrame) -> DataFrame:
+    best = F.min(F.struct("distance", "nearest")).alias("best")
+    return neighbours.groupBy("id").agg(best).select("id", "best.*")
+
+
+def _updated_nearest(
+    clusters: DataFrame, nearest: DataFrame, pairs: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """Each cluster's nearest after ``pairs`` have merged, if that is still closer than ``threshold``.
+
+    A merged cluster is no nearer to anything than its nearer part was. So only the clusters whose nearest
+    took part in a merge, the merged ones among them, have to search again.
+    """
+    took_part = pairs.select(F.explode(F.array("id", "target")).alias("nearest"))
+    still_valid = spill(balanced_join(nearest, took_part, "nearest", "left_anti"))
+    searching = spill(clusters.join(still_valid, "id", "left_anti"))
+    found = nearest_points(searching, clusters, block_rows, other_id=True).where(F.col("distance") < threshold)
+    return spill(still_valid.unionByName(found.drop("similarity")))
 
 
 def _components(neighbours: DataFrame) -> DataFrame:
@@ -131,15 +169,21 @@ def _finish_components(clusters: DataFrame, thresholds: list[float]) -> DataFram
 
 
 def _safe_merges(
-    clusters: DataFrame, n_clusters: int, neighbours: DataFrame, thresholds: list[float], block_rows: int
-) -> DataFrame:
-    """Merges of an ``id`` into a ``target`` at a ``distance`` that the greedy order is sure to make too."""
-    best = F.min(F.struct("distance", "nearest")).alias("best")
-    nearest = neighbours.groupBy("id").agg(best).select("id", "best.*")
+    clusters: DataFrame,
+    n_clusters: int,
+    neighbours: DataFrame,
+    nearest: DataFrame,
+    thresholds: list[float],
+    block_rows: int,
+) -> tuple[DataFrame, bool]:
+    """Merges of an ``id`` into a ``target`` at a ``distance`` that the greedy order is sure to make too.
+
+    The flag says whether they are mutual pairs.
+    """
     pairs = spill(_mutual_pairs(nearest))
     n_pairs = pairs.count()
     if n_pairs >= _SLOW_PROGRESS * n_clusters:
-        return pairs
+        return pairs, True
 
     # Any reach up to the lowest threshold gives right merges; the choice decides only how many.
     (usual,) = nearest.approxQuantile("distance", [0.5], 0.01)
@@ -147,7 +191,7 @@ def _safe_merges(
     if reach < thresholds[-1]:
         neighbours = spill(neighbourhoods(clusters, n_clusters, reach, block_rows))
     near_copies = spill(_complete_components(neighbours))
-    return near_copies if near_copies.count() > n_pairs else pairs
+    return (near_copies, False) if near_copies.count() > n_pairs else (pairs, True)
 
 
 def _mutual_pairs(nearest: DataFrame) -> DataFrame:

@@ -98,12 +98,14 @@ def neighbourhoods(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]
     yield pa.record_batch(columns, names=["id", "root", "degree", "nearest", "distance"])
 
 
-def nearest_in_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+def nearest_in_tile(tile: pa.Table, other_id: bool) -> Iterator[pa.RecordBatch]:
     """For each left vector the right one with the largest dot product, ties to the smaller id."""
     left, right = _sides(tile)
     left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
     for start, strip, others in _strips(left, right):
         similarity = strip @ others.T
+        if other_id:
+            similarity[left_ids[start : start + len(strip), None] == right_ids] = -np.inf
         choice = _distance(similarity).argmin(axis=1)
         best = np.minimum(similarity[np.arange(len(strip)), choice], 1.0)
         columns = [left_ids[start : start + len(strip)], right_ids[choice], _distance(best), best]
@@ -190,3 +192,23 @@ def joint_counts(bit_sets: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.
         n_rows += len(chunk)
     a, b = np.nonzero(np.triu(counts) + np.eye(width, dtype=np.int8))
     yield pa.record_batch({"a": a, "b": b, "n_both": counts[a, b], "n_rows": (a == b) * n_rows})
+
+
+def path_credits(features: pa.Array, nodes: pa.Table) -> pa.Array:
+    """Per row and feature, the sum of the changes in value at the steps of its paths that test that feature.
+
+    ``nodes`` are sorted by tree and node number, and a leaf's ``left`` is negative.
+    """
+    matrix = _matrix(features)
+    number, left, right, tested, threshold, value = (
+        nodes[name].to_numpy() for name in ("node", "left", "right", "feature", "threshold", "value")
+    )
+    credits = np.zeros(matrix.shape)
+    for root in np.flatnonzero(number == 0):
+        rows, at = np.arange(len(matrix)), np.full(len(matrix), root)
+        while (inner := left[at] >= 0).any():
+            rows, at = rows[inner], at[inner]
+            child = root + np.where(matrix[rows, tested[at]] <= threshold[at], left[at], right[at])
+            credits[rows, tested[at]] += value[child] - value[at]
+            at = child
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], credits.ravel())

@@ -87,11 +87,13 @@ def neighbourhoods(
     return _in_each_tile(tiles, partial(kernels.neighbourhoods, threshold=threshold), schema)
 
 
-def nearest_points(points: DataFrame, targets: DataFrame, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+def nearest_points(
+    points: DataFrame, targets: DataFrame, block_rows: int = MAX_BLOCK_ROWS, other_id: bool = False
+) -> DataFrame:
     """Per ``id`` the ``nearest`` target by dot product, with ``distance`` and ``similarity``.
 
     Ties go to the smaller target. For a target that is the mean of unit vectors, the dot product is the
-    average cosine similarity to them.
+    average cosine similarity to them. With ``other_id``, a point passes over the target with its own id.
     """
     point_blocks = F.lit(_block_count(points, points.count(), block_rows))
     target_blocks = F.lit(_block_count(targets, targets.count(), block_rows))
@@ -105,7 +107,7 @@ def nearest_points(points: DataFrame, targets: DataFrame, block_rows: int = MAX_
         side(targets, point_blocks, other, _own_block(target_blocks), False)
     )
     schema = "id bigint, nearest bigint, distance double, similarity double"
-    candidates = _in_each_tile(tiles, kernels.nearest_in_tile, schema)
+    candidates = _in_each_tile(tiles, partial(kernels.nearest_in_tile, other_id=other_id), schema)
     best = F.min(F.struct("distance", "nearest", "similarity")).alias("best")
     return candidates.groupBy("id").agg(best).select("id", "best.*")
 
