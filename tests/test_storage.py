@@ -1,11 +1,14 @@
+import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from wardlens.runtime.files import Files
 from wardlens.runtime.scratch import scratch_scope, shared_folder, spill
 from wardlens.runtime.session import side_by_side
+from wardlens.sources.buckets import RepeatedLookup
 from wardlens.sources.outputs import materialize_once
 from wardlens.sources.revisions import AppendedTable, RevisedTable
 
@@ -27,6 +30,56 @@ def test_an_output_is_built_only_when_it_has_to_be(spark, table, tmp_path, csv_t
     assert stored(6, settings={"cut": 5}) == ([6], True)
 
 
+@pytest.mark.parametrize("editable", [False, True])
+def test_a_build_that_stopped_before_its_note_is_not_reused(spark, table, tmp_path, monkeypatch, editable):
+    def stored(cut: int) -> list:
+        build = partial(table, "n int", (cut,))
+        return materialize_once(spark, tmp_path / "output", build, settings=cut, editable=editable).table.collect()
+
+    def stop_before_settings(files: Files, path: str, text: str) -> None:
+        if path.endswith("_settings.json"):
+            raise InterruptedError
+        write_note(files, path, text)
+
+    write_note = Files.write_note
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "write_note", stop_before_settings)
+        stored(5)
+    assert (tmp_path / "output" / "_SUCCESS").exists()
+    assert_rows(stored(1), [(1,)])
+
+
+def test_a_truncated_plain_file_is_built_again(spark, table, tmp_path):
+    (tmp_path / "output").write_text("PAR1")
+    assert_rows(materialize_once(spark, tmp_path / "output", lambda: table("n int", (1,))).table, [(1,)])
+
+
+def buckets_read_for(rows) -> list[str]:
+    return re.findall(r"PartitionFilters: .*key_bucket#\d+ = (\d+)", plan_of(rows))
+
+
+def test_one_key_is_looked_up_in_one_bucket_of_each_revision(spark, table, tmp_path):
+    changes = [{}, dict.fromkeys(range(50), "old"), {7: "new", 8: "new"}, {}, {9: "newer"}, {7: "newest"}]
+    for revision, change in enumerate(changes):
+        revised = RevisedTable(spark, tmp_path, ["key"], merge_every=2, buckets=8 + revision)
+        revised.write(revision, table("key int, value string", *change.items()))
+    assert revised.read().count() == 50 and len(list(tmp_path.glob("revision=4/key_bucket=*"))) == 8
+    for revision, expected in [(0, []), (1, [(7, "old")]), (3, [(7, "new")]), (5, [(7, "newest")])]:
+        found = revised.rows_for(table("key bigint", (7,)), revision)
+        plan, buckets = plan_of(found), buckets_read_for(found)
+        assert_rows(found, expected)
+    assert len(set(buckets)) == 1 and len(buckets) == plan.count("PartitionFilters")
+
+
+def test_a_repeated_lookup_turns_to_one_bucket(spark, table):
+    lookup = RepeatedLookup(spill(spark.range(1000)), "id", bucket_bytes=1000)
+    for buckets in (0, 1, 1):
+        with scratch_scope(spark):
+            found = lookup.rows_for(table("id int", (5,)))
+            assert len(buckets_read_for(found)) == buckets
+            assert_rows(found, [(5,)])
+
+
 def test_the_latest_row_of_each_key_counts(spark, table, tmp_path):
     revised = RevisedTable(spark, tmp_path, ["key"], merge_every=2)
     states = []

@@ -4,6 +4,8 @@ The chart table is by far the largest input. It is reduced to totals per stay an
 and rows stay narrow until the last step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,12 @@ def admission_stats(stay_totals: DataFrame, icustays: DataFrame) -> DataFrame:
     return average_over_stays(balanced_join(stay_links(icustays), stay_totals, "stay_id", "inner"))
 
 
-def refreshed_stats(stay_totals: DataFrame, changed_stays: DataFrame, icustays: DataFrame) -> DataFrame:
-    """``admission_stats`` of only those admissions that have one of ``changed_stays``."""
+def refreshed_stats(
+    totals_for: Callable[[DataFrame], DataFrame], changed_stays: DataFrame, icustays: DataFrame
+) -> DataFrame:
+    """``admission_stats`` of the admissions that have one of ``changed_stays``; ``totals_for`` looks stays up."""
     their_stays = semi_join(icustays, semi_join(icustays, changed_stays, "stay_id"), "hadm_id")
-    return admission_stats(semi_join(stay_totals, their_stays, "stay_id"), their_stays)
+    return admission_stats(totals_for(their_stays), their_stays)
 
 
 def icu_block(item_totals: DataFrame, icustays: DataFrame, feature_map: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Each block keeps a ledger of its loads. A load's ledger entry is written last an
 readers go no further than the ledger, and a load that stopped halfway is simply written again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from wardlens.operators.rows import project_columns
 from wardlens.plans import icu, labs
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import spill
-from wardlens.runtime.session import small_table
+from wardlens.runtime.session import shuffle_partitions, small_table
 from wardlens.settings import LAB_PANEL
 from wardlens.sources.deliveries import accepted, parse_lines
 from wardlens.sources.revisions import RevisedTable
@@ -75,7 +77,8 @@ class IncrementalIcuBlock:
         self._spark = spark
         self._icustays = icustays
         self._feature_map = feature_map
-        self._stays = RevisedTable(spark, join_path(folder, "stays"), icu.STAY_FEATURE)
+        buckets = shuffle_partitions(spark)
+        self._stays = RevisedTable(spark, join_path(folder, "stays"), icu.STAY_FEATURE, buckets=buckets)
         self._block = RevisedTable(spark, join_path(folder, "block"), ["hadm_id"])
         self._ledger = RevisedTable(spark, join_path(folder, "loads"), ["load"])
 
@@ -88,11 +91,12 @@ class IncrementalIcuBlock:
         totals = readings.groupBy(icu.STAY_FEATURE).agg(*totals_of("valuenum"))
         if revision > 0:
             added = spill(totals)
-            stored = self._stays.read(revision - 1).join(added, icu.STAY_FEATURE, "left_semi")
+            stored = self._stays.rows_for(added, revision - 1).join(added, icu.STAY_FEATURE, "left_semi")
             totals = added.union(stored.select(added.columns)).groupBy(icu.STAY_FEATURE).agg(*combined_totals())
         self._stays.write(revision, totals.withColumn("changed_in", F.lit(revision)))
 
-        stats = icu.refreshed_stats(self._stays.read(revision), self._changed_in(revision), self._icustays)
+        totals_for = partial(self._stays.rows_for, revision=revision)
+        stats = icu.refreshed_stats(totals_for, self._changed_in(revision), self._icustays)
         # Every revision has the columns of all mapped features, so a late first reading shifts none.
         features = observed_values(self._feature_map, "feature_name")
         self._block.write(revision, pivot_stats(stats, "hadm_id", "feature_name", icu.ICU_STATISTICS, features))

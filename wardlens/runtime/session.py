@@ -23,7 +23,10 @@ SESSION_DEFAULTS = {
     # One run plans hundreds of stages with hundreds of columns; these two keep that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams never drop a late row, so their state keeps growing and must live outside the heap.
+}
+
+# Streams never drop a late row, so their state keeps growing and must live outside the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -35,7 +35,10 @@ MAX_RECORD_BYTES = 2**26
 MAX_HEADER_BYTES = 2**20
 
 _OPENS, _CLOSES = 1, 2
-_REPORT = "file string, start bigint, task bigint, header binary, ends_inside array<boolean>, is_plain boolean"
+_REPORT = (
+    "file string, start bigint, task bigint, header binary, "
+    "from_outside boolean, from_inside boolean, never_closes boolean, is_plain boolean"
+)
 
 Range = tuple[str, int]
 
@@ -107,9 +110,10 @@ def _continued_ranges(reports: list[Row]) -> dict[Range, int]:
                 continued[file, report.start], reached = origin, reached or report.start
                 if report.start - reached > MAX_RECORD_BYTES:
                     break
-            from_outside, from_inside, never_leaves = report.ends_inside
-            if origin is None or not never_leaves:
-                origin, reached = report.start if (from_outside if origin is None else from_inside) else None, None
+                if report.never_closes:
+                    continue
+            ends_inside = report.from_outside if origin is None else report.from_inside
+            origin, reached = report.start if ends_inside else None, None
         if origin is not None:
             raise ValueError(f"A quote in {unquote(file)} is not closed")
     return continued
@@ -167,17 +171,17 @@ class _Joiner:
 
 
 def _report(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
-    """Per range: whether it ends inside a field if it begins outside, if it begins inside, and if never leaving.
+    """Per range: whether it ends inside a quoted field when followed ``from_outside`` and ``from_inside`` one.
 
     A range is plain if every line is a record and none but the header looks like the header.
     """
     for (file, start), pieces in _by_range(batches):
-        from_outside, from_inside, never_leaves, is_plain = False, True, True, True
+        from_outside, from_inside, never_closes, is_plain = False, True, True, True
         header, copies, joiner = None, 0, _Joiner(file, line_end, inside=False)
         for lines, turns in pieces:
             if turns.any():
                 from_outside, from_inside = (_inside_after(turns, inside)[-1] for inside in (from_outside, from_inside))
-                never_leaves &= not (turns & _CLOSES).any()
+                never_closes &= not (turns & _CLOSES).any()
                 is_plain &= not (turns & _OPENS).any()
             if start == 0 and (header := header or b"".join(joiner.feed(lines, turns)[:1].to_pylist())):
                 copies += pc.sum(pc.equal(lines, header)).as_py()
@@ -187,7 +191,9 @@ def _report(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.R
                 "start": [start],
                 "task": [TaskContext.get().partitionId()],
                 "header": [(header or b"")[: MAX_HEADER_BYTES + 1]],
-                "ends_inside": [[bool(from_outside), bool(from_inside), never_leaves]],
+                "from_outside": [bool(from_outside)],
+                "from_inside": [bool(from_inside)],
+                "never_closes": [never_closes],
                 "is_plain": [is_plain and copies <= 1],
             }
         )

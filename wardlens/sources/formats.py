@@ -46,7 +46,7 @@ def scan_csv_typed(
 def scan_csv_columns(
     spark: SparkSession, path: str, columns: Mapping[str, str], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Read only ``columns``, given as name and type. The parser skips the others."""
+    """Read only ``columns``, given as name and type. The others are not converted."""
     table = scan_csv_typed(spark, path, columns, null_tokens)
     require_columns(table, columns, str(path))
     return table.select(*map(named, columns))
@@ -69,6 +69,7 @@ def sink_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     table.write.options(**_CSV_WRITE_OPTIONS, **_MARK_SUCCESS).csv(str(path), mode=mode)
 
 
-def sink_parquet(table: DataFrame, path: str) -> None:
-    """Write a folder of Parquet files in place of any older table there."""
-    table.write.options(**_MARK_SUCCESS).parquet(str(path), mode="overwrite")
+def sink_parquet(table: DataFrame, path: str, folders_by: str | None = None) -> None:
+    """Write a folder of Parquet files in place of any older table there, with a subfolder per ``folders_by``."""
+    writer = table.write.options(**_MARK_SUCCESS, partitionOverwriteMode="static")
+    writer.parquet(str(path), mode="overwrite", partitionBy=folders_by)

@@ -4,14 +4,20 @@ Only finished revisions are read, and writing one again replaces it, so a retrie
 Revisions count up from 0 without gaps, and a table has one writer at a time.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardlens.operators.joins import semi_join
 from wardlens.runtime.files import SUCCESS_MARKER, Files, join_path
+from wardlens.sources.buckets import BUCKET, in_buckets, in_buckets_of
 from wardlens.sources.formats import sink_parquet
 
+_LAYOUT_NOTE = "_layout.json"
+
 
 class AppendedTable:
     """A table that consists of the rows of all its revisions."""
@@ -55,22 +61,51 @@ class RevisedTable(AppendedTable):
     Revision 0 is never written again, and a later one holds only changed rows. To keep the folders that
     readers must merge few, every eighth revision also takes in the seven before it, every 64th the 63
     before it, and so on. Files are sorted by key, so a reader can skip to the keys it needs.
+
+    Args:
+        buckets: store each revision in this many folders by the first key, for ``rows_for``. A table keeps
+            the number with which it was begun.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 8):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 8, buckets: int = 0):
         super().__init__(spark, path)
         self._keys = list(keys)
         self._merge_every = merge_every
+        self._buckets = buckets
+        if self.latest() >= 0:
+            self._load_layout()
 
     def write(self, revision: int, rows: DataFrame) -> None:
         """Store new and changed ``rows``, of which there is one per non-null key."""
         if taken_in := self._covering(revision - self._span(revision), revision - 1):
-            rows = rows.unionByName(self._untouched(self._newest(taken_in), rows))
-        super().write(revision, rows.sortWithinPartitions(self._keys))
-
-    def _as_of(self, revision: int) -> DataFrame:
-        first, later = self._scan([0]).drop("revision"), self._covering(0, revision)
-        return self._newest(later).unionByName(self._untouched(first, self._scan(later))) if later else first
+            rows = rows.unionByName(self._untouched(self._newest(taken_in), rows).drop(BUCKET))
+        if not self._buckets:
+            super().write(revision, rows.sortWithinPartitions(self._keys))
+            return
+        rows = in_buckets(rows, self._keys[0], self._buckets).sortWithinPartitions(BUCKET, *self._keys)
+        if revision == 0:
+            # A revision without rows has no bucket and so no file to tell its columns.
+            layout = {"buckets": self._buckets, "schema": rows.withColumn("revision", F.lit(0)).schema.jsonValue()}
+            Files(self._spark).write_note(join_path(self._path, _LAYOUT_NOTE), json.dumps(layout))
+            self._load_layout()
+        sink_parquet(rows, self._folder(revision), BUCKET)
+
+    def rows_for(self, keys_table: DataFrame, revision: int) -> DataFrame:
+        """The rows as of ``revision`` whose first key occurs in ``keys_table``. Other buckets are not read."""
+        touched = in_buckets_of(keys_table, self._keys[0], self._buckets) if self._buckets else "true"
+        return semi_join(self._as_of(revision, touched), keys_table, self._keys[0])
+
+    def _load_layout(self) -> None:
+        layout = json.loads(Files(self._spark).read_note(join_path(self._path, _LAYOUT_NOTE)) or "{}")
+        self._buckets = layout.get("buckets", 0)
+        self._schema = StructType.fromJson(layout["schema"]) if layout else None
+
+    def _as_of(self, revision: int, wanted: Column | str = "true") -> DataFrame:
+        rows = self._scan([0]).where(wanted).drop("revision")
+        if later := self._covering(0, revision):
+            unchanged = self._untouched(rows, self._scan(later).where(wanted))
+            rows = self._newest(later, wanted).unionByName(unchanged)
+        return rows.drop(BUCKET)
 
     def _span(self, revision: int) -> int:
         """The number of revisions whose changes this one holds."""
@@ -83,8 +118,8 @@ class RevisedTable(AppendedTable):
         """The fewest revisions that hold all changes since ``after``, up to ``last``."""
         return [last, *self._covering(after, last - self._span(last))] if last > after else []
 
-    def _newest(self, revisions: Sequence[int]) -> DataFrame:
-        rows = self._scan(revisions)
+    def _newest(self, revisions: Sequence[int], wanted: Column | str = "true") -> DataFrame:
+        rows = self._scan(revisions).where(wanted)
         if len(revisions) > 1:
             age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("revision")))
             rows = rows.withColumn("_age", age).where("_age = 1")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.aggregates import count_distinct, totals_of, with_coverage
-from wardlens.operators.joins import semi_join
 from wardlens.operators.rows import drop_nulls
 from wardlens.plans.charts import daily_stats
 from wardlens.plans.cohort import build_cohort, read_cohort
@@ -21,7 +20,9 @@ from wardlens.plans.matrix import Blocks
 from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import cached, scratch_scope
+from wardlens.runtime.session import shuffle_partitions
 from wardlens.settings import DEFAULTS, LAB_PANEL
+from wardlens.sources.buckets import RepeatedLookup
 from wardlens.sources.deliveries import accepted, as_lines, delivery_summary, parse_lines, rejected
 from wardlens.sources.formats import sink_csv
 from wardlens.sources.revisions import AppendedTable, RevisedTable
@@ -30,24 +31,25 @@ from wardlens.streaming.sinks import LiveTable, appended, batch_writer, first_si
 
 def live_cohort(admissions: DataFrame, patients: DataFrame, folder: str) -> LiveTable:
     """Append arriving admissions, with their demographics, to a cohort stored as CSV."""
-    path = join_path(folder, "table")
+    path, people = join_path(folder, "table"), RepeatedLookup(patients, "subject_id")
 
     def store(arrived: DataFrame, batch: int) -> None:
-        sink_csv(build_cohort(arrived, semi_join(patients, arrived, "subject_id")), join_path(path, f"batch-{batch}"))
+        sink_csv(build_cohort(arrived, people.rows_for(arrived)), join_path(path, f"batch-{batch}"))
 
     read = partial(read_cohort, admissions.sparkSession, join_path(path, "batch-*"))
-    return LiveTable(folder, batch_writer(admissions, store), read)
+    return LiveTable(admissions.sparkSession, folder, batch_writer(admissions, store), read)
 
 
 def live_risk_scores(admissions: DataFrame, model: RiskModel, blocks: Blocks, folder: str) -> LiveTable:
     """Append a score for each arriving admission. A batch takes only its own rows from the blocks."""
     table = AppendedTable(admissions.sparkSession, join_path(folder, "table"))
+    lookups = {name: RepeatedLookup(block, "hadm_id") for name, block in blocks.items()}
 
     def store(arrived: DataFrame, batch: int) -> None:
-        own_rows = {name: semi_join(block, arrived, "hadm_id") for name, block in blocks.items()}
+        own_rows = {name: lookup.rows_for(arrived) for name, lookup in lookups.items()}
         table.write(batch, model.score(arrived, own_rows))
 
-    return LiveTable(folder, batch_writer(admissions, store), table.read)
+    return LiveTable(admissions.sparkSession, folder, batch_writer(admissions, store), table.read)
 
 
 def live_lab_deliveries(arrivals: DataFrame, folder: str) -> LiveTable:
@@ -64,8 +66,10 @@ def live_lab_deliveries(arrivals: DataFrame, folder: str) -> LiveTable:
             readings.write(batch, accepted(parsed))
             quarantine.write(batch, rejected(parsed))
 
-    writer = arrivals.writeStream.foreachBatch(store)
-    return LiveTable(folder, writer, lambda: delivery_summary(readings.read(), quarantine.read()))
+    def summary() -> DataFrame:
+        return delivery_summary(readings.read(), quarantine.read())
+
+    return LiveTable(arrivals.sparkSession, folder, arrivals.writeStream.foreachBatch(store), summary)
 
 
 def live_lab_stats(labevents: DataFrame, folder: str, panel: Panel = LAB_PANEL) -> LiveTable:
@@ -95,7 +99,7 @@ def live_item_coverage(
         table.write(batch, coverage.withColumnRenamed("n_entities", "n_stays"))
 
     pairs = first_sightings(drop_nulls(chartevents.select("itemid", "stay_id")))
-    return LiveTable(folder, batch_writer(pairs, store), table.read)
+    return LiveTable(chartevents.sparkSession, folder, batch_writer(pairs, store), table.read)
 
 
 def live_daily_chart_stats(chartevents: DataFrame, folder: str) -> LiveTable:
@@ -110,13 +114,13 @@ def live_icu_features(chartevents: DataFrame, icustays: DataFrame, feature_map:
     each batch stores the totals and works out again the admissions whose stays it touched.
     """
     spark = chartevents.sparkSession
-    stays = RevisedTable(spark, join_path(folder, "stays"), STAY_FEATURE)
+    stays = RevisedTable(spark, join_path(folder, "stays"), STAY_FEATURE, buckets=shuffle_partitions(spark))
     features = RevisedTable(spark, join_path(folder, "table"), ADMISSION_FEATURE)
 
     def store(changed: DataFrame, batch: int) -> None:
         stays.write(batch, changed)
-        features.write(batch, refreshed_stats(stays.read(batch), changed, icustays))
+        features.write(batch, refreshed_stats(partial(stays.rows_for, revision=batch), changed, icustays))
 
     readings = tagged_readings(drop_nulls(chartevents, ["stay_id"]), feature_map)
     totals = readings.groupBy(STAY_FEATURE).agg(*totals_of("valuenum"))
-    return LiveTable(folder, batch_writer(totals, store), features.read)
+    return LiveTable(spark, folder, batch_writer(totals, store), features.read)

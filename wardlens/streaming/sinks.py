@@ -7,12 +7,13 @@ resumes where it stopped.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import cached, scratch_scope
+from wardlens.runtime.session import STREAM_DEFAULTS, with_options
 from wardlens.sources.revisions import AppendedTable, RevisedTable
 
 
@@ -20,6 +21,7 @@ from wardlens.sources.revisions import AppendedTable, RevisedTable
 class LiveTable:
     """A stream that is ready to run, and ``read``, which gives what it has stored so far."""
 
+    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -34,20 +36,24 @@ class LiveTable:
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=join_path(self.folder, "progress"))
+        unset = {name: value for name, value in STREAM_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+        # A query takes its own copy of the session's options when it starts.
+        with with_options(self.spark, unset):
+            return self.writer.trigger(**trigger).start(checkpointLocation=join_path(self.folder, "progress"))
 
 
 def appended(stream: DataFrame, folder: str) -> LiveTable:
     """Append each batch's rows to a Parquet table."""
     table = AppendedTable(stream.sparkSession, join_path(folder, "table"))
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.write(batch, rows))
-    return LiveTable(folder, writer, table.read)
+    return LiveTable(stream.sparkSession, folder, writer, table.read)
 
 
 def upserted(aggregate: DataFrame, keys: Sequence[str], folder: str) -> LiveTable:
     """Keep the latest row per key of a streaming aggregate. A batch writes only the rows it changed."""
     table = RevisedTable(aggregate.sparkSession, join_path(folder, "table"), keys)
-    return LiveTable(folder, batch_writer(aggregate, lambda changed, batch: table.write(batch, changed)), table.read)
+    writer = batch_writer(aggregate, lambda changed, batch: table.write(batch, changed))
+    return LiveTable(aggregate.sparkSession, folder, writer, table.read)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
