@@ -12,6 +12,7 @@ from wardlens.operators.embedding import embed_text, trigram_encoder
 from wardlens.operators.metrics import roc_auc
 from wardlens.plans.charts import daily_stats
 from wardlens.plans.cohort import build_cohort
+from wardlens.plans.diagnoses import code_route
 from wardlens.plans.icu import stay_item_totals
 from wardlens.plans.matrix import feature_matrix
 from wardlens.plans.store import FeatureStore
@@ -107,10 +108,15 @@ def readings_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warnings_by_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each charted stay's number of monitor warnings, filed under the admission that ``icustays`` names."""
+    """Each charted stay's number of monitor warnings, filed under the admission that ``icustays`` names.
+
+    A stay counts once. If it is listed under several admissions, it goes to that with the smallest id.
+    """
     tables = ParquetTables(spark, data_dir)
-    warnings = tables["chartevents"].groupBy("stay_id").agg(F.count_if(F.col("warning") == 1).alias("n_warnings"))
-    return joins.rekey(warnings, tables["icustays"], "stay_id", "hadm_id")
+    charted = rows.drop_nulls(tables["chartevents"], ["stay_id"])
+    warnings = charted.groupBy("stay_id").agg(F.count_if(F.col("warning") == 1).alias("n_warnings"))
+    admissions = tables["icustays"].groupBy("stay_id").agg(F.min("hadm_id").alias("hadm_id"))
+    return joins.rekey(warnings, admissions, "stay_id", "hadm_id")
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +145,10 @@ def number_of_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admissions_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many admissions each diagnosis code occurs."""
-    return aggregates.item_entity_counts(ParquetTables(spark, data_dir)["diagnoses_icd"], "icd_code", "hadm_id")
+    """In how many admissions each diagnosis code occurs. One spelling in both versions is two codes."""
+    coded = rows.drop_nulls(ParquetTables(spark, data_dir)["diagnoses_icd"], ["icd_code"])
+    coded = coded.withColumn("code", F.struct(code_route().alias("route"), "icd_code"))
+    return aggregates.item_entity_counts(coded, "code", "hadm_id").select("code.*", "n_entities")
 
 
 def common_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +193,8 @@ def item_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def versioned_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every diagnosis with the name of its code system, such as ``ICD-9``."""
-    system = prefix_code("icd_version", "ICD-").alias("code_system")
+    """Every diagnosis with the code system in which it is read, ``ICD-9`` or ``ICD-10``."""
+    system = prefix_code(code_route(), "ICD-").alias("code_system")
     return ParquetTables(spark, data_dir)["diagnoses_icd"].select("hadm_id", system, "icd_code")
 
 

@@ -45,9 +45,9 @@ CHARTED_ITEMS = "SELECT * FROM d_items SEMI JOIN chartevents USING (itemid)"
 READINGS_BY_CATEGORY = "SELECT itemid, stay_id, charttime, category FROM chartevents LEFT JOIN d_items USING (itemid)"
 
 WARNINGS_BY_ADMISSION = """
-SELECT n_warnings, hadm_id
-FROM (SELECT stay_id, count(*) FILTER (warning = 1) AS n_warnings FROM chartevents GROUP BY 1)
-LEFT JOIN icustays USING (stay_id)"""
+SELECT n_warnings, (SELECT min(hadm_id) FROM icustays WHERE stay_id = charted.stay_id) AS hadm_id
+FROM (SELECT stay_id, count(*) FILTER (warning = 1) AS n_warnings FROM chartevents GROUP BY 1) AS charted
+WHERE stay_id IS NOT NULL"""
 
 RECORD_COUNTS = """
 SELECT hadm_id, hospital_expire_flag, n_labevents, n_diagnoses_icd, n_icustays FROM admissions
@@ -67,7 +67,8 @@ FROM labevents WHERE hadm_id IS NOT NULL AND itemid IS NOT NULL AND isfinite(val
 NUMBER_OF_STAYS = "SELECT count(DISTINCT stay_id) AS n_distinct FROM icustays"
 
 ADMISSIONS_PER_CODE = """
-SELECT icd_code, count(DISTINCT hadm_id) AS n_entities FROM diagnoses_icd WHERE icd_code IS NOT NULL GROUP BY 1"""
+SELECT if(icd_version = '9', '9', '10') AS route, icd_code, count(DISTINCT hadm_id) AS n_entities
+FROM diagnoses_icd WHERE icd_code IS NOT NULL GROUP BY 1, 2"""
 
 COMMON_LAB_TESTS = """
 SELECT itemid, count(DISTINCT hadm_id) AS n_entities,
@@ -100,7 +101,8 @@ SELECT hadm_id, {_ORDERED} FROM ({NAMED_LAB_EVENTS}) WHERE hadm_id IS NOT NULL A
 
 ITEM_DESCRIPTIONS = "SELECT itemid, concat(label, ' | ', category, ' | ', unitname) AS description FROM d_items"
 
-VERSIONED_CODES = "SELECT hadm_id, 'ICD-' || icd_version AS code_system, icd_code FROM diagnoses_icd"
+VERSIONED_CODES = """
+SELECT hadm_id, if(icd_version = '9', 'ICD-9', 'ICD-10') AS code_system, icd_code FROM diagnoses_icd"""
 
 STAYS_WITH_WARNING = """
 SELECT stay_id, coalesce(sum(warning) > 0, false)::TINYINT AS had_warning

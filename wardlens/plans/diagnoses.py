@@ -1,6 +1,6 @@
 """The diagnosis block: one flag per admission and diagnosis category."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.scalars import prefix_code
@@ -35,9 +35,13 @@ def category_pairs(diagnoses: DataFrame, bridge: DataFrame, groups: DataFrame) -
     return cooccurrence(categorize(diagnoses, bridge, groups), "hadm_id", "category", possible)
 
 
+def code_route() -> Column:
+    """The version as which a code is read: ``9`` only if it says exactly that, else ``10``."""
+    return F.when(F.col("icd_version") == "9", "9").otherwise("10")
+
+
 def unmapped_codes(categorized: DataFrame) -> DataFrame:
     """The codes that get no category, with the step at which they are lost and what they weigh."""
-    route = F.when(F.col("icd_version") == "9", "9").otherwise("10")
     reason = (
         F.when(F.col("icd_code").isNull(), "null_code")
         .when(F.col("icd9").isNull(), "no_icd9")
@@ -45,7 +49,7 @@ def unmapped_codes(categorized: DataFrame) -> DataFrame:
     )
     return (
         categorized.where(F.col("category").isNull())
-        .groupBy(route.alias("route"), "icd_code", reason.alias("reason"))
+        .groupBy(code_route().alias("route"), "icd_code", reason.alias("reason"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct("hadm_id").alias("n_admissions"))
     )
 
