@@ -2,6 +2,7 @@
 
 import inspect
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
@@ -29,6 +30,7 @@ from wardlens.jobs import (
     streams_sql,
 )
 from wardlens.operators import joins
+from wardlens.plans.cohort import split_by_patient
 
 JOBS_AND_SQL = {
     ingest.read_lab_csv: ingest_sql.ACCEPTED_LAB_LINES,
@@ -70,6 +72,8 @@ JOBS_AND_SQL = {
     matrix.block_presence: matrix_sql.BLOCK_PRESENCE,
     matrix.feature_profile: matrix_sql.FEATURE_PROFILE,
     matrix.feature_auc_screen: matrix_sql.FEATURE_AUC,
+    matrix.feature_drift: matrix_sql.FEATURE_DRIFT,
+    matrix.row_attrition: matrix_sql.ROW_FATES,
     matrix.matrix_with_stored_columns: matrix_sql.NEW_ROWS_IN_STORED_LAYOUT,
     streams.stream_lab_csv_files: streams_sql.LAB_FILE_SUMMARY,
     streams.stream_cohort: cohort_sql.COHORT,
@@ -147,6 +151,37 @@ def test_job_is_unchanged_if_every_repeated_key_counts_as_hot(spark, job, awkwar
     assert_equals_sql(job(spark, awkward_folder), JOBS_AND_SQL[job], awkward_folder)
 
 
+def test_each_charted_stay_is_filed_once(spark, table, tmp_path):
+    charted = table("stay_id bigint, warning int", (1, 1), (1, 1), (2, 0), (3, 1), (None, 1))
+    charted.write.parquet(str(tmp_path / "chartevents.parquet"))
+    stays = table("stay_id bigint, hadm_id bigint", (1, 10), (1, 10), (1, None), (2, 21), (2, 20), (None, 30))
+    stays.write.parquet(str(tmp_path / "icustays.parquet"))
+    assert_rows(recipes.warnings_by_admission(spark, tmp_path), [(2, 10), (0, 20), (1, None)])
+
+
+def test_one_spelling_in_both_versions_is_two_codes(spark, table, tmp_path):
+    coded = [(1, "V10", "9"), (1, "V10", "9"), (1, "V10", "10"), (2, "V10", " 9"), (3, "V10", None), (4, None, "X")]
+    diagnoses_icd = table("hadm_id bigint, icd_code string, icd_version string", *coded)
+    diagnoses_icd.write.parquet(str(tmp_path / "diagnoses_icd.parquet"))
+    assert_rows(recipes.admissions_per_code(spark, tmp_path), [("9", "V10", 1), ("10", "V10", 3)])
+    assert_rows(recipes.versioned_codes(spark, tmp_path).select("code_system"), [("ICD-9",)] * 2 + [("ICD-10",)] * 4)
+
+
+def test_no_patient_is_on_both_sides_of_the_split(spark, table, tmp_path):
+    cases = [(subject, 10 * subject + n, int(subject < 7 and n == 0)) for subject in range(31) for n in range(3)]
+    cases += [cases[0], (30, 0, 0)]
+    admissions = table("subject_id bigint, hadm_id bigint, hospital_expire_flag int", *cases, (40, 1, None), (None, 2, 1))
+    admissions.write.parquet(str(tmp_path / "admissions.parquet"))
+    rows = cohort.patient_level_split(spark, tmp_path).collect()
+    assert_rows([row[:3] for row in rows], cases)
+    sides = {(row.subject_id, row.split) for row in rows}
+    sizes = Counter((subject < 7, side) for subject, side in sides)
+    assert sizes == {(False, "train"): 19, (False, "test"): 5, (True, "train"): 5, (True, "test"): 2}
+    for seed, is_same in [(42, True), (43, False)]:
+        again = split_by_patient(admissions.union(admissions).repartition(3), 0.2, seed).collect()
+        assert ({(row.subject_id, row.split) for row in again} == sides) == is_same
+
+
 def test_stricter_coverage_replaces_map_and_block(spark):
     folder = data_folder("sf0.01")
     assert_equals_sql(icu.rebuild_after_setting_change(spark, folder), icu_sql.MAP_CHANGES, folder)

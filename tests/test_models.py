@@ -2,17 +2,20 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_folder, rows_of
+from tests.support import assert_rows, data_folder, rows_of, run_sql
 from wardlens.jobs import cohort as cohort_jobs
+from wardlens.jobs import matrix_sql
 from wardlens.jobs import models as model_jobs
-from wardlens.operators.boosting import log_loss_by_tree, predict_proba
+from wardlens.operators.boosting import explain_scores, lay_out, log_loss_by_tree, predict_proba
 from wardlens.plans import experiments
 from wardlens.plans.models import Dataset, RiskModel, fit_leaf_budget, ranked_features, train_and_evaluate
 from wardlens.settings import Settings
@@ -90,6 +93,29 @@ def test_test_rows_and_partitioning_leave_the_model_unchanged(study, data, model
     assert_rows(predict_proba(fit_leaf_budget(other.train, SETTINGS), data.rows), predict_proba(model, data.rows))
 
 
+def test_many_rows_give_one_model_under_any_partitioning(spark, configure):
+    draws = [F.xxhash64(F.expr("if(id % 3 = 0, 0, id)"), F.lit(n)) / 2.0**63 for n in range(40)]
+    label = (draws[0] + draws[1] * draws[2] > 0.3).cast("int")
+    rows = spark.range(90_000).select(label.alias("label"), array_to_vector(F.array(draws)).alias("features"))
+    scores = []
+    for partitions in (4, 7):
+        configure("spark.sql.shuffle.partitions", partitions)
+        laid_out = lay_out(rows.repartition(partitions))
+        sizes = [size for _, size in laid_out.rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 3 and sum(sizes) == 90_000 and max(sizes) < 31_000
+        scores.append(predict_proba(fit_leaf_budget(laid_out, Settings(trees=2)), rows).toArrow()["score"])
+    assert np.allclose(*scores, rtol=0, atol=1e-12)
+
+
+def test_contributions_add_up_to_the_score_and_follow_the_signal(data, model):
+    rows = explain_scores(model, data.train).collect()
+    credits, scores = np.array([row.contributions for row in rows]), np.array([row.score for row in rows])
+    log_odds = np.log(scores / (1 - scores))
+    assert np.allclose([row.base for row in rows], log_odds.mean())
+    assert np.allclose(rows[0].base + credits.sum(axis=1), log_odds) and np.allclose(credits.mean(axis=0), 0)
+    assert np.abs(credits).sum(axis=0).argsort()[-2:].tolist() == [2, 0] and not credits[:, 3].any()
+
+
 def test_training_survives_the_loss_of_cached_partitions(spark, data):
     """Dropping every cache, again and again, is what lost executors look like to a fit."""
     settings, context = Settings(trees=13), spark.sparkContext._jsc
@@ -169,17 +195,83 @@ def test_calibration_job_covers_the_test_rows(spark, run_job):
     assert all(lower.max_score <= upper.min_score for lower, upper in zip(tenths, tenths[1:]))
 
 
-@pytest.mark.parametrize(
-    ("job", "n_rows"),
-    [
-        (model_jobs.train_and_evaluate, 5),
-        (model_jobs.block_ablation_auc, 4),
-        (model_jobs.tune_boosting, 4),
-        (model_jobs.log_loss_by_round, SETTINGS.trees),
-    ],
-)
-def test_report_jobs_run_on_the_stored_blocks(run_job, job, n_rows):
-    assert len(run_job(job).collect()) == n_rows
+@pytest.fixture(scope="module")
+def catalog() -> list[dict]:
+    return run_sql(matrix_sql.FEATURE_CATALOG, data_folder("sf0.01")).to_pylist()
+
+
+@pytest.fixture(scope="module")
+def sides(spark) -> Counter:
+    return Counter(row.split for row in cohort_jobs.stratified_split(spark, data_folder("sf0.01")).collect())
+
+
+def test_the_report_names_the_features_that_rank_first(run_job, catalog, sides):
+    ranked = sorted(run_job(model_jobs.split_importance).collect(), key=lambda row: row.rank)
+    assert_rows([row[:2] for row in ranked], [(feature["position"], feature["name"]) for feature in catalog])
+    assert sum(row.splits for row in ranked) == ranked[0].total_splits <= 31 * SETTINGS.trees
+    report = run_job(model_jobs.train_and_evaluate).select("rank", "feature", "splits", "n_rows", "n_features", "n_test")
+    assert_rows(report, [(row.rank, row.name, row.splits, sides.total(), len(catalog), sides["test"]) for row in ranked[:5]])
+
+
+def test_ablation_job_uses_every_column_of_each_block(run_job, catalog, sides):
+    widths = Counter(feature["block"] for feature in catalog) + Counter(all=len(catalog))
+    results = run_job(model_jobs.block_ablation_auc).where("auc between 0 and 1").drop("auc")
+    assert_rows(results, [(*width, sides["train"], sides["test"]) for width in widths.items()])
+
+
+def test_tuning_job_divides_the_training_rows(run_job, sides):
+    trials = run_job(model_jobs.tune_boosting).collect()
+    assert_rows([trial[:2] for trial in trials], [(3, 0.05), (3, 0.1), (6, 0.05), (6, 0.1)])
+    assert {trial.n_fit + trial.n_validation for trial in trials} == {sides["train"]}
+
+
+def test_loss_job_follows_every_tree(run_job, sides):
+    curve = sorted(run_job(model_jobs.log_loss_by_round).collect(), key=lambda row: -row.train_loss)
+    assert [row[:3] for row in curve] == [(trees + 1, sides["train"], sides["test"]) for trees in range(SETTINGS.trees)]
+
+
+def test_cross_validation_job_reports_each_folds_own_area(run_job, sides):
+    scored = run_job(model_jobs.cross_validated_auc).collect()
+    assert len(scored) == sides.total()
+    for fold, area in {(row.fold, row.fold_auc) for row in scored}:
+        assert area == pytest.approx(auc_by_pairs([row for row in scored if row.fold == fold]))
+
+
+def test_later_readings_leave_first_day_scores_unchanged(spark, run_job, tmp_path):
+    folder = Path(data_folder("sf0.01"))
+    admissions, stays = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("admissions", "icustays"))
+    starts = {"labevents": ("hadm_id", admissions), "chartevents": ("stay_id", admissions.join(stays, "hadm_id"))}
+    for path in folder.glob("*.parquet"):
+        if path.stem not in starts:
+            (tmp_path / path.name).symlink_to(path)
+            continue
+        key, admitted = starts[path.stem]
+        readings = spark.read.parquet(str(path)).join(admitted.groupBy(key).agg(F.max("admittime").alias("at")), key, "left")
+        altered = F.expr("if(charttime >= at + interval 24 hours, 3 * valuenum + 1000, valuenum)")
+        readings.withColumn("valuenum", altered).drop("at").write.parquet(str(tmp_path / path.name))
+    assert_rows(model_jobs.first_day_model(spark, tmp_path, settings=SETTINGS), run_job(model_jobs.first_day_model))
+
+
+def test_audit_and_explanations_use_the_saved_model(spark, run_job, monkeypatch):
+    scored = run_job(model_jobs.score_new_admissions).collect()
+    monkeypatch.delattr(RiskModel, "fit")
+    explained = run_job(model_jobs.explain_risk_scores).collect()
+    assert_rows([row[:2] for row in explained], [(row.hadm_id, row.score) for row in scored])
+    assert all(row.score == pytest.approx(1 / (1 + math.exp(-row.base - sum(row.contributions)))) for row in explained)
+
+    by_case, groups = {row[:2]: row for row in scored}, defaultdict(list)
+    cohort = cohort_jobs.build_cohort(spark, data_folder("sf0.01")).where("hospital_expire_flag in (0, 1)")
+    for case in cohort.where("admittime is null or year(admittime) >= 2024").collect():
+        band = None if case.anchor_age is None else str(case.anchor_age // 10 * 10)
+        values = {"all": "all", "age_band": band} | {name: case[name] for name in ("gender", "admission_type", "insurance")}
+        for group in values.items():
+            groups[group].append(by_case[case.hadm_id, case.hospital_expire_flag])
+    expected = []
+    for group, rows in groups.items():
+        deaths, mean_score = sum(row.label for row in rows), float(np.mean([row.score for row in rows]))
+        area = auc_by_pairs(rows) if 0 < deaths < len(rows) else None
+        expected.append((*group, len(rows), deaths, deaths / len(rows), mean_score, area))
+    assert_rows(run_job(model_jobs.subgroup_performance), expected)
 
 
 def test_all_later_admissions_are_scored(spark, run_job):

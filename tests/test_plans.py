@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import data_folder, plan_of
-from wardlens.jobs import charts, diagnoses, ingest, labs
+from wardlens.jobs import charts, cohort, diagnoses, ingest, labs, matrix
 from wardlens.plans.icu import stay_item_totals
 from wardlens.plans.labs import lab_features
 from wardlens.plans.store import FeatureStore
@@ -60,3 +60,13 @@ def test_a_delivered_line_is_split_once_and_never_shuffled(spark, folder):
 @pytest.mark.parametrize("job", [charts.item_coverage, diagnoses.category_mortality, diagnoses.category_pairs])
 def test_totals_reach_the_rows_without_a_cross_join(spark, folder, job):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(job(spark, folder)))
+
+
+@pytest.mark.parametrize("job", [cohort.stratified_split, labs.lab_test_roc_curve])
+def test_ordered_rows_are_not_shuffled_again(spark, folder, job):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(job(spark, folder)))
+    assert not any(re.search("hadm_id#|threshold#", columns) for columns in shuffled)
+
+
+def test_the_summary_joins_nothing(spark, folder):
+    assert "Join" not in plan_of(matrix.dataset_summary(spark, folder))

@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import assert_rows
 from wardlens import cli
+from wardlens.plans.attrition import row_attrition
 from wardlens.plans.icu import long_form
 from wardlens.plans.matrix import feature_catalog, feature_matrix, labelled_spine, with_features
+from wardlens.plans.monitoring import feature_drift
 from wardlens.plans.runs import run_pipeline
 from wardlens.plans.store import FeatureStore
 from wardlens.plans.validation import validate_inputs
@@ -146,6 +148,46 @@ def test_command_line_runs_a_stage(raw_dir, store, capsys):
     assert capsys.readouterr().out.count("reused") == 2
 
 
+def test_command_line_takes_a_sites_paths_nulls_crosswalks_and_panel(spark, raw_dir, tmp_path):
+    files = {
+        "labevents": "valuenum,itemid,hadm_id|3,7,100|5,7,100|null,7,100|9,7,null|1,50971,101",
+        "icd10_to_icd9": "icd9,icd10|0389,A419|#N/A,I10|4019,I10",
+        "icd9_to_ccs": "icd9,ccs|0389,02|389,5|4019,#N/A",
+    }
+    options = ["--stage", "matrix", "--null", "null", "--null", "#N/A", "--lab", "7=Lactate"]
+    for name, content in files.items():
+        (tmp_path / f"{name}.txt").write_text(content.replace("|", "\n"))
+        options += ["--input", f"{name}={tmp_path / name}.txt"]
+    cli.main(["run", str(raw_dir), str(tmp_path / "out"), *options, "--save", str(tmp_path / "matrix")])
+    matrix = spark.read.parquet(str(tmp_path / "matrix")).selectExpr("hadm_id", "slice(features, 1, 4)")
+    assert_rows(matrix, [(100, [4.0, 2**0.5, 1.0, 100.0]), (101, [-1.0] * 3 + [70.0]), (102, [-1.0] * 4)])
+    assert spark.read.parquet(str(tmp_path / "out/diagnoses.parquet")).columns == ["hadm_id", "CCS_02"]
+
+    (tmp_path / "twice.txt").write_text("icd9,ccs\n0389,1\n0389,2")
+    with pytest.raises(ValueError, match="icd9 '0389' more than once"):
+        cli.main(["run", str(raw_dir), str(tmp_path / "out"), *options, "--input", f"icd9_to_ccs={tmp_path}/twice.txt"])
+
+
+def test_every_raw_row_has_one_fate(store):
+    fates = row_attrition(store.tables, store.feature_map(), TWO_TESTS).drop("share")
+    expected = {
+        "admissions": {"used": 3, "no_key": 2},
+        "labevents": {"used": 5, "no_key": 1, "no_number": 1, "not_selected": 1},
+        "diagnoses_icd": {"used": 4, "unmapped": 1},
+        "chartevents": {"used": 6, "no_number": 1, "no_admission": 1},
+    }
+    assert_rows(fates, [(name, *count) for name, counts in expected.items() for count in counts.items()])
+
+
+def test_drift_is_the_largest_gap_between_the_periods(store):
+    cohort, blocks = store.cohort_and_blocks()
+    drift = feature_drift(cohort.where("hadm_id != 101"), cohort.where("hadm_id = 101"), blocks)
+    expected = [(1, "Potassium_mean", 2, 1, 0.5, 0.0, 1.0), (8, "WBC_mean_y", 2, 1, 0.5, 1.0, 0.5)]
+    assert_rows(drift.where("position in (1, 8)"), expected)
+    no_history = feature_drift(cohort.limit(0), cohort, blocks).where("position = 1")
+    assert_rows(no_history, [(1, "Potassium_mean", 0, 3, None, 1 / 3, None)])
+
+
 def test_command_line_lists_and_runs_jobs(spark, awkward_folder, tmp_path, capsys):
     cli.main(["list"])
     assert "item_coverage" in capsys.readouterr().out

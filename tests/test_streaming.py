@@ -70,6 +70,15 @@ def test_every_admission_is_scored_once_and_as_in_batch(spark, folder, out_dir,
     labels = f"SELECT hadm_id, hospital_expire_flag AS label FROM ({cohort_sql.COHORT})"
     assert_equals_sql(scores.select(["hadm_id", "label"]), labels, folder)
     assert_rows(scores.select(["hadm_id", "score"]), scores.select(["hadm_id", "batch_score"]))
+    with pytest.raises(ValueError, match="made with other seed, trees"):
+        job(spark, tmp_path, out_dir, Settings(trees=4, seed=1))
+
+
+def test_state_is_kept_in_rocksdb_on_a_session_that_names_no_store(spark, folder, tmp_path):
+    streams.stream_lab_stats(spark, folder, tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live_labs/progress/offsets/0").read_text()
+    assert list(tmp_path.glob("live_labs/progress/state/0/*/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_lab_files_are_picked_up_from_a_landing_folder(spark, tmp_path):

@@ -29,3 +29,8 @@ def stratified_split(spark: SparkSession, data_dir: str, settings: Settings = DE
     """The division of the labelled admissions into training and test rows that all models use."""
     cases = cohort.labelled_cases(ParquetTables(spark, data_dir)["admissions"])
     return splits.stratified_split(cases, "hadm_id", "label", settings.test_size, settings.seed)
+
+
+def patient_level_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """A division into training and test rows that keeps each patient's admissions on one side."""
+    return cohort.split_by_patient(ParquetTables(spark, data_dir)["admissions"], settings.test_size, settings.seed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import aggregates
-from wardlens.plans import layout, matrix
+from wardlens.plans import attrition, layout, matrix, monitoring
 from wardlens.plans.cohort import divide_at
 from wardlens.plans.store import FeatureStore
 from wardlens.runtime.files import join_path
@@ -32,7 +32,7 @@ def dataset_summary(
 ) -> DataFrame:
     """The size and mortality rate of the models' data set, without training anything."""
     cohort, blocks = FeatureStore.over_parquet(spark, data_dir, out_dir, settings).cohort_and_blocks()
-    return aggregates.dataset_summary(matrix.feature_matrix(cohort, **blocks), "hadm_id", LABEL)
+    return aggregates.dataset_summary(cohort, "hadm_id", LABEL, len(matrix.feature_catalog(blocks)))
 
 
 def block_presence(
@@ -58,6 +58,22 @@ def feature_auc_screen(
     return matrix.feature_auc_screen(*store.cohort_and_blocks())
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far each feature has moved between earlier and later admissions, to tell when to train again."""
+    cohort, blocks = FeatureStore.over_parquet(spark, data_dir, out_dir, settings).cohort_and_blocks()
+    return monitoring.feature_drift(*divide_at(cohort, settings.history_end), blocks)
+
+
+def row_attrition(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many raw rows reach the models' data set, and for which reasons the others are dropped."""
+    store = FeatureStore.over_parquet(spark, data_dir, out_dir, settings)
+    return attrition.row_attrition(store.tables, store.feature_map(), settings.lab_panel)
+
+
 def matrix_with_stored_columns(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of the matrix jobs, stated in DuckDB SQL."""
 
 from wardlens.jobs.cohort_sql import COHORT, LABELLED_CASES
-from wardlens.jobs.diagnoses_sql import ADMISSION_CATEGORIES
+from wardlens.jobs.diagnoses_sql import ADMISSION_CATEGORIES, CATEGORIZED_DIAGNOSES
 from wardlens.jobs.icu_sql import icu_features_under
 from wardlens.jobs.items_sql import FEATURE_MAP
 from wardlens.jobs.labs_sql import PANEL, PANEL_STATS, area_under_curve
@@ -83,3 +83,46 @@ layout AS (
     FROM (SELECT *, position IN (SELECT position FROM layout) AS kept FROM cells) GROUP BY hadm_id
 )
 SELECT hadm_id, features, n_unseen FROM cohort JOIN laid_out USING (hadm_id) WHERE NOT is_history"""
+
+FEATURE_DRIFT = f"""{WITH_BLOCKS},
+periods AS (SELECT hadm_id, coalesce(admittime < '2024-01-01', false) AS is_history FROM ({COHORT})),
+steps AS (
+    SELECT position, is_history, (value IS NULL)::INT AS is_gap,
+           sum(is_history::INT) OVER up_to / nullif(sum(is_history::INT) OVER feature, 0)
+           - sum(1 - is_history::INT) OVER up_to / nullif(sum(1 - is_history::INT) OVER feature, 0) AS difference
+    FROM cells JOIN periods USING (hadm_id)
+    WINDOW feature AS (PARTITION BY position), up_to AS (PARTITION BY position ORDER BY round(coalesce(value, -1), 6))
+)
+SELECT position, name, count(*) FILTER (is_history) AS n_history, count(*) FILTER (NOT is_history) AS n_new,
+       avg(is_gap) FILTER (is_history) AS missing_history, avg(is_gap) FILTER (NOT is_history) AS missing_new,
+       max(abs(difference)) AS distance
+FROM catalog LEFT JOIN steps USING (position) GROUP BY 1, 2"""
+
+ROW_FATES = f"""
+WITH cases AS (SELECT hadm_id FROM ({LABELLED_CASES})),
+links AS (SELECT stay_id, hadm_id FROM icustays WHERE stay_id IS NOT NULL AND hadm_id IS NOT NULL),
+fates(table_name, fate) AS (
+    SELECT 'admissions', CASE WHEN hadm_id IS NULL OR subject_id IS NULL THEN 'no_key'
+                              WHEN hospital_expire_flag IN (0, 1) THEN 'used' ELSE 'no_label' END
+    FROM admissions
+    UNION ALL
+    SELECT 'labevents', CASE WHEN hadm_id IS NULL OR itemid IS NULL THEN 'no_key'
+                             WHEN isfinite(valuenum) IS NOT TRUE THEN 'no_number'
+                             WHEN itemid NOT IN (SELECT itemid FROM ({PANEL})) THEN 'not_selected'
+                             WHEN hadm_id IN (FROM cases) THEN 'used' ELSE 'no_case' END
+    FROM labevents
+    UNION ALL
+    SELECT 'diagnoses_icd', CASE WHEN hadm_id IS NULL THEN 'no_key' WHEN category IS NULL THEN 'unmapped'
+                                 WHEN hadm_id IN (FROM cases) THEN 'used' ELSE 'no_case' END
+    FROM ({CATEGORIZED_DIAGNOSES})
+    UNION ALL
+    SELECT 'chartevents', CASE WHEN stay_id IS NULL OR itemid IS NULL THEN 'no_key'
+                               WHEN isfinite(valuenum) IS NOT TRUE THEN 'no_number'
+                               WHEN itemid NOT IN (SELECT itemid FROM ({FEATURE_MAP})) THEN 'not_selected'
+                               WHEN stay_id NOT IN (SELECT stay_id FROM links) THEN 'no_admission'
+                               WHEN stay_id IN (SELECT stay_id FROM links JOIN cases USING (hadm_id)) THEN 'used'
+                               ELSE 'no_case' END
+    FROM chartevents
+)
+SELECT table_name, fate, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share
+FROM fates GROUP BY 1, 2"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators.boosting import predict_proba
 from wardlens.operators.metrics import calibration
-from wardlens.plans import experiments, models
+from wardlens.plans import experiments, models, monitoring
 from wardlens.plans.cohort import divide_at
 from wardlens.plans.first_day import first_day_blocks
 from wardlens.plans.matrix import Blocks
@@ -60,14 +60,28 @@ def score_new_admissions(
 ) -> DataFrame:
     """Train on earlier admissions and save the model; then load it, score the later ones and store that."""
     store = FeatureStore.over_parquet(spark, data_dir, out_dir, settings)
-    cohort, blocks = store.cohort_and_blocks()
-    history, new = divide_at(cohort, settings.history_end)
-    model_path, scores_path = join_path(store.out_dir, "history_model"), join_path(store.out_dir, "scores.parquet")
-    RiskModel.fit(history, blocks, settings).save(spark, model_path)
-    sink_parquet(RiskModel.load(spark, model_path).score(new, blocks), scores_path)
+    model, new, blocks = _history_model(store)
+    scores_path = join_path(store.out_dir, "scores.parquet")
+    sink_parquet(model.score(new, blocks), scores_path)
     return scan_parquet(spark, scores_path)
 
 
+def subgroup_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Audit the saved model on later admissions by gender, age band, admission type and insurance."""
+    store = FeatureStore.over_parquet(spark, data_dir, out_dir, settings)
+    return monitoring.subgroup_performance(*_history_model(store))
+
+
+def explain_risk_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each later admission's score by the saved model, and how far every feature raised or lowered its log odds."""
+    model, new, blocks = _history_model(FeatureStore.over_parquet(spark, data_dir, out_dir, settings))
+    return model.explain(new, blocks)
+
+
 def first_day_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -106,5 +120,18 @@ def log_loss_by_round(
     return experiments.learning_curve(*_inputs(spark, data_dir, out_dir, settings), settings)
 
 
+def _history_model(store: FeatureStore) -> tuple[RiskModel, DataFrame, Blocks]:
+    """The loaded model of the earlier admissions, the later ones, and the blocks.
+
+    The model is trained and saved only if the folder has none that was made with these settings.
+    """
+    cohort, blocks = store.cohort_and_blocks()
+    history, new = divide_at(cohort, store.settings.history_end)
+    path, made_with = join_path(store.out_dir, "history_model"), store.model_settings()
+    if RiskModel.changes_since_saved(store.spark, path, made_with) != []:
+        RiskModel.fit(history, blocks, store.settings).save(store.spark, path, made_with)
+    return RiskModel.load(store.spark, path), new, blocks
+
+
 def _inputs(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> tuple[DataFrame, Blocks]:
     return FeatureStore.over_parquet(spark, data_dir, out_dir, settings).cohort_and_blocks()

@@ -76,14 +76,18 @@ def stream_risk_scores(
     """Score arriving admissions with the saved first model, which is trained if there is none yet.
 
     ``batch_score`` is the same model's answer outside the stream, so that any drift between the two shows.
+    A model that was saved with other settings is refused, since stored and new scores would not compare.
     """
     tables = ParquetTables(spark, data_dir)
     store = FeatureStore(spark, tables, out_dir, settings)
     cohort, blocks = store.cohort_and_blocks()
-    model_path = join_path(store.out_dir, "model")
-    if not RiskModel.is_saved(spark, model_path):
+    model_path, made_with = join_path(store.out_dir, "model"), store.model_settings()
+    changes = RiskModel.changes_since_saved(spark, model_path, made_with)
+    if changes:
+        raise ValueError(f"The model in {model_path} was made with other {', '.join(changes)}; use a new folder")
+    if changes is None:
         data = Dataset.of(cohort, blocks, settings)
-        RiskModel(fit_leaf_budget(data.train, settings), data.catalog).save(spark, model_path)
+        RiskModel(fit_leaf_budget(data.train, settings), data.catalog).save(spark, model_path, made_with)
 
     model = RiskModel.load(spark, model_path)
     live = feeds.live_risk_scores(tables.stream("admissions"), model, blocks, join_path(store.out_dir, "live_scores"))

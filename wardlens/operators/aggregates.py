@@ -141,15 +141,18 @@ def average_to_parent(table: DataFrame, parent_keys: Sequence[str], weight: str
     return parents.groupBy(*map(named, parent_keys)).agg(*averages)
 
 
-def dataset_summary(matrix: DataFrame, key: str, label: str) -> DataFrame:
-    """One row with the size and positive rate of a feature matrix. Labels but 0 and 1 are set aside."""
+def dataset_summary(matrix: DataFrame, key: str, label: str, n_features: int | None = None) -> DataFrame:
+    """One row with the size and positive rate of a feature matrix. Labels but 0 and 1 are set aside.
+
+    A caller that knows ``n_features`` need not attach the feature columns.
+    """
     require_columns(matrix, [key, label], "The feature matrix")
     labelled = F.count_if(named(label).isin(0, 1))
     positive = F.count_if(named(label) == 1)
     return matrix.agg(
         labelled.alias("n_rows"),
         (F.count("*") - labelled).alias("n_set_aside"),
-        F.lit(len(matrix.columns) - 2).alias("n_features"),
+        F.lit(len(matrix.columns) - 2 if n_features is None else n_features).alias("n_features"),
         positive.alias("n_positive"),
         F.try_divide(positive, labelled).alias("positive_rate"),
     )

@@ -2,24 +2,58 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import require_columns
+from wardlens.operators import kernels
 from wardlens.operators.reshape import pack_columns, text_array
 from wardlens.runtime.files import join_path
 from wardlens.runtime.scratch import pin, scratch_path
 from wardlens.settings import DEFAULTS
 
-# Every tree level is a pass over all partitions: below the first size a task costs more to start than to
-# run, and above the second it strains an executor's cache.
-_MIN_CELLS_PER_TASK = 1_000_000
+# Every tree level is a pass over all partitions, so small tasks cost more to start than to run. Their
+# number and size grow alike from the first size, until the second would strain an executor's cache.
+_CELLS_OF_ONE_TASK = 500_000
 _MAX_CELLS_PER_TASK = 64_000_000
 
 
+class TrainingSet(NamedTuple):
+    """Stored rows from ``lay_out``. Any number of models can be fitted on them."""
+
+    rows: DataFrame
+
+
+def lay_out(train: DataFrame) -> TrainingSet:
+    """Store ``label`` and ``features`` in partitions and an order that depend on nothing but those values.
+
+    MLlib draws its bin edges from a sample of each partition, and pairs rows with their checkpointed residuals
+    by position. With a fixed layout the same rows give the same model on any cluster, and after any failure.
+    Copies of a row are counted first and then dealt out in turn.
+    """
+    n_rows, width = train.agg(F.count("*"), F.first(F.size(vector_to_array("features")))).first()
+    if not n_rows:
+        raise ValueError("There are no labelled rows to train on")
+    cells = n_rows * width
+    tasks = max(1, math.ceil(cells / _MAX_CELLS_PER_TASK), math.ceil(math.sqrt(cells / _CELLS_OF_ONE_TASK)))
+    dealt = (
+        train.groupBy("label", vector_to_array("features").alias("values"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("digest", F.xxhash64("label", "values"))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(F.lit(tasks), "copies") - 1)))
+        .repartitionById(tasks, ((F.pmod("digest", F.lit(tasks)) + F.col("turn")) % tasks).cast("int"))
+        .sortWithinPartitions("digest", "label", "values")
+        .withColumn("copy", F.explode(F.sequence("turn", F.col("copies") - 1, F.lit(tasks))))
+    )
+    return TrainingSet(pin(dealt.select("label", array_to_vector("values").alias("features"))))
+
+
 def assemble_features(matrix: DataFrame, key: str, label: str, carry: Sequence[str] = ()) -> DataFrame:
     """``key``, ``label``, the ``carry`` columns, and all other columns in order as ``features``."""
     require_columns(matrix, [key, label], "The feature matrix")
@@ -28,7 +62,7 @@ def assemble_features(matrix: DataFrame, key: str, label: str, carry: Sequence[s
 
 
 def train_gbt_leaf_budget(
-    train: DataFrame,
+    train: DataFrame | TrainingSet,
     trees: int = DEFAULTS.trees,
     rate: float = DEFAULTS.learning_rate,
     seed: int = DEFAULTS.seed,
@@ -40,7 +74,7 @@ def train_gbt_leaf_budget(
 
 
 def train_gbt_depthwise(
-    train: DataFrame,
+    train: DataFrame | TrainingSet,
     trees: int = DEFAULTS.trees,
     rate: float = DEFAULTS.learning_rate,
     seed: int = DEFAULTS.seed,
@@ -51,18 +85,9 @@ def train_gbt_depthwise(
     return _fit(train, maxIter=trees, stepSize=rate, seed=seed, maxBins=bins, maxDepth=max_depth)
 
 
-def _fit(train: DataFrame, **parameters) -> GBTClassificationModel:
-    rows = train.select("label", "features")
-    example = rows.first()
-    if example is None:
-        raise ValueError("There are no labelled rows to train on")
-    cells = rows.count() * example.features.size
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(cells / _MAX_CELLS_PER_TASK), min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK)))
-    # MLlib pairs rows with their checkpointed residuals by position. A partition that is read again
-    # after the loss of an executor must therefore come back in the same order.
-    stable = pin(rows.repartition(tasks).sortWithinPartitions(F.xxhash64("label", "features")))
-    return GBTClassifier(lossType="logistic", checkpointInterval=10, **parameters).fit(stable)
+def _fit(train: DataFrame | TrainingSet, **parameters) -> GBTClassificationModel:
+    rows = (train if isinstance(train, TrainingSet) else lay_out(train)).rows
+    return GBTClassifier(lossType="logistic", checkpointInterval=10, **parameters).fit(rows)
 
 
 def predict_proba(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
@@ -76,20 +101,47 @@ def split_importance(spark: SparkSession, model: GBTClassificationModel, names:
 
     MLlib's own importance is a share of gain. The counts come from the node table of the saved model.
     """
-    saved = scratch_path(spark, "model")
-    model.write().session(spark).save(saved)
-    counts = (
-        spark.read.parquet(join_path(saved, "data"))
-        .where("nodeData.leftChild >= 0")
-        .groupBy(F.col("nodeData.split.featureIndex").alias("index"))
-        .count()
-    )
+    counts = _nodes(spark, model).where("left >= 0").groupBy(F.col("feature").alias("index")).count()
     features = spark.range(1).select(F.posexplode(text_array(names)).alias("index", "name"))
     return features.join(counts, "index", "left").select(
         (F.col("index") + 1).alias("position"), "name", F.coalesce("count", F.lit(0)).alias("splits")
     )
 
 
+def explain_scores(model: GBTClassificationModel, table: DataFrame) -> DataFrame:
+    """``predict_proba``, with the score's log odds taken apart into ``base`` and per-feature ``contributions``.
+
+    A node's value is the mean of what its tree adds for the training rows that reach it. ``base`` sums the
+    roots, and each step down a tree credits the tested feature with the change in value.
+    """
+    nodes = _nodes(table.sparkSession, model).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    follow_paths = partial(kernels.path_credits, nodes=nodes)
+
+    @F.arrow_udf("array<double>")
+    def credits(features: pa.Array) -> pa.Array:
+        return follow_paths(features)
+
+    base = float(nodes["value"].to_numpy()[nodes["node"].to_numpy() == 0].sum())
+    explained = table.withColumns({"base": F.lit(base), "contributions": credits(vector_to_array("features"))})
+    return predict_proba(model, explained)
+
+
+def _nodes(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
+    """All nodes of all trees. ``value`` is in log odds, which are twice MLlib's margin."""
+    saved = scratch_path(spark, "model")
+    model.write().session(spark).save(saved)
+    weights = ", ".join(f"{weight!r}D" for weight in model.treeWeights)
+    return spark.read.parquet(join_path(saved, "data")).selectExpr(
+        "treeID as tree",
+        "nodeData.id as node",
+        "nodeData.leftChild as left",
+        "nodeData.rightChild as right",
+        "nodeData.split.featureIndex as feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) as threshold",
+        f"2 * array({weights})[treeID] * nodeData.prediction as value",
+    )
+
+
 def log_loss_by_tree(model: GBTClassificationModel, table: DataFrame) -> list[float]:
     """The mean log loss on ``table`` of the model's first tree, its first two, and so on, in one pass."""
     rows = table.select(F.col("label").cast("double"), "features")

@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import named, require_columns
 from wardlens.functions.scalars import holds
-from wardlens.operators.joins import enrich_left
+from wardlens.operators.joins import enrich_left, lookup_join
 from wardlens.operators.rows import dedup_first, drop_nulls
+from wardlens.operators.splits import stratified_split
+from wardlens.runtime.scratch import spill
 from wardlens.sources.formats import scan_csv_typed, sink_csv
 from wardlens.sources.schemas import COHORT_TYPES, LABEL
 
@@ -24,10 +26,18 @@ def identified(admissions: DataFrame) -> DataFrame:
     return drop_nulls(admissions, ["hadm_id", "subject_id"])
 
 
-def labelled_cases(admissions: DataFrame) -> DataFrame:
+def labelled_cases(admissions: DataFrame, *carry: str) -> DataFrame:
     """``hadm_id`` and ``label`` of the identified admissions whose outcome is known, repeats included."""
     require_columns(admissions, [LABEL], "The admissions table")
-    return identified(admissions).where(F.col(LABEL).isin(0, 1)).select("hadm_id", F.col(LABEL).alias("label"))
+    return identified(admissions).where(F.col(LABEL).isin(0, 1)).select(*carry, "hadm_id", F.col(LABEL).alias("label"))
+
+
+def split_by_patient(admissions: DataFrame, test_size: float, seed: int) -> DataFrame:
+    """The labelled cases with the ``split`` of their patient. Patients are stratified by whether they died."""
+    cases = labelled_cases(admissions, "subject_id")
+    patients = spill(cases.groupBy("subject_id").agg(F.max("label").alias("died")))
+    sides = spill(stratified_split(patients, "subject_id", "died", test_size, seed))
+    return lookup_join(cases, sides, "subject_id", "split")
 
 
 def outcomes_per_admission(admissions: DataFrame) -> DataFrame:
@@ -72,11 +82,15 @@ def cohort_by_year(cohort: DataFrame) -> DataFrame:
     )
 
 
+def age_band() -> Column:
+    """The patient's age, taken down to a multiple of ten."""
+    return F.col("anchor_age") - F.pmod("anchor_age", F.lit(10))
+
+
 def demographics(cohort: DataFrame) -> DataFrame:
     """Size and mortality of the cohort per gender, decade of age and admission type."""
-    age_band = F.col("anchor_age") - F.pmod("anchor_age", F.lit(10))
     return (
-        cohort.groupBy("gender", age_band.alias("age_band"), "admission_type")
+        cohort.groupBy("gender", age_band().alias("age_band"), "admission_type")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("subject_id").alias("n_subjects"),

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.boosting import log_loss_by_tree, predict_proba
+from wardlens.operators.boosting import lay_out, log_loss_by_tree, predict_proba
 from wardlens.operators.metrics import roc_auc
 from wardlens.operators.splits import stratified_folds, stratified_split
 from wardlens.plans.cohort import labelled_cases
@@ -68,9 +68,10 @@ def tune(
     inner = split(outer.where("split = 'train'").drop("split")).replace({"train": "fit", "test": "validation"})
     rows = training_rows(inner.union(outer.where("split = 'test'")), blocks)
     fit, validation, test = (rows.where(F.col("split") == part) for part in ("fit", "validation", "test"))
+    shared = lay_out(fit)
 
     def try_out(depth: int, rate: float) -> tuple:
-        model = fit_depth_limit(fit, replace(settings, learning_rate=rate), depth)
+        model = fit_depth_limit(shared, replace(settings, learning_rate=rate), depth)
         return model, auc_of(model, validation)
 
     spark = cohort.sparkSession

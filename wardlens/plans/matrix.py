@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.names import exact_name, require_columns
@@ -104,7 +104,7 @@ def block_presence(admissions: DataFrame, blocks: Blocks) -> DataFrame:
 def feature_profile(cohort: DataFrame, blocks: Blocks) -> DataFrame:
     """Per feature and label: how often it is missing, and its mean and range where it is not."""
     profile = (
-        _labelled_cells(cohort, blocks)
+        feature_cells(labelled_cases(cohort), blocks)
         .groupBy("index", "label")
         .agg(
             F.count("value").alias("n_present"),
@@ -114,28 +114,31 @@ def feature_profile(cohort: DataFrame, blocks: Blocks) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return _name_features(profile, blocks, "inner")
+    return name_features(profile, blocks, "inner")
 
 
 def feature_auc_screen(cohort: DataFrame, blocks: Blocks) -> DataFrame:
-    """Each feature's ``auc`` as the only predictor, and its ``strength`` in whichever direction it points.
-
-    Values count to six decimals, so that noise from summing in another order breaks no tie.
-    """
-    value = F.coalesce("value", F.lit(MISSING))
-    score = F.when(value == F.rint(value), value).otherwise(F.round(value, 6))
-    areas = roc_auc(_labelled_cells(cohort, blocks).withColumn("score", score), "label", "score", by=["index"])
+    """Each feature's ``auc`` as the only predictor, and its ``strength`` in whichever direction it points."""
+    cells = feature_cells(labelled_cases(cohort), blocks).withColumn("score", comparable_value())
+    areas = roc_auc(cells, "label", "score", by=["index"])
     strength = F.greatest("auc", 1 - F.col("auc"))
-    return _name_features(areas.select("index", "auc", strength.alias("strength")), blocks, "left")
+    return name_features(areas.select("index", "auc", strength.alias("strength")), blocks, "left")
 
 
-def _labelled_cells(cohort: DataFrame, blocks: Blocks) -> DataFrame:
-    """``label``, feature ``index`` and unfilled ``value`` of every cell; meant to be aggregated at once."""
-    rows = with_features(labelled_cases(cohort), blocks, fill=None)
+def feature_cells(spine: DataFrame, blocks: Blocks) -> DataFrame:
+    """``spine`` with the feature ``index`` and unfilled ``value`` of every cell; meant to be aggregated at once."""
+    rows = with_features(spine, blocks, fill=None)
     # A plain explode would make Spark build each array a second time, to test that it is not empty.
-    return rows.select("label", F.posexplode_outer("features").alias("index", "value"))
+    return rows.select(*spine.columns, F.posexplode_outer("features").alias("index", "value"))
+
+
+def comparable_value() -> Column:
+    """A cell's ``value``, filled and to six decimals, so that noise from summing in another order breaks no tie."""
+    value = F.coalesce("value", F.lit(MISSING))
+    return F.when(value == F.rint(value), value).otherwise(F.round(value, 6))
 
 
-def _name_features(per_feature: DataFrame, blocks: Blocks, how: str) -> DataFrame:
+def name_features(per_feature: DataFrame, blocks: Blocks, how: str) -> DataFrame:
+    """Join ``per_feature`` by its ``index`` onto each feature's ``position`` and ``name``."""
     names = catalog_table(per_feature.sparkSession, feature_catalog(blocks)).select("position", "name")
     return names.join(per_feature, F.col("position") == F.col("index") + 1, how).drop("index")

@@ -1,6 +1,7 @@
 """Training the two mortality models, reporting on them, and keeping one for later admissions."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,20 +10,29 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.boosting import predict_proba, split_importance, train_gbt_depthwise, train_gbt_leaf_budget
+from wardlens.operators.boosting import (
+    TrainingSet,
+    explain_scores,
+    lay_out,
+    predict_proba,
+    split_importance,
+    train_gbt_depthwise,
+    train_gbt_leaf_budget,
+)
 from wardlens.operators.metrics import roc_auc
-from wardlens.operators.ordering import number_copies
 from wardlens.operators.rows import top_k
 from wardlens.operators.splits import stratified_split
 from wardlens.plans.cohort import identified, labelled_cases
 from wardlens.plans.layout import in_layout, layout_seen_in, load_layout, store_layout
 from wardlens.plans.matrix import Blocks, Feature, feature_catalog, with_features
-from wardlens.runtime.files import SUCCESS_MARKER, Files, join_path
-from wardlens.runtime.scratch import pin
-from wardlens.runtime.session import shuffle_partitions, side_by_side
+from wardlens.runtime.files import Files, join_path
+from wardlens.runtime.scratch import spill
+from wardlens.runtime.session import side_by_side
 from wardlens.settings import DEFAULTS, Settings
 from wardlens.sources.schemas import LABEL
 
+_MODEL_NOTE = "_settings.json"
+
 
 def feature_vectors(cases: DataFrame, blocks: Blocks) -> DataFrame:
     """Append each admission's ``features`` as the vector that MLlib takes."""
@@ -30,9 +40,8 @@ def feature_vectors(cases: DataFrame, blocks: Blocks) -> DataFrame:
 
 
 def training_rows(cases: DataFrame, blocks: Blocks) -> DataFrame:
-    """``feature_vectors``, computed once and partitioned by content, so the same cases give the same model."""
-    rows = feature_vectors(pin(number_copies(cases)), blocks)
-    return pin(rows.repartition(shuffle_partitions(cases.sparkSession), "hadm_id", "copy").drop("copy"))
+    """``feature_vectors``, computed once and stored so that counts and labels are read without the vectors."""
+    return spill(with_features(spill(cases), blocks)).withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -59,12 +68,14 @@ class Dataset:
         return self.rows.where("split = 'test'")
 
 
-def fit_leaf_budget(train: DataFrame, settings: Settings = DEFAULTS) -> GBTClassificationModel:
+def fit_leaf_budget(train: DataFrame | TrainingSet, settings: Settings = DEFAULTS) -> GBTClassificationModel:
     """The first mortality model."""
     return train_gbt_leaf_budget(train, settings.trees, settings.learning_rate, settings.seed, settings.bins)
 
 
-def fit_depth_limit(train: DataFrame, settings: Settings = DEFAULTS, max_depth: int = 6) -> GBTClassificationModel:
+def fit_depth_limit(
+    train: DataFrame | TrainingSet, settings: Settings = DEFAULTS, max_depth: int = 6
+) -> GBTClassificationModel:
     """The second mortality model."""
     return train_gbt_depthwise(train, settings.trees, settings.learning_rate, settings.seed, settings.bins, max_depth)
 
@@ -86,7 +97,8 @@ def train_and_evaluate(cohort: DataFrame, blocks: Blocks, settings: Settings = D
     """Train both models on one split. Report the first one's ``top`` features, data size and test quality."""
     spark = cohort.sparkSession
     data = Dataset.of(cohort, blocks, settings)
-    fits = [partial(fit, data.train, settings) for fit in (fit_leaf_budget, fit_depth_limit)]
+    shared = lay_out(data.train)
+    fits = [partial(fit, shared, settings) for fit in (fit_leaf_budget, fit_depth_limit)]
     leaf_budget, depth_limit = side_by_side(spark, fits)
     n_rows, positive_rate, n_test = data.rows.selectExpr("count(*)", "avg(label)", "count_if(split = 'test')").first()
     return (
@@ -124,15 +136,21 @@ class RiskModel:
         train = training_rows(labelled_cases(history), in_layout(blocks, layout))
         return cls(fit_leaf_budget(train, settings), layout)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store trees and layout under ``path``, in place of an older model."""
+    def save(self, spark: SparkSession, path: str, made_with: Mapping | None = None) -> None:
+        """Store trees and layout under ``path``, in place of an older model, and note what they were made with."""
+        files, note = Files(spark), join_path(path, _MODEL_NOTE)
+        files.write_note(note, "")
         self.trees.write().overwrite().save(join_path(path, "trees"))
         store_layout(spark, self.layout, join_path(path, "layout"))
+        files.write_note(note, json.dumps(made_with or {}))
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a ``save`` to ``path`` has run to its end."""
-        return Files(spark).exists(join_path(path, "layout", SUCCESS_MARKER))
+    def changes_since_saved(spark: SparkSession, path: str, made_with: Mapping) -> list[str] | None:
+        """The names in ``made_with`` that had other values for the saved model; None if no ``save`` ran to its end."""
+        if not (note := Files(spark).read_note(join_path(path, _MODEL_NOTE))):
+            return None
+        saved = json.loads(note)
+        return [name for name, value in json.loads(json.dumps(made_with)).items() if saved.get(name) != value]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
@@ -140,7 +158,12 @@ class RiskModel:
         trees = GBTClassificationModel.load(join_path(path, "trees"))
         return cls(trees, load_layout(spark, join_path(path, "layout")))
 
-    def score(self, admissions: DataFrame, blocks: Blocks) -> DataFrame:
-        """``hadm_id``, the ``label`` as it is and the probability of death as ``score``."""
-        cases = identified(admissions).select("hadm_id", F.col(LABEL).alias("label"))
+    def score(self, admissions: DataFrame, blocks: Blocks, carry: Sequence[str] = ()) -> DataFrame:
+        """``hadm_id``, the ``label`` as it is, the ``carry`` columns and the probability of death as ``score``."""
+        cases = identified(admissions).select("hadm_id", F.col(LABEL).alias("label"), *carry)
         return predict_proba(self.trees, feature_vectors(cases, in_layout(blocks, self.layout)))
+
+    def explain(self, admissions: DataFrame, blocks: Blocks) -> DataFrame:
+        """``hadm_id``, ``score``, and its log odds as ``base`` plus ``contributions`` in layout order."""
+        rows = feature_vectors(identified(admissions).select("hadm_id"), in_layout(blocks, self.layout))
+        return explain_scores(self.trees, rows).select("hadm_id", "score", "base", "contributions")
