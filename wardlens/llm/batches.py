@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.functions.names import named, quoted
 
-SLAB_BYTES = 2**21
+SLAB_BYTES = 2**20
 _BYTES_PER_ROW = 512
 
 Step = Callable[..., Sequence]

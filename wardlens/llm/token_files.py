@@ -7,9 +7,8 @@ whole documents: its ``shard``, the ``offset`` of its first token in that shard,
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from functools import cached_property, partial
-from itertools import batched, pairwise
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import slabs, text_of
+from wardlens.llm.document_encoder import DocumentEncoder
 from wardlens.llm.range_coder import DamagedBlock, decode_block, encode_block
-from wardlens.llm.vocabularies import PACKED_ID, load_json_tokenizer, read_vocabulary
-from wardlens.llm.words import Words, concatenated
+from wardlens.llm.vocabularies import PACKED_ID, read_vocabulary
 from wardlens.operators.joins import balanced_join, estimated_bytes
 from wardlens.runtime.scratch import spill
 
 BLOCK_IDS = 2**21
-SHARD_BYTES = 2**27
+SHARD_BYTES = 2**26
 
 _FRAME = "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 # Blocks are compressed already; small row groups let many tasks read one shard.
@@ -34,66 +33,6 @@ _FILE_OPTIONS = {
     "parquet.block.size": 2**23,
     "parquet.page.size.row.check.min": 1,
 }
-_SLAB_BYTES = 2**23
-_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 200
-_DIVIDER = "^"
-
-
-@dataclass
-class DocumentEncoder:
-    """The content of a ``tokenizers`` file, and the id that ends every document."""
-
-    content: bytes
-    end_id: int
-    _known_words: dict[bytes, bytes] = field(default_factory=dict, init=False, repr=False)
-
-    @cached_property
-    def _model(self):
-        return load_json_tokenizer(self.content)
-
-    @cached_property
-    def vocabulary(self) -> int:
-        """One more than the largest id."""
-        return max(self.end_id, *self._model.get_vocab().values()) + 1
-
-    @cached_property
-    def _ignores_white_space(self) -> bool:
-        """Whether white space does nothing but divide words, so that each different word is encoded only once."""
-        words = ["It's", "a", "42,", "é.", "--", "Zq", "end"]
-        spaced = "".join(space + word for space, word in zip(["\t", " ", "  ", "\n", "\r\n", "\x0b", "\x0c"], words))
-        special = [token.content for token in self._model.get_added_tokens_decoder().values()]
-        whole, divider, *single = self._encode([spaced, _DIVIDER, *words])
-        return whole == b"".join(single) and len(divider) == 4 and all(text.split() == [text] for text in special)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._model.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return [np.array(encoding.ids, PACKED_ID).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """Encode many words in one call, with a divider after each, unless one of them holds the divider."""
-        [packed] = self._encode([f" {_DIVIDER} ".encode().join([*words, b""]).decode()])
-        ids = np.frombuffer(packed, PACKED_ID)
-        dividers = (np.flatnonzero(ids == ids[-1]) * PACKED_ID.itemsize).tolist()
-        if len(dividers) != len(words):
-            return self._encode([word.decode() for word in words])
-        return [packed[last + PACKED_ID.itemsize : end] for last, end in pairwise([-PACKED_ID.itemsize, *dividers])]
-
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words, known = Words(texts), self._known_words
-        vocabulary = words.vocabulary()
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        for new in batched([word for word in vocabulary if word not in known], _WORDS_PER_CALL):
-            known.update(zip(new, self._encode_words(new)))
-        packed, offsets = concatenated(pa.array([known[word] for word in vocabulary], pa.large_binary()).take(words.ids))
-        return [packed[begin:end] for begin, end in pairwise(offsets[words.firsts].tolist())]
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids that the library gives each text without special tokens, and then the end id."""
-        ending = np.array([self.end_id], PACKED_ID).tobytes()
-        encoded = self._encode_by_word(texts) if self._ignores_white_space else self._encode(texts.to_pylist())
-        return [ids + ending for ids in encoded]
 
 
 def write_tokens(
@@ -105,7 +44,7 @@ def write_tokens(
     ids follow a hash of their text.
 
     Args:
-        shards: the number of files; by default one per core, or more so that each takes 128 MB of input.
+        shards: the number of files; by default one per core, or more so that each takes 64 MB of input.
         block_ids: the most ids in one block. A longer document takes several.
     """
     encoder = DocumentEncoder(read_vocabulary(tokenizer), end_id)
@@ -119,10 +58,12 @@ def write_tokens(
 
 
 def _write_frames(batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, block_ids: int) -> Iterator:
+    # A worker may keep a task's function for reuse; the words that the encoder remembers must not stay with it.
+    encoder = replace(encoder)
     documents = (
         document
         for batch in batches
-        for texts, doc_ids in slabs(batch.columns, _SLAB_BYTES)
+        for texts, doc_ids in slabs(batch.columns)
         for document in zip(doc_ids.to_pylist(), encoder.encode(texts))
     )
     offset = 0

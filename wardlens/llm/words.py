@@ -1,6 +1,7 @@
 """The words of a slab of texts as flat arrays, and windows and spans over them."""
 
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -50,14 +51,19 @@ class Words:
         """Each word's place in the ``vocabulary``."""
         return self._encoded.indices.to_numpy().astype(np.int64)
 
-    def vocabulary(self) -> list[bytes]:
+    @property
+    def vocabulary(self) -> pa.Array:
         """The different words."""
-        return self._encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return self._encoded.dictionary
+
+    def vocabulary_hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of each different word."""
+        different = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, different, repeat(seed)), np.uint64, len(different))
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word."""
-        digest = xxhash.xxh3_64_intdigest
-        return np.array([digest(word, seed) for word in self.vocabulary()], np.uint64)[self.ids]
+        return self.vocabulary_hashes(seed)[self.ids]
 
     def windows(self, length: int) -> np.ndarray:
         """The words at which ``length`` consecutive words of one text start."""
