@@ -28,7 +28,8 @@ def test_hash_collisions_cause_no_false_hit(spark, monkeypatch):
 
 def test_spans_or_documents_are_removed_without_a_shuffle(table, documents):
     benchmark = table("item_id string, text string", ("q1", "What is the capital of Péru?"))
-    docs = documents([(1, "Quiz: WHAT is\nthe capital... of Péru? Lima."), (2, "What is the capital of PÉRU?"), (3, None)])
+    quiz = "Quiz: WHAT is\nthe capital... of Péru? Lima."
+    docs = documents([(1, quiz), (2, "What is the capital of PÉRU?"), (3, None)])
     assert_rows(cut_contamination(docs, benchmark), [(1, "Quiz: Lima."), (2, "What is the capital of PÉRU?"), (3, "")])
     clean = drop_contaminated(docs, benchmark)
     assert_rows(clean, docs.where("doc_id > 1"))

@@ -65,7 +65,9 @@ def test_blocks_are_decoded_and_joined(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b>", "</i>", "<a b='", "<", "<!--", "<a b=\"'>", "<article><h1>x", "<p><b>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>x", "<b>", "</i>", "<a b='", "<", "<!--", "<a b=\"'>", "<article><h1>x", "<p><b>"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     began = time.process_time()
     main_text(piece * 50_000)

@@ -10,6 +10,8 @@ import pytest
 from tests.llm import plain
 from tests.support import assert_equals_sql, assert_rows, data_folder
 from wardlens.llm import jobs, jobs_sql
+from wardlens.llm.__main__ import main
+from wardlens.llm.token_files import read_tokens
 
 
 @pytest.fixture(params=["supplied", "odd", "empty"])
@@ -86,5 +88,12 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, folder):
 def test_byte_pairs_are_the_librarys_and_decode_to_the_text(spark, folder):
     encode = plain.library_encoder("byte_bpe_multi_50k.tiktoken")
     encoded = [(doc_id, text or "", encode(text or "")) for doc_id, text in rows_in(folder)]
-    expected = [(doc_id, len(ids), plain.sha256(plain.packed(ids)), plain.sha256(text)) for doc_id, text, ids in encoded]
+    expected = [(key, len(ids), plain.sha256(plain.packed(ids)), plain.sha256(text)) for key, text, ids in encoded]
     assert_rows(jobs.byte_pair_round_trip(spark, folder), expected)
+
+
+def test_command_line_leaves_token_files_and_a_listing(spark, tmp_path):
+    main(["stored_tokens", data_folder("sf0.001"), "--out-dir", str(tmp_path), "--save", str(tmp_path / "listing")])
+    listing = spark.read.parquet(str(tmp_path / "listing")).drop("ids_crc32")
+    assert_rows(read_tokens(spark, str(tmp_path / "tokens")).drop("token_ids"), listing)
+    assert listing.count() == len(rows_in(data_folder("sf0.001")))

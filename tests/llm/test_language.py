@@ -72,4 +72,5 @@ def test_only_unrecognisable_texts_are_dropped(corpus, documents, model):
 
 def test_nothing_is_recognised_without_labels(documents):
     docs = documents(list(enumerate(ODD_TEXTS))).withColumn("lang", F.lit(None))
-    assert {(row.lang_pred, row.score) for row in identify_language(docs, fit_languages(docs)).collect()} == {("und", 0)}
+    rows = identify_language(docs, fit_languages(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in rows} == {("und", 0)}

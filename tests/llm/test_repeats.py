@@ -22,7 +22,8 @@ def test_removal_equals_a_plain_search(documents, as_if_large, min_words, first_
 
 def test_only_later_passages_of_full_length_are_cut(documents):
     passage, almost = plain.prose(1, 50), plain.prose(2, 49)
-    rows = [(1, f"{passage} x {almost} {passage}"), (2, f" Keep\tthis:\n{passage.replace(' ', '  ')}\n\nÜber {almost} ")]
+    spaced = passage.replace(" ", "  ")
+    rows = [(1, f"{passage} x {almost} {passage}"), (2, f" Keep\tthis:\n{spaced}\n\nÜber {almost} ")]
     expected = [(1, rows[0][1], 150, 0, []), (2, f" Keep\tthis:\nÜber {almost} ", 102, 50, [(2, 52)])]
     assert_rows(remove_repeats(documents(rows)), expected)
 

@@ -62,15 +62,15 @@ def token_counts(
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, by ``URL_RULES`` or else by its host's path templates.
 
-    A path ends in the id of the document that the page shows. If that document has a quality label, the
-    page counts as reviewed.
+    A path ends in the id of the document that the page shows. The page takes that document's quality
+    label, if it has one.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     shown = F.regexp_extract(path_of("url"), r"/([0-9]+)(?:\.\w+|/)?\z", 1).try_cast("bigint")
-    reviewed = pages.select("url", shown.alias("doc_id")).join(
+    labelled = pages.select("url", shown.alias("doc_id")).join(
         read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id"
     )
-    return judge_urls(pages, reviewed, URL_RULES).drop("url")
+    return judge_urls(pages, labelled, URL_RULES).drop("url")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,7 @@ def judge_urls(
     URL, or one without ``://``, has the empty host and path and is judged like any other.
 
     Args:
-        labelled: reviewed pages as ``url`` and boolean ``good``. They need not be among ``pages``.
+        labelled: pages of known quality, as ``url`` and boolean ``good``. They need not be among ``pages``.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"A rule's verdict is allow or block, not {', '.join(sorted(unknown))}")
