@@ -170,7 +170,8 @@ def test_one_spelling_in_both_versions_is_two_codes(spark, table, tmp_path):
 def test_no_patient_is_on_both_sides_of_the_split(spark, table, tmp_path):
     cases = [(subject, 10 * subject + n, int(subject < 7 and n == 0)) for subject in range(31) for n in range(3)]
     cases += [cases[0], (30, 0, 0)]
-    admissions = table("subject_id bigint, hadm_id bigint, hospital_expire_flag int", *cases, (40, 1, None), (None, 2, 1))
+    unusable = [(40, 1, None), (None, 2, 1)]
+    admissions = table("subject_id bigint, hadm_id bigint, hospital_expire_flag int", *cases, *unusable)
     admissions.write.parquet(str(tmp_path / "admissions.parquet"))
     rows = cohort.patient_level_split(spark, tmp_path).collect()
     assert_rows([row[:3] for row in rows], cases)

@@ -28,7 +28,8 @@ def test_hot_keys_are_spread_over_tasks(spark, as_if_large, skewed_facts):
 
 
 def test_a_hot_key_that_starts_in_one_partition_is_spread_too(spark, as_if_large, skewed_facts):
-    joined = joins.balanced_join(skewed_facts.repartition("key"), spark.range(300).toDF("key"), "key", rows_per_task=100)
+    facts = skewed_facts.repartition("key")
+    joined = joins.balanced_join(facts, spark.range(300).toDF("key"), "key", rows_per_task=100)
     assert joined.groupBy("key", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 

@@ -209,8 +209,9 @@ def test_the_report_names_the_features_that_rank_first(run_job, catalog, sides):
     ranked = sorted(run_job(model_jobs.split_importance).collect(), key=lambda row: row.rank)
     assert_rows([row[:2] for row in ranked], [(feature["position"], feature["name"]) for feature in catalog])
     assert sum(row.splits for row in ranked) == ranked[0].total_splits <= 31 * SETTINGS.trees
-    report = run_job(model_jobs.train_and_evaluate).select("rank", "feature", "splits", "n_rows", "n_features", "n_test")
-    assert_rows(report, [(row.rank, row.name, row.splits, sides.total(), len(catalog), sides["test"]) for row in ranked[:5]])
+    report = run_job(model_jobs.train_and_evaluate)
+    expected = [(row.rank, row.name, row.splits, sides.total(), len(catalog), sides["test"]) for row in ranked[:5]]
+    assert_rows(report.select("rank", "feature", "splits", "n_rows", "n_features", "n_test"), expected)
 
 
 def test_ablation_job_uses_every_column_of_each_block(run_job, catalog, sides):
@@ -246,7 +247,8 @@ def test_later_readings_leave_first_day_scores_unchanged(spark, run_job, tmp_pat
             (tmp_path / path.name).symlink_to(path)
             continue
         key, admitted = starts[path.stem]
-        readings = spark.read.parquet(str(path)).join(admitted.groupBy(key).agg(F.max("admittime").alias("at")), key, "left")
+        latest_start = admitted.groupBy(key).agg(F.max("admittime").alias("at"))
+        readings = spark.read.parquet(str(path)).join(latest_start, key, "left")
         altered = F.expr("if(charttime >= at + interval 24 hours, 3 * valuenum + 1000, valuenum)")
         readings.withColumn("valuenum", altered).drop("at").write.parquet(str(tmp_path / path.name))
     assert_rows(model_jobs.first_day_model(spark, tmp_path, settings=SETTINGS), run_job(model_jobs.first_day_model))
@@ -263,8 +265,8 @@ def test_audit_and_explanations_use_the_saved_model(spark, run_job, monkeypatch)
     cohort = cohort_jobs.build_cohort(spark, data_folder("sf0.01")).where("hospital_expire_flag in (0, 1)")
     for case in cohort.where("admittime is null or year(admittime) >= 2024").collect():
         band = None if case.anchor_age is None else str(case.anchor_age // 10 * 10)
-        values = {"all": "all", "age_band": band} | {name: case[name] for name in ("gender", "admission_type", "insurance")}
-        for group in values.items():
+        values = {name: case[name] for name in ("gender", "admission_type", "insurance")}
+        for group in {"all": "all", "age_band": band, **values}.items():
             groups[group].append(by_case[case.hadm_id, case.hospital_expire_flag])
     expected = []
     for group, rows in groups.items():

@@ -49,9 +49,12 @@ def test_a_build_that_stopped_before_its_note_is_not_reused(spark, table, tmp_pa
     assert_rows(stored(1), [(1,)])
 
 
-def test_a_truncated_plain_file_is_built_again(spark, table, tmp_path):
+def test_a_truncated_plain_file_is_neither_reused_nor_removed(spark, table, tmp_path):
     (tmp_path / "output").write_text("PAR1")
-    assert_rows(materialize_once(spark, tmp_path / "output", lambda: table("n int", (1,))).table, [(1,)])
+    for force in (False, True):
+        with pytest.raises(FileExistsError, match="plain file"):
+            materialize_once(spark, tmp_path / "output", lambda: table("n int", (1,)), force=force)
+    assert (tmp_path / "output").read_text() == "PAR1"
 
 
 def buckets_read_for(rows) -> list[str]:

@@ -24,7 +24,7 @@ from wardlens.functions.vectors import vector_sum
 from wardlens.operators import kernels
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import balanced_join
-from wardlens.operators.similarity import MAX_BLOCK_ROWS, as_points, neighbourhoods
+from wardlens.operators.similarity import MAX_BLOCK_ROWS, as_points, nearest_points, neighbourhoods
 from wardlens.runtime.scratch import spill
 
 # A task holds the square of this many similarities.
@@ -118,6 +118,8 @@ def _merges(
         # Components are looked for again only once the clusters have halved.
         while (n_clusters := clusters.count()) > max(component_rows, n_crowded // 2) and are_pairs:
             nearest = _updated_nearest(clusters, nearest, merges, thresholds[-1], block_rows)
+            if nearest.isEmpty():
+                return
             merges = spill(_mutual_pairs(nearest))
             if merges.isEmpty():
                 break

@@ -14,6 +14,7 @@ task, and passes over damage in silence. Here:
 
 import csv
 import re
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def read_text_columns(
     """
     if not Files(spark).matches(path):
         raise FileNotFoundError(f"No CSV input at {path}")
-    headers, records = find_records(spark, str(path), b"\n", part_bytes)
+    records_ending_in = partial(find_records, spark, str(path), range_bytes=part_bytes, numbered=bool(position))
+    headers, records = records_ending_in(b"\n")
     if any(map(_ENDS_AT_BARE_CR.match, headers)):
-        headers, records = find_records(spark, str(path), b"\r", part_bytes)
+        headers, records = records_ending_in(b"\r")
     if not headers:
         raise ValueError(f"No CSV file with a header at {path}")
 

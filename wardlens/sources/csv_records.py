@@ -47,14 +47,16 @@ class CsvRecords(NamedTuple):
     """The different ``headers`` as written, and all other records.
 
     ``records`` has each ``record`` as written, the number of its ``header``, its ``file``, and the ``start`` of
-    its range and its ``row``, which sort a file's records into order.
+    its range and its ``row``, which sort a file's records into order if they were numbered.
     """
 
     headers: list[bytes]
     records: DataFrame
 
 
-def find_records(spark: SparkSession, path: str, line_end: bytes, range_bytes: int | None) -> CsvRecords:
+def find_records(
+    spark: SparkSession, path: str, line_end: bytes, range_bytes: int | None, numbered: bool
+) -> CsvRecords:
     """The records of the files at ``path``. Raises ``ValueError`` naming a file in which a quote is not closed."""
     lines = _lines(spark, path, line_end, range_bytes)
     reports = sorted(lines.mapInArrow(partial(_report, line_end=line_end), _REPORT).collect())
@@ -62,7 +64,7 @@ def find_records(spark: SparkSession, path: str, line_end: bytes, range_bytes: i
     if headless := [report.file for report in reports if report.start and report.file not in header_of]:
         if range_bytes is None or range_bytes > MAX_HEADER_BYTES:
             raise ValueError(f"The header of {unquote(headless[0])} does not end")
-        return find_records(spark, path, line_end, 64 * range_bytes)
+        return find_records(spark, path, line_end, 64 * range_bytes, numbered)
     continued, headers = _continued_ranges(reports), list(dict.fromkeys(header_of.values()))
 
     if len(headers) == 1 and all(report.is_plain for report in reports):
@@ -72,7 +74,8 @@ def find_records(spark: SparkSession, path: str, line_end: bytes, range_bytes: i
         numbers = {header: number for number, header in enumerate(headers)}
         known = {"line_end": line_end, "continued": continued, "headers": {f: numbers[h] for f, h in header_of.items()}}
         whole = lines.mapInArrow(partial(_whole, **known), "record binary, header bigint, file string, start bigint")
-    records = whole.withColumns({"record": F.col("record").cast("string"), "row": F.monotonically_increasing_id()})
+    row = F.monotonically_increasing_id() if numbered else F.expr("0L")
+    records = whole.withColumns({"record": F.col("record").cast("string"), "row": row})
     if continued:
         involved = {*continued, *((file, origin) for (file, _), origin in continued.items())}
         tasks = {report.task for report in reports if (report.file, report.start) in involved}

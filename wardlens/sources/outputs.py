@@ -40,11 +40,14 @@ def materialize_once(
         csv_types: store as CSV and read back with these column types. By default store as Parquet.
         settings: whatever, other than the input tables, determines the result; anything JSON can hold.
         force: rebuild a finished folder too, as is needed after the input tables have changed.
-        editable: also reuse a table that was put there by hand. If that is a plain file, never replace it.
+        editable: also reuse a table that was put there by hand. A plain file is never replaced: without
+            this it is an error.
     """
     files, note = Files(spark), json.dumps(settings, sort_keys=True)
     if files.is_file(path):
-        built = not editable
+        if not editable:
+            raise FileExistsError(f"{path} is a plain file and so no output of a run; move it away")
+        built = False
     else:
         finished = files.exists(join_path(path, SUCCESS_MARKER)) and files.read_note(_state_note(path)) in (None, _DONE)
         made_with = files.read_note(join_path(path, _SETTINGS_NOTE))
