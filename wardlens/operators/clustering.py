@@ -125,6 +125,9 @@ def _merges(
                 break
             yield _moves(merges, thresholds)
             clusters = _merged(clusters.join(nearest, "id", "left_semi"), merges)
+        if n_clusters <= component_rows:
+            yield _finish_components(clusters.withColumn("component", F.lit("all")), thresholds)
+            return
 
 
 def _moves(merges: DataFrame, thresholds: list[float]) -> DataFrame:

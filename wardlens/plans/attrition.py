@@ -77,7 +77,8 @@ def _chart_fates(tables: Tables, feature_map: DataFrame, cases: DataFrame) -> Da
     fate = _first_reason(
         no_key=_lacks("stay_id", "itemid"), no_number=~holds(is_finite("valuenum")), not_selected=_lacks("is_selected")
     )
-    tagged = balanced_join(tables["chartevents"], feature_map.selectExpr("itemid", "true as is_selected"), "itemid")
+    readings = tables["chartevents"].select("stay_id", "itemid", "valuenum")
+    tagged = balanced_join(readings, feature_map.selectExpr("itemid", "true as is_selected"), "itemid")
     links = balanced_join(stay_links(tables["icustays"]), cases, "hadm_id")
     stays = links.groupBy("stay_id").agg(F.bool_or(holds(F.col("is_case"))).alias("is_case"))
     counts = _counted(tagged, "stay_id", fate).join(stays, "stay_id", "left")
