@@ -1,48 +1,72 @@
-"""The ids that the ``tokenizers`` library gives whole documents, without asking it twice for a word."""
+"""The ids that the ``tokenizers`` library gives whole documents, without asking it twice for a word.
 
+Most of the library's time goes into each word's way through normaliser and splitter. Where a tokenizer
+drops white space, each different word is therefore encoded once and remembered. A word of letters and
+closing punctuation even goes straight to the library's model, spelled as normaliser and splitter spell
+each character. Probes tell which of this holds for a tokenizer; otherwise texts are encoded whole.
+"""
+
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import cycle, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wardlens.llm.vocabularies import PACKED_ID, load_json_tokenizer
-from wardlens.llm.words import Words, concatenated, lists_of
+from wardlens.llm.words import Words, concatenated
 
-_WORDS_PER_CALL = 64
-_DIVIDER = "^"
-_BYTES_PER_SLOT = 12
+_BYTES_PER_SLOT = 6
+# Latin, Greek and Cyrillic letters lie below this code point, and no two of them combine.
+_ALPHABETS_END = 0x530
+_CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]_{|}'
+_PROBES = ["It's", "a", "42,", "é.", "--", "Zq", "HeLLo", "ÜBER!!", "Straße,", 'ing?")', "ΟΔΟΣ", "unbelievables"]
 
 
-class _WordCache:
-    """Words and their ids in flat arrays. A hash finds the one entry that can match, and the word is compared.
+class _Values:
+    """Byte strings that are appended to buffers of a fixed size. The first is empty."""
 
-    When the arrays outgrow their share of memory, the cache starts afresh.
-    """
+    def __init__(self, count: int, size: int):
+        self._data, self._offsets, self.count = np.empty(size, np.uint8), np.zeros(count + 2, np.int32), 1
+
+    def append(self, values: pa.Array) -> bool:
+        """Add all of ``values``, or none if they do not fit."""
+        (data, offsets), used = concatenated(values), int(self._offsets[self.count])
+        if used + len(data) > len(self._data) or self.count + len(offsets) > len(self._offsets):
+            return False
+        self._data[used : used + len(data)] = np.frombuffer(data, np.uint8)
+        self._offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(values)
+        return True
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries).cast(pa.large_binary())
+
+
+class _WordCache:
+    """Words and their packed ids. A hash finds the one entry that can match; a full cache starts afresh."""
 
     def __init__(self, slots: int):
         self._slots = np.zeros(slots, np.int32)
-        self._clear()
-
-    def _clear(self) -> None:
-        self._slots[:] = 0
-        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], pa.list_(pa.uint32()))
+        self._words, self._ids = (_Values(slots // 2, _BYTES_PER_SLOT * slots) for _ in range(2))
 
     def ids_of(self, words: pa.Array, hashes: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of each of the different ``words``. Only those that are not remembered go to ``encode``."""
-        if self._words.nbytes + self._ids.nbytes > _BYTES_PER_SLOT * len(self._slots):
-            self._clear()
         slots = (hashes % len(self._slots)).view(np.int64)
         entries = self._slots[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
-        entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
-        if len(new):
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
-        return self._ids.take(entries)
+        is_new = pc.not_equal(self._words.take(entries), words)
+        encoded = encode(words.filter(is_new))
+        ids, first_free = pc.replace_with_mask(self._ids.take(entries), is_new, encoded), self._words.count
+        if self._words.append(words.filter(is_new)) and self._ids.append(encoded):
+            self._slots[slots[np.flatnonzero(is_new)]] = first_free + np.arange(len(encoded))
+        else:
+            self._slots[:], self._words.count, self._ids.count = 0, 1, 1
+        return ids
 
 
 @dataclass
@@ -50,7 +74,7 @@ class DocumentEncoder:
     """The content of a ``tokenizers`` file, and the id that ends every document.
 
     Attributes:
-        cache_slots: the size of the word cache, which takes 16 bytes for each. It never changes an id.
+        cache_slots: the size of the word cache, which takes 20 bytes for each. It never changes an id.
     """
 
     content: bytes
@@ -58,7 +82,7 @@ class DocumentEncoder:
     cache_slots: int = 2**22
 
     @cached_property
-    def _model(self):
+    def _tokenizer(self):
         return load_json_tokenizer(self.content)
 
     @cached_property
@@ -68,43 +92,55 @@ class DocumentEncoder:
     @cached_property
     def vocabulary(self) -> int:
         """One more than the largest id."""
-        return max(self.end_id, *self._model.get_vocab().values()) + 1
+        return max(self.end_id, *self._tokenizer.get_vocab().values()) + 1
+
+    @cached_property
+    def _special_strings(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
     def _ignores_white_space(self) -> bool:
-        """Whether white space does nothing but divide words, so that these can be encoded one by one."""
-        words = ["It's", "a", "42,", "é.", "--", "Zq", "end"]
-        spaced = "".join(space + word for space, word in zip(["\t", " ", "  ", "\n", "\r\n", "\x0b", "\x0c"], words))
-        special = [token.content for token in self._model.get_added_tokens_decoder().values()]
-        return (
-            self._ids(spaced) == [token for word in words for token in self._ids(word)]
-            and len(self._ids(_DIVIDER)) == 1
-            and all(text.split() == [text] for text in special)
-        )
+        spaced = "".join(map("".join, zip(cycle(["\t", " ", "  ", "\n", "\r\n", "\x0b", "\x0c"]), _PROBES)))
+        one_by_one = [token for word in _PROBES for token in self._ids(word)]
+        return self._ids(spaced) == one_by_one and all(text.split() == [text] for text in self._special_strings)
+
+    @cached_property
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        tokenizer, whole_way, id_of = self._tokenizer, self._ids, attrgetter("id")
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer and all("<" in s for s in self._special_strings)):
+            return whole_way
+        spelling, tokenize = {}, tokenizer.model.tokenize
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+            if len(pieces) == 1:
+                spelling[ord(letter)] = pieces[0][0][1:-1]
+        only_letters = re.compile(f"[a{''.join(map(chr, spelling))}]+").fullmatch
+
+        def direct(word: str) -> list[int]:
+            if not only_letters(letters := word.rstrip(_CLOSING_MARKS)):
+                return whole_way(word)
+            tokens = tokenize(letters.translate(spelling))
+            return [*map(id_of, tokens if letters is word else tokens + tokenize(word[len(letters) :]))]
+
+        probes = [*_PROBES, "a" + _CLOSING_MARKS, *("a" + mark for mark in _CLOSING_MARKS)]
+        return direct if [*map(direct, probes)] == [*map(whole_way, probes)] else whole_way
 
     def _ids(self, text: str) -> list[int]:
-        return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words per call, with a divider after each, unless one of them encodes to the divider."""
-        divided, offsets = concatenated(words, f" {_DIVIDER} ".encode())
-        [divider], ids = self._ids(_DIVIDER), []
-        for first, stop in pairwise([*range(0, len(words), _WORDS_PER_CALL), len(words)]):
-            found = np.array(self._ids(divided[offsets[first] : offsets[stop]].decode()), np.int32)
-            found[ends := found == divider] = -1
-            if ends.sum() != stop - first:
-                found = [token for word in words[first:stop].to_pylist() for token in (*self._ids(word.decode()), -1)]
-            ids.append(found)
-        ids = np.concatenate(ids)
-        return lists_of(ids[ids >= 0].astype(np.uint32), np.append(0, np.flatnonzero(ids < 0) - np.arange(len(words))))
-
-    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words(texts)
-        ids = self._cache.ids_of(words.vocabulary, words.vocabulary_hashes(), self._encode_words).take(words.ids)
-        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.firsts[1:-1]])
+        ids, offsets = [], [0]
+        for own in map(self._word_encoder, words.cast(pa.large_string()).to_numpy(zero_copy_only=False)):
+            ids += own
+            offsets.append(len(ids))
+        buffers = [None, pa.py_buffer(np.array(offsets) * PACKED_ID.itemsize), pa.py_buffer(np.array(ids, PACKED_ID))]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids that the library gives each text without special tokens, and then the end id."""
-        ending = np.array([self.end_id], PACKED_ID).tobytes()
-        encoded = self._encode_by_word(texts) if self._ignores_white_space else map(self._ids, texts.to_pylist())
-        return [np.asarray(ids, PACKED_ID).tobytes() + ending for ids in encoded]
+        if not self._ignores_white_space:
+            return [np.array([*self._ids(text), self.end_id], PACKED_ID).tobytes() for text in texts.to_pylist()]
+        words, ending = Words(texts), np.array([self.end_id], PACKED_ID).tobytes()
+        ids = self._cache.ids_of(words.vocabulary, words.vocabulary_hashes(), self._encode_words)
+        packed, offsets = concatenated(ids.take(words.ids))
+        return [packed[begin:end] + ending for begin, end in pairwise(offsets[words.firsts].tolist())]

@@ -18,7 +18,8 @@ from wardlens.llm.vocabularies import PACKED_ID
 MAX_VOCABULARY = 2**19 - 1
 
 _HEADER, _MARK = "<4sIII", b"CMR1"
-_LANE_IDS = 512
+# Not a power of two, at which all lanes would compete for the same cache lines.
+_LANE_IDS = 509
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 18
 _ODD_FACTOR = 0x9E3779B97F4A7C15
@@ -46,7 +47,7 @@ class _Guess:
 
     def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
         case = self.confidence << 1 | hits
-        self._table.put(self._contexts, np.where(case, self._entries + self._CHANGE.take(case), ids << 2))
+        self._table[self._contexts] = np.where(case, self._entries + self._CHANGE.take(case), ids << 2)
 
 
 class _Mixture:

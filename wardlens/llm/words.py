@@ -114,10 +114,14 @@ class Words:
 
 def concatenated(values: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarray]:
     """The bytes of all values, each followed by ``ending``, and where each begins, with the total last."""
-    kind = pa.large_binary()
-    ended = pc.binary_join_element_wise(values.cast(kind), pa.scalar(b"", kind), pa.scalar(ending, kind))
-    offsets = np.concatenate([[0], np.cumsum(pc.binary_length(ended).to_numpy())])
-    return ended.buffers()[2].slice(0, offsets[-1]).to_pybytes() if offsets[-1] else b"", offsets
+    if not len(values):
+        return b"", np.zeros(1, np.int64)
+    values = values.cast(pa.large_binary())
+    if ending:
+        values = pc.binary_join_element_wise(values, pa.scalar(b"", values.type), pa.scalar(ending, values.type))
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return data[int(offsets[0]) : int(offsets[-1])].to_pybytes(), offsets - offsets[0]
 
 
 def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
