@@ -74,3 +74,4 @@ def test_nothing_is_recognised_without_labels(documents):
     docs = documents(list(enumerate(ODD_TEXTS))).withColumn("lang", F.lit(None))
     rows = identify_language(docs, fit_languages(docs)).collect()
     assert {(row.lang_pred, row.score) for row in rows} == {("und", 0)}
+    assert keep_identified(docs, fit_languages(docs)).count() == len(ODD_TEXTS) - 4

@@ -22,6 +22,7 @@ from wardlens.runtime.scratch import spill
 UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double"
+_LETTER = r"\p{L}"
 _TILE_CELLS = 2**22
 _SHARPNESS = 8.0
 _ODD_FACTOR = np.uint32(0x9E3779B1)
@@ -161,7 +162,7 @@ def fit_languages(
 def _training_sample(labelled: DataFrame, max_rows: int, max_languages: int) -> DataFrame:
     """Each language's different texts with the lowest hashes, and their ``rank``. Only about these are shuffled."""
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"There are over {max_languages} languages; raise landmarks and max_rows")
@@ -200,9 +201,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """Keep the documents whose language is recognised, with their columns as they are.
 
+    A model that has learned nothing rejects only the texts without a letter.
+
     Args:
         min_lead: how far the score must lie from a blind guess (0) towards certainty (1).
     """
-    chance = 1 / max(1, len(model.languages))
+    if not model.languages:
+        return docs.where(text_of().rlike(_LETTER))
+    chance = 1 / len(model.languages)
     scored = identify_language(set_aside(docs, text=F.col("text")), model)
     return restore(scored.where(F.col("score") >= chance + min_lead * (1 - chance)), docs)
