@@ -3,6 +3,7 @@ import pytest
 
 from tests.llm import plain
 from tests.support import assert_rows
+from wardlens.llm import pivots
 from wardlens.llm.pivots import close_pairs
 from wardlens.llm.simhash import drop_near_duplicates, group_fingerprints
 
@@ -20,6 +21,14 @@ def test_close_pairs_equal_comparing_all_pairs(table, as_if_large, max_distance,
     assert_rows(close_pairs(fingerprints, max_distance, cell_rows), expected)
 
 
+def test_fingerprints_that_the_first_chain_cannot_part_end_in_small_cells(table):
+    swaps = [sum((1 + (number >> step & 1)) << 6 * step for step in range(10)) for number in range(1024)]
+    fingerprints = table("fingerprint bigint", *[(pivots._PIVOTS[0] ^ swap,) for swap in swaps])
+    parts = pivots._in_small_cells(pivots.pivot_table(fingerprints), max_distance=1, cell_rows=20)
+    sizes = [size for part in parts for _, size in part.groupBy("cell").count().collect()]
+    assert max(sizes) <= 20 and sum(sizes) >= 1024
+
+
 def test_a_chain_of_links_is_one_group(table, as_if_large):
     chain = [(100 - step, 4**step - 1) for step in range(31)]
     rows = [*chain, (5, 7 << 60), (6, 7 << 60), (None, 0), (None, -(2**62) + 12345)]

@@ -1,13 +1,15 @@
 """All pairs of 64-bit fingerprints within a few bits, by a table of distances to pivots.
 
 Two fingerprints that differ in at most k bits are, up to k, equally far from any third. So each gets a
-row of Hamming distances to 64 reference fingerprints. A pair is discarded once a coordinate differs by
-more than k, and only the survivors are compared bit by bit.
+row of Hamming distances to 66 fixed fingerprints, the pivots. A pair is discarded once a coordinate
+differs by more than k, and only the survivors are compared bit by bit.
 
-The table also tells which rows have to meet at all. Its first pivots form a chain in which each differs
-from the last in two new bits, so a changed bit alters just one of the 32 steps between neighbouring
+The table also tells which rows have to meet at all. The pivots form two chains in which each differs from
+the last in two new bits, so a changed bit alters just one of a chain's 32 steps between neighbouring
 coordinates. With the steps in k + 2 bands, a close pair agrees on two whole bands, and each choice of two
-bands is a cell. A crowded cell is divided again by the steps that it left open. No pair is missed.
+bands is a cell. A crowded cell is divided again by the steps that it left open, and then by the second
+chain. Both chains together determine a fingerprint, so for k = 2 no cell keeps over 256 rows. No pair is
+missed.
 """
 
 import math
@@ -23,13 +25,13 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import balanced_join
 from wardlens.runtime.scratch import spill
 
-CELL_ROWS = 256
+CELL_ROWS = 1024
 
 _STEPS = 32
 _ROWS_AT_ONCE = 2**16
-_SCATTERED = np.random.default_rng(42).integers(0, 2**64, _STEPS, np.uint64)
-_CHAIN = _SCATTERED[0] ^ np.array([4**step - 1 for step in range(_STEPS + 1)], np.uint64)
-_PIVOTS = np.append(_CHAIN, _SCATTERED[1:]).view(np.int64).tolist()
+_ORIGINS = np.array([0x9E3779B97F4A7C15, 0x9E3779B97F4A7C15 ^ 0x5555555555555555], np.uint64)
+_FLIPPED = np.array([4**step - 1 for step in range(_STEPS + 1)], np.uint64)
+_PIVOTS = (_ORIGINS[:, None] ^ _FLIPPED).ravel().view(np.int64).tolist()
 
 
 def pivot_table(fingerprints: DataFrame) -> DataFrame:
@@ -45,21 +47,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, cell_rows: int = CEL
     Args:
         cell_rows: cells with more rows are divided while any steps are open. It never changes the result.
     """
-    # A step is -2, 0 or 2, so two bits hold it.
-    one_step = "shiftleft((distances[step + 1] - distances[step] + 2) div 2, 2 * step)"
-    steps = f"aggregate(sequence(0, {_STEPS - 1}), 0L, (packed, step) -> packed | {one_step})"
-    rows = spill(pivot_table(fingerprints).selectExpr("*", "0L AS cell", f"{steps} AS open_steps"))
-    bands, open_steps, settled = max_distance + 2, _STEPS, []
-    while max_distance * (width := math.ceil(open_steps / bands)) < open_steps:
-        rows = rows.select("fingerprint", "distances", F.inline(_subcells(bands, width)))
-        open_steps = max_distance * width
-        crowded = spill(rows.groupBy("cell").count().where(F.col("count") > cell_rows).select("cell"))
-        if crowded.isEmpty():
-            break
-        settled.append(balanced_join(rows, crowded, "cell", "left_anti"))
-        rows = spill(balanced_join(rows, crowded, "cell", "left_semi"))
     cells = (
-        reduce(DataFrame.unionByName, settled, rows)
+        reduce(DataFrame.unionByName, _in_small_cells(spill(pivot_table(fingerprints)), max_distance, cell_rows))
         .groupBy("cell")
         .agg(F.collect_list(F.struct("fingerprint", "distances")).alias("members"))
         .where("size(members) > 1")
@@ -68,6 +57,30 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, cell_rows: int = CEL
     return cells.select("members").mapInArrow(search, "a bigint, b bigint").distinct()
 
 
+def _in_small_cells(table: DataFrame, max_distance: int, cell_rows: int) -> Iterator[DataFrame]:
+    """The table's rows with each ``cell`` that they are in, those of cells that needed less dividing first."""
+    rows, bands = table.withColumn("cell", F.expr("0L")), max_distance + 2
+    for chain in range(len(_ORIGINS)):
+        rows, open_steps = rows.withColumn("open_steps", _packed_steps(chain)), _STEPS
+        while max_distance * (width := math.ceil(open_steps / bands)) < open_steps:
+            rows = rows.select("fingerprint", "distances", F.inline(_subcells(bands, width)))
+            open_steps = max_distance * width
+            crowded = spill(rows.groupBy("cell").count().where(F.col("count") > cell_rows).select("cell"))
+            if crowded.isEmpty():
+                yield rows
+                return
+            yield balanced_join(rows, crowded, "cell", "left_anti")
+            rows = spill(balanced_join(rows, crowded, "cell", "left_semi"))
+    yield rows
+
+
+def _packed_steps(chain: int) -> Column:
+    """A chain's steps in one number. Each is -2, 0 or 2, so two bits hold it."""
+    at = f"{chain * (_STEPS + 1)} + step"
+    one_step = f"shiftleft((distances[{at} + 1] - distances[{at}] + 2) div 2, 2 * step)"
+    return F.expr(f"aggregate(sequence(0, {_STEPS - 1}), 0L, (packed, step) -> packed | {one_step})")
+
+
 def _subcells(bands: int, width: int) -> Column:
     """For each choice of two bands, the cell that their steps select and the steps that stay open."""
     steps = [

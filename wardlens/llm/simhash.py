@@ -19,7 +19,7 @@ from wardlens.llm.batches import annotate, restore, set_aside, text_of
 from wardlens.llm.pivots import close_pairs
 from wardlens.llm.words import Words, concatenated
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import balanced_join
+from wardlens.operators.joins import balanced_join, with_true_size
 from wardlens.runtime.scratch import spill
 
 SHINGLE_WORDS = 3
@@ -59,13 +59,11 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     Ids can be of any ordered type. Null ids link like others, but a group has a null id only if all are.
     """
     prints = spill(prints.select("doc_id", "fingerprint"))
-    linked = spill(connected_components(close_pairs(prints, max_distance)).toDF("fingerprint", "root"))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("copies"))
-    classes = balanced_join(classes, linked, "fingerprint").where("copies > 1 or root is not null")
-    classes = spill(classes.withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = spill(classes.groupBy("root").agg(F.min("smallest").alias("leader")))
-    grouped = spill(balanced_join(classes, leaders, "root").select("fingerprint", "leader"))
-    joined = balanced_join(prints, grouped, "fingerprint")
+    linked = connected_components(spill(close_pairs(prints, max_distance)), is_stored=True)
+    members = balanced_join(prints, with_true_size(linked.toDF("fingerprint", "root")), "fingerprint")
+    members = spill(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    joined = balanced_join(members, spill(groups.where("size > 1").drop("size")), "root")
     return joined.select("doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id"))
 
 
