@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.batches import annotate, derive, restore, set_aside, text_of
 from wardlens.llm.words import SPANS, Words, covered, lists_of, mix, over_windows
+from wardlens.operators.joins import fits_broadcast
 from wardlens.runtime.scratch import spill_and_release
 
 MIN_WORDS = 50
@@ -45,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, first_length: in
     if decisive is None:
         work = work.withColumn("spans", F.lit(None).cast(SPANS))
     else:
-        work = work.join(spill_and_release(_spans(decisive.where("seen_earlier"))).hint("merge"), _DOCUMENT, "left")
+        work = _with_spans(work, decisive.where("seen_earlier"), min_words, "left")
     added = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
     work = annotate(work, _cut, [F.col("text"), F.col("spans")], added)
     return restore(work, docs, "text", "n_words", "n_removed", "removed_spans")
@@ -76,12 +77,16 @@ def _levels(work: DataFrame, min_words: int, length: int, stored: bool = False)
         raise ValueError("A window needs at least one word")
     everything = F.array(F.struct(F.lit(0), F.lit(2**31 - 1))).cast(SPANS)
     candidates = work.where("doc_id is not null").select("text", *_DOCUMENT, everything.alias("spans"))
-    length = min(length, min_words)
-    while not candidates.isEmpty():
-        found = _repeated(candidates, length, max(length, min_words))
+    length, survive = min(length, min_words), not candidates.isEmpty()
+    # What a slab settles by itself depends on its rows, so a retried task must cut the same slabs.
+    ordered = candidates.sortWithinPartitions(_DOCUMENT)
+    while survive:
+        passage = max(length, min_words)
+        found = _repeated(ordered, length, passage)
         found = spill_and_release(found) if stored else found
         yield length, found
-        candidates = spill_and_release(candidates.drop("spans").join(_spans(found).hint("merge"), _DOCUMENT))
+        candidates = ordered = spill_and_release(_with_spans(candidates.drop("spans"), found, passage, "inner"))
+        survive = not candidates.isEmpty()
         length = min(2 * length, min_words) if length < min_words else 2 * length
 
 
@@ -98,11 +103,20 @@ def _repeated(candidates: DataFrame, length: int, passage: int) -> DataFrame:
     ).where("seen_earlier or seen_later")
 
 
-def _spans(found: DataFrame) -> DataFrame:
-    """Per document, the spans of its sightings. They are at most as many as its words."""
+def _with_spans(docs: DataFrame, found: DataFrame, passage: int, how: str) -> DataFrame:
+    """Add the ``spans`` of each document's sightings: at most one for every ``passage`` of its words.
+
+    No sighting is shorter than that, so those that start in one such stretch overlap and can be fused.
+    """
     places = found.select(*_DOCUMENT, F.explode("places").alias("place")).repartition(*_DOCUMENT)
-    unpacked = "transform(sort_array(collect_list(place)), p -> struct(shiftright(p, 32), p & 4294967295))"
-    return places.groupBy(_DOCUMENT).agg(F.expr(unpacked).cast(SPANS).alias("spans"))
+    start, stop = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(2**32 - 1).cast("int")
+    spans = spill_and_release(
+        places.groupBy(*_DOCUMENT, start - start % passage)
+        .agg(F.struct(F.min(start).alias("start"), F.max(stop).alias("stop")).alias("span"))
+        .groupBy(_DOCUMENT)
+        .agg(F.collect_list("span").alias("spans"))
+    )
+    return docs.join(spans.hint("broadcast" if fits_broadcast(spans) else "shuffle_hash"), _DOCUMENT, how)
 
 
 def _sightings(texts: pa.Array, doc_ids: pa.Array, checksums: pa.Array, spans: pa.Array, length: int, passage: int):
