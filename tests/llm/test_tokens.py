@@ -1,5 +1,8 @@
 """Token counts, byte-level BPE, the range coder and token files. Damaged blocks are made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -112,6 +115,16 @@ def test_documents_get_the_librarys_ids(name, cache_slots):
         assert encoder.encode(pa.array(texts)) == [packed([*library_encoder(name)(text), 2]) for text in texts]
 
 
+def test_words_of_any_alphabet_and_punctuation_get_the_librarys_ids():
+    dice, letters = random.Random(0), [chr(code) for code in range(33, 0x600)]
+    words = [
+        "".join([*dice.choices(letters, k=dice.randrange(4)), *dice.choices(string.punctuation, k=dice.randrange(3))])
+        for _ in range(40_000)
+    ]
+    encoded = DocumentEncoder(read_vocabulary("word_bpe_49k.json"), end_id=2).encode(pa.array(words))
+    assert encoded == [packed([*library_encoder("word_bpe_49k.json")(word), 2]) for word in words]
+
+
 def test_files_hold_all_documents_in_ascending_order(spark, documents, tmp_path, as_if_large):
     rows = [(doc_id * 37 % 101 - 50, prose(doc_id, 2000 if doc_id == 7 else doc_id)) for doc_id in range(60)]
     path = str(tmp_path / "tokens")

@@ -23,6 +23,8 @@ _LANE_IDS = 509
 _WEIGHT_BITS = 8
 _PAIR_SLOT_BITS = 18
 _ODD_FACTOR = 0x9E3779B97F4A7C15
+# Frequencies are costly to rebuild and soon settle; weights are cheap and keep moving.
+_FREQUENCY_STEPS = (1, 4, 16, 64, 256)
 _STEPS_PER_WEIGHTS = 8
 _WORD_BITS, _WORD_MASK = 32, 2**32 - 1
 _LEAST_RANGE = 2**30
@@ -118,10 +120,9 @@ class _Mixture:
         self._recent_ids.append(places)
         self._recent_outcomes.append((self._state << 1 | hit1) << 1 | hit2)
         self._steps += 1
-        has_doubled = self._steps.bit_count() == 1
-        if has_doubled:
+        if self._steps in _FREQUENCY_STEPS:
             self._refresh_frequencies()
-        if has_doubled or self._steps % _STEPS_PER_WEIGHTS == 0:
+        if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_WEIGHTS == 0:
             self._refresh_weights()
         return starts, sizes
 

@@ -5,13 +5,12 @@ whole documents: its ``shard``, the ``offset`` of its first token in that shard,
 ``doc_ids`` and their ``lengths``, and the tokens as ``blocks`` of ``wardlens.llm.range_coder``.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +18,10 @@ from wardlens.llm.batches import slabs, text_of
 from wardlens.llm.document_encoder import DocumentEncoder
 from wardlens.llm.range_coder import DamagedBlock, decode_block, encode_block
 from wardlens.llm.vocabularies import PACKED_ID, read_vocabulary
-from wardlens.operators.joins import balanced_join, estimated_bytes
+from wardlens.operators.joins import balanced_join
 from wardlens.runtime.scratch import spill
 
 BLOCK_IDS = 2**21
-SHARD_BYTES = 2**26
 
 _FRAME = "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
 # Blocks are compressed already; small row groups let many tasks read one shard.
@@ -44,22 +42,26 @@ def write_tokens(
     ids follow a hash of their text.
 
     Args:
-        shards: the number of files; by default one per core, or more so that each takes 64 MB of input.
+        shards: the number of files; by default as many as the session gives a shuffle of this size.
         block_ids: the most ids in one block. A longer document takes several.
     """
-    encoder = DocumentEncoder(read_vocabulary(tokenizer), end_id)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = shards or max(cores, min(math.ceil(estimated_bytes(docs) / SHARD_BYTES), 256 * cores))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": read_vocabulary(tokenizer), "end_id": end_id})
     rows = docs.select(text_of().alias("text"), F.col("doc_id").cast("bigint"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    frames = ordered.mapInArrow(partial(_write_frames, encoder=encoder, block_ids=block_ids), _FRAME)
+    ranges = rows.repartitionByRange(shards, *order) if shards else rows.repartitionByRange(*order)
+    write_frames = partial(_write_frames, shared=shared, block_ids=block_ids)
+    frames = ranges.sortWithinPartitions(*order).mapInArrow(write_frames, _FRAME)
     frames.withColumn("shard", F.spark_partition_id()).write.options(**_FILE_OPTIONS).parquet(path)
 
 
-def _write_frames(batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, block_ids: int) -> Iterator:
-    # A worker may keep a task's function for reuse; the words that the encoder remembers must not stay with it.
-    encoder = replace(encoder)
+def _encoder_of(shared: Broadcast) -> DocumentEncoder:
+    """A worker keeps a broadcast while its tasks use it, so an encoder left there keeps its words between them."""
+    held = shared.value
+    return held.setdefault("encoder", DocumentEncoder(held["tokenizer"], held["end_id"]))
+
+
+def _write_frames(batches: Iterable[pa.RecordBatch], shared: Broadcast, block_ids: int) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder_of(shared)
     documents = (
         document
         for batch in batches
