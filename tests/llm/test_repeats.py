@@ -1,13 +1,16 @@
 import random
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm import plain
 from tests.support import assert_rows
 from wardlens.llm import repeats
 from wardlens.llm.repeats import longest_repeats, remove_repeats
+from wardlens.runtime.scratch import spill
 
 
 @pytest.mark.parametrize(("min_words", "first_length"), [(1, 1), (9, 3)])
@@ -15,6 +18,7 @@ def test_removal_equals_a_plain_search(documents, as_if_large, min_words, first_
     dice = random.Random(0)
     rows = [(dice.randrange(-40, 40), plain.prose(n, dice.randrange(90), vocabulary=3)) for n in range(120)]
     rows += [(n, text) for n in (None, 100, 101) for text in plain.ODD_TEXTS]
+    rows += [(dice.randrange(-40, 40), text) for _, text in dice.choices(rows[:20], k=60)]
     cleaned = remove_repeats(documents(rows).repartition(7), min_words, first_length).collect()
     actual = [(row.doc_id, row.n_words, row.n_removed, " ".join(plain.words_of(row.text))) for row in cleaned]
     assert_rows(actual, [(*row[:3], " ".join(row[3])) for row in plain.without_repeats(rows, min_words)])
@@ -28,6 +32,14 @@ def test_only_later_passages_of_full_length_are_cut(documents):
     assert_rows(remove_repeats(documents(rows)), expected)
 
 
+def test_an_original_stands_for_its_copies(documents):
+    text, lone = plain.prose(1, 80), plain.prose(2, 50)
+    parts = [[(1, text), (2, lone)], [(5, text), (7, "own " + text)], [(6, lone), (6, lone), (2, lone)]]
+    docs = reduce(DataFrame.union, [spill(documents(rows).coalesce(1)) for rows in parts])
+    expected = [(1, 0), (2, 0), (2, 0), (5, 80), (7, 80), (6, 50), (6, 50)]
+    assert_rows(remove_repeats(docs).select("doc_id", "n_removed"), expected)
+
+
 def test_doubling_goes_on_until_no_candidate_survives(documents):
     long, short = plain.prose(1, 37), plain.prose(2, 8)
     rows = [(1, f"{long} a {short}"), (2, f"b {long}"), (3, f"c {short}"), (4, plain.prose(3, 99)), (None, long)]

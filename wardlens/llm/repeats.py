@@ -15,20 +15,22 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import annotate, derive, restore, set_aside, text_of
 from wardlens.llm.words import SPANS, Words, covered, lists_of, mix, over_windows
 from wardlens.operators.joins import fits_broadcast
 from wardlens.runtime.scratch import spill_and_release
+from wardlens.runtime.session import small_table
 
 MIN_WORDS = 50
 FIRST_LENGTH = 13
 
-# The checksum tells apart different texts that were given the same id.
+# The checksum recognises copies, and tells apart different texts that were given the same id.
 _DOCUMENT = ["doc_id", "checksum"]
-_SIGHTINGS = "key bigint, check int, doc_id bigint, checksum int, known tinyint, places array<bigint>"
+_SIGHTINGS = "key bigint, check int, doc_id bigint, checksum bigint, known tinyint, places array<bigint>"
+_SPANS_OF_DOCUMENT = f"doc_id bigint, checksum bigint, spans {SPANS}"
 _UNKNOWN, _SHARED, _SEEN_EARLIER = range(3)
 
 
@@ -41,12 +43,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, first_length: in
 
     Longer windows cover no further word, so the doubling is followed only up to ``min_words``.
     """
-    work = _keyed(docs)
-    decisive = next((found for length, found in _levels(work, min_words, first_length) if length == min_words), None)
-    if decisive is None:
-        work = work.withColumn("spans", F.lit(None).cast(SPANS))
-    else:
-        work = _with_spans(work, decisive.where("seen_earlier"), min_words, "left")
+    work, removed = _keyed(docs), [small_table(docs.sparkSession, [], _SPANS_OF_DOCUMENT)]
+    for length, spans in _levels(work, min_words, first_length, for_removal=True):
+        removed.append((spans if length == min_words else spans.where("is_copy")).drop("is_copy"))
+        if length == min_words:
+            break
+    work = _with_spans(work, reduce(DataFrame.unionByName, removed), "left")
     added = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
     work = annotate(work, _cut, [F.col("text"), F.col("spans")], added)
     return restore(work, docs, "text", "n_words", "n_removed", "removed_spans")
@@ -59,8 +61,8 @@ def longest_repeats(docs: DataFrame, min_words: int = MIN_WORDS, first_length: i
     """
     work = _keyed(docs)
     reached = [work.select(*_DOCUMENT, F.lit(0).alias("length"))] + [
-        found.select(*_DOCUMENT, F.lit(length))
-        for length, found in _levels(work, min_words, first_length, stored=True)
+        spans.select(*_DOCUMENT, F.lit(length))
+        for length, spans in _levels(work, min_words, first_length, for_removal=False)
         if length >= min_words
     ]
     longest = reduce(DataFrame.union, reached).groupBy(_DOCUMENT).agg(F.max("length").alias("longest_repeat"))
@@ -68,54 +70,76 @@ def longest_repeats(docs: DataFrame, min_words: int = MIN_WORDS, first_length: i
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return set_aside(docs, text=text_of(), doc_id=F.col("doc_id").cast("bigint"), checksum=F.hash("text"))
+    return set_aside(docs, text=text_of(), doc_id=F.col("doc_id").cast("bigint"), checksum=F.xxhash64("text"))
+
 
+def _levels(work: DataFrame, min_words: int, length: int, for_removal: bool) -> Iterator[tuple[int, DataFrame]]:
+    """Each window length, with the spans in which such windows repeat, until no candidate survives.
 
-def _levels(work: DataFrame, min_words: int, length: int, stored: bool = False) -> Iterator[tuple[int, DataFrame]]:
-    """Each window length, with the places at which such windows repeat, until no candidate is left."""
+    Args:
+        for_removal: let the first of several equal texts stand for them all, and at ``min_words`` give only
+            the spans that a smaller id has too.
+    """
     if min(min_words, length) < 1:
         raise ValueError("A window needs at least one word")
     everything = F.array(F.struct(F.lit(0), F.lit(2**31 - 1))).cast(SPANS)
     candidates = work.where("doc_id is not null").select("text", *_DOCUMENT, everything.alias("spans"))
-    length, survive = min(length, min_words), not candidates.isEmpty()
     # What a slab settles by itself depends on its rows, so a retried task must cut the same slabs.
-    ordered = candidates.sortWithinPartitions(_DOCUMENT)
-    while survive:
+    length, ordered = min(length, min_words), candidates.sortWithinPartitions(_DOCUMENT)
+    while not candidates.isEmpty():
         passage = max(length, min_words)
-        found = _repeated(ordered, length, passage)
-        found = spill_and_release(found) if stored else found
-        yield length, found
-        candidates = ordered = spill_and_release(_with_spans(candidates.drop("spans"), found, passage, "inner"))
-        survive = not candidates.isEmpty()
+        sightings = derive(ordered, partial(_sightings, length=length, passage=passage), _SIGHTINGS)
+        repeated = _in_other_documents if not for_removal else _in_other_texts if length < passage else _seen_earlier
+        spans = _spans(repeated(sightings), passage)
+        yield length, spans
+        survivors = _with_spans(candidates.drop("spans"), spans.where("not is_copy"), "inner")
+        candidates = ordered = spill_and_release(survivors.select(candidates.columns))
         length = min(2 * length, min_words) if length < min_words else 2 * length
 
 
-def _repeated(candidates: DataFrame, length: int, passage: int) -> DataFrame:
-    """The sightings whose key occurs under another id too, and whether that is a smaller one."""
-    step = partial(_sightings, length=length, passage=passage)
-    sightings = derive(candidates.select("text", *_DOCUMENT, "spans"), step, _SIGHTINGS)
-    same_key, doc_id, known = Window.partitionBy("key", "check"), F.col("doc_id"), F.col("known")
-    return sightings.select(
-        *_DOCUMENT,
-        "places",
-        ((known == _SEEN_EARLIER) | (F.min(doc_id).over(same_key) < doc_id)).alias("seen_earlier"),
-        ((known == _SHARED) | (F.max(doc_id).over(same_key) > doc_id)).alias("seen_later"),
-    ).where("seen_earlier or seen_later")
+def _among_same_key(aggregate: Column, *also_same: str) -> Column:
+    return aggregate.over(Window.partitionBy("key", "check", *also_same))
+
+
+def _varies(column: str) -> Column:
+    """Whether a key is seen with several values of ``column``, or was seen repeatedly within a slab."""
+    lowest, highest = _among_same_key(F.min(column)), _among_same_key(F.max(column))
+    return (lowest != highest) | (_among_same_key(F.max("known")) != _UNKNOWN)
+
+
+def _in_other_documents(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumns({"repeats": _varies("doc_id"), "is_copy": F.lit(False)}).where("repeats")
 
 
-def _with_spans(docs: DataFrame, found: DataFrame, passage: int, how: str) -> DataFrame:
-    """Add the ``spans`` of each document's sightings: at most one for every ``passage`` of its words.
+def _in_other_texts(sightings: DataFrame) -> DataFrame:
+    """The sightings that a different text shares, and those in a copy of an earlier document."""
+    is_copy = _among_same_key(F.min("doc_id"), "checksum") < F.col("doc_id")
+    marked = sightings.withColumn("repeats", _varies("checksum")).withColumn("is_copy", is_copy)
+    return marked.where("repeats or is_copy")
+
+
+def _seen_earlier(sightings: DataFrame) -> DataFrame:
+    repeats = (F.col("known") == _SEEN_EARLIER) | (_among_same_key(F.min("doc_id")) < F.col("doc_id"))
+    return sightings.withColumns({"repeats": repeats, "is_copy": F.lit(False)}).where("repeats")
+
+
+def _spans(sightings: DataFrame, passage: int) -> DataFrame:
+    """Per document, whether it ``is_copy``, and its ``spans``: at most one for every ``passage`` of its words.
 
     No sighting is shorter than that, so those that start in one such stretch overlap and can be fused.
     """
-    places = found.select(*_DOCUMENT, F.explode("places").alias("place")).repartition(*_DOCUMENT)
+    places = sightings.select(*_DOCUMENT, "is_copy", F.explode("places").alias("place")).repartition(*_DOCUMENT)
     start, stop = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(2**32 - 1).cast("int")
-    spans = spill_and_release(
+    is_copy = F.bool_or("is_copy").alias("is_copy")
+    return spill_and_release(
         places.groupBy(*_DOCUMENT, start - start % passage)
-        .agg(F.struct(F.min(start).alias("start"), F.max(stop).alias("stop")).alias("span"))
+        .agg(is_copy, F.struct(F.min(start).alias("start"), F.max(stop).alias("stop")).alias("span"))
         .groupBy(_DOCUMENT)
-        .agg(F.collect_list("span").alias("spans"))
+        .agg(is_copy, F.collect_list("span").alias("spans"))
     )
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return docs.join(spans.hint("broadcast" if fits_broadcast(spans) else "shuffle_hash"), _DOCUMENT, how)
 
 
