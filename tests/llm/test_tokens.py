@@ -94,6 +94,7 @@ def test_each_order_of_context_shortens_the_code():
     assert 4 < bits_per_id(dice.integers(0, 16, 200_000)) < 4.5
     assert bits_per_id(np.tile(dice.permutation(1000), 200)) < 0.6
     assert bits_per_id(np.array(pairs)) < 0.8
+    assert bits_per_id(np.tile(pairs, 9)) < 0.8
 
 
 def test_damage_is_noticed():

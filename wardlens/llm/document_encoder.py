@@ -117,6 +117,8 @@ class DocumentEncoder:
         only_letters = re.compile(f"[a{''.join(map(chr, spelling))}]+").fullmatch
 
         def direct(word: str) -> list[int]:
+            if word.isascii() and word.isalpha():
+                return [*map(id_of, tokenize(word.lower()))]
             if not only_letters(letters := word.rstrip(_CLOSING_MARKS)):
                 return whole_way(word)
             tokens = tokenize(letters.translate(spelling))

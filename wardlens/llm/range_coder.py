@@ -20,8 +20,9 @@ MAX_VOCABULARY = 2**19 - 1
 _HEADER, _MARK = "<4sIII", b"CMR1"
 # Not a power of two, at which all lanes would compete for the same cache lines.
 _LANE_IDS = 509
+_TEACHING_LANES = 1024
 _WEIGHT_BITS = 8
-_PAIR_SLOT_BITS = 18
+_PAIR_SLOT_BITS = 16
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 # Frequencies are costly to rebuild and soon settle; weights are cheap and keep moving.
 _FREQUENCY_STEPS = (1, 4, 16, 64, 256)
@@ -47,9 +48,10 @@ class _Guess:
         self._contexts, self._entries = contexts, self._table.take(contexts)
         self.ids, self.confidence = self._entries >> 2, self._entries & 3
 
-    def learn(self, ids: np.ndarray, hits: np.ndarray) -> None:
-        case = self.confidence << 1 | hits
-        self._table[self._contexts] = np.where(case, self._entries + self._CHANGE.take(case), ids << 2)
+    def learn(self, ids: np.ndarray, hits: np.ndarray, lanes: slice) -> None:
+        case = self.confidence[lanes] << 1 | hits[lanes]
+        adjusted = self._entries[lanes] + self._CHANGE.take(case)
+        self._table[self._contexts[lanes]] = np.where(case, adjusted, ids[lanes] << 2)
 
 
 class _Mixture:
@@ -62,6 +64,7 @@ class _Mixture:
     def __init__(self, vocabulary: int, lanes: int):
         self._frequency_bits = vocabulary.bit_length() + 3
         self.bits = self._frequency_bits + _WEIGHT_BITS
+        self.id_type = np.min_scalar_type(vocabulary)
         self._order1, self._order2 = _Guess(vocabulary), _Guess(1 << _PAIR_SLOT_BITS)
         self._last = self._before_last = np.zeros(lanes, np.int64)
         self._counts = np.zeros(vocabulary, np.int64)
@@ -99,7 +102,7 @@ class _Mixture:
     def owners(self, points: np.ndarray) -> np.ndarray:
         """The ids in whose intervals the points lie. A guess's mass comes first in the interval of its id."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+            self._owners = np.repeat(np.arange(len(self._sizes), dtype=self.id_type), self._sizes)
         first, second = self._order1.ids, self._order2.ids
         past1 = points - self._scale * self._starts.take(first) - self._mass2 * (second < first)
         past2 = points - self._scale * self._starts.take(second) - self._mass1 * (first <= second)
@@ -108,17 +111,21 @@ class _Mixture:
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's interval. The model then learns from the ids."""
-        first, second, places = self._order1, self._order2, ids.astype(np.int64)
+        first, second, places, ids = self._order1, self._order2, ids.astype(np.int64), ids.astype(np.int32)
         hit1, hit2 = first.ids == ids, second.ids == ids
         guesses_before = self._mass1 * (first.ids < ids) + self._mass2 * (second.ids < ids)
         starts = self._scale * self._starts.take(places) + guesses_before
         sizes = self._scale * self._sizes.take(places) + self._mass1 * hit1 + self._mass2 * hit2
 
-        first.learn(ids, hit1)
-        second.learn(ids, hit2)
+        # Lanes in a common context would only overwrite each other, so they take turns at teaching.
+        turns = max(1, len(ids) // _TEACHING_LANES)
+        lanes = slice(self._steps % turns * len(ids) // turns, (self._steps % turns + 1) * len(ids) // turns)
+        first.learn(ids, hit1, lanes)
+        second.learn(ids, hit2, lanes)
         self._before_last, self._last = self._last, places
-        self._recent_ids.append(places)
-        self._recent_outcomes.append((self._state << 1 | hit1) << 1 | hit2)
+        if self._steps < _FREQUENCY_STEPS[-1]:
+            self._recent_ids.append(places)
+        self._recent_outcomes.append((self._state[lanes] << 1 | hit1[lanes]) << 1 | hit2[lanes])
         self._steps += 1
         if self._steps in _FREQUENCY_STEPS:
             self._refresh_frequencies()
@@ -144,8 +151,8 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 < vocabulary <= MAX_VOCABULARY or (len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary):
         raise ValueError(f"Ids must lie within a vocabulary of at most {MAX_VOCABULARY}")
     lanes, steps = _layout(len(ids))
-    by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C")
     model, lows, ranges = _Mixture(vocabulary, lanes), np.zeros(lanes, np.int64), np.full(lanes, 2**_WORD_BITS)
+    by_step = np.pad(ids.astype(model.id_type), (0, lanes * steps - len(ids))).reshape(lanes, steps).T
     shifts = []
     for step in by_step:
         model.predict()
@@ -163,7 +170,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         later_lows = lows[narrow]
         words.append(later_lows & _WORD_MASK)
         lows[narrow] = earlier_lows + (later_lows >> _WORD_BITS)
-    header = struct.pack(_HEADER, _MARK, len(ids), vocabulary, zlib.crc32(ids.astype(PACKED_ID)))
+    header = struct.pack(_HEADER, _MARK, len(ids), vocabulary, zlib.crc32(np.ascontiguousarray(ids, PACKED_ID)))
     return header + np.concatenate([lows, *reversed(words)]).astype("<u4").tobytes()
 
 
@@ -177,7 +184,8 @@ def decode_block(block: bytes) -> np.ndarray:
     lanes, steps = _layout(count)
     if mark != _MARK or not 0 < vocabulary <= MAX_VOCABULARY or len(words) < lanes:
         raise DamagedBlock("The block has no valid header")
-    model, by_step = _Mixture(vocabulary, lanes), np.empty((steps, lanes), np.int32)
+    model = _Mixture(vocabulary, lanes)
+    by_step = np.empty((steps, lanes), model.id_type)
     codes, words, ranges = words[:lanes], words[lanes:], np.full(lanes, 2**_WORD_BITS)
     for step in by_step:
         model.predict()

@@ -115,7 +115,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def _read_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, blocks in zip(*batch.columns):
-            ids = np.concatenate([decode_block(block) for block in blocks.as_py()])
+            decoded = [decode_block(block) for block in blocks.as_py()]
+            ids = decoded[0] if len(decoded) == 1 else np.concatenate(decoded)
             bounds = np.concatenate([[0], np.cumsum(lengths.values)])
             if bounds[-1] != len(ids):
                 raise DamagedBlock("A frame's blocks do not hold its documents")
