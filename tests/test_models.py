@@ -102,7 +102,7 @@ def test_many_rows_give_one_model_under_any_partitioning(spark, configure):
         configure("spark.sql.shuffle.partitions", partitions)
         laid_out = lay_out(rows.repartition(partitions))
         sizes = [size for _, size in laid_out.rows.groupBy(F.spark_partition_id()).count().collect()]
-        assert len(sizes) == 3 and sum(sizes) == 90_000 and max(sizes) < 31_000
+        assert len(sizes) == 4 and sum(sizes) == 90_000 and max(sizes) < 23_250
         scores.append(predict_proba(fit_leaf_budget(laid_out, Settings(trees=2)), rows).toArrow()["score"])
     assert np.allclose(*scores, rtol=0, atol=1e-12)
 

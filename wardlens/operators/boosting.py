@@ -20,7 +20,7 @@ from wardlens.settings import DEFAULTS
 
 # Every tree level is a pass over all partitions, so small tasks cost more to start than to run. Their
 # number and size grow alike from the first size, until the second would strain an executor's cache.
-_CELLS_OF_ONE_TASK = 500_000
+_CELLS_OF_ONE_TASK = 300_000
 _MAX_CELLS_PER_TASK = 64_000_000
 
 
