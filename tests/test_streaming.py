@@ -1,5 +1,6 @@
 """Each stream gets its table in pieces, is restarted for each, and must redo a batch it had already written."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +9,13 @@ import pytest
 
 from tests.support import assert_equals_sql, assert_rows, data_folder
 from wardlens.jobs import cohort_sql, diagnoses_sql, icu_sql, labs_sql, streams, streams_sql
+from wardlens.operators.joins import estimated_bytes
 from wardlens.plans.store import FeatureStore
 from wardlens.settings import Settings
+from wardlens.sources.buckets import RepeatedLookup
 from wardlens.sources.deliveries import arriving_files
 from wardlens.sources.tables import ParquetTables
-from wardlens.streaming.feeds import live_item_coverage, live_lab_deliveries, live_lab_stats
+from wardlens.streaming.feeds import live_icu_features, live_item_coverage, live_lab_deliveries, live_lab_stats
 
 STREAMS = {
     streams.stream_cohort: ("admissions", cohort_sql.COHORT),
@@ -100,6 +103,19 @@ def test_a_backlog_is_taken_in_by_many_bounded_batches(spark, folder, tmp_path):
     assert_equals_sql(coverage, streams_sql.COVERAGE_OF_SEEN_ITEMS, folder)
 
 
+def test_a_later_batch_finds_the_other_stays_of_an_admission_by_bucket(spark, table, tmp_path, monkeypatch):
+    icustays = table("stay_id bigint, hadm_id bigint", (1, 10), (1, 10), (2, 10), (3, 11), (4, None), (None, 11))
+    in_small_buckets = partial(RepeatedLookup, bucket_bytes=estimated_bytes(icustays) // 8)
+    monkeypatch.setattr("wardlens.streaming.feeds.RepeatedLookup", in_small_buckets)
+    for reading in [(1, 7, 3.0), (2, 7, 9.0), (3, 7, 1.0)]:
+        arrival = table("stay_id bigint, itemid bigint, valuenum double", reading, (4, 7, 0.0)).coalesce(1)
+        arrival.write.parquet(str(tmp_path / "chartevents.parquet"), mode="append")
+    chartevents = ParquetTables(spark, tmp_path).stream("chartevents", max_batch_bytes=1)
+    feature_map = table("itemid bigint, feature_name string", (7, "pH"))
+    features = live_icu_features(chartevents, icustays, feature_map, tmp_path / "live").catch_up()
+    assert_rows(features.select("hadm_id", "mean_value"), [(10, 5.0), (11, 1.0)])
+
+
 def test_a_feed_can_keep_running(spark, folder, tmp_path):
     live = live_lab_stats(ParquetTables(spark, folder).stream("labevents"), tmp_path)
     query = live.follow(every="100 milliseconds")

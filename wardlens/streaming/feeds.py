@@ -14,12 +14,12 @@ from wardlens.operators.rows import drop_nulls
 from wardlens.plans.charts import daily_stats
 from wardlens.plans.cohort import build_cohort, read_cohort
 from wardlens.plans.diagnoses import categorize
-from wardlens.plans.icu import ADMISSION_FEATURE, STAY_FEATURE, refreshed_stats, tagged_readings
+from wardlens.plans.icu import ADMISSION_FEATURE, STAY_FEATURE, admission_stats, tagged_readings
 from wardlens.plans.labs import Panel, panel_readings, panel_stats
 from wardlens.plans.matrix import Blocks
 from wardlens.plans.models import RiskModel
 from wardlens.runtime.files import join_path
-from wardlens.runtime.scratch import cached, scratch_scope
+from wardlens.runtime.scratch import cached, scratch_scope, spill
 from wardlens.runtime.session import shuffle_partitions
 from wardlens.settings import DEFAULTS, LAB_PANEL
 from wardlens.sources.buckets import RepeatedLookup
@@ -111,15 +111,19 @@ def live_icu_features(chartevents: DataFrame, icustays: DataFrame, feature_map:
     """The ICU features in long form.
 
     The stream keeps totals per stay. An average over stays cannot follow within the same stream, so
-    each batch stores the totals and works out again the admissions whose stays it touched.
+    each batch stores the totals and works out again the admissions whose stays it touched. Totals and
+    stays are looked up by bucket, so a small batch reads little of either.
     """
     spark = chartevents.sparkSession
     stays = RevisedTable(spark, join_path(folder, "stays"), STAY_FEATURE, buckets=shuffle_partitions(spark))
     features = RevisedTable(spark, join_path(folder, "table"), ADMISSION_FEATURE)
+    links = drop_nulls(icustays.select("stay_id", "hadm_id"))
+    by_stay, by_admission = RepeatedLookup(links, "stay_id"), RepeatedLookup(links, "hadm_id")
 
     def store(changed: DataFrame, batch: int) -> None:
         stays.write(batch, changed)
-        features.write(batch, refreshed_stats(partial(stays.rows_for, revision=batch), changed, icustays))
+        their_stays = spill(by_admission.rows_for(by_stay.rows_for(changed)))
+        features.write(batch, admission_stats(stays.rows_for(their_stays, batch), their_stays))
 
     readings = tagged_readings(drop_nulls(chartevents, ["stay_id"]), feature_map)
     totals = readings.groupBy(STAY_FEATURE).agg(*totals_of("valuenum"))
