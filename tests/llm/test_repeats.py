@@ -13,8 +13,9 @@ from wardlens.llm.repeats import longest_repeats, remove_repeats
 from wardlens.runtime.scratch import spill
 
 
-@pytest.mark.parametrize(("min_words", "first_length"), [(1, 1), (9, 3)])
-def test_removal_equals_a_plain_search(documents, as_if_large, min_words, first_length):
+@pytest.mark.parametrize(("min_words", "first_length", "sampled"), [(1, 1, 0.001), (9, 3, 0.001), (9, 3, 0.5)])
+def test_removal_equals_a_plain_search(documents, as_if_large, monkeypatch, min_words, first_length, sampled):
+    monkeypatch.setattr(repeats, "WITNESS_SHARE", sampled)
     dice = random.Random(0)
     rows = [(dice.randrange(-40, 40), plain.prose(n, dice.randrange(90), vocabulary=3)) for n in range(120)]
     rows += [(n, text) for n in (None, 100, 101) for text in plain.ODD_TEXTS]
@@ -40,13 +41,29 @@ def test_an_original_stands_for_its_copies(documents):
     assert_rows(remove_repeats(docs).select("doc_id", "n_removed"), expected)
 
 
-def test_doubling_goes_on_until_no_candidate_survives(documents):
+@pytest.mark.parametrize("sampled", [0.001, 1.0])
+def test_doubling_goes_on_until_no_candidate_survives(documents, monkeypatch, sampled):
+    monkeypatch.setattr(repeats, "WITNESS_SHARE", sampled)
     long, short = plain.prose(1, 37), plain.prose(2, 8)
     rows = [(1, f"{long} a {short}"), (2, f"b {long}"), (3, f"c {short}"), (4, plain.prose(3, 99)), (None, long)]
     found = longest_repeats(documents(rows), min_words=8, first_length=4)
     assert_rows(found.drop("text"), [(1, 32), (2, 32), (3, 8), (4, 0), (None, 0)])
 
 
+def test_only_documents_up_to_a_witness_meet_under_a_common_key(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "WITNESS_SHARE", 0.05)
+    whole = "array(named_struct('start', 0, 'stop', 3)) AS spans"
+    docs = spark.range(1000).selectExpr("'one common passage' AS text", "id AS doc_id", whole)
+    witnesses = repeats._witnesses(docs, length=3, passage=3)
+    (key,), (witness,) = witnesses["key"].to_pylist(), witnesses["witness"].to_pylist()
+    meeting = []
+    for batch in docs.toArrow().to_batches(max_chunksize=1):
+        texts, ids, spans = batch.columns
+        (sent_under,), *_ = repeats._sightings(texts, ids, ids, spans, length=3, passage=3, witnesses=witnesses)
+        meeting += ids.to_pylist() if sent_under == key else []
+    assert meeting == list(range(witness + 1)) and witness < 150
+
+
 def test_a_passage_in_every_document_sends_one_row_per_key():
     texts = pa.array([f"{plain.prose(n, 5)} {plain.prose(0, 60)} {'tick tock ' * 100}" for n in range(1, 200)])
     whole = pa.array([[{"start": 0, "stop": 999}]] * len(texts))

@@ -8,6 +8,10 @@ Below the shortest passage of interest, a level need not compare all its windows
 the same windows, so the one with the lowest hash stands for each, and neighbouring passages mostly share
 it. That cuts the first shuffle about twenty-fold and misses nothing. From that length on every candidate
 window is compared, by a 96-bit fingerprint. Words are runs of anything but ASCII white space.
+
+A window that very many documents share must not bring them all to one task. A sample names an early
+witness for each such window. Later documents are then known to repeat it, and only the few up to the
+witness still have to meet. The sample decides how work is spread, never what is found.
 """
 
 from collections.abc import Iterator
@@ -15,6 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +31,12 @@ from wardlens.runtime.session import small_table
 
 MIN_WORDS = 50
 FIRST_LENGTH = 13
+WITNESS_SHARE = 0.001
+MAX_WITNESSES = 2**16
 
 # The checksum recognises copies, and tells apart different texts that were given the same id.
 _DOCUMENT = ["doc_id", "checksum"]
+_KEY = ["key", "check"]
 _SIGHTINGS = "key bigint, check int, doc_id bigint, checksum bigint, known tinyint, places array<bigint>"
 _SPANS_OF_DOCUMENT = f"doc_id bigint, checksum bigint, spans {SPANS}"
 _UNKNOWN, _SHARED, _SEEN_EARLIER = range(3)
@@ -88,7 +96,8 @@ def _levels(work: DataFrame, min_words: int, length: int, for_removal: bool) ->
     length, ordered = min(length, min_words), candidates.sortWithinPartitions(_DOCUMENT)
     while not candidates.isEmpty():
         passage = max(length, min_words)
-        sightings = derive(ordered, partial(_sightings, length=length, passage=passage), _SIGHTINGS)
+        sight = partial(_sightings, length=length, passage=passage, witnesses=_witnesses(candidates, length, passage))
+        sightings = derive(ordered, sight, _SIGHTINGS)
         repeated = _in_other_documents if not for_removal else _in_other_texts if length < passage else _seen_earlier
         spans = _spans(repeated(sightings), passage)
         yield length, spans
@@ -97,12 +106,27 @@ def _levels(work: DataFrame, min_words: int, length: int, for_removal: bool) ->
         length = min(2 * length, min_words) if length < min_words else 2 * length
 
 
+def _witnesses(candidates: DataFrame, length: int, passage: int) -> pa.Table:
+    """The commonest keys that sampled documents share, at most ``MAX_WITNESSES``, each with its smallest id there."""
+    sample = candidates.sample(WITNESS_SHARE, seed=0).select("text", "doc_id", "spans")
+    return (
+        derive(sample, partial(_keys, length=length, passage=passage), "key bigint, check int, doc_id bigint")
+        .groupBy(_KEY)
+        .agg(F.min("doc_id").alias("witness"), F.max("doc_id").alias("latest"), F.count("*").alias("frequency"))
+        .where("witness < latest")
+        .orderBy(F.desc("frequency"))
+        .limit(MAX_WITNESSES)
+        .select(*_KEY, "witness")
+        .toArrow()
+    )
+
+
 def _among_same_key(aggregate: Column, *also_same: str) -> Column:
-    return aggregate.over(Window.partitionBy("key", "check", *also_same))
+    return aggregate.over(Window.partitionBy(*_KEY, *also_same))
 
 
 def _varies(column: str) -> Column:
-    """Whether a key is seen with several values of ``column``, or was seen repeatedly within a slab."""
+    """Whether a key is seen with several values of ``column``, or is known to repeat."""
     lowest, highest = _among_same_key(F.min(column)), _among_same_key(F.max(column))
     return (lowest != highest) | (_among_same_key(F.max("known")) != _UNKNOWN)
 
@@ -143,11 +167,19 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return docs.join(spans.hint("broadcast" if fits_broadcast(spans) else "shuffle_hash"), _DOCUMENT, how)
 
 
-def _sightings(texts: pa.Array, doc_ids: pa.Array, checksums: pa.Array, spans: pa.Array, length: int, passage: int):
+def _sightings(
+    texts: pa.Array,
+    doc_ids: pa.Array,
+    checksums: pa.Array,
+    spans: pa.Array,
+    length: int,
+    passage: int,
+    witnesses: pa.Table | None = None,
+) -> tuple:
     """One row per key for the slab's first document that has it, with all its places there.
 
-    The slab's other documents with that key are known to repeat it. Their spans travel under keys of their
-    own, so even a passage that most documents have sends its task one row per slab.
+    The slab's other documents with that key are known to repeat it, as are all after the key's witness.
+    Their spans travel under keys of their own.
     """
     words, ids = Words(texts), doc_ids.to_numpy()
     keys, checks, starts, stops = _keyed_runs(words, words.marks(spans), length, passage)
@@ -159,6 +191,10 @@ def _sightings(texts: pa.Array, doc_ids: pa.Array, checksums: pa.Array, spans: p
     group = np.cumsum(new_key) - 1
     repeats = ids[rows] > ids[rows[new_key]][group]
     shared = np.bincount(group, repeats, len(group))[group] > 0
+    if witnesses:
+        is_later = pc.greater(ids[rows], _witness_of(keys, checks, witnesses))
+        repeats |= is_later.fill_null(False).to_numpy()
+        shared |= is_later.is_valid().to_numpy()
     heads = np.flatnonzero((new_key | _changes(rows)) & ~repeats)
     settled_starts, settled_stops = words.runs(covered(starts[repeats], stops[repeats], len(words)))
     settled_rows = words.rows[settled_starts]
@@ -180,6 +216,18 @@ def _sightings(texts: pa.Array, doc_ids: pa.Array, checksums: pa.Array, spans: p
     )
 
 
+def _witness_of(keys: np.ndarray, checks: np.ndarray, witnesses: pa.Table) -> pa.ChunkedArray:
+    """Each key's witness, or null."""
+    found = witnesses.take(pc.index_in(keys.view(np.int64), witnesses["key"]))
+    return pc.if_else(pc.equal(found["check"], checks), found["witness"], None)
+
+
+def _keys(texts: pa.Array, doc_ids: pa.Array, spans: pa.Array, length: int, passage: int) -> tuple:
+    words = Words(texts)
+    keys, checks, starts, _ = _keyed_runs(words, words.marks(spans), length, passage)
+    return keys.view(np.int64), checks, doc_ids.take(words.rows[starts])
+
+
 def _keyed_runs(words: Words, candidate: np.ndarray, length: int, passage: int) -> tuple[np.ndarray, ...]:
     """Key, check, start and stop of every run of candidate passages that the same window stands for."""
     starts = words.windows(passage)
