@@ -18,6 +18,7 @@ from wardlens.llm.range_coder import DamagedBlock, decode_block, encode_block
 from wardlens.llm.token_counts import open_encoder, spliced_count
 from wardlens.llm.token_files import read_tokens, write_tokens
 from wardlens.llm.vocabularies import read_vocabulary
+from wardlens.llm.word_cache import WordCache
 
 RUNS = ["a" * 999, " " * 777 + "x", "ab" * 400, "=" * 1001, "\n" * 300, "😀" * 200, "x" + "." * 500 + " y" * 50]
 HARD_TEXTS = [*ODD_TEXTS[1:], *RUNS, *(noise(seed, 400) for seed in range(60))]
@@ -126,6 +127,27 @@ def test_words_of_any_alphabet_and_punctuation_get_the_librarys_ids():
     assert encoded == [packed([*library_encoder("word_bpe_49k.json")(word), 2]) for word in words]
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(st.text("ab\0", max_size=3), max_size=30), max_size=4), st.sampled_from([1, 8, 2**10]))
+def test_the_cache_tells_apart_words_that_begin_and_end_alike(middles, slots):
+    def backwards(words: pa.Array) -> pa.Array:
+        return pa.array([word[::-1] for word in words.to_pylist()], pa.large_binary())
+
+    cache = WordCache(backwards, slots)
+    for slab in middles:
+        words = pa.array(["x" * side + middle + "y" * side for side in (0, 7, 8) for middle in slab], pa.large_binary())
+        assert cache.ids_of(words) == backwards(words)
+
+
+def test_only_unusual_words_take_the_whole_way_through_the_library(monkeypatch):
+    encoder, asked = DocumentEncoder(read_vocabulary("word_bpe_49k.json"), end_id=2), []
+    encoder.encode(pa.array([""]))
+    monkeypatch.setattr(encoder, "_ids", lambda word: asked.append(word) or [])
+    for _ in range(2):
+        encoder.encode(pa.array(["Plain wörds, plain words. B2B isn't"]))
+    assert sorted(asked) == ["B2B", "isn't"]
+
+
 def test_files_hold_all_documents_in_ascending_order(spark, documents, tmp_path, as_if_large):
     rows = [(doc_id * 37 % 101 - 50, prose(doc_id, 2000 if doc_id == 7 else doc_id)) for doc_id in range(60)]
     path = str(tmp_path / "tokens")

@@ -6,67 +6,66 @@ closing punctuation even goes straight to the library's model, spelled as normal
 each character. Probes tell which of this holds for a tokenizer; otherwise texts are encoded whole.
 """
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import cycle, pairwise
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from wardlens.llm.vocabularies import PACKED_ID, load_json_tokenizer
+from wardlens.llm.word_cache import WordCache
 from wardlens.llm.words import Words, concatenated
 
-_BYTES_PER_SLOT = 6
 # Latin, Greek and Cyrillic letters lie below this code point, and no two of them combine.
 _ALPHABETS_END = 0x530
 _CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]_{|}'
 _PROBES = ["It's", "a", "42,", "é.", "--", "Zq", "HeLLo", "ÜBER!!", "Straße,", 'ing?")', "ΟΔΟΣ", "unbelievables"]
 
 
-class _Values:
-    """Byte strings that are appended to buffers of a fixed size. The first is empty."""
+class _PlainWords:
+    """Encodes words of letters and closing punctuation by the tokenizer's model alone, in these two pieces.
 
-    def __init__(self, count: int, size: int):
-        self._data, self._offsets, self.count = np.empty(size, np.uint8), np.zeros(count + 2, np.int32), 1
+    Pieces are remembered too, so ``Word``, ``word,`` and ``word.`` cost the model one call between them.
+    """
+
+    def __init__(self, tokenizer, cache_slots: int):
+        self._tokenize, self._spelling = tokenizer.model.tokenize, {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+            if len(pieces) == 1:
+                self._spelling[ord(letter)] = pieces[0][0][1:-1]
+        self._letters = "".join(map(chr, self._spelling))
+        self._pieces = WordCache(self._encode_pieces, cache_slots)
 
-    def append(self, values: pa.Array) -> bool:
-        """Add all of ``values``, or none if they do not fit."""
-        (data, offsets), used = concatenated(values), int(self._offsets[self.count])
-        if used + len(data) > len(self._data) or self.count + len(offsets) > len(self._offsets):
-            return False
-        self._data[used : used + len(data)] = np.frombuffer(data, np.uint8)
-        self._offsets[self.count : self.count + len(offsets)] = used + offsets
-        self.count += len(values)
-        return True
+    def encode(self, words: pa.Array, encode_others: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of each word. Those that are not plain go to ``encode_others``."""
+        texts = words.cast(pa.large_string())
+        endings = pc.utf8_ltrim(texts, self._letters)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, _CLOSING_MARKS), "")
+        stems = pc.ascii_lower(pc.ascii_rtrim(texts, _CLOSING_MARKS))
+        halves = [self._pieces.ids_of(pc.if_else(is_plain, half, "").cast(words.type)) for half in (stems, endings)]
+        ids, is_other = pc.binary_join_element_wise(*halves, pa.scalar(b"", words.type)), pc.invert(is_plain)
+        return pc.replace_with_mask(ids, is_other, encode_others(words.filter(is_other)))
 
-    def take(self, entries: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
-        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries).cast(pa.large_binary())
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        spelled = (piece if piece.isascii() else piece.translate(self._spelling) for piece in _strings(pieces))
+        return _packed([token.id for token in tokens] for tokens in map(self._tokenize, spelled))
 
 
-class _WordCache:
-    """Words and their packed ids. A hash finds the one entry that can match; a full cache starts afresh."""
+def _strings(words: pa.Array) -> np.ndarray:
+    return words.cast(pa.large_string()).to_numpy(zero_copy_only=False)
 
-    def __init__(self, slots: int):
-        self._slots = np.zeros(slots, np.int32)
-        self._words, self._ids = (_Values(slots // 2, _BYTES_PER_SLOT * slots) for _ in range(2))
 
-    def ids_of(self, words: pa.Array, hashes: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """The ids of each of the different ``words``. Only those that are not remembered go to ``encode``."""
-        slots = (hashes % len(self._slots)).view(np.int64)
-        entries = self._slots[slots]
-        is_new = pc.not_equal(self._words.take(entries), words)
-        encoded = encode(words.filter(is_new))
-        ids, first_free = pc.replace_with_mask(self._ids.take(entries), is_new, encoded), self._words.count
-        if self._words.append(words.filter(is_new)) and self._ids.append(encoded):
-            self._slots[slots[np.flatnonzero(is_new)]] = first_free + np.arange(len(encoded))
-        else:
-            self._slots[:], self._words.count, self._ids.count = 0, 1, 1
-        return ids
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for own in id_lists:
+        ids += own
+        offsets.append(len(ids))
+    buffers = [None, pa.py_buffer(np.array(offsets) * PACKED_ID.itemsize), pa.py_buffer(np.array(ids, PACKED_ID))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 @dataclass
@@ -74,7 +73,7 @@ class DocumentEncoder:
     """The content of a ``tokenizers`` file, and the id that ends every document.
 
     Attributes:
-        cache_slots: the size of the word cache, which takes 20 bytes for each. It never changes an id.
+        cache_slots: the size of the caches, which take 30 bytes for each. It never changes an id.
     """
 
     content: bytes
@@ -86,8 +85,8 @@ class DocumentEncoder:
         return load_json_tokenizer(self.content)
 
     @cached_property
-    def _cache(self) -> _WordCache:
-        return _WordCache(self.cache_slots)
+    def _cache(self) -> WordCache:
+        return WordCache(self._word_encoder(), self.cache_slots)
 
     @cached_property
     def vocabulary(self) -> int:
@@ -104,45 +103,25 @@ class DocumentEncoder:
         one_by_one = [token for word in _PROBES for token in self._ids(word)]
         return self._ids(spaced) == one_by_one and all(text.split() == [text] for text in self._special_strings)
 
-    @cached_property
-    def _word_encoder(self) -> Callable[[str], list[int]]:
-        tokenizer, whole_way, id_of = self._tokenizer, self._ids, attrgetter("id")
+    def _word_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        tokenizer, whole_way = self._tokenizer, self._encode_words
         if not (tokenizer.normalizer and tokenizer.pre_tokenizer and all("<" in s for s in self._special_strings)):
             return whole_way
-        spelling, tokenize = {}, tokenizer.model.tokenize
-        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
-            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
-            if len(pieces) == 1:
-                spelling[ord(letter)] = pieces[0][0][1:-1]
-        only_letters = re.compile(f"[a{''.join(map(chr, spelling))}]+").fullmatch
-
-        def direct(word: str) -> list[int]:
-            if word.isascii() and word.isalpha():
-                return [*map(id_of, tokenize(word.lower()))]
-            if not only_letters(letters := word.rstrip(_CLOSING_MARKS)):
-                return whole_way(word)
-            tokens = tokenize(letters.translate(spelling))
-            return [*map(id_of, tokens if letters is word else tokens + tokenize(word[len(letters) :]))]
-
-        probes = [*_PROBES, "a" + _CLOSING_MARKS, *("a" + mark for mark in _CLOSING_MARKS)]
-        return direct if [*map(direct, probes)] == [*map(whole_way, probes)] else whole_way
+        direct = partial(_PlainWords(tokenizer, max(1, self.cache_slots // 2)).encode, encode_others=whole_way)
+        marked = ["a" + marks for marks in (_CLOSING_MARKS, *_CLOSING_MARKS)]
+        probes = pa.array(_PROBES + marked, pa.large_binary())
+        return direct if direct(probes) == whole_way(probes) else whole_way
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, offsets = [], [0]
-        for own in map(self._word_encoder, words.cast(pa.large_string()).to_numpy(zero_copy_only=False)):
-            ids += own
-            offsets.append(len(ids))
-        buffers = [None, pa.py_buffer(np.array(offsets) * PACKED_ID.itemsize), pa.py_buffer(np.array(ids, PACKED_ID))]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        return _packed(map(self._ids, _strings(words)))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids that the library gives each text without special tokens, and then the end id."""
         if not self._ignores_white_space:
             return [np.array([*self._ids(text), self.end_id], PACKED_ID).tobytes() for text in texts.to_pylist()]
         words, ending = Words(texts), np.array([self.end_id], PACKED_ID).tobytes()
-        ids = self._cache.ids_of(words.vocabulary, words.vocabulary_hashes(), self._encode_words)
-        packed, offsets = concatenated(ids.take(words.ids))
+        packed, offsets = concatenated(self._cache.ids_of(words.values))
         return [packed[begin:end] + ending for begin, end in pairwise(offsets[words.firsts].tolist())]
