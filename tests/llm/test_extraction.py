@@ -1,5 +1,6 @@
 """All pages written out here are made up for the tests, the broken ones included."""
 
+import hashlib
 import html
 import re
 import time
@@ -88,11 +89,36 @@ def test_the_hosts_vote_overrules_a_misleading_page(table, as_if_large):
     rows += [(5, "http://news.test/5", page(5, "Short.", LONG)), (6, "http://other.test/", page(6, "Short.", LONG))]
     rows += [(7, "http://news.test/7", "<section>Another template</section>"), (8, None, None)]
     pages = table("page_id int, url string, html string", *rows)
-    assert_rows(winning_paths(pages), [("news.test", ["body/div.post-#.story"])])
+    assert_rows(winning_paths(pages), [("news.test", "body/div.post-#.story", 5)])
     texts = [row.text for row in sorted(extract_main_text(pages).collect())]
     assert texts == [LONG.strip()] * 5 + ["Short.", LONG.strip(), "Another template", ""]
 
 
+def test_every_layout_of_a_host_keeps_its_consensus(table, as_if_large):
+    def page(layout: str, story: str, talk: str) -> tuple[str, str, str]:
+        return "http://news.test/", f"<div class={layout}><p>{story}</div><div class={layout}-talk>{talk}</div>", story
+
+    votes = {"news": 6, "sport": 5, "blog": 4, "recipe": 3, "café": 2}
+    rows = [page(layout, LONG.strip(), "Nice.") for layout, count in votes.items() for _ in range(count)]
+    rows += [page(layout, "Short.", LONG) for layout in votes]
+    pages = table("url string, html string, story string", *rows)
+    assert_rows(extract_main_text(pages).select("url", "html", "text"), rows)
+
+    winners = winning_paths(pages)
+    assert_rows(winners, [("news.test", f"body/div.{layout}", count) for layout, count in votes.items()])
+    mixed = f"<div class=news>&nbsp;</div><div class=café>{LONG}</div><div class=recipe>Short.</div>"
+    later = extract_main_text(table("url string, html string", ("http://news.test/", mixed)), winners)
+    assert_rows(later.select("text", "content_path"), [("Short.", "body/div.recipe")])
+
+
+def test_filled_paths_are_those_that_give_text():
+    tree = PageTree("<nav>Menu</nav><article><header><h1>Title</h1></header><div>&#32;</div><ul><li>a</article>")
+    filled = ["body", "body/article", "body/article/header", "body/article/ul"]
+    assert list(filter(tree.text_at, [*filled, "body/nav", "body/article/div"])) == filled
+    assert tree.filled_paths() == [hashlib.sha256(path.encode()).digest() for path in filled]
+    assert len(PageTree("<div>x" * 50_000).filled_paths()) == 50_001
+
+
 def test_supplied_pages_give_their_articles(spark):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1|br)>", re.sub("</?b>", "", re.search("(?s)<article>(.*)</article>", page)[1]))

@@ -6,7 +6,7 @@ along the paths that won.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.batches import annotate, restore, set_aside, text_of
@@ -15,53 +15,76 @@ from wardlens.llm.url_filter import host_of
 from wardlens.operators.joins import balanced_join
 from wardlens.runtime.scratch import spill
 
+MIN_VOTES = 2
 
-def winning_paths(pages: DataFrame, per_host: int = 3, min_votes: int = 2) -> DataFrame:
-    """Per ``host``, the ``paths`` with the most votes, best first; ties go to the longer, then by name.
+
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Every ``host`` and ``path`` with at least ``min_votes``, and its ``votes``.
 
     Every row with a host and some text has one vote. Votes are counted before they are shuffled.
     """
-    ballots = pages.select(host_of("url").alias("host"), "html").where("host != ''")
-    ballots = annotate(ballots, _best_paths, [text_of("html")], "path string").where("path is not null")
-    standing = Window.partitionBy("host").orderBy(F.desc("count"), F.length("path").desc(), "path")
-    return (
-        ballots.groupBy("host", "path")
-        .count()
-        .where(F.col("count") >= min_votes)
-        .withColumn("place", F.row_number().over(standing))
-        .where(F.col("place") <= per_host)
-        .groupBy("host")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
-    )
+    return _count_votes(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Add each page's main ``text``, one block per line, and the ``content_path`` at which it was found.
 
-    A page is read at the first of its host's winning paths that holds text. One that has none of them, or
-    no host, is read at its own best container. Null or empty ``html`` gives the empty text and no path.
+    A page is read at the best-voted of its host's winning paths at which it holds text; ties go to the longer,
+    then by name. One that has none of them, or no host, is read at its own best container. Null or empty
+    ``html`` gives the empty text and no path.
 
     Args:
         winners: the result of ``winning_paths``, from an earlier crawl for instance; by default that of ``pages``.
     """
-    winners = spill(winning_paths(pages)) if winners is None else winners
-    work = balanced_join(set_aside(pages, host=host_of("url"), html=F.col("html")), winners, "host")
-    work = annotate(work, _main_texts, [text_of("html"), F.col("paths")], "text string, content_path string")
+    ballots = spill(_ballots(pages))
+    winners = _count_votes(ballots, MIN_VOTES) if winners is None else winners
+    work = set_aside(pages, host=host_of("url"), page=_digest(text_of("html")), html=F.col("html"))
+    work = balanced_join(work, spill(_overruled(ballots, winners)), ["host", "page"])
+    work = annotate(work, _main_texts, [text_of("html"), F.col("winner")], "text string, content_path string")
     return restore(work, pages, "text", "content_path")
 
 
-def _best_paths(pages: pa.Array) -> list[list]:
-    return [[PageTree(page).best_path() for page in pages.to_pylist()]]
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per voting row: its ``host``, the ``page``'s digest, its best ``path`` and the digests of all ``filled`` ones."""
+    hosted = pages.select(host_of("url").alias("host"), text_of("html").alias("html")).where("host != ''")
+    ballots = annotate(hosted, _paths_of, [F.col("html")], "path string, filled array<binary>")
+    return ballots.where("path is not null").select("host", _digest(F.col("html")).alias("page"), "path", "filled")
+
+
+def _count_votes(ballots: DataFrame, min_votes: int) -> DataFrame:
+    return ballots.groupBy("host", "path").agg(F.count("*").alias("votes")).where(F.col("votes") >= min_votes)
+
+
+def _overruled(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winner`` for each ``host`` and ``page`` that is not to be read at its own best path.
+
+    Most pages agree with their host, so this is usually small enough to broadcast and no markup has to move.
+    """
+    winners = winners.select("host", _digest(F.col("path")).alias("place"), F.col("path").alias("winner"), "votes")
+    places = ballots.select("host", "page", "path", F.explode("filled").alias("place"))
+    standing = F.struct(-F.col("votes"), -F.length("winner"), "winner")
+    return (
+        balanced_join(places, spill(winners), ["host", "place"], "inner")
+        .groupBy("host", "page", "path")
+        .agg(F.min(standing)["winner"].alias("winner"))
+        .where("winner != path")
+        .drop("path")
+    )
+
+
+def _paths_of(pages: pa.Array) -> zip:
+    return zip(*((tree.best_path(), tree.filled_paths()) for tree in map(PageTree, pages.to_pylist())))
 
 
-def _main_texts(pages: pa.Array, paths: pa.Array) -> zip:
-    return zip(*map(_main_text, pages.to_pylist(), paths.to_pylist()))
+def _main_texts(pages: pa.Array, winners: pa.Array) -> zip:
+    return zip(*map(_main_text, pages.to_pylist(), winners.to_pylist()))
 
 
-def _main_text(page: str, winners: list[str] | None) -> tuple[str, str | None]:
+def _main_text(page: str, winner: str | None) -> tuple[str, str | None]:
     tree = PageTree(page)
-    for path in winners or ():
-        if text := tree.text_at(path):
-            return text, path
-    own = tree.best_path()
-    return tree.text_at(own) if own else "", own
+    path = winner or tree.best_path()
+    return tree.text_at(path) if path else "", path

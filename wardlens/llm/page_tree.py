@@ -1,5 +1,6 @@
 """One web page as a tree of containers: what each holds, how it scores and which path leads to it."""
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -210,6 +211,23 @@ class PageTree:
                 best = outer
         return "/".join(["body", *reversed([element.step for element in best.lineage() if element.step])])
 
+    def filled_paths(self) -> list[bytes]:
+        """The SHA-256 of every path at which ``text_at`` finds text.
+
+        Spelled out, the paths of a deeply nested page would grow with the square of its size.
+        """
+        holders = set()
+        for _, element, text in self._texts:
+            if element not in holders and not element.furniture and _plain([text]):
+                while element and element not in holders:
+                    holders.add(element)
+                    element = element.parent
+        digests = [hashlib.sha256(b"body")]
+        for outer, step in self._paths:
+            digests.append(digests[outer].copy())
+            digests[-1].update(f"/{step}".encode())
+        return [digests[path].digest() for path in sorted({element.path for element in holders})]
+
     def text_at(self, path: str) -> str | None:
         """The blocks inside all containers with this path, one per line; None if the page has no such path."""
         wanted = 0
