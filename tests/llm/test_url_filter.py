@@ -48,6 +48,21 @@ def test_templates_generalise_labels_to_new_pages(table, as_if_large):
     assert [row.purity for row in rows if row.template == "/tag/*"] == pytest.approx([(4 + 10 * host) / 50] * 2)
 
 
+def test_a_bad_template_is_found_at_the_seventh_level(table):
+    stem, slugs = "/a/b/c/d/e/f", ["x" * length for length in range(1, 31)]
+    labelled = [(f"http://a.test{stem}/{part}/{slug}", part == "news") for part in ("spam", "news") for slug in slugs]
+    expected = [
+        (f"http://a.test{stem}/spam/unseen", f"{stem}/spam/*", "block"),
+        (f"http://a.test{stem}/news/unseen", f"{stem}/news/*", "allow"),
+        ("http://a.test/a/b", "/a/b", "allow"),
+        ("http://b.test" + "/on" * 500 + "/left/end", "/on" * 500 + "/*/end", "allow"),
+        ("http://b.test" + "/on" * 500 + "/right", "/on" * 500 + "/*", "allow"),
+    ]
+    pages = table("url string", *[row[:1] for row in expected])
+    judged = judge_urls(pages, table("url string, good boolean", *labelled))
+    assert_rows(judged.select("url", "template", "verdict"), expected)
+
+
 def test_unknown_verdicts_are_refused(table):
     with pytest.raises(ValueError, match="not deny"):
         judge_urls(table("url string"), table("url string, good boolean"), [Rule("deny", "test")])

@@ -7,6 +7,7 @@ the labels tell one apart from the others, and what lies below them merges too.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*[0-9])(?=[0-9-]*[a-f])[0-9a-f-]{8,}+(?![a-z])"
 _PAGE_ENDING = r"(?i)(?:\.(?:s?html?|php|aspx?|jsp)|/)\z"
 _TOTALS = ("n_good", "n_labelled")
+_NODE = ("host", "template")
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,14 @@ class TreeSettings:
         smoothing: how many labelled pages the purity of the parent template counts as.
         min_labelled: a branch with fewer labelled pages always merges with its siblings.
         min_deviation: so does one whose share of good pages is fewer standard errors from theirs.
-        depth: the levels of the tree. The last one takes the rest of a longer path as one segment.
+        depth: if set, the level that takes the rest of a longer path as one segment. By default there is no limit.
     """
 
     min_purity: float = 0.5
     smoothing: float = 10.0
     min_labelled: int = 5
     min_deviation: float = 3.0
-    depth: int = 6
+    depth: int | None = None
 
 
 def host_of(url: str | Column) -> Column:
@@ -85,16 +87,50 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
             F.count_if("good").alias("n_good"), F.count("good").alias("n_labelled")
         )
     )
-    segments = F.split("shape", "/", settings.depth + 1)
+    segments = F.split("shape", "/", -1 if settings.depth is None else settings.depth + 1)
     good, labelled, levels = leaves.agg(*map(F.sum, _TOTALS), F.max(F.size(segments))).first()
     overall = ((good or 0) + settings.smoothing) / ((labelled or 0) + settings.smoothing)
     hosts = _totals(leaves, "host").select("host", _smoothed(F.lit(overall), settings).alias("purity"))
-    leaves = balanced_join(leaves, spill(hosts), "host").withColumn("template", F.lit(""))
-    for level in range(1, levels or 0):
-        leaves = _descend(spill(leaves.withColumn("segment", F.get(segments, level))), settings)
+    leaves = balanced_join(leaves, spill(hosts), "host").withColumns({"template": F.lit(""), "rest": _tail(segments)})
+    settled = []
+    for _ in range(1, levels or 0):
+        leaves = spill(leaves)
+        contested = spill(_contested_nodes(leaves, settings))
+        if contested.isEmpty():
+            break
+        settled.append(balanced_join(leaves, contested, _NODE, "left_anti"))
+        leaves = balanced_join(leaves, contested, _NODE, "left_semi")
+        leaves = _descend(leaves.withColumns({"segment": F.get("rest", 0), "rest": _tail("rest")}), settings)
+    leaves = _merge_rests(reduce(DataFrame.unionByName, settled, leaves))
     return spill(leaves.select("host", "shape", "template", "purity"))
 
 
+def _tail(segments: str | Column) -> Column:
+    return F.slice(segments, 2, F.size(segments))
+
+
+def _contested_nodes(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The nodes below which a branch can still stand out, having several leaves and enough labels, not all alike."""
+    good, labelled = map(F.sum, _TOTALS)
+    contested = (F.count("*") > 1) & (labelled >= settings.min_labelled) & (good > 0) & (good < labelled)
+    nodes = leaves.where("size(rest) > 0").groupBy(*_NODE).agg(contested.alias("contested"))
+    return nodes.where("contested").select(*_NODE)
+
+
+def _merge_rests(leaves: DataFrame) -> DataFrame:
+    """Extend each template by the ``rest`` of its path, all levels at once, for nodes that are not contested.
+
+    Below those all siblings merge: a level keeps its segment only if the leaves agree on it, and purity stays.
+    """
+    leaves = spill(leaves)
+    levels = leaves.select(*_NODE, F.posexplode("rest").alias("level", "segment"))
+    step = F.when(F.min("segment") == F.max("segment"), F.min("segment")).otherwise("*")
+    in_order = F.array_sort(F.collect_list(F.struct("level", "step")))["step"]
+    steps = levels.groupBy(*_NODE, "level").agg(step.alias("step")).groupBy(*_NODE).agg(in_order.alias("steps"))
+    template = F.concat_ws("/", "template", F.slice("steps", 1, F.size("rest")))
+    return balanced_join(leaves, spill(steps), _NODE).withColumn("template", template)
+
+
 def _totals(table: DataFrame, *keys: str) -> DataFrame:
     return table.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _TOTALS])
 
@@ -105,7 +141,7 @@ def _smoothed(prior: Column, settings: TreeSettings) -> Column:
 
 def _descend(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend the template of each leaf by its ``segment`` or a wildcard. Leaves without one are finished."""
-    node = ["host", "template"]
+    node = list(_NODE)
     branches = spill(_totals(leaves.where("segment is not null"), *node, "purity", "segment"))
     forks = branches.groupBy(node).agg(
         F.count("*").alias("width"),
