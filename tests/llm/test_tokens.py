@@ -98,6 +98,14 @@ def test_each_order_of_context_shortens_the_code():
     assert bits_per_id(np.tile(pairs, 9)) < 0.8
 
 
+def test_a_full_block_learns_from_every_id():
+    # Each lane repeats four ids of its own, so no other lane can teach the model their order.
+    ids = (4 * np.arange(4096)[:, None] + np.arange(509) % 4).ravel()
+    block = encode_block(ids, 49_408)
+    assert np.array_equal(decode_block(block), ids)
+    assert 8 * len(block) / len(ids) < 1
+
+
 def test_damage_is_noticed():
     ids = np.random.default_rng(0).integers(0, 1000, 2000)
     block = encode_block(ids, 1000)
