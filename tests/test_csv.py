@@ -98,6 +98,17 @@ def test_one_large_file_is_read_by_many_tasks_as_by_one(spark, configure, tmp_pa
     assert [(row.id, row.text) for row in sorted(placed, key=lambda row: row.place)] == rows
 
 
+def test_the_ranges_of_a_file_are_chained_without_collecting_them(spark, tmp_path, monkeypatch):
+    rows = [(str(number), "x\n" * (number + 1)) for number in range(25)]
+    (tmp_path / "large.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number, text in rows))
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda table: collected.append(collect(table)) or collected[-1])
+    read = read_text_columns(spark, tmp_path, part_bytes=40)
+    assert sum(map(len, collected)) == 1
+    assert_rows(read, rows)
+
+
 def test_stray_quotes_do_not_glue_the_records_of_a_large_file_together(spark, tmp_path):
     (tmp_path / "large.csv").write_text('id,text\n1,5" needle\n2,fine\n3,6" needle\n')
     rows = [("1", '5" needle'), ("2", "fine"), ("3", '6" needle')]

@@ -2,8 +2,8 @@
 
 A line begins either between records or inside a quoted field, and a task cannot see which holds for its
 first line. So a first pass follows every range both ways and reports how it ends, along with each file's
-header. Chaining these reports tells every range where it stands. A stray quote, as in ``5" needle``, opens
-no field and so disturbs nothing.
+header. A window over each file's reports tells every range where it stands, and that is joined back to the
+lines. A stray quote, as in ``5" needle``, opens no field and so disturbs nothing.
 
 Lines are joined into records where they lie. Only a record that crosses into the next range is shuffled.
 The reports are one small row per range, no more than Spark's own list of ranges.
@@ -20,8 +20,8 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.csv_text import closes_field, opens_field
@@ -36,12 +36,10 @@ MAX_HEADER_BYTES = 2**20
 
 _OPENS, _CLOSES = 1, 2
 _REPORT = (
-    "file string, start bigint, task bigint, header binary, "
+    "file string, start bigint, header binary, "
     "from_outside boolean, from_inside boolean, never_closes boolean, is_plain boolean"
 )
 
-Range = tuple[str, int]
-
 
 class CsvRecords(NamedTuple):
     """The different ``headers`` as written, and all other records.
@@ -59,27 +57,28 @@ def find_records(
 ) -> CsvRecords:
     """The records of the files at ``path``. Raises ``ValueError`` naming a file in which a quote is not closed."""
     lines = _lines(spark, path, line_end, range_bytes)
-    reports = sorted(lines.mapInArrow(partial(_report, line_end=line_end), _REPORT).collect())
-    header_of = {report.file: bytes(report.header) for report in reports if report.header}
-    if headless := [report.file for report in reports if report.start and report.file not in header_of]:
+    ranges = spill(_chained(lines.mapInArrow(partial(_report, line_end=line_end), _REPORT)))
+    layouts = _layouts(ranges)
+    if headless := [layout.divided for layout in layouts if layout.divided and not layout.header]:
         if range_bytes is None or range_bytes > MAX_HEADER_BYTES:
             raise ValueError(f"The header of {unquote(headless[0])} does not end")
         return find_records(spark, path, line_end, 64 * range_bytes, numbered)
-    continued, headers = _continued_ranges(reports), list(dict.fromkeys(header_of.values()))
+    if unclosed := [layout.unclosed for layout in layouts if layout.unclosed]:
+        raise ValueError(f"A quote in {unquote(min(unclosed))} is not closed")
+    headers = [bytes(layout.header) for layout in layouts if layout.header]
 
-    if len(headers) == 1 and all(report.is_plain for report in reports):
+    if len(headers) == 1 and all(layout.is_plain for layout in layouts):
         whole = lines.where((F.col("start") > 0) | (F.col("line") != F.lit(headers[0])))
         whole = whole.selectExpr("line AS record", "0L AS header", "file", "start")
     else:
-        numbers = {header: number for number, header in enumerate(headers)}
-        known = {"line_end": line_end, "continued": continued, "headers": {f: numbers[h] for f, h in header_of.items()}}
-        whole = lines.mapInArrow(partial(_whole, **known), "record binary, header bigint, file string, start bigint")
+        numbers = small_table(ranges.sparkSession, list(enumerate(headers)), "number bigint, header binary")
+        ranges = ranges.join(F.broadcast(numbers), "header")
+        find_whole = partial(_whole, line_end=line_end)
+        whole = _placed(lines, ranges).mapInArrow(find_whole, "record binary, header bigint, file string, start bigint")
     row = F.monotonically_increasing_id() if numbered else F.expr("0L")
     records = whole.withColumns({"record": F.col("record").cast("string"), "row": row})
-    if continued:
-        involved = {*continued, *((file, origin) for (file, _), origin in continued.items())}
-        tasks = {report.task for report in reports if (report.file, report.start) in involved}
-        records = records.union(_crossing_records(lines, partial(_fragments, tasks=tasks, **known), line_end))
+    if any(layout.crosses for layout in layouts):
+        records = records.union(_crossing_records(_placed(lines, ranges.where("crosses")), line_end))
     # The empty table makes the result belong to the caller's session again.
     return CsvRecords(headers, small_table(spark, [], records.schema).union(records))
 
@@ -103,26 +102,56 @@ def _lines(spark: SparkSession, path: str, line_end: bytes, range_bytes: int | N
     )
 
 
-def _continued_ranges(reports: list[Row]) -> dict[Range, int]:
-    """The ranges that begin inside a quoted field, each with the start of the range where that record began."""
-    continued = {}
-    for file, ranges in groupby(reports, attrgetter("file")):
-        origin = reached = None
-        for report in ranges:
-            if origin is not None:
-                continued[file, report.start], reached = origin, reached or report.start
-                if report.start - reached > MAX_RECORD_BYTES:
-                    break
-                if report.never_closes:
-                    continue
-            ends_inside = report.from_outside if origin is None else report.from_inside
-            origin, reached = report.start if ends_inside else None, None
-        if origin is not None:
-            raise ValueError(f"A quote in {unquote(file)} is not closed")
-    return continued
-
-
-def _crossing_records(lines: DataFrame, find_fragments, line_end: bytes) -> DataFrame:
+def _chained(reports: DataFrame) -> DataFrame:
+    """Each range with its file's ``header`` and its ``origin``, the start of the range where its first record began.
+
+    It ``crosses`` if it begins or ends inside a quoted field, and is ``unclosed`` if that field does not end in time.
+    """
+    in_order = Window.partitionBy("file").orderBy("start")
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    start, inside, ends_inside = F.col("start"), F.col("inside"), F.col("ends_inside")
+    # As with lines, a range that ends alike both ways settles the state. Any other keeps or reverses it.
+    settled = F.when(F.expr("from_outside = from_inside"), F.col("from_outside").cast("int") + F.col("reversals"))
+    ranges = (
+        reports.withColumn("reversals", F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far))
+        .withColumn("settled", F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)))
+        .withColumn("ends_inside", F.expr("(settled + reversals) % 2 = 1"))
+        .withColumns({"inside": F.lag(ends_inside, 1, False).over(in_order), "next": F.lead(start).over(in_order)})
+    )
+    opens = ends_inside & ~(inside & F.col("never_closes"))
+    opened = F.last(F.when(opens, F.struct("start", "next")), ignorenulls=True).over(earlier)
+    too_long = inside & (start - opened["next"] > MAX_RECORD_BYTES)
+    return ranges.select(
+        "file",
+        "start",
+        "is_plain",
+        F.first("header").over(so_far).alias("header"),
+        F.when(inside, opened["start"]).otherwise(start).alias("origin"),
+        (inside | ends_inside).alias("crosses"),
+        (too_long | ends_inside & F.col("next").isNull()).alias("unclosed"),
+    )
+
+
+def _layouts(ranges: DataFrame) -> list[Row]:
+    """A row per different header, in file order, naming the first file that is ``divided`` or ``unclosed``."""
+    layouts = ranges.groupBy("header").agg(
+        F.min("file").alias("file"),
+        F.min(F.when(F.col("start") > 0, F.col("file"))).alias("divided"),
+        F.min(F.when(F.col("unclosed"), F.col("file"))).alias("unclosed"),
+        F.bool_and("is_plain").alias("is_plain"),
+        F.bool_or("crosses").alias("crosses"),
+    )
+    return sorted(layouts.collect(), key=attrgetter("file"))
+
+
+def _placed(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines of ``ranges``, with their origin and header number. Only a broadcast leaves them in their order."""
+    known = ranges.select("file", "start", "origin", "number")
+    return lines.join(F.broadcast(known), ["file", "start"]).select(*known.columns, "line", "turn")
+
+
+def _crossing_records(lines: DataFrame, line_end: bytes) -> DataFrame:
+    find_fragments = partial(_fragments, line_end=line_end)
     fragments = lines.mapInArrow(find_fragments, "text binary, header bigint, file string, origin bigint, start bigint")
     in_order = F.array_sort(F.collect_list(F.struct("start", F.col("text").cast("string").alias("text"))))
     joined = fragments.groupBy("header", "file", "origin").agg(in_order.alias("pieces"))
@@ -130,14 +159,15 @@ def _crossing_records(lines: DataFrame, find_fragments, line_end: bytes) -> Data
     return spill(joined.select(record, "header", "file", "origin", F.lit(2**63 - 1).alias("row")))
 
 
-def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Range, Iterator[tuple[pa.Array, np.ndarray]]]]:
-    """Each range that a task reads, with its lines and their turns in pieces."""
+def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple[pa.Array, np.ndarray]]]]:
+    """Each range that a task reads, as the columns before ``line``, with its lines and their turns in pieces."""
 
     def pieces() -> Iterator[tuple]:
-        for file, start, lines, turns in (batch.columns for batch in batches if len(batch)):
+        for file, start, *known, lines, turns in (batch.columns for batch in batches if len(batch)):
             changes = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(start[1:], start[:-1]))
             for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(lines)]):
-                yield (file[first].as_py(), start[first].as_py()), lines[first:stop], turns[first:stop].to_numpy()
+                key = tuple(column[first].as_py() for column in (file, start, *known))
+                yield key, lines[first:stop], turns[first:stop].to_numpy()
 
     for key, own in groupby(pieces(), itemgetter(0)):
         yield key, (piece[1:] for piece in own)
@@ -192,7 +222,6 @@ def _report(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.R
             {
                 "file": [file],
                 "start": [start],
-                "task": [TaskContext.get().partitionId()],
                 "header": [(header or b"")[: MAX_HEADER_BYTES + 1]],
                 "from_outside": [bool(from_outside)],
                 "from_inside": [bool(from_inside)],
@@ -202,37 +231,26 @@ def _report(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.R
         )
 
 
-def _whole(
-    batches: Iterable[pa.RecordBatch], line_end: bytes, continued: dict[Range, int], headers: dict[str, int]
-) -> Iterator[pa.RecordBatch]:
+def _whole(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
     """The records that lie within one range, less the headers."""
-    for (file, start), pieces in _by_range(batches):
-        joiner = _Joiner(file, line_end, inside=(file, start) in continued)
-        skipped = int(start == 0 or (file, start) in continued)
+    for (file, start, origin, header), pieces in _by_range(batches):
+        joiner = _Joiner(file, line_end, inside=origin != start)
+        skipped = int(start == 0 or origin != start)
         for found in filter(len, (joiner.feed(*piece) for piece in pieces)):
             records, skipped = found[skipped:], 0
-            origin = [pa.repeat(value, len(records)) for value in (headers[file], file, start)]
-            yield pa.record_batch([records, *origin], names=["record", "header", "file", "start"])
-
-
-def _fragments(
-    batches: Iterable[pa.RecordBatch],
-    tasks: set[int],
-    line_end: bytes,
-    continued: dict[Range, int],
-    headers: dict[str, int],
-) -> Iterator[pa.RecordBatch]:
-    """The pieces of records that cross ranges. A task that has none ends without reading its range."""
-    if TaskContext.get().partitionId() not in tasks:
-        return
-    for (file, start), pieces in _by_range(batches):
-        origin, found = continued.get((file, start), start), []
-        joiner = _Joiner(file, line_end, inside=origin != start)
+            source = [pa.repeat(value, len(records)) for value in (header, file, start)]
+            yield pa.record_batch([records, *source], names=["record", "header", "file", "start"])
+
+
+def _fragments(batches: Iterable[pa.RecordBatch], line_end: bytes) -> Iterator[pa.RecordBatch]:
+    """The pieces of records that cross ranges."""
+    for (file, start, origin, header), pieces in _by_range(batches):
+        joiner, found = _Joiner(file, line_end, inside=origin != start), []
         for records in filter(len, (joiner.feed(*piece) for piece in pieces)):
             if origin != start:
                 found, origin = [(records[0].as_py(), origin)], start
         if len(joiner.unfinished):
             found.append((line_end.join(joiner.unfinished.to_pylist()), origin))
         for text, origin in found:
-            fields = {"text": text, "header": headers[file], "file": file, "origin": origin, "start": start}
+            fields = {"text": text, "header": header, "file": file, "origin": origin, "start": start}
             yield pa.RecordBatch.from_pylist([fields])
