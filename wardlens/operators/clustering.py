@@ -30,6 +30,9 @@ from wardlens.runtime.scratch import spill
 # A task holds the square of this many similarities.
 MAX_COMPONENT_ROWS = 2048
 
+# Every tile reports edges, so they outgrow the vectors. A task sorts out this many at a time.
+_EDGES_AT_ONCE = 2**19
+
 # If mutual pairs remove less than this share of the clusters, the next step looks for near copies.
 _SLOW_PROGRESS = 0.1
 
@@ -160,7 +163,7 @@ def _updated_nearest(
 
 
 def _components(neighbours: DataFrame) -> DataFrame:
-    return connected_components(neighbours.where("id != root").selectExpr("root as a", "id as b"))
+    return connected_components(neighbours.where("id != root").selectExpr("root as a", "id as b"), _EDGES_AT_ONCE)
 
 
 def _finish_components(clusters: DataFrame, thresholds: list[float]) -> DataFrame:

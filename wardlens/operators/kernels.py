@@ -16,7 +16,8 @@ _DECIMALS = 12
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    lists = chunks[0] if len(chunks) == 1 else vectors.combine_chunks()
     if len(lists.value_lengths().unique()) > 1:
         raise ValueError("All vectors must have the same length")
     return lists.flatten().to_numpy().reshape(len(lists), -1)
@@ -24,12 +25,29 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _distance(similarity: np.ndarray) -> np.ndarray:
     """Cosine distance to fixed decimals, so that arithmetic noise decides neither a tie nor a cut."""
-    return np.round(1 - similarity, _DECIMALS)
+    distance = 1 - similarity
+    return distance.round(_DECIMALS, out=distance)
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    tile = tile.sort_by("id")
-    return tile.filter(tile["in_left"]), tile.filter(tile["in_right"])
+    left = _side(tile, "in_left")
+    return left, left if tile["in_left"].equals(tile["in_right"]) else _side(tile, "in_right")
+
+
+def _side(tile: pa.Table, flag: str) -> pa.Table:
+    """The flagged rows in order of ``id``. Vectors are copied once, batch by batch, straight to their places."""
+    rows = np.flatnonzero(tile[flag].to_numpy())
+    if not len(rows):
+        return tile.slice(0, 0)
+    rows = rows[tile["id"].to_numpy()[rows].argsort(kind="stable")]
+    matrix, places = np.empty((len(rows), len(tile["vector"][rows[0]]))), rows.argsort()
+    for batch in tile.to_batches():
+        if len(vectors := batch["vector"].filter(batch[flag])):
+            if len(vectors[0]) != matrix.shape[1]:
+                raise ValueError("All vectors must have the same length")
+            matrix[places[: len(vectors)]], places = _matrix(vectors), places[len(vectors) :]
+    vectors = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * matrix.shape[1], matrix.ravel())
+    return tile.drop_columns("vector").take(rows).append_column("vector", vectors)
 
 
 def _strips(left: pa.Table, right: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -106,7 +124,7 @@ def nearest_in_tile(tile: pa.Table, other_id: bool) -> Iterator[pa.RecordBatch]:
         similarity = strip @ others.T
         if other_id:
             similarity[left_ids[start : start + len(strip), None] == right_ids] = -np.inf
-        choice = _distance(similarity).argmin(axis=1)
+        choice = np.concatenate([_distance(part).argmin(axis=1) for part in np.array_split(similarity, 16)])
         best = np.minimum(similarity[np.arange(len(strip)), choice], 1.0)
         columns = [left_ids[start : start + len(strip)], right_ids[choice], _distance(best), best]
         yield pa.record_batch(columns, names=["id", "nearest", "distance", "similarity"])
