@@ -62,6 +62,13 @@ def test_unwanted_columns_are_not_parsed(spark, tmp_path):
     assert_rows(read, [(2,)])
 
 
+def test_only_records_that_end_in_a_carriage_return_are_trimmed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a,b\n1,x\r\r\n2,y\rz\n")
+    read = read_text_columns(spark, tmp_path)
+    assert re.search(r"WHEN EndsWith\(.*\) THEN rtrim\(", plan_of(read))
+    assert_rows(read, [("1", "x"), ("2", "y\rz")])
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b,c,d,e\n-1,1,1,NA,1\nNULL,2e3,x,,99999999999999999999\n")
     read = scan_csv(spark, tmp_path)
