@@ -1,7 +1,10 @@
 """The fit for large tables, held against MLlib's own. All rows are made up for the tests."""
 
+import gc
+
 import numpy as np
 import pytest
+from pyspark.core import rdd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -83,6 +86,51 @@ def test_only_filled_bins_are_shuffled():
     assert totals[:, 0].T.tolist() == [[2, 8]] * 100 + [[0, 0]] * (width - 100) + [[200, 800]]
 
 
+def test_the_totals_that_a_task_sends_stop_growing_with_its_rows():
+    dice, width = np.random.default_rng(0), 1000
+    block = np.ones(width, dtype=np.int8), np.arange(width, dtype=np.uint16), np.arange(width + 1)
+
+    def bytes_sent(n_blocks: int) -> int:
+        items = [(key, item) for key in range(n_blocks) for item in (dice.normal(size=width), block)]
+        [(_, piece)] = bin_kernels.level_totals(items, [], False, 2.0**32, [], [0], [0, width])
+        return sum(map(len, piece))
+
+    assert bytes_sent(100) < 1.5 * bytes_sent(1)
+
+
+def test_a_tree_level_takes_three_passes_through_python(train, monkeypatch):
+    wrap, passes, counts = rdd._wrap_function, [], []
+    monkeypatch.setattr(rdd, "_wrap_function", lambda *given: passes.append(1) or wrap(*given))
+    for trees in (1, 2):
+        passes.clear()
+        fit_sparse(*train, {**PARAMETERS, "maxIter": trees})
+        counts.append(len(passes))
+    assert counts[1] - counts[0] == 3 * PARAMETERS["maxDepth"]
+
+
+def test_full_tasks_do_not_follow_earlier_trees_at_every_level(train, model, monkeypatch):
+    grow, followed = sparse_boosting._Search.grow, []
+
+    def watched(search, items, recent, is_first):
+        followed.append(len(recent))
+        return grow(search, items, recent, is_first)
+
+    monkeypatch.setattr(sparse_boosting, "_ROWS_PER_TASK", 7500)
+    monkeypatch.setattr(sparse_boosting._Search, "grow", watched)
+    assert (scores_of(fit_sparse(*train, PARAMETERS), train) == scores_of(model, train)).all()
+    assert followed == [0] * PARAMETERS["maxIter"]
+
+
+def test_the_garbage_collection_after_a_task_does_not_scan_the_imports():
+    gc.unfreeze()
+    imported = len(gc.get_objects())
+    try:
+        list(bin_kernels.level_totals([], [], True, 1.0, [], [0], [0, 1]))
+        assert len(gc.get_objects()) < imported / 10
+    finally:
+        gc.unfreeze()
+
+
 def test_labels_other_than_zero_and_one_are_refused(train):
     with pytest.raises(Exception, match="labels 0 or 1"):
         fit_sparse(train.rows.withColumn("label", F.lit(2)), train.n_rows, train.width, PARAMETERS)
