@@ -11,7 +11,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import assert_rows, plan_of
-from wardlens.sources import deliveries
+from wardlens.sources import csv_files, csv_records, deliveries
 from wardlens.sources.csv_files import read_text_columns
 from wardlens.sources.formats import scan_csv, scan_csv_columns, scan_csv_typed, sink_csv
 
@@ -116,6 +116,26 @@ def test_the_ranges_of_a_file_are_chained_without_collecting_them(spark, tmp_pat
     assert_rows(read, rows)
 
 
+def test_paths_do_not_pass_through_python_with_every_line(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('id,text\n1,"x\ny"\n2,z\n')
+    (tmp_path / "b.csv").write_text('text,id\n"v\nw",3\n')
+    frame, sent = type(spark.range(0)), []
+    mapped = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda table, *how: sent.extend(table.columns) or mapped(table, *how))
+    found = sorted(read_text_columns(spark, tmp_path, "place", part_bytes=9).collect(), key=lambda row: row.place)
+    assert [row[:2] for row in found] == [("1", "x\ny"), ("2", "z"), ("3", "v\nw")]
+    assert "line" in sent and "file" not in sent
+
+
+def test_a_record_that_outgrows_the_limit_is_an_error_that_names_the_file(spark, configure, tmp_path, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    for module in (csv_files, csv_records):
+        monkeypatch.setattr(module, "MAX_RECORD_BYTES", 50)
+    (tmp_path / "long.csv").write_text('a,b\n1,"' + "xx\n" * 100 + '"\n')
+    with pytest.raises(Exception, match="long.csv.* is not closed"):
+        read_text_columns(spark, tmp_path).count()
+
+
 def test_stray_quotes_do_not_glue_the_records_of_a_large_file_together(spark, tmp_path):
     (tmp_path / "large.csv").write_text('id,text\n1,5" needle\n2,fine\n3,6" needle\n')
     rows = [("1", '5" needle'), ("2", "fine"), ("3", '6" needle')]
