@@ -68,7 +68,7 @@ def tune(
     inner = split(outer.where("split = 'train'").drop("split")).replace({"train": "fit", "test": "validation"})
     rows = training_rows(inner.union(outer.where("split = 'test'")), blocks)
     fit, validation, test = (rows.where(F.col("split") == part) for part in ("fit", "validation", "test"))
-    shared = lay_out(fit)
+    shared = lay_out(fit, stored=True)
 
     def try_out(depth: int, rate: float) -> tuple:
         model = fit_depth_limit(shared, replace(settings, learning_rate=rate), depth)
