@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
@@ -62,6 +62,11 @@ class Dataset:
         """The rows that models learn from."""
         return self.rows.where("split = 'train'")
 
+    @cached_property
+    def training_set(self) -> TrainingSet:
+        """``train``, ready for fitting. Rows from ``training_rows`` are stored already and need no second copy."""
+        return lay_out(self.train, stored=True)
+
     @property
     def test(self) -> DataFrame:
         """The held-out rows."""
@@ -97,8 +102,7 @@ def train_and_evaluate(cohort: DataFrame, blocks: Blocks, settings: Settings = D
     """Train both models on one split. Report the first one's ``top`` features, data size and test quality."""
     spark = cohort.sparkSession
     data = Dataset.of(cohort, blocks, settings)
-    shared = lay_out(data.train)
-    fits = [partial(fit, shared, settings) for fit in (fit_leaf_budget, fit_depth_limit)]
+    fits = [partial(fit, data.training_set, settings) for fit in (fit_leaf_budget, fit_depth_limit)]
     leaf_budget, depth_limit = side_by_side(spark, fits)
     n_rows, positive_rate, n_test = data.rows.selectExpr("count(*)", "avg(label)", "count_if(split = 'test')").first()
     return (
