@@ -14,6 +14,7 @@ from wardlens.runtime.session import side_by_side
 TRAINING_JOBS = [
     models.tune_boosting,
     models.train_and_evaluate,
+    models.block_ablation_auc,
 ]
 
 

@@ -47,7 +47,7 @@ def ablate_blocks(cohort: DataFrame, blocks: Blocks, settings: Settings = DEFAUL
             slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=indices)
             rows = slicer.transform(data.rows.withColumnRenamed("features", "all_features")).drop("all_features")
             sliced = Dataset(rows, [data.catalog[index] for index in indices])
-            auc = auc_of(fit_leaf_budget(sliced.train, settings), sliced.test)
+            auc = auc_of(fit_leaf_budget(sliced.training_set, settings), sliced.test)
         return block, len(indices), n_train, n_test, auc
 
     spark = cohort.sparkSession
