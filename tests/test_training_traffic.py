@@ -15,6 +15,7 @@ TRAINING_JOBS = [
     models.tune_boosting,
     models.train_and_evaluate,
     models.block_ablation_auc,
+    models.train_depth_limit_model,
 ]
 
 

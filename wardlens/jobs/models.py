@@ -35,7 +35,7 @@ def train_depth_limit_model(
 ) -> DataFrame:
     """Train the second model, whose trees have a depth limit, and score every labelled admission."""
     data = Dataset.of(*_inputs(spark, data_dir, out_dir, settings), settings)
-    return predict_proba(fit_depth_limit(data.train, settings), data.rows)
+    return predict_proba(fit_depth_limit(data.training_set, settings), data.rows)
 
 
 def split_importance(
