@@ -16,6 +16,7 @@ TRAINING_JOBS = [
     models.train_and_evaluate,
     models.block_ablation_auc,
     models.train_depth_limit_model,
+    models.log_loss_by_round,
 ]
 
 

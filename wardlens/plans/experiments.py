@@ -93,7 +93,7 @@ def tune(
 def learning_curve(cohort: DataFrame, blocks: Blocks, settings: Settings = DEFAULTS) -> DataFrame:
     """Training and test log loss of the second model after each tree, and which count of trees is ``best``."""
     data = Dataset.of(cohort, blocks, settings)
-    model = fit_depth_limit(data.train, settings)
+    model = fit_depth_limit(data.training_set, settings)
     train_losses, test_losses = log_loss_by_tree(model, data.train), log_loss_by_tree(model, data.test)
     sizes = data.train.count(), data.test.count()
     best = test_losses.index(min(test_losses)) + 1
