@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from wardlens.jobs import models
+from wardlens.jobs import models, streams
 from wardlens.operators import bin_kernels, boosting, sparse_boosting
 from wardlens.operators.boosting import lay_out, predict_proba, train_gbt_depthwise
 from wardlens.runtime.session import side_by_side
@@ -17,6 +17,7 @@ TRAINING_JOBS = [
     models.block_ablation_auc,
     models.train_depth_limit_model,
     models.log_loss_by_round,
+    streams.stream_risk_scores,
 ]
 
 

@@ -87,7 +87,7 @@ def stream_risk_scores(
         raise ValueError(f"The model in {model_path} was made with other {', '.join(changes)}; use a new folder")
     if changes is None:
         data = Dataset.of(cohort, blocks, settings)
-        RiskModel(fit_leaf_budget(data.train, settings), data.catalog).save(spark, model_path, made_with)
+        RiskModel(fit_leaf_budget(data.training_set, settings), data.catalog).save(spark, model_path, made_with)
 
     model = RiskModel.load(spark, model_path)
     live = feeds.live_risk_scores(tables.stream("admissions"), model, blocks, join_path(store.out_dir, "live_scores"))
