@@ -18,6 +18,7 @@ TRAINING_JOBS = [
     models.train_depth_limit_model,
     models.log_loss_by_round,
     streams.stream_risk_scores,
+    models.split_importance,
 ]
 
 

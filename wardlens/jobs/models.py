@@ -43,7 +43,7 @@ def split_importance(
 ) -> DataFrame:
     """Rank all features by how often the first model splits on them."""
     data = Dataset.of(*_inputs(spark, data_dir, out_dir, settings), settings)
-    return models.ranked_features(spark, fit_leaf_budget(data.train, settings), data.catalog)
+    return models.ranked_features(spark, fit_leaf_budget(data.training_set, settings), data.catalog)
 
 
 def risk_calibration(
