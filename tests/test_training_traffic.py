@@ -19,6 +19,7 @@ TRAINING_JOBS = [
     models.log_loss_by_round,
     streams.stream_risk_scores,
     models.split_importance,
+    models.risk_calibration,
 ]
 
 

@@ -51,7 +51,7 @@ def risk_calibration(
 ) -> DataFrame:
     """Predicted against observed mortality by tenth of risk, on the first model's test rows."""
     data = Dataset.of(*_inputs(spark, data_dir, out_dir, settings), settings)
-    scored = predict_proba(fit_leaf_budget(data.train, settings), data.test)
+    scored = predict_proba(fit_leaf_budget(data.training_set, settings), data.test)
     return calibration(scored, "hadm_id", "label", "score").withColumnRenamed("n_positive", "n_deaths")
 
 
