@@ -20,6 +20,7 @@ TRAINING_JOBS = [
     streams.stream_risk_scores,
     models.split_importance,
     models.risk_calibration,
+    models.train_leaf_budget_model,
 ]
 
 

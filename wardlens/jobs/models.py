@@ -27,7 +27,7 @@ def train_leaf_budget_model(
 ) -> DataFrame:
     """Train the first model, whose trees have a leaf budget, and score every labelled admission."""
     data = Dataset.of(*_inputs(spark, data_dir, out_dir, settings), settings)
-    return predict_proba(fit_leaf_budget(data.train, settings), data.rows)
+    return predict_proba(fit_leaf_budget(data.training_set, settings), data.rows)
 
 
 def train_depth_limit_model(
