@@ -21,6 +21,7 @@ TRAINING_JOBS = [
     models.split_importance,
     models.risk_calibration,
     models.train_leaf_budget_model,
+    models.subgroup_performance,
 ]
 
 

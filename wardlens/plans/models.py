@@ -138,7 +138,7 @@ class RiskModel:
         """Train on all labelled admissions of ``history``, with only the columns that it has shown."""
         layout = layout_seen_in(history, blocks)
         train = training_rows(labelled_cases(history), in_layout(blocks, layout))
-        return cls(fit_leaf_budget(train, settings), layout)
+        return cls(fit_leaf_budget(lay_out(train, stored=True), settings), layout)
 
     def save(self, spark: SparkSession, path: str, made_with: Mapping | None = None) -> None:
         """Store trees and layout under ``path``, in place of an older model, and note what they were made with."""
