@@ -22,6 +22,7 @@ TRAINING_JOBS = [
     models.risk_calibration,
     models.train_leaf_budget_model,
     models.subgroup_performance,
+    models.explain_risk_scores,
 ]
 
 
