@@ -23,6 +23,7 @@ TRAINING_JOBS = [
     models.train_leaf_budget_model,
     models.subgroup_performance,
     models.explain_risk_scores,
+    models.score_new_admissions,
 ]
 
 
