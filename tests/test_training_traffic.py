@@ -24,6 +24,7 @@ TRAINING_JOBS = [
     models.subgroup_performance,
     models.explain_risk_scores,
     models.score_new_admissions,
+    models.first_day_model,
 ]
 
 
